@@ -1,0 +1,195 @@
+"""The top levels of a forest's trees, grown by Spark aggregations over all rows.
+
+A crown is split, level by level, until each of its leaves has few enough rows for one task. Such a leaf is a *plot*:
+Spark shuffles its rows to a task, which grows the trees below it. A few crowns each carry a share of the forest's
+trees (Gieseke and Igel, 2018), so a row is shuffled once per crown rather than once per tree.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from siftwell.functions.columns import named
+from siftwell.functions.draws import poisson, uniform
+from siftwell.functions.matrices import to_lists, to_matrix
+from siftwell.models.dataset import Examples, spread
+from siftwell.models.trees import Limits, Trees
+from siftwell.operators.quantiles import exact_quantiles
+from siftwell.sources.tables import small_table
+
+# A crown may cut a feature at this many quantiles. Its depth and leaves are bounded whatever the size of the data.
+_CUTS, _MAX_DEPTH, _MAX_LEAVES = 32, 20, 4096
+
+
+class Plot(NamedTuple):
+    """Which crown a plot hangs from, and the value of each crown node on the way down to it."""
+
+    crown: int
+    values_above: np.ndarray
+
+
+class Crowns:
+    """Crowns and the numbering of their plots.
+
+    A leaf with more than ``task_rows`` rows, because they are copies or the crown is full, is dealt at random into
+    several plots. So no task is ever handed much more than ``task_rows`` rows, and no row is left out.
+    """
+
+    def __init__(self, nodes: Trees, task_rows: int, n_features: int):
+        self.nodes, self.task_rows, self.n_features = nodes, task_rows, n_features
+        self._shares = np.where(nodes.left > 0, 0, -(-nodes.rows // task_rows))
+        self._ends = np.cumsum(self._shares)
+
+    @property
+    def n_plots(self) -> int:
+        """The number of plots of all crowns."""
+        return int(self._ends[-1])
+
+    def plot(self, number: int) -> Plot:
+        """Where a plot hangs."""
+        node, path = np.searchsorted(self._ends, number, side="right"), []
+        inner = np.flatnonzero(self.nodes.left)
+        while len(parent := inner[np.isin(node - self.nodes.left[inner], (0, 1))]):
+            node = parent[0]
+            path.insert(0, node)
+        return Plot(int(node), self.nodes.value[path])
+
+    def plots_of(self, features: Column, lot: Column) -> Column:
+        """A row's plot under each crown. The random bigint ``lot`` chooses among the plots of a divided leaf."""
+
+        @F.arrow_udf("array<int>")
+        def route(x: pa.Array, lots: pa.Array) -> pa.Array:
+            leaves = self.nodes.descend(to_matrix(x, self.n_features), self.nodes.roots(len(x))).T
+            lot_per_crown = lots.to_numpy()[:, None] * (2 * np.arange(leaves.shape[1]) + 1) >> 32
+            return to_lists((self._ends[leaves] - 1 - lot_per_crown % self._shares[leaves]).astype(np.int32))
+
+        if self.n_plots == len(self.nodes.left) and not self.nodes.left.any():
+            return F.sequence(F.lit(0), F.lit(self.n_plots - 1))
+        return route(features, lot)
+
+
+def features_per_split(examples: Examples) -> int:
+    """How many random features compete for a split: the square root of all for classes, and all for a number."""
+    return math.isqrt(examples.n_features) if examples.n_classes else examples.n_features
+
+
+@dataclass
+class _Node:
+    crown: int
+    depth: int
+    rows: int
+    value: Sequence[float]
+    untried: np.ndarray
+    feature: int = 0
+    threshold: float = 0.0
+    left: int = 0
+
+
+def grow_crowns(
+    examples: Examples, held_out: Sequence[int], limits: Limits, task_rows: int, seed: int
+) -> tuple[Crowns, np.ndarray]:
+    """One crown per entry of ``held_out``, grown without that fold, and each crown's impurity decrease per feature.
+
+    Every level of all crowns is one aggregation, of which one row per split node is collected.
+    """
+    random, n_features = np.random.default_rng(seed), examples.n_features
+    sizes = {fold: examples.without(fold).size for fold in set(held_out)}
+    no_value = [0.0] * max(examples.n_classes, 1)
+    nodes = [_Node(crown, 0, sizes[fold], no_value, random.permutation(n_features)) for crown, fold in enumerate(held_out)]
+    leaves, gains = [1] * len(nodes), np.zeros((len(nodes), n_features))
+    max_depth, edges = min(_MAX_DEPTH, limits.max_depth or _MAX_DEPTH), None
+
+    def is_open(node: _Node) -> bool:
+        is_large = node.rows > max(task_rows, limits.min_split_rows)
+        return is_large and len(node.untried) > 0 and node.depth < max_depth and leaves[node.crown] < _MAX_LEAVES
+
+    while open_nodes := {number: node for number, node in enumerate(nodes) if not node.left and is_open(node)}:
+        edges = _candidate_cuts(examples) if edges is None else edges
+        requests = []
+        for number, node in open_nodes.items():
+            candidates, node.untried = np.split(node.untried, [features_per_split(examples)])
+            requests.append((number, node.crown, held_out[node.crown], candidates.tolist() if len(candidates) < n_features else None))
+        counts = _histograms(examples, _as_trees(nodes), edges, requests, seed)
+        for cut in _best_cuts(counts, max(limits.min_leaf_rows, task_rows // 8)):
+            node = nodes[cut.node]
+            if leaves[node.crown] < _MAX_LEAVES:
+                node.feature, node.threshold, node.left = cut.feature, edges[cut.feature][cut.bin], len(nodes)
+                for rows, value in ((cut.left_rows, cut.left_value), (cut.right_rows, cut.right_value)):
+                    nodes.append(_Node(node.crown, node.depth + 1, rows, value, random.permutation(n_features)))
+                leaves[node.crown] += 1
+                gains[node.crown, cut.feature] += cut.gain
+    return Crowns(_as_trees(nodes), task_rows, n_features), gains
+
+
+def _as_trees(nodes: Sequence[_Node]) -> Trees:
+    types = {"feature": np.int32, "threshold": np.float32, "left": np.int32, "rows": np.int64, "value": np.float64}
+    return Trees(**{name: np.array([getattr(node, name) for node in nodes], dtype) for name, dtype in types.items()})
+
+
+def _candidate_cuts(examples: Examples) -> list[np.ndarray]:
+    features = examples.rows.selectExpr(*(f"{sql} AS f{i}" for i, sql in enumerate(examples.encoder.features_sql())))
+    quantiles = exact_quantiles(features, features.columns, [step / _CUTS for step in range(_CUTS)])
+    return [np.unique(np.array(values, np.float32)) for values in quantiles.values()]
+
+
+def _histograms(
+    examples: Examples, nodes: Trees, edges: list[np.ndarray], requests: list[tuple], seed: int
+) -> DataFrame:
+    """Per open ``node``, candidate ``feature`` and ``bin``: ``rows``, bootstrap ``weight`` and weighted targets."""
+
+    @F.arrow_udf("struct<nodes array<int>, bins array<int>>")
+    def locate(features: pa.Array) -> pa.Array:
+        x = to_matrix(features, len(edges))
+        bins = np.column_stack([np.searchsorted(cuts, values) for cuts, values in zip(edges, x.T, strict=True)])
+        leaves = nodes.descend(x, nodes.roots(len(x))).T
+        return pa.StructArray.from_arrays([to_lists(leaves), to_lists(bins.astype(np.int32))], ["nodes", "bins"])
+
+    open_nodes = small_table(examples.spark, requests, "node int, crown int, held_out int, features array<int>")
+    targets = [f"int(_label = {index})" for index in range(examples.n_classes)] or ["_label"]
+    sums = {f"target_{index}": f"double(sum(weight * {target}))" for index, target in enumerate(targets)}
+    return (
+        spread(examples.encoded("float"), examples.size)
+        .select("_label", "_fold", "_draw", locate("_features").alias("at"))
+        .withColumn("node", F.explode("at.nodes"))
+        .join(F.broadcast(open_nodes), "node")
+        .where("_fold != held_out")
+        .withColumn("chance", uniform(["_draw", "crown"], seed, "bootstrap"))
+        .withColumn("weight", poisson(F.col("chance"), 1))
+        .selectExpr("*", f"explode(coalesce(features, sequence(0, {len(edges) - 1}))) AS feature")
+        .groupBy("node", "feature", *named(bin="at.bins[feature]"))
+        .agg(*named(rows="count(1)", weight="double(sum(weight))", **sums))
+    )
+
+
+def _best_cuts(histograms: DataFrame, min_rows: int) -> list[Row]:
+    """For each node that can be split, the cut that removes most impurity; among equals, the most even one."""
+    measures = histograms.columns[3:]
+    targets = measures[2:]
+    upto = "PARTITION BY node, feature ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    left = [f"sum({name}) OVER ({upto} CURRENT ROW) AS left_{name}" for name in measures]
+    total = [f"sum({name}) OVER ({upto} UNBOUNDED FOLLOWING) AS all_{name}" for name in measures]
+    means = {side: [f"{side}_{name} / {side}_weight" for name in targets] for side in ("left", "right")}
+    distance = " + ".join(f"pow({a} - {b}, 2)" for a, b in zip(*means.values(), strict=True))
+    cut = F.struct(
+        *named(
+            gain=f"({distance}) * left_weight * right_weight / all_weight",
+            evenness="least(left_rows, right_rows)",
+        ),
+        *("feature", "bin", "left_rows", "right_rows"),
+        *named(**{f"{side}_value": f"array({', '.join(values)})" for side, values in means.items()}),
+    )
+    best = (
+        histograms.repartition("node")
+        .selectExpr("node", "feature", "bin", *left, *total)
+        .selectExpr("*", *(f"all_{name} - left_{name} AS right_{name}" for name in measures))
+        .where(f"least(left_rows, right_rows) >= {min_rows} AND least(left_weight, right_weight) > 0")
+        .groupBy("node")
+        .agg(F.max(cut).alias("cut"))
+    )
+    return sorted(best.select("node", "cut.*").collect())

@@ -1,0 +1,233 @@
+"""Random forests of any depth.
+
+A fully grown forest has about as many nodes per tree as there are rows. Spark ML builds its forests in the memory of
+the submitting process and has no ``min_split_rows``, so it is used only where depth bounds the model's size. Other
+forests are grown as described in :mod:`siftwell.models.crowns` and stay distributed, as a table of subtrees.
+"""
+
+import base64
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from siftwell.concurrency import side_by_side
+from siftwell.functions.columns import named
+from siftwell.functions.draws import DEFAULT_SEED
+from siftwell.functions.matrices import to_lists, to_matrix
+from siftwell.models.base import Learner, Predictor
+from siftwell.models.crowns import Crowns
+from siftwell.models.dataset import NOTHING_HELD_OUT, Examples
+from siftwell.models.features import FeatureEncoder
+from siftwell.models.plots import Planting
+from siftwell.models.spark_ml import SparkMlPredictor
+from siftwell.models.trees import MAX_ROWS, Limits, Trees
+from siftwell.scratch import checkpoint, checkpoint_with_totals
+
+MAX_BROADCAST_BYTES = 256 * 2**20
+_MAX_SPARK_ML_DEPTH = 10
+_VOTES_PER_TASK = 2**22
+
+
+@dataclass(frozen=True)
+class Forest(Predictor):
+    """Crowns, and a table with the ``trees`` below each ``plot``. Classes are chosen by their mean share of votes."""
+
+    crowns: Crowns
+    subtrees: DataFrame
+    crown_gains: list[float]
+    n_trees: int
+    n_classes: int
+    n_bytes: int
+    lowest: float
+    highest: float
+
+    def transform(self, df: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+        """Broadcast the forest if its measured size allows; otherwise bring the rows to the subtrees."""
+        features = encoder.array().cast("array<float>")
+        rows = df.withColumn("_features", features)
+        voted = self._vote_in_place(rows) if self.n_bytes <= MAX_BROADCAST_BYTES else self._vote_by_plot(rows)
+        if self.n_classes:
+            prediction = F.expr("double(array_position(_votes, array_max(_votes)) - 1)")
+        else:
+            prediction = F.least(F.greatest(F.col("_votes")[0] / self.n_trees, F.lit(self.lowest)), F.lit(self.highest))
+        return voted.withColumn("_prediction", prediction).drop("_features", "_votes")
+
+    def _plots(self) -> Column:
+        return self.crowns.plots_of(F.col("_features"), F.xxhash64("_features"))
+
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        stored, by_plot = self.subtrees.select("plot", "trees").toArrow().to_pydict(), defaultdict(list)
+        for plot, trees in zip(stored["plot"], stored["trees"], strict=True):
+            by_plot[plot].append(trees)
+        return self.subtrees.sparkSession.sparkContext.broadcast(by_plot)
+
+    def _vote_in_place(self, rows: DataFrame) -> DataFrame:
+        subtrees, width, outputs = self._broadcast, self.crowns.n_features, max(self.n_classes, 1)
+
+        @F.arrow_udf("array<double>")
+        def vote(features: pa.Array, plots: pa.Array) -> pa.Array:
+            x, votes = to_matrix(features, width), np.zeros((len(features), outputs))
+            plot_of, row_of = plots.flatten().to_numpy(), plots.value_parent_indices().to_numpy()
+            for plot in np.unique(plot_of):
+                members = row_of[plot_of == plot]
+                votes[members] += _votes(subtrees.value[plot], x[members])
+            return to_lists(votes)
+
+        return rows.withColumn("_votes", vote("_features", self._plots()))
+
+    def _vote_by_plot(self, rows: DataFrame) -> DataFrame:
+        """Meet rows and subtrees by plot. A plot that draws many rows is served by several tasks."""
+        width = self.crowns.n_features
+
+        def vote(visitors: pa.Table, subtrees: pa.Table) -> pa.Table:
+            votes = _votes(subtrees["trees"].to_pylist(), to_matrix(visitors["_features"], width))
+            return pa.table({"_row": visitors["_row"], "votes": to_lists(votes)})
+
+        numbered = checkpoint(rows.withColumns({"_row": F.monotonically_increasing_id(), "_plots": self._plots()}))
+        visits = numbered.selectExpr("_row", "_features", "explode(CAST(_plots AS ARRAY<BIGINT>)) AS plot")
+        demand = checkpoint(visits.groupBy("plot").agg(*named(tasks=f"ceil(count(1) / {self.crowns.task_rows})")))
+        visits = visits.join(demand, "plot").selectExpr("*", "pmod(xxhash64(_row), tasks) AS task")
+        subtrees = self.subtrees.hint("merge").join(demand, "plot")
+        subtrees = subtrees.selectExpr("plot", "trees", "explode(sequence(0, tasks - 1)) AS task")
+        votes = visits.groupBy("plot", "task").cogroup(subtrees.groupBy("plot", "task"))
+        # A row has one vote per crown. Adding them in sorted order makes the sum repeatable to the last digit.
+        nothing = f"array_repeat(0D, {max(self.n_classes, 1)})"
+        total = f"aggregate(sort_array(collect_list(votes)), {nothing}, (a, b) -> zip_with(a, b, (x, y) -> x + y))"
+        totals = votes.applyInArrow(vote, "_row long, votes array<double>").groupBy("_row").agg(*named(_votes=total))
+        return numbered.join(totals, "_row").drop("_row", "_plots")
+
+    def importances(self) -> np.ndarray:
+        per_feature = self.subtrees.selectExpr("posexplode(gains) AS (feature, gain)").groupBy("feature").sum("gain")
+        gains = np.add(self.crown_gains, [gain for _, gain in sorted(per_feature.collect())])
+        return gains / (gains.sum() or 1)
+
+    def save(self, folder: str) -> dict:
+        # Cells are megabytes large, so the writer must look at its buffers after every row.
+        self.subtrees.write.options(**{f"parquet.page.size.row.check.{end}": 1 for end in ("min", "max")}).parquet(folder)
+        crowns = [base64.b64encode(self.crowns.nodes.to_bytes()).decode(), self.crowns.task_rows, self.crowns.n_features]
+        plain = ("crown_gains", "n_trees", "n_classes", "n_bytes", "lowest", "highest")
+        return {"crowns": crowns, **{name: getattr(self, name) for name in plain}}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, document: dict) -> Self:
+        nodes, task_rows, n_features = document["crowns"]
+        crowns = Crowns(Trees.from_bytes(base64.b64decode(nodes)), task_rows, n_features)
+        return cls(**{**document, "crowns": crowns, "subtrees": spark.read.schema(_SUBTREES).parquet(folder)})
+
+
+_SUBTREES = "plot long, trees binary, gains array<double>, lowest double, highest double"
+
+
+def _votes(subtrees: Iterable[bytes], x: np.ndarray) -> np.ndarray:
+    return sum(trees.votes(trees.descend(x, trees.roots(len(x)))) for trees in map(Trees.from_bytes, sorted(subtrees)))
+
+
+@dataclass(frozen=True)
+class RandomForest(Learner):
+    """Trees grown on bootstrap samples, by Gini impurity for classes and by squared error for a number.
+
+    ``task_rows`` is the most rows that a task is handed; nodes with more are split by aggregations over the table.
+    """
+
+    name = "random_forest"
+    trees: int = 100
+    max_depth: int | None = None
+    min_leaf_rows: int = 1
+    min_split_rows: int = 2
+    seed: int = DEFAULT_SEED
+    task_rows: int = 100_000
+
+    def __post_init__(self) -> None:
+        if min(self.trees, self.min_leaf_rows, self.min_split_rows - 1, self.limits.depth) < 1:
+            raise ValueError(f"Trees, depth and leaf rows must be at least 1, and split rows at least 2: {self}")
+        if not 64 <= self.task_rows <= MAX_ROWS // 2:
+            raise ValueError(f"task_rows must lie between 64 and {MAX_ROWS // 2}, got {self.task_rows}")
+
+    @property
+    def limits(self) -> Limits:
+        """When the trees stop growing."""
+        return Limits(self.max_depth, self.min_leaf_rows, max(self.min_split_rows, 2 * self.min_leaf_rows))
+
+    def fit(self, examples: Examples) -> Predictor:
+        is_shallow = self.limits.depth <= _MAX_SPARK_ML_DEPTH and self.min_split_rows <= 2 * self.min_leaf_rows
+        if is_shallow and examples.size > self.task_rows * 2 ** (self.max_depth / 2):
+            return self._fit_with_spark_ml(examples)
+        planting = Planting.plan(examples, [NOTHING_HELD_OUT], [self.trees], self.limits, self.task_rows, self.seed)
+        subtrees, totals = checkpoint_with_totals(
+            planting.per_plot(examples, partial(planting.grow, self.limits), _SUBTREES),
+            n_bytes=F.sum(F.length("trees")),
+            lowest=F.min("lowest"),
+            highest=F.max("highest"),
+        )
+        return Forest(planting.crowns, subtrees, planting.crown_gains.tolist(), self.trees, examples.n_classes, **totals)
+
+    def _fit_with_spark_ml(self, examples: Examples) -> Predictor:
+        """For shallow trees on so many rows that they would be mostly crown: no row needs to be shuffled."""
+        estimator = (RandomForestClassifier if examples.n_classes else RandomForestRegressor)(
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy="sqrt" if examples.n_classes else "all",
+            maxBins=128,
+            seed=self.seed,
+        )
+        return SparkMlPredictor.fit(estimator, examples)
+
+    def cross_validate(self, examples: Examples) -> list[float]:
+        return score_forests(examples, [self])[0]
+
+    def cross_validate_and_fit(self, examples: Examples) -> tuple[list[float], Predictor]:
+        return tuple(side_by_side(examples.spark, [partial(self.cross_validate, examples), partial(self.fit, examples)]))
+
+
+def score_forests(examples: Examples, forests: Sequence[RandomForest]) -> list[list[float]]:
+    """Each forest's accuracy, or negative mean squared error, on each fold, from a single Spark job.
+
+    Forests that differ only in depth, ``min_split_rows`` or number of trees are parts of one largest forest, which is
+    the only one grown. All use the seed and ``task_rows`` of the first.
+    """
+    variants = list(dict.fromkeys(forest.limits for forest in forests))
+    sizes, folds = [forest.trees for forest in forests], range(examples.n_folds)
+    planting = Planting.plan(examples, folds, sizes, Limits.loosest(variants), forests[0].task_rows, forests[0].seed)
+    last_crowns = np.searchsorted(np.cumsum(planting.trees_per_crown), sizes)
+    own_variants = [variants.index(forest.limits) for forest in forests]
+    classifies = examples.n_classes > 0
+    shape = (len(planting.trees_per_crown), -1, len(variants), max(examples.n_classes, 1))
+
+    def score(votes: pa.Table) -> pa.Table:
+        votes = votes.sort_by([("crown", "ascending"), ("_draw", "ascending")])
+        totals = to_matrix(votes["votes"], math.prod(shape[2:])).reshape(shape).cumsum(axis=0)
+        labels, totals = votes["_label"].to_numpy()[: totals.shape[1]], totals[last_crowns, :, own_variants]
+        if classifies:
+            scores = totals.argmax(axis=2) == labels
+        else:
+            scores = -np.square(totals[:, :, 0] / np.array(sizes)[:, None] - labels)
+        return pa.table({"fold": votes["_fold"][:1], "scores": [scores.sum(axis=1, dtype=float)]})
+
+    schema = f"_fold int, _draw long, _label double, crown long, votes array<{'float' if classifies else 'double'}>"
+    slices = math.ceil(examples.fold_sizes[0] * abs(math.prod(shape)) / _VOTES_PER_TASK)
+    sums = (
+        planting.per_plot(examples, partial(planting.vote, variants), schema)
+        .withColumn("slice", F.pmod("_draw", F.lit(slices)))
+        .groupBy("_fold", "slice")
+        .applyInArrow(score, "fold int, scores array<double>")
+        # A fold's slices are added in the same order for every forest, so that equal forests tie exactly.
+        .repartition("fold")
+        .selectExpr("fold", "posexplode(scores) AS (forest, score)")
+        .groupBy("forest", "fold")
+        .sum("score")
+    )
+    totals = {(forest, fold): total for forest, fold, total in sums.collect()}
+    return [[totals[index, fold] / examples.fold_sizes[fold] for fold in folds] for index in range(len(forests))]

@@ -1,0 +1,131 @@
+"""The shuffle that hands each plot of a forest its rows, and what a task does with them."""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.matrices import to_lists, to_matrix
+from siftwell.models.crowns import Crowns, Plot, features_per_split, grow_crowns
+from siftwell.models.dataset import Examples, spread
+from siftwell.models.trees import Grower, Limits, Trees
+
+_CROWNS_PER_FOREST = 8
+_MAX_CELLS_PER_TASK = 2**24
+_MAX_TASKS = 100_000
+
+# Small trees are grown several at a time, up to about this many rows, to spread NumPy's cost per call.
+_ROWS_PER_BATCH = 60_000
+
+
+@dataclass(frozen=True)
+class Planting:
+    """The plan of a forest per held-out fold: its crowns, and how many trees grow under each."""
+
+    crowns: Crowns
+    crown_gains: np.ndarray
+    folds: Sequence[int]
+    trees_per_crown: list[int]
+    n_classes: int
+    features_per_split: int
+    seed: int
+
+    @classmethod
+    def plan(
+        cls, examples: Examples, folds: Sequence[int], sizes: Sequence[int], limits: Limits, task_rows: int, seed: int
+    ) -> Self:
+        """Grow the crowns. Each of the forest ``sizes`` is made up of the trees of the first so many crowns."""
+        even_shares = (max(sizes) * crown // _CROWNS_PER_FOREST for crown in range(_CROWNS_PER_FOREST))
+        trees_per_crown = np.diff(sorted({*even_shares, *sizes})).tolist()
+        task_rows = min(task_rows, _MAX_CELLS_PER_TASK // (examples.n_features + examples.n_classes))
+        held_out = [fold for fold in folds for _ in trees_per_crown]
+        crowns, gains = grow_crowns(examples, held_out, limits, task_rows, seed)
+        gains = np.tile(trees_per_crown, len(folds)) @ gains
+        return cls(crowns, gains, folds, trees_per_crown, examples.n_classes, features_per_split(examples), seed)
+
+    def per_plot(self, examples: Examples, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Send every row to its plot under each crown, and apply ``work`` to each plot in a task of its own."""
+        plots = self.crowns.plots_of(F.col("_features"), F.col("_draw"))
+        return (
+            spread(examples.encoded("float"), examples.size)
+            .withColumn("plot", F.explode(plots))
+            .repartitionById(min(self.crowns.n_plots, _MAX_TASKS), "plot")
+            .groupBy("plot")
+            .applyInArrow(lambda rows: work(rows), schema)
+        )
+
+    def grow(self, limits: Limits, rows: pa.Table) -> pa.Table:
+        """A plot's finished ``trees``, a few per row, with their ``gains`` and the range of their values."""
+        task = _PlotTask(self, rows)
+        return pa.Table.from_pylist(
+            [
+                {
+                    "plot": task.number,
+                    "trees": trees.to_bytes(),
+                    "gains": gains,
+                    "lowest": task.labels.min(),
+                    "highest": task.labels.max(),
+                }
+                for trees, gains in task.grow(limits)
+            ]
+        )
+
+    def vote(self, variants: Sequence[Limits], rows: pa.Table) -> pa.Table:
+        """The votes of a plot's trees on its held-out rows under each of the ``variants``. No tree is kept.
+
+        A tree with a smaller depth or a larger ``min_split_rows`` is the full tree cut short. So trees are grown once
+        per ``min_leaf_rows``, and the other variants only stop earlier on the way down.
+        """
+        task = _PlotTask(self, rows)
+        x, above = to_matrix(task.held_out["_features"], self.crowns.n_features), task.plot.values_above
+        votes = {variant: np.zeros((len(x), max(self.n_classes, 1))) for variant in variants}
+        for variant in variants:
+            if variant.depth < len(above):
+                votes[variant] += above[variant.max_depth] * task.n_trees
+        below = sorted(
+            (variant for variant in variants if variant.depth >= len(above)),
+            key=lambda variant: (variant.min_leaf_rows, variant.min_split_rows, variant.depth),
+        )
+        for _, same_leaf in groupby(below, lambda variant: variant.min_leaf_rows):
+            same_leaf = list(same_leaf)
+            for trees, _ in task.grow(Limits.loosest(same_leaf)):
+                for min_split_rows, deepening in groupby(same_leaf, lambda variant: variant.min_split_rows):
+                    nodes, depth = trees.roots(len(x)), len(above)
+                    for variant in deepening:
+                        nodes, depth = trees.descend(x, nodes, variant.depth - depth, min_split_rows), variant.depth
+                        votes[variant] += trees.votes(nodes)
+        side_by_side = np.hstack(list(votes.values())).astype(np.float32 if self.n_classes else np.float64)
+        voters = pa.array(np.full(len(x), task.plot.crown))
+        return pa.table(
+            {name: task.held_out[name] for name in ("_fold", "_draw", "_label")}
+            | {"crown": voters, "votes": to_lists(side_by_side)}
+        )
+
+
+class _PlotTask:
+    """One plot's rows, in an order that does not depend on the shuffle, so that a repeated task grows equal trees."""
+
+    def __init__(self, planting: Planting, rows: pa.Table):
+        self.number: int = rows["plot"][0].as_py()
+        self.plot: Plot = planting.crowns.plot(self.number)
+        forest, crown = divmod(self.plot.crown, len(planting.trees_per_crown))
+        self.n_trees = planting.trees_per_crown[crown]
+        is_held_out = rows["_fold"].to_numpy() == planting.folds[forest]
+        training, self.held_out = rows.filter(~is_held_out).sort_by("_draw"), rows.filter(is_held_out)
+        self.labels = training["_label"].to_numpy()
+        x = to_matrix(training["_features"], planting.crowns.n_features)
+        self._grower = Grower(x, self.labels, planting.n_classes, planting.features_per_split)
+        self._seed = [planting.seed, self.number]
+
+    def grow(self, limits: Limits) -> Iterator[tuple[Trees, np.ndarray]]:
+        if limits.max_depth is not None:
+            limits = replace(limits, max_depth=limits.max_depth - len(self.plot.values_above))
+        at_once = max(1, _ROWS_PER_BATCH // len(self.labels))
+        for first in range(0, self.n_trees, at_once):
+            random = np.random.default_rng([*self._seed, first])
+            yield self._grower.grow(min(at_once, self.n_trees - first), limits, random)

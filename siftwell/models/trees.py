@@ -1,0 +1,185 @@
+"""Decision trees as node arrays, and how one task grows them on the bounded set of rows that Spark hands it."""
+
+import io
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+
+import numpy as np
+
+# A sort key packs a node, a value's rank and a position into this many bits each.
+_BITS = 21
+MAX_ROWS = 2**_BITS
+
+
+@dataclass(frozen=True)
+class Limits:
+    """When a tree stops growing. A ``max_depth`` of ``None`` is no limit."""
+
+    max_depth: int | None = None
+    min_leaf_rows: int = 1
+    min_split_rows: int = 2
+
+    @property
+    def depth(self) -> float:
+        """The depth limit as a number."""
+        return math.inf if self.max_depth is None else self.max_depth
+
+    @classmethod
+    def loosest(cls, variants: Sequence[Self]) -> Self:
+        """The limits of a tree that grows at least as far as under any of the variants."""
+        return cls(
+            max(variants, key=lambda variant: variant.depth).max_depth,
+            min(variant.min_leaf_rows for variant in variants),
+            min(variant.min_split_rows for variant in variants),
+        )
+
+
+class Trees(NamedTuple):
+    """The nodes of several trees, roots first.
+
+    A row goes to node ``left`` if its ``feature`` is at most ``threshold``, else to ``left + 1``; ``left`` is 0 in a
+    leaf. ``rows`` counts a node's training rows and ``value`` holds their mean target, or their class shares.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    rows: np.ndarray
+    value: np.ndarray
+
+    def roots(self, n_rows: int) -> np.ndarray:
+        """The starting nodes of ``n_rows`` rows: one line per tree."""
+        count = len(self.left) - 2 * np.count_nonzero(self.left)
+        return np.repeat(np.arange(count, dtype=np.int32)[:, None], n_rows, axis=1)
+
+    def descend(
+        self, x: np.ndarray, nodes: np.ndarray, levels: float = math.inf, min_split_rows: int = 2
+    ) -> np.ndarray:
+        """Move the rows down from ``nodes``, stopping at leaves and at nodes of fewer than ``min_split_rows`` rows."""
+        left = np.where(self.rows >= min_split_rows, self.left, 0) if min_split_rows > 2 else self.left
+        reached = nodes.flatten()
+        moving = np.flatnonzero(left[reached])
+        while len(moving) and levels > 0:
+            levels -= 1
+            at = reached[moving]
+            at = left[at] + (x[moving % len(x), self.feature[at]] > self.threshold[at])
+            reached[moving] = at
+            moving = moving[left[at] > 0]
+        return reached.reshape(nodes.shape)
+
+    def votes(self, nodes: np.ndarray) -> np.ndarray:
+        """Each row's sum, over the trees, of the values at ``nodes``."""
+        total = np.zeros((nodes.shape[1], self.value.shape[1]))
+        for of_tree in nodes:
+            total += self.value.take(of_tree, axis=0)
+        return total
+
+    def to_bytes(self) -> bytes:
+        """The arrays in NumPy's file format, for a binary column."""
+        buffer = io.BytesIO()
+        for array in self:
+            np.save(buffer, array)
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Self:
+        """The inverse of :meth:`to_bytes`."""
+        buffer = io.BytesIO(content)
+        return cls(*(np.load(buffer) for _ in cls._fields))
+
+
+class Grower:
+    """Grows trees on bootstrap samples of one set of rows, all nodes of a level at once.
+
+    A split minimises the squared deviations of the targets. For class indicators that is the Gini criterion.
+    """
+
+    def __init__(self, x: np.ndarray, labels: np.ndarray, n_classes: int, features_per_split: int):
+        self._x, self._labels, self._features_per_split = x, labels, features_per_split
+        self._targets = (labels == np.arange(n_classes)[:, None]).astype(np.float32) if n_classes else labels[None]
+        self._ranks = np.concatenate([np.unique(column, return_inverse=True)[1] for column in x.T]) << _BITS
+
+    def grow(self, count: int, limits: Limits, random: np.random.Generator) -> tuple[Trees, np.ndarray]:
+        """``count`` trees, and the impurity that each feature's splits removed."""
+        n_rows, n_features = self._x.shape
+        samples = np.stack([np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows) for _ in range(count)])
+        node, row = np.nonzero(samples)
+        weight = samples[node, row].astype(float)
+        levels, gains, n_nodes = [], np.zeros(n_features), 0
+        while len(row):
+            sizes, totals = np.bincount(node), np.bincount(node, weight)
+            means = np.stack([np.bincount(node, target[row] * weight) for target in self._targets]) / totals
+            some_label = np.empty(len(sizes))
+            some_label[node] = self._labels[row]
+            undecided = np.bincount(node, self._labels[row] != some_label[node]) > 0
+            undecided &= sizes >= max(limits.min_split_rows, 2 * limits.min_leaf_rows)
+            undecided &= len(levels) != limits.max_depth
+
+            feature, threshold = np.zeros(len(sizes), np.int32), np.full(len(sizes), np.nan, np.float32)
+            shuffled = random.permuted(np.tile(np.arange(n_features)[:, None], np.count_nonzero(undecided)), axis=0)
+            # A node that its random features cannot split tries the next ones.
+            while shuffled.size:
+                candidates, shuffled = np.split(shuffled, [self._features_per_split])
+                members, open_nodes = np.flatnonzero(undecided[node]), np.flatnonzero(undecided)
+                deviations = self._targets.take(row[members], axis=1) - means.take(node[members], axis=1)
+                places = (np.cumsum(undecided) - 1)[node[members]]
+                best_feature, best_threshold, gain = self._best_splits(
+                    places, row[members], weight[members], deviations, candidates, limits.min_leaf_rows
+                )
+                found = gain >= 0
+                decided = open_nodes[found]
+                feature[decided], threshold[decided] = best_feature[found], best_threshold[found]
+                gains += np.bincount(best_feature[found], gain[found], n_features)
+                undecided[decided], shuffled = False, shuffled[:, ~found]
+
+            is_split = ~np.isnan(threshold)
+            first_child = 2 * (np.cumsum(is_split) - 1)
+            n_nodes += len(sizes)
+            left = np.where(is_split, n_nodes + first_child, 0).astype(np.int32)
+            levels.append((feature, threshold, left, sizes.astype(np.int32), means.T.astype(self._targets.dtype, "C")))
+            node, row, weight = (array[is_split[node]] for array in (node, row, weight))
+            node = first_child[node] + (self._x[row, feature[node]] > threshold[node])
+        return Trees(*map(np.concatenate, zip(*levels, strict=True))), gains
+
+    def _best_splits(
+        self,
+        node: np.ndarray,
+        row: np.ndarray,
+        weight: np.ndarray,
+        deviations: np.ndarray,
+        candidates: np.ndarray,
+        min_leaf_rows: int,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best feature, threshold and gain; the gain is negative if its candidates allow no split."""
+        sizes, totals = np.bincount(node), np.bincount(node, weight)
+        starts, position = np.cumsum(sizes) - sizes, np.arange(len(row))
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        weight_after = np.cumsum(totals)[owner]
+        weight_before = weight_after - totals[owner]
+        residuals, unranked = deviations * weight, (node << 2 * _BITS) | position
+
+        # The best cut after each position of the rows sorted by node and value, and the sort keys on both its sides.
+        best = np.full(len(row), -1.0)
+        slot, keys = np.zeros(len(row), np.int32), np.empty((len(candidates), len(row)), np.int64)
+        for index, (features, key) in enumerate(zip(candidates, keys, strict=True)):
+            np.bitwise_or(unranked, self._ranks.take((features * len(self._x)).take(node) + row), out=key)
+            key.sort()
+            order = key & (MAX_ROWS - 1)
+            # A node's residuals sum to 0, so one running sum restarts by itself at every node.
+            imbalance = sum(np.square(np.cumsum(residual.take(order))) for residual in residuals)
+            running = np.cumsum(weight.take(order))
+            gain = imbalance / np.maximum((running - weight_before) * (weight_after - running), 1)
+            better = (gain > best)[:-1] & ((key[:-1] ^ key[1:]) >= MAX_ROWS)
+            improved = np.flatnonzero(better)
+            best[improved], slot[improved] = gain[improved], index
+
+        on_the_left = position - starts[owner] + 1
+        best[(on_the_left < min_leaf_rows) | (sizes[owner] - on_the_left < min_leaf_rows)] = -1
+        node_best = np.maximum.reduceat(best, starts)
+        cut = np.minimum.reduceat(np.where(best == node_best[owner], position, len(row)), starts)
+        feature = candidates[slot[cut], np.arange(len(sizes))]
+        below, above = (self._x[row[keys[slot[cut], side] & (MAX_ROWS - 1)], feature] for side in (cut, cut + 1))
+        middle = below / 2 + above / 2
+        return feature, np.where(middle < above, middle, below), node_best * totals
