@@ -34,8 +34,8 @@ def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 
 
 def per_column(values: Sequence, data_type: str) -> Column:
-    """The element of ``values`` that belongs to the cell's column."""
-    return constant(list(values), f"array<{data_type}>")[F.col("_position")]
+    """The element of ``values`` that belongs to the cell's column; null beyond their end."""
+    return F.get(constant(list(values), f"array<{data_type}>"), "_position")
 
 
 def column_name(columns: Sequence[str]) -> Column:

@@ -18,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def column(name: str) -> Column:
+    """The column of exactly that name."""
+    return F.col(quoted(name))
+
+
 def columns_of_type(df: DataFrame, types: type | tuple[type, ...], exclude: Iterable[str] = ()) -> list[str]:
     """Names of the columns of the given types, in table order."""
     excluded = set(exclude)

@@ -23,6 +23,11 @@ def draw(key: Sequence[str], seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.xxhash64(*map(quoted, key)))
 
 
+def is_among_lowest(drawn: Column, share: float) -> Column:
+    """Whether a :func:`draw` lies in the lowest ``share`` of its range."""
+    return drawn <= min(int(share * 2**64), 2**64 - 1) - 2**63
+
+
 def uniform(key: Sequence[str], seed: int, purpose: str) -> Column:
     """A random double strictly between 0 and 1."""
     return (F.shiftrightunsigned(draw(key, seed, purpose), 12) + 0.5) / float(2**52)

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwell.concurrency import side_by_side
-from siftwell.models.dataset import NOTHING_HELD_OUT, Examples
+from siftwell.models.examples import NOTHING_HELD_OUT, Examples
 from siftwell.models.features import FeatureEncoder
 
 

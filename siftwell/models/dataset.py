@@ -1,98 +1,29 @@
-"""Model-ready data: the target set apart, the features encoded and the rows split."""
+"""Making a table ready for models: the target set apart, the features encoded and the rows split."""
 
 import logging
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.concurrency import side_by_side
-from siftwell.functions.columns import quoted, require_choice, require_columns
+from siftwell.functions.columns import column, quoted, require_choice, require_columns, text_columns
 from siftwell.functions.draws import DEFAULT_SEED, draw
+from siftwell.models.examples import NO_FOLD, Examples
 from siftwell.models.features import FeatureEncoder
 from siftwell.models.target import CLASSIFICATION, REGRESSION, Target, problem_type
 from siftwell.operators import splitting
 from siftwell.operators.missing import STRATEGIES, drop_missing
 from siftwell.operators.ranking import with_row_key
+from siftwell.scratch import scratch_folder
+from siftwell.sources.csv_tables import read_csv
+from siftwell.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-# The fold of rows that are never held out, and what a model holds out when it learns from all rows.
-NO_FOLD, NOTHING_HELD_OUT = -1, -2
-
-_MAX_ROWS_PER_TASK = 250_000
-
-
-def spread(rows: DataFrame, n_rows: int, min_rows_per_task: int = 2_500) -> DataFrame:
-    """Deal a table of too few files over the cores, since models work hard on each row. Large tables stay put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows > cores * _MAX_ROWS_PER_TASK:
-        return rows
-    return rows.repartition(min(cores, math.ceil(n_rows / min_rows_per_task)), "_draw")
-
-
-@dataclass(frozen=True)
-class Examples:
-    """The rows that a model learns from.
-
-    Besides the table's own columns, ``rows`` has ``_label`` (the class index or the number), ``_draw`` (a random
-    identity of the row) and ``_fold``. ``class_sizes`` has a single entry for a continuous target.
-    """
-
-    rows: DataFrame
-    encoder: FeatureEncoder
-    target: Target
-    class_sizes: list[int]
-    n_folds: int = 0
-
-    @property
-    def spark(self) -> SparkSession:
-        """The session of the rows."""
-        return self.rows.sparkSession
-
-    @property
-    def size(self) -> int:
-        """The number of rows."""
-        return sum(self.class_sizes)
-
-    @property
-    def n_features(self) -> int:
-        """The number of features."""
-        return len(self.encoder.names)
-
-    @property
-    def n_classes(self) -> int:
-        """The number of classes; 0 for a continuous target."""
-        return len(self.target.classes or ())
-
-    @property
-    def fold_sizes(self) -> list[int]:
-        """The number of rows in each fold."""
-        return splitting.fold_sizes([self.size], self.n_folds)[0]
-
-    def encoded(self, element_type: str = "double") -> DataFrame:
-        """``_features`` as an array, ``_label``, ``_fold`` and ``_draw``."""
-        features = self.encoder.array().cast(f"array<{element_type}>").alias("_features")
-        return self.rows.select(features, "_label", "_fold", "_draw")
-
-    def with_folds(self, n_folds: int, order_by: str | None = None, seed: int = DEFAULT_SEED) -> Self:
-        """Divide every class evenly into folds: at random, or into consecutive runs of a unique integer column."""
-        if n_folds > self.size:
-            raise ValueError(f"{self.size} rows cannot fill {n_folds} folds")
-        order = draw(["_draw"], seed, "fold") if order_by is None else F.col(quoted(order_by)).cast("bigint")
-        stratum = F.col("_label").cast("int") if self.n_classes else F.lit(0)
-        fold = splitting.part_number(self.rows, order, stratum, splitting.fold_sizes(self.class_sizes, n_folds))
-        return replace(self, rows=self.rows.withColumn("_fold", fold), n_folds=n_folds)
-
-    def without(self, fold: int) -> Self:
-        """The examples outside one fold."""
-        if fold == NOTHING_HELD_OUT:
-            return self
-        remaining = [sum(sizes) - sizes[fold] for sizes in splitting.fold_sizes(self.class_sizes, self.n_folds)]
-        return replace(self, rows=self.rows.where(f"_fold != {fold:d}"), class_sizes=remaining, n_folds=0)
+PROBLEMS = ("auto", CLASSIFICATION, REGRESSION)
+_RESULT_COLUMNS = ("split", "actual", "predicted")
 
 
 @dataclass(frozen=True)
@@ -107,21 +38,25 @@ class TrainingData:
     @property
     def test(self) -> DataFrame:
         """The held-out rows."""
-        return self.rows.where("split = 'test'")
+        return self.rows.where(F.col("split") == "test")
+
+    @property
+    def feature_names(self) -> list[str]:
+        """The name of each feature, in order."""
+        return self.train.encoder.names
 
     def feature_table(self) -> DataFrame:
-        """The key, ``features`` in the order of ``train.encoder.names``, the target and ``split``."""
+        """The key, the ``features`` as an array, the target and ``split``."""
         features = self.train.encoder.array().alias("features")
         return self.rows.select(*map(quoted, self.key), features, quoted(self.train.target.name), "split")
 
     def to_predict(self) -> DataFrame:
         """All rows with their target as ``actual``, laid out for prediction."""
-        rows = spread(self.rows, self.train.size + self.n_test)
-        return rows.withColumn("actual", F.col(quoted(self.train.target.name)).cast(self.train.target.spark_type))
+        return self.train.spread(self.rows).withColumn("actual", self.train.target.actual)
 
 
 def prepare_training_data(
-    df: DataFrame,
+    source: DataFrame | str,
     target: str,
     key: Sequence[str] = (),
     exclude: Sequence[str] = (),
@@ -131,23 +66,22 @@ def prepare_training_data(
     problem: str = "auto",
     seed: int = DEFAULT_SEED,
 ) -> TrainingData:
-    """Encode a table and hold out exactly ``ceil(n * test_share)`` rows, stratified if the target has classes.
+    """Encode a table, or the CSV at a path, and hold out exactly ``ceil(n * test_share)`` rows.
 
     Every column but the target, ``key`` and ``exclude`` is a feature. Rows without a target are left out. Rows with a
-    missing number are too, unless ``missing`` is ``mean`` or ``median``. ``key`` must identify a row; a table without
-    one is sorted once to get one, unless nothing is held out.
+    missing number are too, unless ``missing`` is ``mean`` or ``median``. The split is stratified if the target has
+    classes.
+
+    Random choices are drawn from the ``key``, so splits, folds and forests need it to identify a row. A table without
+    a key is sorted once to get one.
     """
-    require_columns(df, [target, *key, *exclude])
     require_choice("strategy", missing, STRATEGIES)
-    require_choice("problem", problem, ("auto", CLASSIFICATION, REGRESSION))
-    features = [name for name in df.columns if name not in (target, *key, *exclude)]
-    reserved = {"split", "actual", "predicted"}.intersection(name.lower() for name in (*features, *key))
-    if reserved or target.lower() == "split":
-        raise ValueError(f"Rename the columns {sorted(reserved) or [target]}: the results use these names")
-    numbers = [name for name in features if dict(df.dtypes)[name] != "string"]
-    rows = drop_missing(df, [target, *(numbers if missing == "drop" else ())])
-    rows = rows.select(*map(quoted, [*key, *features, target]))
-    if not key and test_share:
+    require_choice("problem", problem, PROBLEMS)
+    df = source if isinstance(source, DataFrame) else _parsed_once(source)
+    features = _feature_columns(df, target, key, exclude)
+    required = [name for name in features if name not in text_columns(df)] if missing == "drop" else []
+    rows = drop_missing(df, [target, *required]).select(*map(quoted, [*key, *features, target]))
+    if not key:
         rows, key = with_row_key(rows, "row_key"), ["row_key"]
 
     fill = None if missing == "drop" else missing
@@ -162,16 +96,31 @@ def prepare_training_data(
     rows = rows.withColumns(
         {
             "split": splitting.split_column(rows, key, strata, test_share, seed) if test_share else F.lit("train"),
-            "_label": (strata.index if described.classes else F.col(quoted(target))).cast("double"),
-            "_draw": draw(key or rows.columns, seed, "row"),
+            "_label": (strata.index if described.classes else column(target)).cast("double"),
+            "_draw": draw(key, seed, "row"),
             "_fold": F.lit(NO_FOLD),
         }
     )
-    train = Examples(rows.where("split = 'train'"), encoder, described, class_sizes)
+    train = Examples(rows.where(F.col("split") == "train"), encoder, described, class_sizes)
     log.info("Training on %d rows, testing on %d, with %d features", train.size, sum(held_out), train.n_features)
     return TrainingData(rows, list(key), train, sum(held_out))
 
 
+def _parsed_once(csv_path: str) -> DataFrame:
+    """Training reads its input many times, so CSV is turned into Parquet first."""
+    spark = SparkSession.active()
+    return write_table(read_csv(spark, csv_path), scratch_folder(spark, "parsed"))
+
+
+def _feature_columns(df: DataFrame, target: str, key: Sequence[str], exclude: Sequence[str]) -> list[str]:
+    require_columns(df, [target, *key, *exclude])
+    features = [name for name in df.columns if name not in (target, *key, *exclude)]
+    clashes = [name for name in (*features, *key) if name.lower() in _RESULT_COLUMNS]
+    if clashes or target.lower() == "split":
+        raise ValueError(f"Rename the columns {clashes or [target]}: the results use these names")
+    return features
+
+
 def _fit_target(rows: DataFrame, name: str, problem: str) -> tuple[Target, splitting.Strata]:
     has_classes = (problem_type(rows, name) if problem == "auto" else problem) == CLASSIFICATION
     strata = splitting.Strata.count(rows, name if has_classes else None)

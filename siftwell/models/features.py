@@ -76,9 +76,9 @@ class FeatureEncoder:
             raise ValueError(f"{len(self.names)} features are too many for this model; leave out id-like text columns")
         return [*self._numbers_sql(), *(f"double({test})" for test in self.dummies.tests_sql())]
 
-    def array(self) -> Column:
+    def array(self, element_type: str = "double") -> Column:
         """All features of a row as one array."""
-        return F.expr(f"CAST(array({', '.join(self.features_sql())}) AS ARRAY<DOUBLE>)")
+        return F.expr(f"CAST(array({', '.join(self.features_sql())}) AS ARRAY<{element_type}>)")
 
     def with_vector(self, df: DataFrame, output: str) -> DataFrame:
         """Add the features as a Spark ML vector, a sparse one if there are many dummies."""

@@ -1,0 +1,201 @@
+"""The upper levels of a forest, grown by Spark aggregations over all rows. They divide the rows into regions."""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from siftwell.functions.draws import poisson, uniform
+from siftwell.functions.matrices import to_lists, to_matrix
+from siftwell.models.examples import Examples
+from siftwell.models.forest.trees import Limits, Trees
+from siftwell.sources.tables import small_table
+
+# The thresholds to try are this many quantiles of each feature, read off this many random rows.
+_THRESHOLDS, _ROWS_FOR_THRESHOLDS = 64, 2048
+
+# Each side of a cut gets at least one in _EVENNESS of the node's rows, and no node with less than one in _FINENESS of
+# all rows is cut. That bounds the size of a top tree whatever the size of the table.
+_EVENNESS, _FINENESS = 5, 1024
+_MAX_PASSES = 32
+
+
+class Region(NamedTuple):
+    """The top tree that a region lies under, and the values of the nodes above it from the root down."""
+
+    top: int
+    values_above: np.ndarray
+
+
+class TopTrees:
+    """Top trees and the numbering of their regions.
+
+    A leaf that still has more than ``task_rows`` rows, say because they are copies of one row, is dealt at random
+    into several regions. So no task is handed much more than ``task_rows`` training rows, and no row is left out.
+    """
+
+    def __init__(self, trees: Trees, task_rows: int, n_features: int):
+        self.trees, self.task_rows, self.n_features = trees, task_rows, n_features
+        self._regions_per_node = np.where(trees.left > 0, 0, np.ceil(trees.rows / task_rows)).astype(np.int64)
+        self._regions_through_node = np.cumsum(self._regions_per_node)
+
+    @property
+    def n_regions(self) -> int:
+        """The number of regions under all top trees."""
+        return int(self._regions_through_node[-1])
+
+    def region(self, number: int) -> Region:
+        """Where a region lies."""
+        node, path, left = np.searchsorted(self._regions_through_node, number, side="right"), [], self.trees.left
+        while self.trees.depth[node]:
+            node = np.argmax((left == node) | (left + 1 == node) & (left > 0))
+            path.insert(0, node)
+        return Region(int(node), self.trees.value[path])
+
+    def regions_of(self, features: Column, lot: Column) -> Column:
+        """A row's region under each top tree. The random bigint ``lot`` chooses among the regions of one leaf."""
+        if self.n_regions == len(self.trees.roots):
+            return F.sequence(F.lit(0), F.lit(self.n_regions - 1))
+
+        @F.arrow_udf("array<int>")
+        def route(x: pa.Array, lots: pa.Array) -> pa.Array:
+            leaves = self.trees.leaves(to_matrix(x, self.n_features)).T
+            lot_per_tree = lots.to_numpy()[:, None] * (2 * np.arange(leaves.shape[1]) + 1) >> 32
+            regions = self._regions_through_node[leaves] - 1 - lot_per_tree % self._regions_per_node[leaves]
+            return to_lists(regions.astype(np.int32))
+
+        return route(features, lot)
+
+
+class _OpenNode(NamedTuple):
+    """A node to be split, the fold that its top tree leaves out, and its untried features in random order."""
+
+    node: int
+    top: int
+    held_out: int
+    features: list[int]
+
+
+def features_per_split(examples: Examples) -> int:
+    """How many random features compete for a split: the square root of all for classes, and all for a number."""
+    return math.isqrt(examples.n_features) if examples.n_classes else examples.n_features
+
+
+def grow_top_trees(
+    examples: Examples, held_out: Sequence[int], limits: Limits, task_rows: int, seed: int
+) -> tuple[TopTrees, np.ndarray]:
+    """One top tree per entry of ``held_out``, grown without that fold, and each one's impurity decrease per feature.
+
+    A level of all top trees is one aggregation, of which one row per split node is collected.
+    """
+    random, n_features, per_split = np.random.default_rng(seed), examples.n_features, features_per_split(examples)
+    largest_leaf = max(task_rows, examples.size // _FINENESS)
+    capacity = len(held_out) * 2 * _EVENNESS * math.ceil(examples.size / largest_leaf)
+    trees, n_nodes = Trees.allocate(capacity, examples.n_classes, examples.size), len(held_out)
+    trees.rows[:n_nodes] = [examples.without(fold).size for fold in held_out]
+    gains = np.zeros((len(held_out), n_features))
+
+    def opened(node: int, top: int) -> list[_OpenNode]:
+        if trees.rows[node] <= largest_leaf or not limits.allow_split(trees.depth[node], trees.rows[node]):
+            return []
+        return [_OpenNode(node, top, held_out[top], random.permutation(n_features).tolist())]
+
+    level = [open_node for root in range(n_nodes) for open_node in opened(root, root)]
+    thresholds = _thresholds(examples) if level else []
+    for _ in range(_MAX_PASSES):
+        if not level:
+            break
+        trials = [open_node._replace(features=open_node.features[:per_split]) for open_node in level]
+        histograms = _histograms(examples, trees.first(n_nodes), thresholds, trials, seed)
+        cuts, next_level = _best_cuts(histograms, limits.min_leaf_rows), []
+        for open_node in level:
+            if cut := cuts.get(open_node.node):
+                trees.split(open_node.node, cut.feature, thresholds[cut.feature][cut.bin], n_nodes)
+                gains[open_node.top, cut.feature] += cut.gain
+                for child in (cut.left, cut.right):
+                    trees.rows[n_nodes], trees.value[n_nodes] = child
+                    next_level += opened(n_nodes, open_node.top)
+                    n_nodes += 1
+            elif untried := open_node.features[per_split:]:
+                next_level.append(open_node._replace(features=untried))
+        level = next_level
+    return TopTrees(trees.first(n_nodes), task_rows, n_features), gains
+
+
+def _thresholds(examples: Examples) -> list[np.ndarray]:
+    x, _ = examples.first_drawn(_ROWS_FOR_THRESHOLDS)
+    quantiles = np.quantile(x.astype(np.float32), np.arange(_THRESHOLDS) / _THRESHOLDS, axis=0, method="lower")
+    return [np.unique(of_feature) for of_feature in quantiles.T]
+
+
+def _histograms(
+    examples: Examples, trees: Trees, thresholds: list[np.ndarray], trials: list[_OpenNode], seed: int
+) -> DataFrame:
+    """Per open ``node``, tried ``feature`` and ``bin``: ``rows``, bootstrap ``weight`` and the weighted targets."""
+
+    @F.arrow_udf("struct<nodes array<int>, bins array<int>>")
+    def locate(features: pa.Array) -> pa.Array:
+        x = to_matrix(features, len(thresholds))
+        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(thresholds, x.T, strict=True)])
+        parts = (to_lists(matrix.astype(np.int32)) for matrix in (trees.leaves(x).T, bins))
+        return pa.StructArray.from_arrays(list(parts), ["nodes", "bins"])
+
+    open_nodes = small_table(examples.spark, trials, "node int, top int, held_out int, features array<int>")
+    label, weight = F.col("_label"), F.col("weight").cast("double")
+    targets = [(label == index).cast("double") for index in range(examples.n_classes)] or [label]
+    return (
+        examples.encoded("float")
+        .select("_label", "_fold", "_draw", locate("_features").alias("at"))
+        .withColumn("node", F.explode("at.nodes"))
+        .join(F.broadcast(open_nodes), "node")
+        .where(F.col("_fold") != F.col("held_out"))
+        .withColumn("chance", uniform(["_draw", "top"], seed, "bootstrap"))
+        .withColumn("weight", poisson(F.col("chance"), 1))
+        .withColumn("feature", F.explode("features"))
+        .groupBy("node", "feature", F.col("at.bins")[F.col("feature")].alias("bin"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(weight).alias("weight"),
+            *(F.sum(weight * target).alias(f"target_{index}") for index, target in enumerate(targets)),
+        )
+    )
+
+
+def _best_cuts(histograms: DataFrame, min_leaf_rows: int) -> dict[int, Row]:
+    """For each node that can be split, the cut that removes most impurity; among equals, the most even one."""
+    targets = [name for name in histograms.columns if name.startswith("target_")]
+    measures = ["rows", "weight", *targets]
+    bins = Window.partitionBy("node", "feature").orderBy("bin")
+    frames = {
+        "left": bins.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "right": bins.rowsBetween(1, Window.unboundedFollowing),
+    }
+    sides = histograms.repartition("node").withColumns(
+        {f"{side}_{name}": F.sum(name).over(frame) for side, frame in frames.items() for name in measures}
+    )
+    left, right = ({name: F.col(f"{side}_{name}") for name in measures} for side in frames)
+
+    def means(side: dict[str, Column]) -> list[Column]:
+        return [side[name] / side["weight"] for name in targets]
+
+    gaps = F.array(*(a - b for a, b in zip(means(left), means(right), strict=True)))
+    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    smaller_side = F.least(left["rows"], right["rows"])
+    cut = F.struct(
+        (distance * left["weight"] * right["weight"] / (left["weight"] + right["weight"])).alias("gain"),
+        smaller_side,
+        "feature",
+        "bin",
+        F.struct(left["rows"], F.array(*means(left))).alias("left"),
+        F.struct(right["rows"], F.array(*means(right))).alias("right"),
+    )
+    allowed = sides.where(
+        (smaller_side >= min_leaf_rows)
+        & (smaller_side * _EVENNESS >= left["rows"] + right["rows"])
+        & (F.least(left["weight"], right["weight"]) > 0)
+    )
+    return dict(allowed.groupBy("node").agg(F.max(cut)).collect())

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from siftwell.functions.columns import double_sql
 from siftwell.functions.matrices import to_matrix
 from siftwell.models.base import Learner, Predictor
-from siftwell.models.dataset import Examples
+from siftwell.models.examples import Examples
 from siftwell.models.features import FeatureEncoder
-from siftwell.models.spark_ml import SparkMlPredictor
+from siftwell.models.spark_ml import SparkMlPredictor, training_vectors
 from siftwell.models.sums import RowSums
 from siftwell.models.target import REGRESSION
 
 # The sums grow with the square of the features; beyond this many, Spark ML's iterative solver takes over.
 MAX_DIRECT_FEATURES = 1024
+_ROWS_FOR_ORIGIN = 101
+_MIN_ROWS_PER_TASK = 250_000
 
 
 def weighted_sum_sql(weights: Sequence[str], encoder: FeatureEncoder) -> str:
@@ -66,17 +68,18 @@ class FoldSums:
     @classmethod
     def measure(cls, examples: Examples) -> Self:
         """One pass. Examples without folds count as a single fold."""
-        encoded, width, n_folds = examples.encoded(), examples.n_features, max(examples.n_folds, 1)
+        width, n_folds = examples.n_features, max(examples.n_folds, 1)
         # Any typical row serves as the origin; it only keeps large values from cancelling.
-        head = encoded.limit(101).toArrow()
-        origin = np.median(np.column_stack([to_matrix(head["_features"], width), head["_label"]]), axis=0)
+        head = examples.rows.select(examples.encoder.array().alias("x"), "_label").head(_ROWS_FOR_ORIGIN)
+        origin = np.median([[*x, label] for x, label in head], axis=0)
 
         def products(x: np.ndarray, y: np.ndarray, folds: np.ndarray) -> np.ndarray:
             rows = np.column_stack([np.ones(len(y)), x - origin[:-1], y - origin[-1]])
             parts = (rows[np.maximum(folds, 0) == fold] for fold in range(n_folds))
             return np.stack([part.T @ part for part in parts])
 
-        return cls(origin, RowSums(encoded, width).total(products, (n_folds, width + 2, width + 2)))
+        sums = RowSums(examples.encoded(min_rows_per_task=_MIN_ROWS_PER_TASK), width)
+        return cls(origin, sums.total(products, (n_folds, width + 2, width + 2)))
 
     def folds_without(self, fold: int) -> list[int]:
         """All folds but one."""
@@ -122,7 +125,8 @@ class LeastSquares(Learner):
     def fit(self, examples: Examples) -> Predictor:
         self.require_problem(examples, REGRESSION)
         if examples.n_features > MAX_DIRECT_FEATURES:
-            return SparkMlPredictor.fit(LinearRegression(solver="l-bfgs", maxIter=1000, tol=1e-10), examples)
+            estimator = LinearRegression(solver="l-bfgs", maxIter=1000, tol=1e-10)
+            return SparkMlPredictor.fit(estimator, training_vectors(examples))
         sums = FoldSums.measure(examples)
         return sums.fit(range(len(sums.products)))
 

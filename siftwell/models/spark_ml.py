@@ -1,56 +1,70 @@
 """The models that Spark ML fits: logistic regression and robust regression."""
 
+from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 from pyspark.ml import Estimator, Model, classification, regression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from siftwell.concurrency import side_by_side
 from siftwell.models.base import Learner, Predictor
-from siftwell.models.dataset import Examples, spread
+from siftwell.models.examples import Examples
 from siftwell.models.features import FeatureEncoder
 from siftwell.models.target import CLASSIFICATION, REGRESSION
+from siftwell.scratch import checkpoint
 
 # Spark ML's iterations are short, so a task is only worth starting for this many rows.
-_ROWS_PER_TASK = 25_000
+_MIN_ROWS_PER_TASK = 50_000
+
+
+def training_vectors(examples: Examples) -> DataFrame:
+    """``_vector``, ``_label`` and ``_fold``, checkpointed.
+
+    Every iteration of a fit ships its input's lineage to the tasks. Uncut, that would hold every category's name.
+    """
+    rows = examples.encoder.with_vector(examples.spread(examples.rows, _MIN_ROWS_PER_TASK), "_vector")
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(examples.n_classes, 2)}} if examples.n_classes else {}
+    rows = rows.select("_vector", "_label", "_fold").withMetadata("_vector", {}).withMetadata("_label", classes)
+    return checkpoint(rows)
 
 
 @dataclass(frozen=True)
 class SparkMlPredictor(Predictor):
-    """A fitted Spark ML model. ``objective`` is the penalised loss that it reached, summed over the rows."""
+    """A fitted Spark ML model. ``mean_objective`` is the penalised loss per row that an iterative fit reached."""
 
     model: Model
-    objective: float | None = None
+    mean_objective: float | None = None
 
     @classmethod
-    def fit(cls, estimator: Estimator, examples: Examples) -> Self:
-        """Fit any Spark ML estimator on the examples."""
-        rows = examples.encoder.with_vector(spread(examples.rows, examples.size, _ROWS_PER_TASK), "_vector")
+    def fit(cls, estimator: Estimator, vectors: DataFrame) -> Self:
+        """Fit any Spark ML estimator on :func:`training_vectors`."""
         estimator.setParams(featuresCol="_vector", labelCol="_label", predictionCol="_prediction")
         if estimator.hasParam("probabilityCol"):
             estimator.setParams(probabilityCol="_probability", rawPredictionCol="_margin")
-            rows = rows.withMetadata("_label", {"ml_attr": {"type": "nominal", "num_vals": max(examples.n_classes, 2)}})
-        model = estimator.fit(rows.select("_vector", "_label"))
+        model = estimator.fit(vectors)
         if not getattr(model, "hasSummary", False):
             return cls(model)
-        is_iterative = estimator.hasParam("maxIter")
-        objective = model.summary.objectiveHistory[-1] * examples.size if is_iterative else None
+        mean_objective = model.summary.objectiveHistory[-1] if estimator.hasParam("maxIter") else None
         # The summary holds the session, which Spark 4.1 cannot ship to tasks once it has observed any metric.
-        model._java_obj.setSummary(examples.spark._jvm.scala.Option.empty())
-        return cls(model, objective)
+        model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
+        return cls(model, mean_objective)
 
     def transform(self, df: DataFrame, encoder: FeatureEncoder) -> DataFrame:
         return self.model.transform(encoder.with_vector(df, "_vector")).drop("_vector", "_probability", "_margin")
 
     def save(self, folder: str) -> dict:
         self.model.save(folder)
-        return {"class": type(self.model).__name__, "objective": self.objective}
+        return {"class": type(self.model).__name__, "mean_objective": self.mean_objective}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, document: dict) -> Self:
         model_class = getattr(classification, document["class"], None) or getattr(regression, document["class"])
-        return cls(model_class.read().session(spark).load(folder), document["objective"])
+        return cls(model_class.read().session(spark).load(folder), document["mean_objective"])
 
     def importances(self) -> np.ndarray | None:
         return self.model.featureImportances.toArray() if hasattr(self.model, "featureImportances") else None
@@ -63,8 +77,26 @@ class SparkMlPredictor(Predictor):
         return None
 
 
+class SparkMlLearner(Learner):
+    """A learner that is a Spark ML estimator."""
+
+    @abstractmethod
+    def estimator(self, examples: Examples) -> Estimator:
+        """A new estimator for the examples."""
+
+    def fit(self, examples: Examples) -> SparkMlPredictor:
+        return SparkMlPredictor.fit(self.estimator(examples), training_vectors(examples))
+
+    def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[SparkMlPredictor]:
+        """The rows are encoded once. Each fit caches its input, so fits on large tables take turns."""
+        estimators = {fold: self.estimator(examples.without(fold)) for fold in folds}
+        vectors = training_vectors(examples)
+        fits = [partial(SparkMlPredictor.fit, estimators[fold], vectors.where(F.col("_fold") != fold)) for fold in folds]
+        return [fit() for fit in fits] if examples.fills_cluster else side_by_side(examples.spark, fits)
+
+
 @dataclass(frozen=True)
-class LogisticRegression(Learner):
+class LogisticRegression(SparkMlLearner):
     """Minimises the summed log loss plus the squared weights over ``2 * c``, in the features' own units.
 
     Intercepts are not penalised. Two classes share one line of weights unless ``multinomial`` is set.
@@ -76,9 +108,9 @@ class LogisticRegression(Learner):
     tolerance: float = 1e-10
     multinomial: bool = False
 
-    def fit(self, examples: Examples) -> SparkMlPredictor:
+    def estimator(self, examples: Examples) -> Estimator:
         self.require_problem(examples, CLASSIFICATION)
-        estimator = classification.LogisticRegression(
+        return classification.LogisticRegression(
             # Spark ML averages the loss over the rows, so the penalty must be averaged too.
             regParam=1 / (self.c * examples.size),
             standardization=False,
@@ -86,16 +118,15 @@ class LogisticRegression(Learner):
             tol=self.tolerance,
             family="multinomial" if self.multinomial else "auto",
         )
-        return SparkMlPredictor.fit(estimator, examples)
 
 
 @dataclass(frozen=True)
-class HuberRegression(Learner):
+class HuberRegression(SparkMlLearner):
     """A linear model in which large errors cost linearly, so that a few wild targets cannot pull it away."""
 
     name = "huber_regression"
     max_iterations: int = 1000
 
-    def fit(self, examples: Examples) -> SparkMlPredictor:
+    def estimator(self, examples: Examples) -> Estimator:
         self.require_problem(examples, REGRESSION)
-        return SparkMlPredictor.fit(regression.LinearRegression(loss="huber", maxIter=self.max_iterations), examples)
+        return regression.LinearRegression(loss="huber", maxIter=self.max_iterations)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.matrices import to_matrix
 from siftwell.models.base import Learner, Predictor
-from siftwell.models.dataset import NOTHING_HELD_OUT, Examples, spread
+from siftwell.models.examples import NOTHING_HELD_OUT, Examples
 from siftwell.models.features import FeatureEncoder
 from siftwell.models.sums import RowSums
 
@@ -109,12 +109,11 @@ class SupportVectorMachine(Learner):
 
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[KernelPredictor]:
         classes = list(range(examples.n_classes)) or [None]
-        rows = spread(examples.encoded(), examples.size).persist()
+        landmarks, their_labels = examples.first_drawn(self.landmarks)
+        rows = examples.encoded().persist()
         try:
-            first_drawn = rows.orderBy("_draw").limit(self.landmarks).toArrow()
-            landmarks = to_matrix(first_drawn["_features"], examples.n_features)
             sums = RowSums(rows, examples.n_features)
-            (_, feature_spread), target = _means_and_spreads(sums, landmarks.mean(), first_drawn["_label"][0].as_py())
+            (_, feature_spread), target = _means_and_spreads(sums, landmarks.mean(), their_labels[0])
             gamma = 1 / (examples.n_features * feature_spread**2 or 1)
             held_out = [fold for fold in folds for _ in classes]
             machines = _Machines(landmarks, gamma, held_out, classes * len(folds), self.margin)

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siftwell.functions.cells import cells, for_every_column, per_column, text_cells
-from siftwell.functions.columns import columns_of_type, constant, named, require_columns, value_sql
+from siftwell.functions.cells import cells, text_cells
+from siftwell.functions.columns import column, columns_of_type, constant, require_columns, value_sql
 
 CLASSIFICATION, REGRESSION = "classification", "regression"
 
@@ -34,6 +34,11 @@ class Target:
         """The type of a prediction."""
         return T.DoubleType() if self.classes is None else T.DataType.fromDDL(self.data_type)
 
+    @property
+    def actual(self) -> Column:
+        """A row's own target, in the type of a prediction."""
+        return column(self.name).cast(self.spark_type)
+
     def decode(self, prediction: Column) -> Column:
         """A predicted class index as the class itself; a predicted number as it is."""
         if self.classes is None:
@@ -41,8 +46,8 @@ class Target:
         return constant(self.classes, "array<string>")[prediction.cast("int")].cast(self.data_type)
 
 
-def problem_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The ``problem`` that each column would pose as a target: classes if it is text or has at most ten values.
+def problem_types(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, str]:
+    """The problem that each column would pose as a target: classes if it is text or has at most ten values.
 
     The answer is exact without counting the distinct values of continuous columns. A first scan marks which of 64
     hash slots each column's values hit; more than ten slots prove more than ten values. Only the remaining columns,
@@ -51,22 +56,25 @@ def problem_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     columns = list(df.columns if columns is None else columns)
     require_columns(df, columns)
     always_classes = columns_of_type(df, (T.StringType, T.BooleanType))
-    undecided = [name for name in columns if name not in always_classes]
-    values = [value_sql(df.schema[name]) for name in undecided]
-    marks = [f"IF({value} IS NULL, 0L, shiftleft(1L, hash({value}) & 63))" for value in values]
-    slots = cells(df, marks, "BIGINT").groupBy("_position").agg(*named(hit="bit_count(bit_or(_value))"))
-    continuous = {undecided[position] for position, hit in slots.collect() if hit > MAX_NUMERIC_CLASSES}
+    undecided, continuous = [name for name in columns if name not in always_classes], []
+    for lower_bounds in (_slots_hit, _distinct_values):
+        if undecided:
+            found = lower_bounds(df, undecided).collect()
+            continuous += [undecided[position] for position, n_values in found if n_values > MAX_NUMERIC_CLASSES]
+            undecided = [name for name in undecided if name not in continuous]
+    return {name: REGRESSION if name in continuous else CLASSIFICATION for name in columns}
 
-    few = [name for name in undecided if name not in continuous]
-    counted = text_cells(df, few).groupBy(per_column(list(map(columns.index, few)), "int").alias("_position"))
-    is_regression = F.col("column_name").isin(*continuous) | (F.col("n_values") > MAX_NUMERIC_CLASSES)
-    return for_every_column(counted.agg(*named(n_values="count(DISTINCT _value)")), columns).select(
-        "column_name", F.when(is_regression, REGRESSION).otherwise(CLASSIFICATION).alias("problem")
-    )
 
-
-def problem_type(df: DataFrame, column: str) -> str:
+def problem_type(df: DataFrame, target: str) -> str:
     """The problem that one column poses."""
-    if column in columns_of_type(df, (T.StringType, T.BooleanType)):
-        return CLASSIFICATION
-    return problem_types(df, [column]).first().problem
+    return problem_types(df, [target])[target]
+
+
+def _slots_hit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = [value_sql(df.schema[name]) for name in columns]
+    slots = [f"IF({value} IS NULL, 0L, shiftleft(1L, hash({value}) & 63))" for value in values]
+    return cells(df, slots, "BIGINT").groupBy("_position").agg(F.bit_count(F.bit_or("_value")))
+
+
+def _distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return text_cells(df, columns).groupBy("_position").agg(F.count_distinct("_value"))

@@ -1,16 +1,17 @@
 """A trained model with everything needed to use it on new rows, and its saved form."""
 
+import logging
+import uuid
 import warnings
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
-from pyspark.ml.util import MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import require_columns
 from siftwell.models.base import Learner, Predictor
-from siftwell.models.dataset import Examples
+from siftwell.models.examples import Examples
 from siftwell.models.features import FeatureEncoder
 from siftwell.models.forest import Forest
 from siftwell.models.least_squares import LinearPredictor
@@ -21,8 +22,10 @@ from siftwell.operators.missing import complete_sql
 from siftwell.sources import files
 from siftwell.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 _PREDICTORS = {kind.__name__: kind for kind in (Forest, KernelPredictor, LinearPredictor, SparkMlPredictor)}
-_DOCUMENT, _PARTS = "model.json", "predictor"
+_DOCUMENT = "model.json"
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,6 @@ class TrainedModel:
     target: Target
     encoder: FeatureEncoder
     predictor: Predictor
-    loaded_from: str | None = None
 
     @classmethod
     def fit(cls, learner: Learner, examples: Examples) -> Self:
@@ -81,44 +83,40 @@ class TrainedModel:
         return small_table(self.spark, rows, "label string, term string, coefficient double")
 
     def save(self, path: str) -> None:
-        """Store the model as JSON and Parquet in place of an earlier one. Loading it runs no stored code."""
-        files.require_apart(self.spark, path, filter(None, [self.loaded_from]))
-        files.require_replaceable(self.spark, path, (_DOCUMENT, f".{_DOCUMENT}", _PARTS))
-        _ModelWriter(self).session(self.spark).overwrite().save(str(path))
+        """Store the model as JSON and Parquet, in place of an earlier one. Loading it runs no stored code.
 
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a model was saved to the end at the path."""
-        return files.exists(spark, f"{path}/{_DOCUMENT}")
+        Large parts go to a new subfolder, and the document that names them is written last. A save that is stopped
+        therefore leaves the earlier model in force, and jobs that have loaded that one can go on using it.
+        """
+        parts = f"parts-{uuid.uuid4().hex}"
+        document = {
+            "name": self.name,
+            "parameters": self.parameters,
+            "target": asdict(self.target),
+            "encoder": asdict(self.encoder),
+            "kind": type(self.predictor).__name__,
+            "parts": parts,
+            "predictor": self.predictor.save(f"{path}/{parts}"),
+        }
+        files.write_json(self.spark, f"{path}/{_DOCUMENT}", document)
+        log.info("Saved the %s model at %s", self.name, path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read a saved model. A path without one is a ``FileNotFoundError``."""
-        document = files.read_json(spark, f"{path}/{_DOCUMENT}")
+    def load(cls, spark: SparkSession, path: str, pin: str | None = None) -> Self:
+        """Read a saved model. A path without one is a ``FileNotFoundError``.
+
+        ``pin`` names a file that remembers which model the first such call found, so that later calls get the same
+        one even if another has been saved at the path since.
+        """
+        is_pinned = pin is not None and files.exists(spark, pin)
+        document = files.read_json(spark, pin if is_pinned else f"{path}/{_DOCUMENT}")
+        if pin is not None and not is_pinned:
+            files.write_json(spark, pin, document)
         return cls(
             spark,
             document["name"],
             document["parameters"],
             Target(**document["target"]),
             FeatureEncoder.from_document(document["encoder"]),
-            _PREDICTORS[document["kind"]].load(spark, f"{path}/{_PARTS}", document["predictor"]),
-            loaded_from=str(path),
+            _PREDICTORS[document["kind"]].load(spark, f"{path}/{document['parts']}", document["predictor"]),
         )
-
-
-class _ModelWriter(MLWriter):
-    def __init__(self, model: TrainedModel):
-        super().__init__()
-        self._model = model
-
-    def saveImpl(self, path: str) -> None:
-        model = self._model
-        document = {
-            "name": model.name,
-            "parameters": model.parameters,
-            "target": asdict(model.target),
-            "encoder": asdict(model.encoder),
-            "kind": type(model.predictor).__name__,
-            "predictor": model.predictor.save(f"{path}/{_PARTS}"),
-        }
-        files.write_json(model.spark, f"{path}/{_DOCUMENT}", document)

@@ -1,117 +1,100 @@
 """Exact statistics per group, where one group may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.functions.cells import column_name, numeric_cells, per_column
-from siftwell.functions.columns import double_sql, named, number_sql, quoted, require_columns
-from siftwell.functions.dates import month_start
+from siftwell.functions.columns import number_sql, quoted, require_columns
 from siftwell.functions.moments import moments
 from siftwell.operators.lookup import Lookup, join_on
 from siftwell.operators.outliers import IQR_FACTOR
 from siftwell.operators.quantiles import QUARTILES
-from siftwell.operators.statistics import fit_moments
 from siftwell.scratch import checkpoint
 
-MAX_GATHERED_ROWS = 200_000
-_FIGURES = ("n_rows", "n_rows - n AS n_missing", "mean", "std", "q1", "median", "q3", "n_outliers")
-_QUARTILES = dict(zip(("q1", "median", "q3"), map(double_sql, QUARTILES), strict=True))
+MAX_WINDOW_ROWS = 200_000
+
+# Small groups often have a value exactly on a fence; this margin keeps the last binary digit from deciding.
+_FENCE_MARGIN = 1e-9
 
 
 def statistics_by_group(
-    df: DataFrame, by: Sequence[str], column: str, max_gathered_rows: int = MAX_GATHERED_ROWS
+    df: DataFrame, by: Sequence[str], measure: str, max_window_rows: int = MAX_WINDOW_ROWS
 ) -> DataFrame:
     """Per group: ``n_rows``, ``n_missing``, ``mean``, ``std``, exact quartiles and ``n_outliers`` of one column.
 
-    Groups are counted first. Those of at most ``max_gathered_rows`` rows are gathered and sorted in one shuffle.
-    Larger ones are reduced to value counts and cut into ranges, so that no task sees a whole group.
+    Groups are counted first. Those of at most ``max_window_rows`` rows are sorted in a window, in one shuffle. Larger
+    ones are reduced to value counts and cut into ranges, so that no task sees a whole group.
     """
-    require_columns(df, [*by, column])
+    require_columns(df, [*by, measure])
     keys = [quoted(name) for name in by]
-    values = df.selectExpr(*keys, f"{number_sql(column)} AS _value")
-    sizes = values.groupBy(*keys).agg(*named(_size="count(1)"))
-    large = Lookup.measure(sizes.where(f"_size > {max_gathered_rows:d}").drop("_size"))
-    if not large.n_rows:
-        return _small_groups(values, by)
-    small_part = _small_groups(join_on(values, large.side, by, "anti"), by)
-    return small_part.unionByName(_large_groups(join_on(values, large.side, by, "semi"), by))
-
-
-def _outlier_sql(value: str) -> str:
-    """Small groups often have a value exactly on a fence; the margin keeps the last binary digit from deciding."""
-    reach = f"{double_sql(IQR_FACTOR)} * (q3 - q1)"
-    return f"{value} < q1 - {reach} - 1e-9 OR {value} > q3 + {reach} + 1e-9"
-
-
-def _quartiles_sql(value_at: str, size: str) -> list[str]:
-    """Interpolated quartiles, given a template for the value at a ``{rank}`` and the number of values."""
-    quartiles = []
-    for name, probability in _QUARTILES.items():
-        below, above = (value_at.format(rank=f"{side}({probability} * (n - 1))") for side in ("floor", "ceil"))
-        quartiles.append(f"{below} + ({above} - {below}) * ({probability} * ({size} - 1) % 1) AS {name}")
-    return quartiles
+    values = df.selectExpr(*keys, f"{number_sql(measure)} AS _value")
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("_size"))
+    large = Lookup.measure(sizes.where(F.col("_size") > max_window_rows).drop("_size"))
+    if large.n_rows:
+        of_small = _small_groups(join_on(values, large.side, by, "anti"), by)
+        figures = of_small.unionByName(_large_groups(join_on(values, large.side, by, "semi"), by))
+    else:
+        figures = _small_groups(values, by)
+    return figures.selectExpr(*keys, "n_rows", "n_rows - n AS n_missing", "mean", "std", *QUARTILES, "n_outliers")
 
 
 def _small_groups(values: DataFrame, by: Sequence[str]) -> DataFrame:
     keys = [quoted(name) for name in by]
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_value"))
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        values.groupBy(*keys)
-        .agg(*moments(), *named(_sorted="sort_array(collect_list(_value))"))
-        .selectExpr("*", *_quartiles_sql("get(_sorted, int({rank}))", "n"))
-        .selectExpr("*", f"bigint(size(filter(_sorted, _x -> {_outlier_sql('_x')}))) AS n_outliers")
-        .selectExpr(*keys, *_FIGURES)
+        values.withColumns({"_through": F.row_number().over(in_order), "_size": F.count("_value").over(whole_group)})
+        .select("*", *_quartiles(lambda value: F.min(value).over(whole_group)))
+        .groupBy(*keys)
+        .agg(*moments(), *(F.min(name).alias(name) for name in QUARTILES), F.count_if(_is_outlier()).alias("n_outliers"))
     )
 
 
 def _large_groups(values: DataFrame, by: Sequence[str]) -> DataFrame:
     keys = [quoted(name) for name in by]
-    counts = values.where("_value IS NOT NULL").groupBy(*keys, "_value").agg(*named(_copies="count(1)"))
-    ranged = checkpoint(counts.repartitionByRange(*keys, "_value").withColumn("_range", F.spark_partition_id()))
+    counts = values.dropna(subset="_value").groupBy(*keys, "_value").agg(F.count("*").alias("_copies"))
+    counts = checkpoint(counts.repartitionByRange(*keys, "_value").withColumn("_range", F.spark_partition_id()))
 
+    # The only windows over a whole group hold one row per range.
     group = Window.partitionBy(*keys)
-    ranges = ranged.groupBy(*keys, "_range").agg(*named(_size="sum(_copies)"))
-    ranges = ranges.select(
-        *keys,
-        "_range",
-        F.sum("_size").over(group).alias("n"),
-        (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_before"),
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_copies").alias("_in_range"))
+    ranges = ranges.withColumns(
+        {
+            "_size": F.sum("_in_range").over(group),
+            "_before": F.sum("_in_range").over(group.orderBy("_range")) - F.col("_in_range"),
+        }
     )
     within_range = Window.partitionBy(*keys, "_range").orderBy("_value")
-    quartiles = checkpoint(
-        join_on(ranged, ranges, [*by, "_range"])
+    quartiles = (
+        join_on(counts, Lookup.measure(ranges).side, [*by, "_range"])
         .withColumn("_through", F.col("_before") + F.sum("_copies").over(within_range))
         .groupBy(*keys)
-        .agg(*map(F.expr, _quartiles_sql("min(IF(_through > {rank}, _value, NULL))", "max(n)")))
+        .agg(*_quartiles(F.min))
     )
     outliers = (
-        join_on(ranged, join_on(ranges, quartiles, by), [*by, "_range"])
-        .groupBy(*keys, *_QUARTILES)
-        .agg(*named(n_outliers=f"sum(IF({_outlier_sql('_value')}, _copies, 0))"))
+        join_on(counts, Lookup.measure(quartiles).side, by)
+        .groupBy(*keys, *QUARTILES)
+        .agg(F.sum(F.when(_is_outlier(), F.col("_copies"))).alias("n_outliers"))
     )
-    figures = join_on(values.groupBy(*keys).agg(*moments()), outliers, by, "left")
-    return figures.fillna(0, ["n_outliers"]).selectExpr(*keys, *_FIGURES)
+    return join_on(values.groupBy(*keys).agg(*moments()), outliers, by, "left").fillna(0, "n_outliers")
 
 
-def monthly_shift(baseline: DataFrame, incoming: DataFrame, time_column: str, columns: Sequence[str]) -> DataFrame:
-    """How far each month of incoming rows has moved from a baseline table, to tell when a model needs retraining.
+def _quartiles(least_in_group: Callable[[Column], Column]) -> list[Column]:
+    """Interpolated quartiles of ``_value``, of which ``_through`` of the group's ``_size`` come up to each row."""
 
-    One row per ``month_start`` and ``column_name``. ``mean_shift`` is the distance between the two means in
-    standard deviations of the baseline, and null where the baseline does not vary.
-    """
-    learned = fit_moments(baseline, columns)
-    varying = [learned[name] if name in learned and learned[name].std else None for name in columns]
-    baseline_mean = per_column([row and row.mean for row in varying], "double")
-    baseline_std = per_column([row and row.std for row in varying], "double")
-    dated = incoming.withColumn("month_start", month_start(F.col(quoted(time_column))))
-    values = numeric_cells(dated, columns, keep=["month_start"])
-    return statistics_by_group(values, ["month_start", "_position"], "_value").select(
-        "month_start",
-        column_name(columns),
-        "n_rows",
-        *named(missing_percentage="100 * n_missing / n_rows"),
-        "mean",
-        "median",
-        ((F.col("mean") - baseline_mean) / baseline_std).alias("mean_shift"),
-    )
+    def value_at(rank: Column) -> Column:
+        return least_in_group(F.when(F.col("_through") > rank, F.col("_value")))
+
+    quartiles = []
+    for name, probability in QUARTILES.items():
+        place = probability * (F.col("_size") - 1)
+        below, above = value_at(F.floor(place)), value_at(F.ceil(place))
+        quartiles.append((below + (above - below) * least_in_group(place % 1)).alias(name))
+    return quartiles
+
+
+def _is_outlier() -> Column:
+    q1, q3 = F.col("q1"), F.col("q3")
+    reach = IQR_FACTOR * (q3 - q1)
+    return ~F.col("_value").between(q1 - reach - _FENCE_MARGIN, q3 + reach + _FENCE_MARGIN)

@@ -1,87 +1,118 @@
 """The data-quality report: shape, missing values, repeated rows, column statistics and suspicious columns."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from siftwell.concurrency import side_by_side
 from siftwell.operators.categories import categorical_profile
 from siftwell.operators.duplicates import count_copies
 from siftwell.operators.statistics import column_summary, numeric_profile
 from siftwell.operators.validation import COPIES, check_counts
-from siftwell.scratch import checkpoint
 from siftwell.sources import files
+from siftwell.sources.tables import small_table
 
-# What makes a column suspicious, as conditions on its profile.
-NUMERIC_ISSUES = {"zero_variance": "n > 1 AND min_value = max_value", "mostly_zeros": "2 * zeros > n_rows"}
-TEXT_ISSUES = {"all_unique": "n_rows > 0 AND unique_values = n_rows", "single_value": "unique_values = 1"}
+log = logging.getLogger(__name__)
+
+REPORT_SCHEMA = "column_name string, metric string, number double, label string"
+
+
+class _Metric(NamedTuple):
+    """A line of the report, in SQL over a column's profile: its number, its label and when it is shown."""
+
+    name: str
+    number: str = "1"
+    label: str = "NULL"
+    shown: str = "true"
+
+
+_NUMERIC_METRICS = (
+    _Metric("mean", "mean"),
+    _Metric("median", "median"),
+    _Metric("std", "std"),
+    _Metric("min", "min_value"),
+    _Metric("max", "max_value"),
+    _Metric("zeros", "zeros"),
+    _Metric("negative_values", "negative_values"),
+)
+_NUMERIC_ISSUES = (
+    _Metric("zero_variance", shown="n > 1 AND min_value = max_value"),
+    _Metric("mostly_zeros", shown="2 * zeros > n_rows"),
+)
+_TEXT_METRICS = (
+    _Metric("unique_values", "unique_values"),
+    _Metric("most_frequent", "most_frequent_count", label="most_frequent"),
+    _Metric("least_frequent", "least_frequent_count", label="least_frequent"),
+)
+_TEXT_ISSUES = (
+    _Metric("all_unique", shown="n_rows > 0 AND unique_values = n_rows"),
+    _Metric("single_value", shown="unique_values = 1"),
+)
+ISSUES = tuple(issue.name for issue in _NUMERIC_ISSUES + _TEXT_ISSUES)
 
 
 def quality_issues(df: DataFrame) -> DataFrame:
     """``column_name`` and ``issue`` for columns that are constant, mostly zero or look like identifiers."""
-    numeric = _metrics(column_summary(df), {}, issues=NUMERIC_ISSUES)
-    text = _metrics(categorical_profile(df), {}, issues=TEXT_ISSUES)
+    numeric, text = _lines(column_summary(df), _NUMERIC_ISSUES), _lines(categorical_profile(df), _TEXT_ISSUES)
     return numeric.unionByName(text).selectExpr("column_name", "metric AS issue")
 
 
 def quality_report(df: DataFrame, output_path: str | None = None) -> DataFrame:
     """One ``number`` per ``column_name`` and ``metric``; whole-table metrics stand under the name ``*``.
 
-    ``label`` holds the value for ``most_frequent`` and ``least_frequent``. An issue appears, with the number 1,
-    only where it holds. With ``output_path`` the report is also written there as one JSON document.
+    ``label`` holds the value for ``most_frequent`` and ``least_frequent``. One of the ``ISSUES`` appears, with the
+    number 1, only where it holds. With ``output_path`` the report, at most a dozen lines per column, is computed at
+    once and also written there as one JSON document.
     """
-    numeric = _metrics(
-        numeric_profile(df),
-        {
-            **{name: name for name in ("mean", "median", "std", "zeros", "negative_values")},
-            "min": "min_value",
-            "max": "max_value",
-        },
-        issues=NUMERIC_ISSUES,
-    )
-    extremes = ("most_frequent", "least_frequent")
-    text = _metrics(
-        categorical_profile(df),
-        {"unique_values": "unique_values", **{name: f"{name}_count" for name in extremes}},
-        issues=TEXT_ISSUES,
-        labelled=extremes,
+    sections = (_completeness, _numeric_section, _text_section)
+    if output_path is None:
+        return reduce(DataFrame.unionByName, (section(df) for section in sections))
+    spark = df.sparkSession
+    steps = [partial(lambda section: section(df).collect(), section) for section in sections]
+    lines = list(chain.from_iterable(side_by_side(spark, steps)))
+    files.write_json(spark, output_path, _document(df, lines))
+    log.info("Wrote the quality report to %s", output_path)
+    return small_table(spark, lines, REPORT_SCHEMA)
+
+
+def _completeness(df: DataFrame) -> DataFrame:
+    percentage, of_table, of_column = "try_divide(100 * n, n_rows)", "issue = 'duplicate_rows'", "issue = 'missing_values'"
+    metrics = (
+        _Metric("rows", "n_rows", shown=of_table),
+        _Metric("columns", str(len(df.columns)), shown=of_table),
+        _Metric("duplicate_rows", "n", shown=of_table),
+        _Metric("duplicate_percentage", percentage, shown=of_table),
+        _Metric("missing", "n", shown=of_column),
+        _Metric("missing_percentage", percentage, shown=of_column),
     )
-    report = _completeness(df).unionByName(numeric).unionByName(text)
-    if output_path is not None:
-        report = checkpoint(report)
-        files.write_json(df.sparkSession, output_path, _document(df, report))
-    return report
+    return _lines(check_counts(count_copies(df, COPIES)), metrics)
 
 
-def _metrics(
-    profile: DataFrame, numbers: Mapping[str, str], issues: Mapping[str, str], labelled: tuple[str, ...] = ()
-) -> DataFrame:
-    """Turn one row per column into one row per column and metric."""
-    entries = [
-        f"'{metric}', double({number}), {metric if metric in labelled else 'string(NULL)'}, true"
-        for metric, number in numbers.items()
-    ]
-    entries += [f"'{issue}', 1D, string(NULL), {condition}" for issue, condition in issues.items()]
-    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (metric, number, label, shown)"
-    return profile.selectExpr("column_name", stacked).where("shown").drop("shown")
+def _numeric_section(df: DataFrame) -> DataFrame:
+    return _lines(numeric_profile(df), _NUMERIC_METRICS + _NUMERIC_ISSUES)
 
 
-def _completeness(df: DataFrame) -> DataFrame:
-    share = "try_divide(100 * n, n_rows)"
-    of_table = f"map('rows', n_rows, 'columns', {len(df.columns)}, 'duplicate_rows', n, 'duplicate_percentage', {share})"
-    of_column = f"map('missing', n, 'missing_percentage', {share})"
-    return check_counts(count_copies(df, COPIES)).selectExpr(
-        "column_name",
-        f"explode(IF(issue = 'duplicate_rows', {of_table}, {of_column})) AS (metric, number)",
-        "string(NULL) AS label",
-    )
+def _text_section(df: DataFrame) -> DataFrame:
+    return _lines(categorical_profile(df), _TEXT_METRICS + _TEXT_ISSUES)
+
+
+def _lines(profile: DataFrame, metrics: Sequence[_Metric]) -> DataFrame:
+    """Turn one row per column into one row per column and metric."""
+    entries = ", ".join(f"'{name}', double({number}), string({label}), {shown}" for name, number, label, shown in metrics)
+    stacked = profile.selectExpr("column_name", f"stack({len(metrics)}, {entries}) AS (metric, number, label, shown)")
+    return stacked.where("shown").drop("shown")
 
 
-def _document(df: DataFrame, report: DataFrame) -> dict:
-    """The report, at most a dozen rows per column, nested by column."""
+def _document(df: DataFrame, lines: Sequence[Row]) -> dict:
+    """The report nested by column, with each column's type."""
     table, issues = {}, []
     columns = {name: {"type": data_type} for name, data_type in df.dtypes}
-    for name, metric, number, label in report.collect():
-        if metric in NUMERIC_ISSUES or metric in TEXT_ISSUES:
+    for name, metric, number, label in lines:
+        if metric in ISSUES:
             issues.append({"column": name, "issue": metric})
         else:
             columns.get(name, table)[metric] = number if label is None else {"value": label, "count": number}

@@ -12,17 +12,20 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.cells import cells, per_column
 from siftwell.functions.columns import double_sql, named, number_sql
 
-QUARTILES = (0.25, 0.5, 0.75)
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+BUCKETS_PER_PASS = 8192
 
-# The first pass knows nothing of the range, so its buckets are logarithmic: each spans 1/64 of an e-fold.
-_FIRST_BUCKET = "2 * floor(64 * ln(abs(double(_value)))) + int(_value > 0)"
-_BUCKETS_PER_PASS = 8192
+# Where nothing is known of the range, the first buckets are logarithmic: each spans 1/64 of an e-fold.
+_LOGARITHMIC_BUCKET = "floor(64 * ln(abs(double(_value))))"
+
+# Given the series that are still wanted, rows of ``_position`` (the series) and ``_value`` (double or bigint).
+CellSource = Callable[[Collection[int]], DataFrame]
 
 
 @dataclass
@@ -34,7 +37,7 @@ class OrderStatistics:
 
 
 class _Bracket(NamedTuple):
-    """A range of one series that is known to hold a wanted rank."""
+    """A range of one series, with the number of values in it."""
 
     series: int
     low: float
@@ -42,6 +45,20 @@ class _Bracket(NamedTuple):
     size: int
 
 
+class _Place(NamedTuple):
+    """Where a wanted value is known to lie: at this ``offset`` among the sorted values of a bracket."""
+
+    bracket: _Bracket
+    offset: int
+
+    @property
+    def value(self) -> float | None:
+        """The value itself, if it is one of the bracket's ends."""
+        if self.offset == 0 or self.bracket.low == self.bracket.high:
+            return self.bracket.low
+        return self.bracket.high if self.offset == self.bracket.size - 1 else None
+
+
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
@@ -68,74 +85,67 @@ def _interpolate(statistics: OrderStatistics, probability: float) -> float:
 
 
 def order_statistics(
-    cells_of: Callable[[Collection[int]], DataFrame], series_count: int, ranks: Column
+    cells_of: CellSource, series_count: int, ranks: Column, first_bucket: Column | None = None
 ) -> dict[int, OrderStatistics]:
     """The values at given ranks of several series at once. A series without values is absent from the result.
 
-    ``cells_of(series)`` gives rows of ``_position`` (the series) and ``_value`` (double or bigint). It is told which
-    series are still wanted, so that later passes can read fewer columns. ``ranks`` is an array of ranks, counted
-    from 0, and may use ``_position`` and the series' ``_size``.
+    ``ranks`` is an array of ranks, counted from 0, and may use ``_position`` and the series' ``_size``. A caller who
+    knows roughly where they lie can save passes with a ``first_bucket`` that is fine there; any expression that never
+    falls as ``_value`` rises gives the right result.
     """
     if not series_count:
         return {}
-    present = cells_of(range(series_count)).where("_value IS NOT NULL")
-    hits = _buckets_holding(present.withColumn("_bucket", F.expr(_FIRST_BUCKET)), ranks)
-    found = {hit.series: OrderStatistics(hit.size) for hit in hits}
-    searches = {(hit.series, hit.rank): hit for hit in hits}
-    while searches:
-        unsettled = {}
-        for (series, rank), hit in searches.items():
-            offset = hit.rank - hit.before
-            if offset == 0 or hit.low == hit.high:
-                found[series].values[rank] = hit.low
-            elif offset == hit.n - 1:
-                found[series].values[rank] = hit.high
-            else:
-                unsettled[series, rank] = (_Bracket(series, hit.low, hit.high, hit.n), offset)
-        narrowed = _narrow(cells_of, unsettled.values()) if unsettled else {}
-        searches = {wanted: narrowed[place] for wanted, place in unsettled.items()}
+    bucket = F.expr(_LOGARITHMIC_BUCKET) if first_bucket is None else first_bucket
+    found, searches = {}, {}
+    for series, size, rank, offset, *bounds in _locate(cells_of(range(series_count)), bucket, ranks):
+        found[series] = OrderStatistics(size)
+        searches[series, rank] = _Place(_Bracket(series, *bounds), offset)
+    while unsettled := {place for place in searches.values() if place.value is None}:
+        narrowed = _narrow(cells_of, unsettled)
+        searches = {wanted: narrowed.get(place, place) for wanted, place in searches.items()}
+    for (series, rank), place in searches.items():
+        found[series].values[rank] = place.value
     return found
 
 
-def _narrow(
-    cells_of: Callable[[Collection[int]], DataFrame], places: Collection[tuple[_Bracket, int]]
-) -> dict[tuple[_Bracket, int], Row]:
-    """One pass that divides every bracket and finds the bucket of each wanted offset within it."""
+def _narrow(cells_of: CellSource, places: Collection[_Place]) -> dict[_Place, _Place]:
+    """One pass that divides every bracket into buckets, and tells for each place its bucket."""
     offsets = defaultdict(list)
     for bracket, offset in places:
         offsets[bracket].append(offset)
     brackets = list(offsets)
     by_series = [[] for _ in range(1 + max(bracket.series for bracket in brackets))]
     for number, bracket in enumerate(brackets):
-        by_series[bracket.series].append({"bracket": number, **bracket._asdict()})
+        by_series[bracket.series].append({"number": number, **bracket._asdict()})
 
-    values = cells_of({bracket.series for bracket in brackets}).where(f"_position < {len(by_series)}")
+    values = cells_of({bracket.series for bracket in brackets})
     value_type = dict(values.dtypes)["_value"]
-    bounds = per_column(by_series, f"array<struct<bracket int, low {value_type}, high {value_type}, size bigint>>")
+    own_brackets = per_column(by_series, f"array<struct<number int, low {value_type}, high {value_type}, size bigint>>")
+    inside = values.select("_value", F.inline(own_brackets)).where("_value >= low AND _value <= high")
     # A bracket with few values gives each its own bucket, which settles it.
-    bucket = f"IF(size <= {_BUCKETS_PER_PASS}, _value, floor((_value - low) / (high - low) * {_BUCKETS_PER_PASS}))"
-    inside = (
-        values.select("_value", F.inline(bounds))
-        .where("_value >= low AND _value <= high")
-        .selectExpr("bracket AS _position", "_value", f"{bucket} AS _bucket")
-    )
-    hits = _buckets_holding(inside, per_column(list(offsets.values()), "array<bigint>"))
-    return {(brackets[hit.series], hit.rank): hit for hit in hits}
+    bucket = F.expr(f"IF(size <= {BUCKETS_PER_PASS}, _value, floor((_value - low) / (high - low) * {BUCKETS_PER_PASS}))")
+    ranks = per_column(list(offsets.values()), "array<bigint>")
+    return {
+        _Place(brackets[number], rank): _Place(_Bracket(brackets[number].series, *bounds), offset)
+        for number, _, rank, offset, *bounds in _locate(inside.withColumnRenamed("number", "_position"), bucket, ranks)
+    }
 
 
-def _buckets_holding(bucketed: DataFrame, ranks: Column) -> list[Row]:
-    """For each series and rank, its bucket: ``low``, ``high``, its ``n`` values and those ``before`` it."""
+def _locate(values: DataFrame, bucket: Column, ranks: Column) -> list[tuple]:
+    """Per series and rank: the series, its size, the rank, its offset in its bucket, and that bucket's bounds and size.
+
+    No bucket spans both signs, so the distance between its bounds cannot overflow.
+    """
+    in_order = Window.partitionBy("_position").orderBy("low")
+    through = F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    size = F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        bucketed.groupBy("_position", "_bucket")
+        values.where("_value IS NOT NULL")
+        .groupBy("_position", bucket, F.expr("_value > 0"))
         .agg(*named(n="count(1)", low="min(_value)", high="max(_value)"))
-        .selectExpr(
-            "*",
-            "sum(n) OVER (PARTITION BY _position ORDER BY low ROWS UNBOUNDED PRECEDING) - n AS before",
-            "sum(n) OVER (PARTITION BY _position ORDER BY low"
-            " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _size",
-        )
+        .withColumns({"through": through, "_size": size})
         .withColumn("rank", F.explode(ranks))
-        .where("rank >= before AND rank < before + n")
-        .selectExpr("_position AS series", "_size AS size", "rank", "before", "n", "low", "high")
+        .selectExpr("_position", "_size", "rank", "rank - (through - n) AS offset", "low", "high", "n")
+        .where("offset >= 0 AND offset < n")
         .collect()
     )

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.cells import per_column
-from siftwell.functions.columns import constant, quoted, require_columns, value_sql
+from siftwell.functions.columns import column, constant, require_columns, value_sql
 from siftwell.functions.draws import DEFAULT_SEED, draw
-from siftwell.operators.quantiles import order_statistics
+from siftwell.operators.quantiles import BUCKETS_PER_PASS, order_statistics
 from siftwell.operators.ranking import number_rows
 
 DEFAULT_TEST_SHARE = 0.2
+DEFAULT_FOLDS = 5
 MAX_STRATA = 1_000
 
 
@@ -34,78 +35,25 @@ class Strata:
     index: Column
 
     @classmethod
-    def count(cls, df: DataFrame, column: str | None) -> Self | None:
-        """The classes of a column in ascending order, or ``None`` beyond ``MAX_STRATA``.
+    def count(cls, df: DataFrame, name: str | None) -> Self | None:
+        """The classes of a column in ascending order, missing last, or ``None`` beyond ``MAX_STRATA``.
 
         Without a column the whole table is one class.
         """
-        if column is None:
+        if name is None:
             return cls([None], [df.count()], F.lit(0))
-        field = df.schema[column]
-        counts = df.groupBy(F.expr(value_sql(field)).alias("value")).count()
-        found = counts.selectExpr("value", "string(value) AS label", "count AS size").limit(MAX_STRATA + 1).collect()
+        value = F.expr(value_sql(df.schema[name]))
+        counts = df.groupBy(value.alias("value")).count()
+        found = counts.selectExpr("value", "string(value) AS label", "count AS size").head(MAX_STRATA + 1)
         if len(found) > MAX_STRATA:
             return None
         found.sort(key=lambda row: (row.value is None, row.value))
         labels = [row.label for row in found]
-        values = constant(labels, "array<string>").cast(f"array<{field.dataType.simpleString()}>")
-        index = F.coalesce(F.array_position(values, F.expr(value_sql(field))), F.lit(len(labels))) - 1
+        values = constant(labels, "array<string>").cast(f"array<{dict(df.dtypes)[name]}>")
+        index = F.coalesce(F.array_position(values, value), F.lit(len(labels))) - 1
         return cls(labels, [row.size for row in found], index.cast("int"))
 
 
-def held_out_size(n_rows: int, share: float) -> int:
-    """The share of the rows, rounded up. The share counts as the decimal it is written as."""
-    if not 0 <= share <= 1:
-        raise ValueError(f"The test share must lie between 0 and 1, got {share}")
-    return math.ceil(n_rows * Fraction(str(share)))
-
-
-def held_out_quotas(sizes: Sequence[int], share: float) -> list[int]:
-    """Each class's test rows: its proportional part, with the places left going to the largest remainders."""
-    total = held_out_size(sum(sizes), share)
-    parts = [divmod(total * size, sum(sizes) or 1) for size in sizes]
-    left = total - sum(whole for whole, _ in parts)
-    favoured = set(sorted(range(len(sizes)), key=lambda index: -parts[index][1])[:left])
-    return [whole + (index in favoured) for index, (whole, _) in enumerate(parts)]
-
-
-def fold_sizes(sizes: Sequence[int], folds: int) -> list[list[int]]:
-    """Each class's rows per fold, as if class after class were dealt out like cards."""
-    if folds < 2:
-        raise ValueError(f"Cross-validation needs at least two folds, got {folds}")
-    return [
-        [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds)]
-        for size, dealt in zip(sizes, accumulate(sizes, initial=0))
-    ]
-
-
-def part_number(df: DataFrame, order: Column, stratum: Column, part_sizes: Sequence[Sequence[int]]) -> Column:
-    """Each row's part when every class, sorted by the unique bigint ``order``, is cut into the given sizes."""
-    starts = [[rank for rank in accumulate(sizes[:-1]) if rank < sum(sizes)] for sizes in part_sizes]
-    values = df.select(stratum.alias("_position"), order.alias("_value"))
-    found = order_statistics(lambda _: values, len(starts), per_column(starts, "array<bigint>"))
-    borders = [[found[index].values[rank] for rank in ranks] for index, ranks in enumerate(starts)]
-    own_borders = F.get(constant(borders, "array<array<bigint>>"), stratum)
-    passed = (order >= F.get(own_borders, cut) for cut in range(max(map(len, borders), default=0)))
-    return sum((F.when(border, 1).otherwise(0) for border in passed), F.lit(0))
-
-
-def split_column(df: DataFrame, key: Sequence[str], strata: Strata, test_share: float, seed: int) -> Column:
-    """``'test'`` or ``'train'`` for each row of a table whose classes are already counted."""
-    parts = [[quota, size - quota] for quota, size in zip(held_out_quotas(strata.sizes, test_share), strata.sizes)]
-    return F.when(part_number(df, draw(key, seed, "split"), strata.index, parts) == 0, "test").otherwise("train")
-
-
-def fold_column(df: DataFrame, key: Sequence[str], strata: Strata, folds: int, seed: int) -> Column:
-    """The fold of each row of a table whose classes are already counted."""
-    return part_number(df, draw(key, seed, "fold"), strata.index, fold_sizes(strata.sizes, folds))
-
-
-def _lined_up(df: DataFrame, key: Sequence[str], stratify_by: str, seed: int) -> DataFrame:
-    """Number the rows class by class, for more classes than fit into a plan. This sorts the table."""
-    return number_rows(df, [F.expr(value_sql(df.schema[stratify_by])), draw(key, seed, "line")], "_place")
-
-
 def train_test_split(
     df: DataFrame,
     key: Sequence[str],
@@ -122,41 +70,118 @@ def train_test_split(
     if strata is not None:
         return df.withColumn("split", split_column(df, key, strata, test_share, seed))
     n_rows = df.count()
-    n_test = held_out_size(n_rows, test_share)
-    evenly_spaced = F.expr(f"IF(CAST(_place AS DECIMAL(18)) * {n_test} % {n_rows} < {n_test}, 'test', 'train')")
-    return _lined_up(df, key, stratify_by, seed).withColumn("split", evenly_spaced).drop("_place")
+    n_test = math.ceil(n_rows * _exact(test_share))
+    is_evenly_spaced = F.col("_place").cast("decimal(18)") * n_test % n_rows < n_test
+    return _lined_up(df, key, stratify_by, seed).withColumn("split", _split_name(is_evenly_spaced)).drop("_place")
 
 
 def assign_folds(
-    df: DataFrame, key: Sequence[str], folds: int = 5, stratify_by: str | None = None, seed: int = DEFAULT_SEED
+    df: DataFrame,
+    key: Sequence[str],
+    folds: int = DEFAULT_FOLDS,
+    stratify_by: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add a random ``fold``. The folds' sizes differ by at most one, overall and within every class."""
     require_columns(df, [*key, *filter(None, [stratify_by])])
     strata = Strata.count(df, stratify_by)
     if strata is not None:
-        return df.withColumn("fold", fold_column(df, key, strata, folds, seed))
-    return _lined_up(df, key, stratify_by, seed).withColumn("fold", F.expr(f"int(_place % {folds:d})")).drop("_place")
+        sizes = fold_sizes(strata.sizes, folds)
+        return df.withColumn("fold", part_number(df, draw(key, seed, "fold"), strata.index, sizes))
+    in_turn = (F.col("_place") % folds).cast("int")
+    return _lined_up(df, key, stratify_by, seed).withColumn("fold", in_turn).drop("_place")
 
 
-def blank_cells(
-    df: DataFrame, key: Sequence[str], shares: Mapping[str, float], seed: int = DEFAULT_SEED
-) -> DataFrame:
+def blank_cells(df: DataFrame, key: Sequence[str], shares: Mapping[str, float], seed: int = DEFAULT_SEED) -> DataFrame:
     """Set exactly ``floor(n * share)`` random cells of each column to null, independently for each column.
 
     This shows how filling strategies and models cope with missing data on a table where the truth is known.
     """
     require_columns(df, [*key, *shares])
-    if not all(0 <= share <= 1 for share in shares.values()):
-        raise ValueError(f"Shares must lie between 0 and 1, got {dict(shares)}")
     n_rows = df.count()
-    last_ranks = [math.floor(n_rows * Fraction(str(share))) - 1 for share in shares.values()]
+    blanks = [math.floor(n_rows * _exact(share)) for share in shares.values()]
     draws = [draw(key, seed, f"blank {name}") for name in shares]
     values = df.select(F.posexplode(F.array(*draws)).alias("_position", "_value"))
-    found = order_statistics(lambda _: values, len(draws), F.array(per_column(last_ranks, "bigint")))
+    borders = _part_borders(values, [[count, n_rows - count] for count in blanks], are_draws=True)
     return df.withColumns(
         {
-            name: F.when(draws[index] > found[index].values[last_ranks[index]], F.col(quoted(name)))
-            for index, name in enumerate(shares)
-            if index in found
+            name: F.when(drawn >= first_kept[0] if first_kept else F.lit(False), column(name))
+            for name, drawn, first_kept in zip(shares, draws, borders, strict=True)
         }
     )
+
+
+def held_out_quotas(sizes: Sequence[int], share: float) -> list[int]:
+    """Each class's test rows: its proportional part, with the places left going to the largest remainders."""
+    n_rows = sum(sizes)
+    total = math.ceil(n_rows * _exact(share))
+    parts = [divmod(total * size, n_rows or 1) for size in sizes]
+    left = total - sum(whole for whole, _ in parts)
+    favoured = set(sorted(range(len(sizes)), key=lambda index: -parts[index][1])[:left])
+    return [whole + (index in favoured) for index, (whole, _) in enumerate(parts)]
+
+
+def fold_sizes(sizes: Sequence[int], folds: int) -> list[list[int]]:
+    """Each class's rows per fold, as if class after class were dealt out like cards."""
+    if folds < 2:
+        raise ValueError(f"Cross-validation needs at least two folds, got {folds}")
+    return [
+        [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds)]
+        for size, dealt in zip(sizes, accumulate(sizes, initial=0), strict=False)
+    ]
+
+
+def split_column(df: DataFrame, key: Sequence[str], strata: Strata, test_share: float, seed: int) -> Column:
+    """``'test'`` or ``'train'`` for each row of a table whose classes are already counted."""
+    quotas = held_out_quotas(strata.sizes, test_share)
+    sizes = [[quota, size - quota] for quota, size in zip(quotas, strata.sizes, strict=True)]
+    return _split_name(part_number(df, draw(key, seed, "split"), strata.index, sizes) == 0)
+
+
+def part_number(
+    df: DataFrame, order: Column, stratum: Column, part_sizes: Sequence[Sequence[int]], is_draw: bool = True
+) -> Column:
+    """Each row's part when every class, sorted by the unique bigint ``order``, is cut into the given sizes."""
+    borders = _part_borders(df.select(stratum.alias("_position"), order.alias("_value")), part_sizes, is_draw)
+    own_borders = F.get(constant(borders, "array<array<bigint>>"), stratum)
+    passed = (order >= F.get(own_borders, cut) for cut in range(max(map(len, borders), default=0)))
+    return sum((F.when(border, 1).otherwise(0) for border in passed), F.lit(0))
+
+
+def _part_borders(values: DataFrame, part_sizes: Sequence[Sequence[int]], are_draws: bool) -> list[list[int]]:
+    """Per series, the value that begins each part after the first. Empty parts at the end have none."""
+    ranks = [[rank for rank in accumulate(sizes[:-1]) if rank < sum(sizes)] for sizes in part_sizes]
+    if not any(ranks):
+        return ranks
+    first_bucket = _buckets_near(ranks, list(map(sum, part_sizes))) if are_draws else None
+    found = order_statistics(lambda _: values, len(ranks), per_column(ranks, "array<bigint>"), first_bucket)
+    return [[found[series].values[rank] for rank in wanted] for series, wanted in enumerate(ranks)]
+
+
+def _buckets_near(ranks: list[list[int]], sizes: list[int]) -> Column:
+    """Buckets that are fine where uniform draws of the given ranks are to be expected.
+
+    Of ``n`` draws, that of rank ``r`` lies within ``3 / sqrt(n)`` of the share ``r / n`` of their range, by six
+    standard deviations. Dividing only that stretch settles it in one pass for millions of rows, and in two beyond.
+    """
+    share = F.col("_value") / 2.0**64 + 0.5
+    expected = [[rank / size for rank in wanted] for wanted, size in zip(ranks, sizes, strict=True)]
+    own_expected, reach = per_column(expected, "array<double>"), 3 / F.sqrt(per_column(sizes, "bigint"))
+    distances = ((share - F.get(own_expected, cut)) / reach for cut in range(max(map(len, ranks))))
+    return sum(F.floor(F.greatest(F.least(far, F.lit(1)), F.lit(-1)) * BUCKETS_PER_PASS) for far in distances)
+
+
+def _lined_up(df: DataFrame, key: Sequence[str], stratify_by: str, seed: int) -> DataFrame:
+    """Number the rows class by class, for more classes than fit into a plan. This sorts the table."""
+    return number_rows(df, [F.expr(value_sql(df.schema[stratify_by])), draw(key, seed, "line")], "_place")
+
+
+def _split_name(is_test: Column) -> Column:
+    return F.when(is_test, "test").otherwise("train")
+
+
+def _exact(share: float) -> Fraction:
+    """A share as the decimal that it is written as, so that 7% of 100 rows are 7 and not a hair more."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"A share must lie between 0 and 1, got {share}")
+    return Fraction(str(share))

@@ -60,8 +60,7 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles."""
-    quartiles = dict(zip(("q1", "median", "q3"), QUARTILES, strict=True))
-    return _with_quantiles(df, chosen_numbers(df, columns), quartiles).select(*_DESCRIPTION)
+    return _with_quantiles(df, chosen_numbers(df, columns), QUARTILES).select(*_DESCRIPTION)
 
 
 def approx_describe(
@@ -70,7 +69,7 @@ def approx_describe(
     """Like :func:`describe` in a single pass; each quartile is off by at most ``rank_error`` of the ranks."""
     columns = chosen_numbers(df, columns)
     # Twice the accuracy that the bound needs leaves room for what merging the tasks' sketches adds.
-    sketch = F.percentile_approx("_value", list(QUARTILES), round(2 / rank_error))
-    quartiles = [sketch[0].alias("q1"), sketch[1].alias("median"), sketch[2].alias("q3")]
+    sketch = F.percentile_approx("_value", list(QUARTILES.values()), round(2 / rank_error))
+    quartiles = [sketch[index].alias(name) for index, name in enumerate(QUARTILES)]
     figures = numeric_cells(df, columns).groupBy("_position").agg(*moments(), *quartiles)
     return for_every_column(figures, columns).select(*_DESCRIPTION)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from siftwell.concurrency import side_by_side
 from siftwell.models import selection
 from siftwell.models.base import Learner
-from siftwell.models.dataset import Examples, TrainingData, prepare_training_data
+from siftwell.models.dataset import TrainingData, prepare_training_data
 from siftwell.models.evaluation import evaluate
+from siftwell.models.examples import Examples
 from siftwell.models.forest import RandomForest
 from siftwell.models.least_squares import FoldSums, LeastSquares
 from siftwell.models.spark_ml import HuberRegression, LogisticRegression
@@ -40,7 +41,7 @@ def _fit_and_predict(learner: Learner, data: TrainingData) -> DataFrame:
 
 def _logistic_coefficients(examples: Examples, multinomial: bool = False) -> DataFrame:
     model = TrainedModel.fit(LogisticRegression(multinomial=multinomial), examples)
-    coefficients = model.coefficients().withColumn("objective", F.lit(model.predictor.objective))
+    coefficients = model.coefficients().withColumn("objective", F.lit(model.predictor.mean_objective * examples.size))
     return coefficients if multinomial else coefficients.drop("label")
 
 
@@ -84,8 +85,8 @@ def logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_many_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """What gets a purchase flagged: coefficients of the standardised measures and of every city and channel."""
-    purchases = read_table(spark, data_dir, "purchases").select(*MEASURES, "city", "channel", "flag")
-    data = prepare_training_data(purchases, "flag", test_share=0, missing="median", standardise=True)
+    purchases = read_table(spark, data_dir, "purchases").select("purchase_id", *MEASURES, "city", "channel", "flag")
+    data = prepare_training_data(purchases, "flag", ["purchase_id"], test_share=0, missing="median", standardise=True)
     return _logistic_coefficients(data.train)
 
 
@@ -130,7 +131,7 @@ def grid_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_best(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     rows, model_path = read_table(spark, data_dir, table), scratch_folder(spark, "model")
-    return training.train_best_model(spark, rows, "target", model_path, key=["row_id"]).predictions
+    return training.train_best_model(rows, "target", model_path, key=["row_id"]).predictions
 
 
 def train_best_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from siftwell.operators.encoding import CategoryIndex, DummyEncoder
 from siftwell.plans.customers import LABEL, NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES
 from siftwell.queries.tables import MEASURES, distinct_updates
 from siftwell.scratch import scratch_folder
-from siftwell.sources.tables import read_table
+from siftwell.sources.tables import read_table, small_table
 
 
 def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def dummy_encode_many_categories(spark: SparkSession, data_dir: str) -> DataFram
 
 def problem_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each activity column, taken as a target, calls for classification or regression."""
-    return target.problem_types(read_table(spark, data_dir, "activity_wide"))
+    problems = target.problem_types(read_table(spark, data_dir, "activity_wide"))
+    return small_table(spark, problems.items(), "column_name string, problem string")
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftwell.operators import categories, correlation, groups, histograms, missing, profile, quality, statistics
+from siftwell.operators import categories, correlation, drift, groups, histograms, missing, profile, quality, statistics
 from siftwell.plans.customers import CHARTED_ATTRIBUTES, LABEL, NUMERIC_ATTRIBUTES
 from siftwell.queries.tables import MEASURES, distinct_updates
 from siftwell.scratch import scratch_folder
@@ -114,4 +114,4 @@ def statistics_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_profile_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's customer updates have moved from the profiles that models were trained on."""
     profiles = read_table(spark, data_dir, "customer_profiles")
-    return groups.monthly_shift(profiles, distinct_updates(spark, data_dir), "updated_at", NUMERIC_ATTRIBUTES)
+    return drift.monthly_shift(profiles, distinct_updates(spark, data_dir), "updated_at", NUMERIC_ATTRIBUTES)

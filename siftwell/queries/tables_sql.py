@@ -24,8 +24,8 @@ def each(template: str, columns: Sequence[str], separator: str = ", ") -> str:
 
 
 def number(column: str) -> str:
-    """A column as a double, null where missing."""
-    return f"nullif({column}::DOUBLE, 'NaN'::DOUBLE)"
+    """A column as a double, null where missing. A comparison with NaN would be ruled out by Parquet's statistics."""
+    return f"if(isnan({column}::DOUBLE), NULL, {column}::DOUBLE)"
 
 
 def with_numbers(table: str, columns: Sequence[str]) -> str:

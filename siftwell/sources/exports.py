@@ -46,17 +46,11 @@ class LoadedRecords(NamedTuple):
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``file_name`` and ``line`` of everything under the path, as a table or a stream.
-
-    An export may also come in several parts, in a folder called ``file_name=<its name>``.
-    """
-
-    def decoded(sql: str) -> str:
-        return f"url_decode(replace({sql}, '+', '%2B'))"
-
-    folder = "regexp_extract(_metadata.file_path, '/file_name=([^/]+)/[^/]+$', 1)"
-    name = f"IF(contains(_metadata.file_path, '/file_name='), {decoded(folder)}, _metadata.file_name)"
-    return reader.text(str(path), recursiveFileLookup=True).select(*named(file_name=decoded(name), line="value"))
+    """``file_name`` and ``line`` of everything under the path, as a table or a stream."""
+    # Spark reports the name as it stands in a URI, where a plus is not a space.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = reader.text(str(path), recursiveFileLookup=True)
+    return lines.select(file_name.alias("file_name"), F.col("value").alias("line"))
 
 
 def _split_fields(lines: DataFrame, header: Sequence[str]) -> DataFrame:

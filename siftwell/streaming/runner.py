@@ -25,6 +25,7 @@ _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,12 @@ class StreamJob:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of arriving files that works off a backlog in batches of bounded size."""
-    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    """A reader of arriving files that works off a backlog in batches of bounded size.
+
+    By default Spark would silently skip a file that lands with a modification time a week older than the newest.
+    """
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 def stream_table(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:

@@ -20,14 +20,11 @@ def keep_latest_scores(
 ) -> StreamJob:
     """Keep, per ``key``, the prediction for the record with the greatest ``version`` columns.
 
-    At its first start the job takes its own copy of the model, so that retraining to ``model_path`` never mixes the
-    scores of two models in one table. The stream holds no state: a late or repeated record loses when it is read.
+    Restarts keep the model of the first start, so that retraining to ``model_path`` never mixes the scores of two
+    models in one table. The stream holds no state: a late or repeated record loses when the table is read.
     """
-    spark, own_copy = stream.sparkSession, f"{folder}/model"
-    if not TrainedModel.is_saved(spark, own_copy):
-        TrainedModel.load(spark, model_path).save(own_copy)
-    model = TrainedModel.load(spark, own_copy)
-
+    spark = stream.sparkSession
+    model = TrainedModel.load(spark, model_path, pin=f"{folder}/model.json")
     schema = stream.select(*map(quoted, [*key, *version])).schema.add("predicted", model.target.spark_type)
     scores = KeyedTable(spark, f"{folder}/table", schema, key, version)
     writer = stream.writeStream.foreachBatch(lambda batch, _: scores.merge(model.predict(batch)))
