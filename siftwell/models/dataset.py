@@ -16,9 +16,7 @@ from siftwell.models.target import CLASSIFICATION, REGRESSION, Target, problem_t
 from siftwell.operators import splitting
 from siftwell.operators.missing import STRATEGIES, drop_missing
 from siftwell.operators.ranking import with_row_key
-from siftwell.scratch import scratch_folder
-from siftwell.sources.csv_tables import read_csv
-from siftwell.sources.tables import write_table
+from siftwell.sources.csv_tables import parse_once
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +75,7 @@ def prepare_training_data(
     """
     require_choice("strategy", missing, STRATEGIES)
     require_choice("problem", problem, PROBLEMS)
-    df = source if isinstance(source, DataFrame) else _parsed_once(source)
+    df = source if isinstance(source, DataFrame) else parse_once(SparkSession.active(), source)
     features = _feature_columns(df, target, key, exclude)
     required = [name for name in features if name not in text_columns(df)] if missing == "drop" else []
     rows = drop_missing(df, [target, *required]).select(*map(quoted, [*key, *features, target]))
@@ -106,12 +104,6 @@ def prepare_training_data(
     return TrainingData(rows, list(key), train, sum(held_out))
 
 
-def _parsed_once(csv_path: str) -> DataFrame:
-    """Training reads its input many times, so CSV is turned into Parquet first."""
-    spark = SparkSession.active()
-    return write_table(read_csv(spark, csv_path), scratch_folder(spark, "parsed"))
-
-
 def _feature_columns(df: DataFrame, target: str, key: Sequence[str], exclude: Sequence[str]) -> list[str]:
     require_columns(df, [target, *key, *exclude])
     features = [name for name in df.columns if name not in (target, *key, *exclude)]

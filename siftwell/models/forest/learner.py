@@ -85,7 +85,8 @@ class RandomForest(Learner):
             maxBins=128,
             seed=self.seed,
         )
-        return SparkMlPredictor.fit(estimator, training_vectors(examples))
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(examples.n_classes, 2)}} if examples.n_classes else {}
+        return SparkMlPredictor.fit(estimator, training_vectors(examples).withMetadata("_label", classes))
 
     def cross_validate(self, examples: Examples) -> list[float]:
         return score_forests(examples, [self])[0]

@@ -111,8 +111,8 @@ class Forest(Predictor):
         return numbered.join(totals, "_row").drop("_row", "_regions")
 
     def importances(self) -> np.ndarray:
-        per_feature = self.subtrees.select(F.posexplode("gains").alias("feature", "gain")).groupBy("feature").sum("gain")
-        gains = np.add(self.top_gains, [gain for _, gain in sorted(per_feature.collect())])
+        parts = self.subtrees.select(F.posexplode("gains").alias("feature", "gain"))
+        gains = np.add(self.top_gains, [gain for _, gain in sorted(parts.groupBy("feature").sum("gain").collect())])
         return gains / (gains.sum() or 1)
 
     def save(self, folder: str) -> dict:

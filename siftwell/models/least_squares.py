@@ -10,11 +10,10 @@ from typing import Self
 
 import numpy as np
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import double_sql
-from siftwell.functions.matrices import to_matrix
 from siftwell.models.base import Learner, Predictor
 from siftwell.models.examples import Examples
 from siftwell.models.features import FeatureEncoder
@@ -28,12 +27,12 @@ _ROWS_FOR_ORIGIN = 101
 _MIN_ROWS_PER_TASK = 250_000
 
 
-def weighted_sum_sql(weights: Sequence[str], encoder: FeatureEncoder) -> str:
-    """The features times their weights, plus the last weight. Adding pairwise keeps the expression shallow."""
+def weighted_sum(weights: Sequence[str], encoder: FeatureEncoder) -> Column:
+    """The features times their weights, given in SQL, plus the last one. Adding pairwise keeps the sum shallow."""
     terms = [f"{weight} * {feature}" for weight, feature in zip(weights, [*encoder.features_sql(), "1"], strict=True)]
     while len(terms) > 1:
         terms = [f"({' + '.join(terms[index : index + 2])})" for index in range(0, len(terms), 2)]
-    return terms[0]
+    return F.expr(terms[0])
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,7 @@ class LinearPredictor(Predictor):
 
     def transform(self, df: DataFrame, encoder: FeatureEncoder) -> DataFrame:
         weights = [double_sql(weight) for weight in (*self.weights, self.intercept)]
-        return df.withColumn("_prediction", F.expr(weighted_sum_sql(weights, encoder)))
+        return df.withColumn("_prediction", weighted_sum(weights, encoder))
 
     def save(self, folder: str) -> dict:
         return asdict(self)
@@ -95,9 +94,9 @@ class FoldSums:
         # Collinearity is decided on unit scales, but the smallest weights are sought in the features' own units.
         scales = np.sqrt(np.diag(scatter)[varying])
         strengths, directions = np.linalg.eigh(scatter[np.ix_(varying, varying)] / np.outer(scales, scales))
-        directions, determined = directions / scales[:, None], strengths > 1e-11
-        solution = directions[:, determined] @ (scatter[varying, -1] @ directions[:, determined] / strengths[determined])
-        free = np.linalg.qr(directions[:, ~determined]).Q
+        directions, is_fixed = directions / scales[:, None], strengths > 1e-11
+        fixed, free = directions[:, is_fixed], np.linalg.qr(directions[:, ~is_fixed]).Q
+        solution = fixed @ (scatter[varying, -1] @ fixed / strengths[is_fixed])
         weights = np.zeros(len(means) - 1)
         weights[varying] = solution - free @ (free.T @ solution)
         centre = self.origin + means

@@ -28,9 +28,7 @@ def training_vectors(examples: Examples) -> DataFrame:
     Every iteration of a fit ships its input's lineage to the tasks. Uncut, that would hold every category's name.
     """
     rows = examples.encoder.with_vector(examples.spread(examples.rows, _MIN_ROWS_PER_TASK), "_vector")
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(examples.n_classes, 2)}} if examples.n_classes else {}
-    rows = rows.select("_vector", "_label", "_fold").withMetadata("_vector", {}).withMetadata("_label", classes)
-    return checkpoint(rows)
+    return checkpoint(rows.select("_vector", "_label", "_fold").withMetadata("_vector", {}))
 
 
 @dataclass(frozen=True)
@@ -91,7 +89,10 @@ class SparkMlLearner(Learner):
         """The rows are encoded once. Each fit caches its input, so fits on large tables take turns."""
         estimators = {fold: self.estimator(examples.without(fold)) for fold in folds}
         vectors = training_vectors(examples)
-        fits = [partial(SparkMlPredictor.fit, estimators[fold], vectors.where(F.col("_fold") != fold)) for fold in folds]
+        fits = [
+            partial(SparkMlPredictor.fit, estimator, vectors.where(F.col("_fold") != fold))
+            for fold, estimator in estimators.items()
+        ]
         return [fit() for fit in fits] if examples.fills_cluster else side_by_side(examples.spark, fits)
 
 

@@ -1,10 +1,12 @@
 """Support-vector classification and regression with an approximated radial kernel.
 
 An exact kernel machine compares all pairs of rows. Here a row is described by its similarity to a fixed number of
-landmark rows (Williams and Seeger, 2001), and a linear machine is fitted on these, over all rows, by reweighted least
-squares. One pass advances the machines of all classes and all folds together, and about a dozen passes suffice.
+landmark rows (Williams and Seeger, 2001), and a linear machine is fitted on these, over all rows, by second-order
+steps on a smoothed hinge (Chapelle, 2007). Each step is one distributed sum, which serves the machines of all classes
+and all folds together; about a dozen steps suffice.
 """
 
+import math
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,71 +24,96 @@ from siftwell.models.examples import NOTHING_HELD_OUT, Examples
 from siftwell.models.features import FeatureEncoder
 from siftwell.models.sums import RowSums
 
-# The hinge's corner starts as wide as the target's spread, and narrows with each pass to this share of it.
+# The hinge's rounded corner starts as wide as the target's spread, and narrows with each step to this share of it.
 _NARROWING, _FINAL_WIDTH = 0.6, 0.01
 
 
+class _Kernel(NamedTuple):
+    """The radial kernel between rows and the landmarks."""
+
+    landmarks: np.ndarray
+    gamma: float
+
+    def basis(self, x: np.ndarray) -> np.ndarray:
+        """Each row's similarity to every landmark, then a 1 for the intercept.
+
+        Unlike a matrix product, ``einsum`` gives equal rows exactly equal results.
+        """
+        x, landmarks = x - self.landmarks[0], self.landmarks - self.landmarks[0]
+        lengths = np.square(x).sum(axis=1)[:, None] + np.square(landmarks).sum(axis=1)
+        distances = np.maximum(lengths - 2 * np.einsum("rf,fl->rl", x, landmarks.T.copy()), 0)
+        return np.column_stack([np.exp(-self.gamma * distances), np.ones(len(x))])
+
+
 @dataclass(frozen=True)
 class KernelPredictor(Predictor):
     """Per machine, a weight for each landmark and then an intercept. Among classes the highest machine wins."""
 
-    landmarks: np.ndarray
-    gamma: float
+    kernel: _Kernel
     weights: np.ndarray
     classifies: bool
 
     def transform(self, df: DataFrame, encoder: FeatureEncoder) -> DataFrame:
         @F.arrow_udf("double")
         def predict(features: pa.Array) -> pa.Array:
-            similarity = _similarity(to_matrix(features, self.landmarks.shape[1]), self.landmarks, self.gamma)
-            scores = np.einsum("rl,ml->rm", similarity, self.weights[:, :-1]) + self.weights[:, -1]
+            basis = self.kernel.basis(to_matrix(features, self.kernel.landmarks.shape[1]))
+            scores = np.einsum("rl,ml->rm", basis, self.weights)
             return pa.array(scores.argmax(axis=1).astype(float) if self.classifies else scores[:, 0])
 
         return df.withColumn("_prediction", predict(encoder.array()))
 
     def save(self, folder: str) -> dict:
-        return {**vars(self), "landmarks": self.landmarks.tolist(), "weights": self.weights.tolist()}
+        arrays = {"landmarks": self.kernel.landmarks.tolist(), "weights": self.weights.tolist()}
+        return {**arrays, "gamma": self.kernel.gamma, "classifies": self.classifies}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, document: dict) -> Self:
-        return cls(**{**document, **{name: np.array(document[name]) for name in ("landmarks", "weights")}})
-
-
-def _similarity(x: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    """The radial kernel. Unlike a matrix product, ``einsum`` gives equal rows exactly equal results."""
-    x, landmarks = x - landmarks[0], landmarks - landmarks[0]
-    lengths = np.square(x).sum(axis=1)[:, None] + np.square(landmarks).sum(axis=1)
-    return np.exp(-gamma * np.maximum(lengths - 2 * np.einsum("rf,fl->rl", x, landmarks.T.copy()), 0))
-
-
-class _Machines(NamedTuple):
-    """What a task needs to measure the loss of every machine: one per held-out fold and, with classes, per class."""
-
-    landmarks: np.ndarray
-    gamma: float
-    held_out: list[int]
-    positive_class: list[int | None]
-    margin: float
-
-    def derivatives(
-        self, weights: np.ndarray, widths: np.ndarray, x: np.ndarray, labels: np.ndarray, folds: np.ndarray
-    ) -> np.ndarray:
-        """Per machine: the smoothed loss, its downhill gradient and the upper triangle of its curvature."""
-        basis = np.column_stack([_similarity(x, self.landmarks, self.gamma), np.ones(len(x))])
-        triangle, results = np.triu_indices(basis.shape[1]), []
-        for scores, width, fold, positive in zip(weights @ basis.T, widths, self.held_out, self.positive_class):
-            # Both losses are sums of hinges max(0, side * gap): one per row for a class, two for a number.
-            if positive is None:
-                side = np.array([[1.0], [-1.0]])
-                gap = labels - side * self.margin - scores
-            else:
-                side = np.where(labels == positive, 1.0, -1.0)[None]
-                gap = side - scores
-            distance, used = np.hypot(gap, width), (folds != fold) / 2
-            weighted = basis * np.sqrt(used * (width / distance**2).sum(axis=0))[:, None]
-            loss, pull = (distance + side * gap).sum(axis=0) @ used, used * (gap / distance + side).sum(axis=0)
-            results.append(np.concatenate([[loss], pull @ basis, (weighted.T @ weighted)[triangle]]))
-        return np.stack(results)
+        kernel = _Kernel(np.array(document["landmarks"]), document["gamma"])
+        return cls(kernel, np.array(document["weights"]), document["classifies"])
+
+
+class _Machine:
+    """One machine in training: for one class against the rest, or for a number, on the rows outside one fold."""
+
+    def __init__(self, held_out: int, positive: int | None, margin: float, start: np.ndarray, scale: float):
+        self._held_out, self._positive, self._margin = held_out, positive, margin
+        self._scale, self._width, self._final_width = scale, scale, scale * _FINAL_WIDTH
+        self._trial, self._objective = start, math.inf
+        self.weights, self.is_settled = start, False
+
+    def derivatives(self, basis: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        """Over a batch of rows, at the trial weights: the loss, its downhill gradient and its curvature's triangle."""
+        # Both losses are sums of hinges max(0, side * gap): one per row for a class, two for a number.
+        if self._positive is None:
+            side = np.array([[1.0], [-1.0]])
+            gap = labels - side * self._margin - basis @ self._trial
+        else:
+            side = np.where(labels == self._positive, 1.0, -1.0)[None]
+            gap = side - basis @ self._trial
+        smooth_size, used = np.hypot(gap, self._width), (folds != self._held_out) / 2
+        loss = (smooth_size + side * gap).sum(axis=0) @ used
+        pull = (gap / smooth_size + side).sum(axis=0) * used
+        weighted = basis * np.sqrt((self._width / smooth_size**2).sum(axis=0) * used)[:, None]
+        return np.concatenate([[loss], pull @ basis, (weighted.T @ weighted)[np.triu_indices(basis.shape[1])]])
+
+    def advance(self, derivatives: np.ndarray, penalty: np.ndarray, tolerance: float) -> None:
+        """Given the derivatives over all rows, accept the trial and step on, or halve a step that made things worse."""
+        (loss,), pull, triangle = np.split(derivatives, [1, 1 + len(penalty)])
+        objective = loss + self._trial @ penalty @ self._trial / 2
+        progress = self._objective - objective
+        is_sharp = self._width == self._final_width
+        self.is_settled = is_sharp and abs(progress) <= tolerance * max(objective, self._scale)
+        if progress < 0:
+            self._trial = (self._trial + self.weights) / 2
+            return
+        curvature = np.zeros_like(penalty)
+        curvature[np.triu_indices_from(curvature)] = triangle
+        curvature += np.triu(curvature, 1).T + penalty
+        # Equal landmarks would make the curvature singular.
+        curvature[np.diag_indices_from(curvature)] *= 1 + 1e-10
+        self.weights, self._objective = self._trial, objective
+        self._trial = self.weights + np.linalg.solve(curvature, pull - penalty @ self.weights)
+        self._width = max(self._width * _NARROWING, self._final_width)
 
 
 @dataclass(frozen=True)
@@ -108,60 +135,55 @@ class SupportVectorMachine(Learner):
         return self.fit_without(examples, [NOTHING_HELD_OUT])[0]
 
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[KernelPredictor]:
-        classes = list(range(examples.n_classes)) or [None]
         landmarks, their_labels = examples.first_drawn(self.landmarks)
         rows = examples.encoded().persist()
         try:
             sums = RowSums(rows, examples.n_features)
-            (_, feature_spread), target = _means_and_spreads(sums, landmarks.mean(), their_labels[0])
-            gamma = 1 / (examples.n_features * feature_spread**2 or 1)
-            held_out = [fold for fold in folds for _ in classes]
-            machines = _Machines(landmarks, gamma, held_out, classes * len(folds), self.margin)
-            weights = self._minimise(sums, machines, *((0.0, 1.0) if examples.n_classes else target))
+            of_features, of_labels = _spreads(sums, landmarks.mean(), their_labels.mean())
+            kernel = _Kernel(landmarks, gamma=1 / (examples.n_features * of_features.std**2 or 1))
+            intercept, scale = (0.0, 1.0) if examples.n_classes else of_labels
+            start, classes = np.append(np.zeros(len(landmarks)), intercept), range(examples.n_classes) or [None]
+            machines = [_Machine(fold, label, self.margin, start, scale or 1) for fold in folds for label in classes]
+            self._train(machines, kernel, sums)
         finally:
             rows.unpersist()
-        per_fold = np.split(weights, len(folds))
-        return [KernelPredictor(landmarks, gamma, of_fold, examples.n_classes > 0) for of_fold in per_fold]
-
-    def _minimise(self, sums: RowSums, machines: _Machines, intercept: float, scale: float) -> np.ndarray:
-        """Second-order steps on an ever sharper hinge. A step that makes a machine worse is halved."""
-        count, size = len(machines.held_out), len(machines.landmarks) + 1
-        penalty = np.pad(_similarity(machines.landmarks, machines.landmarks, machines.gamma), (0, 1)) / self.c
-        weights, steps = np.zeros((2, count, size))
-        weights[:, -1] = intercept
-        objectives, widths = np.full(count, np.inf), np.ones(count)
-        settled = np.zeros(count, bool)
+        per_fold = np.split(np.stack([machine.weights for machine in machines]), len(folds))
+        return [KernelPredictor(kernel, weights, examples.n_classes > 0) for weights in per_fold]
+
+    def _train(self, machines: list[_Machine], kernel: _Kernel, sums: RowSums) -> None:
+        size = len(kernel.landmarks) + 1
+        penalty = np.pad(kernel.basis(kernel.landmarks)[:, :-1], (0, 1)) / self.c
         for _ in range(self.max_passes):
-            trials = weights + steps
-            measure = partial(machines.derivatives, trials, widths * (scale or 1))
-            for index, result in enumerate(sums.total(measure, (count, 1 + size + size * (size + 1) // 2))):
-                objective = result[0] + trials[index] @ penalty @ trials[index] / 2
-                progress = objectives[index] - objective
-                settled[index] |= widths[index] == _FINAL_WIDTH and abs(progress) <= self.tolerance * objective
-                if progress < 0:
-                    steps[index] /= 2
-                    continue
-                curvature = np.zeros((size, size))
-                curvature[np.triu_indices(size)] = result[1 + size :]
-                curvature += np.triu(curvature, 1).T + penalty
-                curvature[np.diag_indices(size)] *= 1 + 1e-10
-                steps[index] = np.linalg.solve(curvature, result[1 : 1 + size] - penalty @ trials[index])
-                weights[index], objectives[index] = trials[index], objective
-                widths[index] = max(widths[index] * _NARROWING, _FINAL_WIDTH)
-            if settled.all():
-                return weights
+            shape = len(machines), 1 + size + size * (size + 1) // 2
+            totals = sums.total(partial(_all_derivatives, machines, kernel), shape)
+            for machine, derivatives in zip(machines, totals, strict=True):
+                machine.advance(derivatives, penalty, self.tolerance)
+            machines = [machine for machine in machines if not machine.is_settled]
+            if not machines:
+                return
         warnings.warn(f"The support-vector machine did not settle in {self.max_passes} passes", stacklevel=2)
-        return weights
 
 
-def _means_and_spreads(sums: RowSums, feature_origin: float, label_origin: float) -> list[tuple[float, float]]:
-    """Mean and standard deviation of all feature values, then of the labels, each summed about a typical value."""
+def _all_derivatives(
+    machines: list[_Machine], kernel: _Kernel, x: np.ndarray, labels: np.ndarray, folds: np.ndarray
+) -> np.ndarray:
+    basis = kernel.basis(x)
+    return np.stack([machine.derivatives(basis, labels, folds) for machine in machines])
+
+
+class _Spread(NamedTuple):
+    mean: float
+    std: float
+
+
+def _spreads(sums: RowSums, feature_origin: float, label_origin: float) -> list[_Spread]:
+    """That of all feature values, then that of the labels, each summed about a typical value."""
 
     def powers(x: np.ndarray, labels: np.ndarray, _: np.ndarray) -> np.ndarray:
         offsets = x - feature_origin, labels - label_origin
         return np.array([[values.size, values.sum(), np.square(values).sum()] for values in offsets])
 
     return [
-        (float(origin + total / n), float(np.sqrt(max(squares / n - (total / n) ** 2, 0))))
+        _Spread(float(origin + total / n), math.sqrt(max(squares / n - (total / n) ** 2, 0)))
         for origin, (n, total, squares) in zip((feature_origin, label_origin), sums.total(powers, (2, 3)), strict=True)
     ]

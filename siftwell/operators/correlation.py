@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import chosen_numbers, constant, named, number_sql
@@ -73,25 +73,24 @@ def _upper_triangle(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = df.selectExpr(f"CAST(array({', '.join(map(number_sql, columns))}) AS ARRAY<DOUBLE>)")
     per_task = rows.mapInArrow(partial(_task_sums, width=len(columns)), _PARTIAL_SCHEMA)
 
-    def pooled(a: str, b: str) -> str:
-        return f"sum({a}{b} + n * d{a} * d{b}) - sum(n * d{a}) * sum(n * d{b}) / sum(n)"
+    # Each task's means as distances from those of the pair's largest task; the window holds one row per task.
+    n, same_pair = F.col("n"), Window.partitionBy("i", "j")
+    for axis in "xy":
+        origin, mean = F.col(f"origin_{axis}"), F.col(f"mean_{axis}")
+        per_task = per_task.withColumn(axis, origin - F.max_by(origin + mean, n).over(same_pair) + mean)
 
-    # Each task's mean as a distance from that of the pair's largest task; the window holds one row per task.
-    distances = [
-        f"origin_{axis} - max_by(origin_{axis} + mean_{axis}, n) OVER (PARTITION BY i, j) + mean_{axis} AS d{axis}"
-        for axis in "xy"
-    ]
+    def pooled(a: str, b: str) -> Column:
+        """The sum of products of deviations within the tasks, plus that between them."""
+        first, second = F.col(a), F.col(b)
+        total = F.sum(F.col(a + b) + n * first * second) - F.sum(n * first) * F.sum(n * second) / F.sum(n)
+        return total.alias(a + b)
+
+    ratio = F.greatest(F.least(F.col("xy") / F.sqrt("xx") / F.sqrt("yy"), F.lit(1.0)), F.lit(-1.0))
+    correlation = F.when(F.least("xx", "yy") > 0, F.when(F.col("i") == F.col("j"), 1.0).otherwise(ratio))
     return (
-        per_task.selectExpr("*", *distances)
-        .groupBy("i", "j")
-        .agg(*named(n_pairs="bigint(sum(n))", xx=pooled("x", "x"), yy=pooled("y", "y"), xy=pooled("x", "y")))
-        .selectExpr(
-            "i",
-            "j",
-            "n_pairs",
-            "IF(xx > 0 AND yy > 0, IF(i = j, 1, greatest(-1, least(1, xy / sqrt(xx) / sqrt(yy)))), NULL)"
-            " AS correlation",
-        )
+        per_task.groupBy("i", "j")
+        .agg(F.sum(n).cast("bigint").alias("n_pairs"), pooled("x", "x"), pooled("y", "y"), pooled("x", "y"))
+        .select("i", "j", "n_pairs", correlation.alias("correlation"))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.cells import column_name, text_cells
-from siftwell.functions.columns import existing_columns, quoted, text_columns, text_sql
+from siftwell.functions.columns import column, existing_columns, quoted, text_columns, text_sql
 from siftwell.operators.lookup import Lookup
 from siftwell.operators.ranking import number_rows
 
@@ -48,13 +48,13 @@ class DummyEncoder:
     @property
     def names(self) -> list[str]:
         """The name of each dummy."""
-        return [f"{column}_{value}" for column, values in self.categories.items() for value in values]
+        return [f"{source}_{value}" for source, values in self.categories.items() for value in values]
 
     def tests_sql(self) -> list[str]:
         """For each dummy, whether a row sets it."""
         return [
-            f"string({quoted(column)}) <=> {text_sql(value)}"
-            for column, values in self.categories.items()
+            f"string({quoted(source)}) <=> {text_sql(value)}"
+            for source, values in self.categories.items()
             for value in values
         ]
 
@@ -80,11 +80,14 @@ class DummyEncoder:
         others = (quoted(name) for name in df.columns if name not in self.categories)
         return df.selectExpr(*others, *(f"{test} AS {quoted(name)}" for test, name in dummies))
 
-    def set_names(self, tests: Sequence[str] | None = None) -> Column:
-        """The names of the dummies that a row sets; ``tests`` may be the dummy columns of an encoded table."""
-        dummies = zip(self.tests_sql() if tests is None else tests, self.names, strict=True)
-        names = ", ".join(f"IF({test}, {text_sql(name)}, NULL)" for test, name in dummies)
-        return F.expr(f"array_compact(CAST(array({names}) AS ARRAY<STRING>))")
+    def set_names(self) -> Column:
+        """The names of the dummies that a row sets: one set lookup per column, however many categories it has."""
+        names = []
+        for source, values in self.categories.items():
+            value = column(source).cast("string")
+            is_known = F.expr(f"string({quoted(source)}) IN ({', '.join(['NULL', *map(text_sql, values)])})")
+            names.append(F.when(is_known, F.concat(F.lit(f"{source}_"), value)))
+        return F.array_compact(F.array(*names).cast("array<string>"))
 
 
 @dataclass(frozen=True)
@@ -118,8 +121,8 @@ class CategoryIndex:
     def transform(self, df: DataFrame, output: str = "positions") -> DataFrame:
         """Add the ascending positions of the dummies that each row sets."""
         found = [f"_dummy_{index}" for index in range(len(self.columns))]
-        for index, column in enumerate(self.columns):
+        for index, source in enumerate(self.columns):
             of_column = self.dummies.side.where(f"_position = {index}")
             of_column = of_column.selectExpr("_value AS _category", f"position AS {found[index]}")
-            df = df.join(of_column, F.expr(f"string({quoted(column)}) = _category"), "left").drop("_category")
+            df = df.join(of_column, column(source).cast("string") == F.col("_category"), "left").drop("_category")
         return df.withColumn(output, F.array_compact(F.array(*found).cast("array<int>"))).drop(*found)

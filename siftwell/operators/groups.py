@@ -46,8 +46,8 @@ def _small_groups(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         values.withColumns({"_through": F.row_number().over(in_order), "_size": F.count("_value").over(whole_group)})
         .select("*", *_quartiles(lambda value: F.min(value).over(whole_group)))
-        .groupBy(*keys)
-        .agg(*moments(), *(F.min(name).alias(name) for name in QUARTILES), F.count_if(_is_outlier()).alias("n_outliers"))
+        .groupBy(*keys, *QUARTILES)
+        .agg(*moments(), F.count_if(_is_outlier()).alias("n_outliers"))
     )
 
 

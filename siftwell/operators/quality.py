@@ -80,7 +80,8 @@ def quality_report(df: DataFrame, output_path: str | None = None) -> DataFrame:
 
 
 def _completeness(df: DataFrame) -> DataFrame:
-    percentage, of_table, of_column = "try_divide(100 * n, n_rows)", "issue = 'duplicate_rows'", "issue = 'missing_values'"
+    percentage = "try_divide(100 * n, n_rows)"
+    of_table, of_column = "issue = 'duplicate_rows'", "issue = 'missing_values'"
     metrics = (
         _Metric("rows", "n_rows", shown=of_table),
         _Metric("columns", str(len(df.columns)), shown=of_table),
@@ -102,7 +103,7 @@ def _text_section(df: DataFrame) -> DataFrame:
 
 def _lines(profile: DataFrame, metrics: Sequence[_Metric]) -> DataFrame:
     """Turn one row per column into one row per column and metric."""
-    entries = ", ".join(f"'{name}', double({number}), string({label}), {shown}" for name, number, label, shown in metrics)
+    entries = ", ".join(f"'{line.name}', double({line.number}), string({line.label}), {line.shown}" for line in metrics)
     stacked = profile.selectExpr("column_name", f"stack({len(metrics)}, {entries}) AS (metric, number, label, shown)")
     return stacked.where("shown").drop("shown")
 

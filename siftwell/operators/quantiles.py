@@ -123,7 +123,8 @@ def _narrow(cells_of: CellSource, places: Collection[_Place]) -> dict[_Place, _P
     own_brackets = per_column(by_series, f"array<struct<number int, low {value_type}, high {value_type}, size bigint>>")
     inside = values.select("_value", F.inline(own_brackets)).where("_value >= low AND _value <= high")
     # A bracket with few values gives each its own bucket, which settles it.
-    bucket = F.expr(f"IF(size <= {BUCKETS_PER_PASS}, _value, floor((_value - low) / (high - low) * {BUCKETS_PER_PASS}))")
+    equal_width = f"floor((_value - low) / (high - low) * {BUCKETS_PER_PASS})"
+    bucket = F.expr(f"IF(size <= {BUCKETS_PER_PASS}, _value, {equal_width})")
     ranks = per_column(list(offsets.values()), "array<bigint>")
     return {
         _Place(brackets[number], rank): _Place(_Bracket(brackets[number].series, *bounds), offset)

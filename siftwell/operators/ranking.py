@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.columns import constant, quoted
+from siftwell.functions.columns import column, constant, quoted
 from siftwell.scratch import checkpoint
 
 # monotonically_increasing_id() holds a row's place in its partition in this many low bits, and the partition above.
@@ -20,7 +20,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     of the ranges, one number per partition, then give each range its offset.
     """
     ranges = checkpoint(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    identifier = F.col(quoted(name))
+    identifier = column(name)
     partition = F.shiftright(identifier, _PLACE_BITS).cast("int")
     sizes = dict(ranges.groupBy(partition).count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
@@ -34,6 +34,5 @@ def with_row_key(df: DataFrame, name: str) -> DataFrame:
     Copies of a row are interchangeable, so the partition they came from may order them; that also spreads a row with
     very many copies over many ranges.
     """
-    return number_rows(
-        df.withColumn("_source", F.spark_partition_id()), [*map(quoted, df.columns), "_source"], name
-    ).drop("_source")
+    marked = df.withColumn("_source", F.spark_partition_id())
+    return number_rows(marked, [*map(quoted, df.columns), "_source"], name).drop("_source")

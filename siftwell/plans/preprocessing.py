@@ -15,7 +15,7 @@ from siftwell.operators.outliers import Fences
 from siftwell.operators.scaling import Scaler
 from siftwell.scratch import scratch_folder
 from siftwell.sources import files
-from siftwell.sources.csv_tables import read_csv, read_typed_csv, write_csv
+from siftwell.sources.csv_tables import parse_once, read_typed_csv, write_csv
 from siftwell.sources.exports import load_exports
 from siftwell.sources.tables import write_table
 
@@ -51,13 +51,12 @@ def preprocess_csv(
     """
     files.require_apart(spark, processed_path, [raw_path])
     files.require_replaceable(spark, processed_path)
-    parsed_path = scratch_folder(spark, "parsed")
     if schema is None:
-        loaded = write_table(read_csv(spark, raw_path), parsed_path)
+        loaded = parse_once(spark, raw_path)
     else:
         quarantine_path = quarantine_path or f"{str(processed_path).rstrip('/')}.quarantine"
         files.require_apart(spark, quarantine_path, [raw_path, processed_path])
-        records = load_exports(spark, raw_path, schema, parsed_path)
+        records = load_exports(spark, raw_path, schema, scratch_folder(spark, "parsed"))
         write_table(records.bad, quarantine_path)
         loaded = records.good.drop("file_name")
 

@@ -2,21 +2,23 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import constant, quoted
 from siftwell.models.dataset import prepare_training_data
-from siftwell.models.least_squares import FoldSums, LeastSquares, weighted_sum_sql
+from siftwell.models.examples import Examples
+from siftwell.models.least_squares import FoldSums, LeastSquares, LinearPredictor, weighted_sum
 from siftwell.models.target import REGRESSION
 from siftwell.models.trained import TrainedModel
 from siftwell.operators.metrics import regression_metrics
 from siftwell.operators.missing import drop_missing
 from siftwell.operators.splitting import MAX_STRATA, Strata
-from siftwell.scratch import checkpoint
 from siftwell.sources.experiments import ExperimentLog, Run
+from siftwell.sources.tables import small_table
 
 _METRICS = ("mse", "rmse", "mae", "r2")
+_FIGURES = "n_train bigint, n_test bigint, mse double, rmse double, mae double, r2 double"
 
 
 def retrain_by_period(df: DataFrame, target: str, period: str, folder: str, experiment_name: str) -> DataFrame:
@@ -26,34 +28,34 @@ def retrain_by_period(df: DataFrame, target: str, period: str, folder: str, expe
     ``models`` and logged in ``experiments``; running the job again logs no period twice. However many periods there
     are, one pass fits all the models and one tests them.
     """
-    spark = df.sparkSession
-    examples = prepare_training_data(drop_missing(df, [period]), target, [period], test_share=0, problem=REGRESSION).train
-    periods = Strata.count(examples.rows, period)
+    data = prepare_training_data(drop_missing(df, [period]), target, [period], test_share=0, problem=REGRESSION)
+    periods = Strata.count(data.rows, period)
     if periods is None:
         raise ValueError(f"{period!r} has over {MAX_STRATA} periods; use a coarser one")
-    examples = replace(examples, rows=examples.rows.withColumn("_fold", periods.index), n_folds=len(periods.labels))
+    examples = replace(data.train, rows=data.rows.withColumn("_fold", periods.index), n_folds=len(periods.labels))
     sums = FoldSums.measure(examples)
     predictors = {index: sums.fit(range(index)) for index in range(1, examples.n_folds)}
 
-    lines = [None, *(predictor.coefficients()[0].tolist() for predictor in predictors.values())]
+    runs, results = [], []
+    for tested in _test_on_own_period(examples, predictors, period):
+        index, metrics = tested["_fold"], {name: tested[name] for name in _METRICS}
+        label, n_train = periods.labels[index], sum(periods.sizes[:index])
+        model_path = f"{folder}/models/{period}={label}"
+        TrainedModel.of(LeastSquares(), examples, predictors[index]).save(model_path)
+        parameters = {"model": LeastSquares.name, period: label, "n_train": n_train}
+        runs.append(Run(experiment_name, parameters, metrics, model_path, key=label))
+        results.append((tested[period], n_train, tested.n, *metrics.values()))
+    ExperimentLog(df.sparkSession, f"{folder}/experiments").record(runs)
+    return small_table(df.sparkSession, results, f"{quoted(period)} {dict(df.dtypes)[period]}, {_FIGURES}")
+
+
+def _test_on_own_period(examples: Examples, predictors: dict[int, LinearPredictor], period: str) -> list[Row]:
+    """The metrics of every period but the first; each row looks up the weights of its own period."""
+    lines = [None, *([*predictor.weights, predictor.intercept] for predictor in predictors.values())]
     own_weights = [f"_weights[{position}]" for position in range(examples.n_features + 1)]
     outcomes = (
-        examples.rows.where("_fold > 0")
+        examples.rows.where(F.col("_fold") > 0)
         .withColumn("_weights", constant(lines, "array<array<double>>")[F.col("_fold")])
-        .selectExpr(
-            quoted(period), "_fold", "_label AS actual", f"{weighted_sum_sql(own_weights, examples.encoder)} AS predicted"
-        )
+        .withColumns({"actual": F.col("_label"), "predicted": weighted_sum(own_weights, examples.encoder)})
     )
-    n_train = constant([sum(periods.sizes[:index]) for index in range(examples.n_folds)], "array<bigint>")
-    results = regression_metrics(outcomes, [period, "_fold"]).withColumn("n_train", n_train[F.col("_fold")])
-    results = checkpoint(results.withColumnRenamed("n", "n_test"))
-
-    runs = []
-    for result in results.collect():
-        label = periods.labels[result["_fold"]]
-        model_path = f"{folder}/models/{period}={label}"
-        TrainedModel.of(LeastSquares(), examples, predictors[result["_fold"]]).save(model_path)
-        parameters = {"model": LeastSquares.name, period: label, "n_train": result.n_train}
-        runs.append(Run(experiment_name, parameters, {name: result[name] for name in _METRICS}, model_path, key=label))
-    ExperimentLog(spark, f"{folder}/experiments").record(runs)
-    return results.select(quoted(period), "n_train", "n_test", *_METRICS)
+    return sorted(regression_metrics(outcomes, ["_fold", period]).collect())

@@ -42,7 +42,8 @@ def _filled(table: str, columns: Sequence[str], aggregate: str) -> str:
 
 def _with_statistics(table: str, columns: Sequence[str]) -> str:
     values = number_cells(table, columns)
-    return f"(SELECT *, abs(x - mean) / nullif(std, 0) AS z FROM {values} JOIN {statistics(values)} USING (column_name))"
+    joined = f"{values} JOIN {statistics(values)} USING (column_name)"
+    return f"(SELECT *, abs(x - mean) / nullif(std, 0) AS z FROM {joined})"
 
 
 _X = number("{c}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.columns import numeric_columns, quoted
+from siftwell.functions.columns import column, numeric_columns
 from siftwell.models import dataset, target
 from siftwell.models.features import FeatureEncoder
 from siftwell.operators import features, scaling, splitting
@@ -43,9 +43,10 @@ def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dummy columns that are true for each customer, by name, and how many dummies there are."""
     customers = read_table(spark, data_dir, "customer_profiles")
     encoder = DummyEncoder.fit(customers, TEXT_ATTRIBUTES)
-    set_dummies = encoder.set_names([quoted(name) for name in encoder.column_names(customers)])
+    dummies = zip(encoder.column_names(customers), encoder.names, strict=True)
+    names = F.array(*(F.when(column(flag), name) for flag, name in dummies)).cast("array<string>")
     return encoder.transform(customers).select(
-        "customer_id", set_dummies.alias("set_dummies"), F.lit(len(encoder.names)).alias("n_dummies")
+        "customer_id", F.array_compact(names).alias("set_dummies"), F.lit(len(encoder.names)).alias("n_dummies")
     )
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from siftwell.functions.cells import text_cells
 from siftwell.functions.columns import named, nan_to_null, quoted, replace_columns
 from siftwell.functions.csv_fields import inferred_type_sql, unless_missing_sql
+from siftwell.scratch import scratch_folder
 from siftwell.sources import files
-from siftwell.sources.tables import replacing_writer
+from siftwell.sources.tables import replacing_writer, write_table
 
 log = logging.getLogger(__name__)
 
@@ -67,3 +68,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     log.info("Read %d rows from %s", inferred[0].n_rows if inferred else 0, path)
     types = {text.columns[row["_position"]]: row.type_name for row in inferred}
     return replace_columns(text, {name: f"CAST({quoted(name)} AS {type_name})" for name, type_name in types.items()})
+
+
+def parse_once(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_csv` into a scratch Parquet table, for jobs that pass over their input several times."""
+    return write_table(read_csv(spark, path), scratch_folder(spark, "parsed"))

@@ -44,7 +44,7 @@ class KeyedTable:
 
     def merge(self, batch: DataFrame) -> None:
         """Update known keys and insert new ones. Columns that the batch lacks are null."""
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in batch.columns}
+        absent = dict.fromkeys(set(self.schema.names) - set(batch.columns), F.lit(None))
         generation = self._generation()
         base, changes = self._folders(generation)
         batch.withColumns(absent).to(self.schema.toNullable()).write.mode("append").parquet(changes)

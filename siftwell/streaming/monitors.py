@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.cells import column_name, numeric_cells
-from siftwell.functions.columns import named, number_sql, quoted
+from siftwell.functions.columns import column, named, number_sql, quoted
 from siftwell.functions.dates import month_start, parse_date
 from siftwell.functions.moments import moments
 from siftwell.operators.metrics import accuracy
@@ -19,7 +19,7 @@ def track_daily_quality(
     stream: DataFrame, date_column: str, columns: Sequence[str], folder: str, interval: str | None = None
 ) -> StreamJob:
     """Keep the missing, zero and negative values per ``day`` and column. Rows without a valid date are ``undated``."""
-    day = F.coalesce(parse_date(F.col(quoted(date_column))).cast("date").cast("string"), F.lit("undated"))
+    day = F.coalesce(parse_date(column(date_column)).cast("date").cast("string"), F.lit("undated"))
     figures = named(
         n_rows="count(1)",
         n_missing="count(1) - count(_value)",
@@ -34,10 +34,10 @@ def track_daily_quality(
 
 
 def track_statistics(
-    stream: DataFrame, by: Sequence[str], column: str, folder: str, interval: str | None = None
+    stream: DataFrame, by: Sequence[str], measure: str, folder: str, interval: str | None = None
 ) -> StreamJob:
     """Keep a numeric profile of one column per group. A group's state is a few numbers, however busy it is."""
-    figures = stream.groupBy(*map(quoted, by)).agg(*moments(number_sql(column))).drop("n")
+    figures = stream.groupBy(*map(quoted, by)).agg(*moments(number_sql(measure))).drop("n")
     return keep_current(figures, by, folder, interval)
 
 
@@ -46,7 +46,7 @@ def track_accuracy(
 ) -> StreamJob:
     """Keep the accuracy of logged ``actual`` and ``predicted`` classes per group and calendar month."""
     key = [*by, "month_start"]
-    monthly = stream.withColumn("month_start", month_start(F.col(quoted(time_column))))
+    monthly = stream.withColumn("month_start", month_start(column(time_column)))
     return keep_current(accuracy(monthly, by=key), key, folder, interval)
 
 

@@ -18,7 +18,8 @@ TEXTS = [
 ]
 DATES = [
     *("2024-01-01", "2024-02-29", "2023-02-29", "2024-03-1", "31/12/2023", " 2024-01-01", "2024-01-01\n", ""),
-    *("2024-03-31 02:30:00", "2024-01-07 23:59:59", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "2024-01-01T10:00:00"),
+    *("2024-03-31 02:30:00", "2024-01-07 23:59:59", "2024-01-01 24:00:00", "2024-01-01 10:00:60"),
+    "2024-01-01T10:00:00",
     *("0001-01-01", "1582-10-10", "9999-12-31 23:59:59", "0000-00-00", "2024-13-05", "２０２４-01-01"),
 ]
 DOUBLES = [NAN, 0.0, -0.0, 0.1, 0.1, 1.5, 2.25, -7.125, 60.0, 61.0, 1e-9, 1 / 3, 55000.0, 55000.5]

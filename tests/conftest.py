@@ -1,5 +1,7 @@
 """Shared fixtures."""
 
+import logging
+
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
@@ -24,3 +26,9 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def logged(caplog):
+    caplog.set_level(logging.INFO, "siftwell")
+    return caplog

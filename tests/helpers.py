@@ -7,6 +7,8 @@ from pathlib import Path
 from types import ModuleType
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,11 @@ NAN = float("nan")
 
 
 def start_session() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -33,6 +39,20 @@ def table(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
     return small_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
 
 
+def numbers_table(spark: SparkSession, partitions: int = 3, **columns: np.ndarray) -> DataFrame:
+    """A table of the arrays, in which NaN stays NaN."""
+    return spark.createDataFrame(pa.table(columns)).repartition(partitions)
+
+
+def stored(folder: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{folder}/{name}.parquet")
+
+
+def features_of(df: pd.DataFrame) -> pd.DataFrame:
+    """The features that a model should make of the columns."""
+    return pd.get_dummies(df, drop_first=True).astype(float)
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -1,0 +1,85 @@
+"""The trees that a task grows, against a search that tries every cut of every node."""
+
+import numpy as np
+import pytest
+
+from siftwell.models.forest.growing import Grower
+from siftwell.models.forest.trees import Limits, Trees
+
+N_ROWS, N_FEATURES = 150, 5
+
+
+def sample(n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Continuous, few-valued, binary and constant features, and some rows that differ only in their label."""
+    random = np.random.default_rng(4)
+    columns = [*random.normal(size=(2, N_ROWS)), *(random.integers(kinds, size=N_ROWS) for kinds in (5, 2, 1))]
+    x = np.column_stack(columns).astype(np.float32)
+    x[:20] = x[0]
+    signal = x[:, 0] + x[:, 2] * x[:, 3] + random.normal(size=N_ROWS)
+    return x, np.floor(signal) % n_classes if n_classes else signal
+
+
+def impurity(targets: np.ndarray, weights: np.ndarray) -> float:
+    return weights @ np.square(targets - np.average(targets, axis=0, weights=weights)).sum(axis=1)
+
+
+@pytest.mark.parametrize("n_classes", [0, 2, 4])
+@pytest.mark.parametrize("limits", [Limits(), Limits(max_depth=3), Limits(min_leaf_rows=4), Limits(min_split_rows=10)])
+def test_every_node_takes_the_best_allowed_cut(n_classes, limits):
+    x, labels = sample(n_classes)
+    targets = np.eye(n_classes)[labels.astype(int)] if n_classes else labels[:, None]
+    trees, gains = Grower(x, labels, n_classes, N_FEATURES).grow(2, limits, np.random.default_rng(0))
+    expected_gains = np.zeros(N_FEATURES)
+
+    def check(node: int, weights: np.ndarray, depth: int) -> None:
+        def remaining(goes_left: np.ndarray) -> float:
+            sides = weights * goes_left, weights * ~goes_left
+            is_allowed = min(map(np.count_nonzero, sides)) >= limits.min_leaf_rows
+            return sum(impurity(targets, side) for side in sides) if is_allowed else np.inf
+
+        rows = np.flatnonzero(weights)
+        assert (trees.rows[node], trees.depth[node]) == (len(rows), depth)
+        np.testing.assert_allclose(trees.value[node], np.average(targets, axis=0, weights=weights), 1e-6)
+        best = min(remaining(values <= cut) for values in x.T for cut in np.unique(values[rows]))
+        may_split = depth < limits.max_depth and len(rows) >= limits.min_split_rows and np.ptp(labels[rows]) > 0
+        assert bool(trees.left[node]) == (may_split and best < np.inf)
+        if trees.left[node]:
+            goes_left = x[:, trees.feature[node]] <= trees.threshold[node]
+            assert remaining(goes_left) == pytest.approx(best, abs=1e-9)
+            expected_gains[trees.feature[node]] += impurity(targets, weights) - best
+            check(trees.left[node], weights * goes_left, depth + 1)
+            check(trees.left[node] + 1, weights * ~goes_left, depth + 1)
+
+    same_draws = np.random.default_rng(0)
+    for root in trees.roots:
+        check(root, np.bincount(same_draws.integers(N_ROWS, size=N_ROWS), minlength=N_ROWS), 0)
+    np.testing.assert_allclose(gains, expected_gains, atol=1e-8)
+
+
+def test_a_node_tries_further_features_until_one_can_split_it():
+    corners = np.tile([[0, 0], [0, 1], [1, 0], [1, 1]], (20, 1))
+    x, labels = np.pad(corners, ((0, 0), (7, 0))).astype(np.float32), corners.sum(axis=1) % 2.0
+    trees, _ = Grower(x, labels, 2, features_per_split=1).grow(5, Limits(), np.random.default_rng(0))
+    np.testing.assert_array_equal(trees.votes(trees.leaves(x))[:, 1], 5 * labels)
+
+
+def test_neighbouring_floats_are_told_apart():
+    x = np.tile(np.float32([1 + 2**-23, 1 + 2**-22]), 20)[:, None]
+    labels = np.tile([0.0, 1.0], 20)
+    trees, _ = Grower(x, labels, 0, 1).grow(1, Limits(), np.random.default_rng(0))
+    np.testing.assert_array_equal(trees.votes(trees.leaves(x))[:, 0], labels)
+
+
+def test_a_tree_cut_short_is_the_tree_grown_to_that_depth():
+    x, labels = sample(3)
+    grower, shallow = Grower(x, labels, 3, 2), Limits(max_depth=2)
+    cut = grower.grow(3, Limits(), np.random.default_rng(0))[0].cut_short(shallow)
+    grown, _ = grower.grow(3, shallow, np.random.default_rng(0))
+    np.testing.assert_array_equal(cut.votes(cut.leaves(x)), grown.votes(grown.leaves(x)))
+
+
+def test_stored_and_joined_trees_vote_as_before():
+    x, labels = sample(0)
+    parts = [Grower(x, labels, 0, 2).grow(count, Limits(), np.random.default_rng(count))[0] for count in (1, 3)]
+    joined = Trees.concatenate([Trees.from_bytes(part.to_bytes()) for part in parts])
+    np.testing.assert_allclose(joined.votes(joined.leaves(x)), sum(part.votes(part.leaves(x)) for part in parts))
