@@ -15,3 +15,8 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as an array column."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def gather(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """``values[indices]`` without the cost of checking the indices."""
+    return values.take(indices, mode="wrap")

@@ -1,0 +1,120 @@
+"""Finding the best cut of many nodes at once, by one sort and a few running sums per feature."""
+
+from typing import NamedTuple, Self
+
+import numpy as np
+
+from siftwell.functions.matrices import gather
+
+# A sort key holds a node, the rank of a value and a position, in this many bits each.
+_BITS = 21
+MAX_ROWS = 2**_BITS
+_LOW_BITS = MAX_ROWS - 1
+
+# Residuals are summed as 32-bit integers, which is quick and piles up no error. This many units make a node's weight.
+_UNITS = 2**31
+
+
+class Frontier(NamedTuple):
+    """Nodes that may yet be split. Their sampled ``rows``, with bootstrap ``weights``, lie in runs of ``sizes``.
+
+    ``exhausted`` marks, per node, the features that are known to allow no cut there.
+    """
+
+    nodes: np.ndarray
+    sizes: np.ndarray
+    exhausted: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        """Where each node's run begins."""
+        return np.cumsum(self.sizes) - self.sizes
+
+    def per_row(self, per_node: np.ndarray) -> np.ndarray:
+        """Give every row the value of its node."""
+        return np.repeat(per_node, self.sizes, axis=-1)
+
+    def per_node(self, per_row: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        """Combine the values of each node's rows."""
+        return combine.reduceat(per_row, self.starts, axis=-1, dtype=per_row.dtype)
+
+    def only(self, is_kept: np.ndarray) -> Self:
+        """Some of the nodes, with their rows."""
+        nodes, rows = np.flatnonzero(is_kept), np.flatnonzero(self.per_row(is_kept))
+        of_nodes = (array.take(nodes, axis=0) for array in (self.nodes, self.sizes, self.exhausted))
+        return Frontier(*of_nodes, self.rows[rows], self.weights[rows])
+
+
+class CutSearch:
+    """Scores the cuts of a frontier's nodes along one feature per node at a time.
+
+    ``deviations`` holds, per target, each row's distance from its node's mean, scaled to at most 1. ``ranks`` holds,
+    per feature, the rank of every row's value. Within a node, scores order the cuts by the impurity that they remove.
+    One that removes none may still open the way to one that does, so only a forbidden cut scores 0.
+    """
+
+    def __init__(self, frontier: Frontier, deviations: np.ndarray, ranks: np.ndarray, min_leaf_rows: int):
+        self._frontier, self._ranks, self._min_leaf_rows = frontier, ranks, min_leaf_rows
+        self._node, position = frontier.per_row(np.arange(len(frontier.nodes))), np.arange(len(frontier.rows))
+        self._unranked = (self._node << 2 * _BITS) | position
+        self._n_left = position - frontier.starts[self._node] + 1
+
+        self._totals = frontier.per_node(frontier.weights).astype(np.float32)
+        self._weight_through = np.cumsum(self._totals)[self._node]
+        self._weight_before = self._weight_through - self._totals[self._node]
+        self._weight_through[self._is_too_uneven(self._n_left, frontier.sizes[self._node])] = np.inf
+
+        units = frontier.weights.astype(np.float32) * (_UNITS / self._totals)[self._node]
+        self._residuals = (deviations * units).astype(np.int32)
+        # With each node's residuals summing to exactly 0, their running sum restarts by itself at every node.
+        self._residuals[:, frontier.starts] -= frontier.per_node(self._residuals)
+
+    def order(self, features: np.ndarray) -> np.ndarray:
+        """The order of the rows by node, and within each by the value of its feature."""
+        return self._sorted_keys(self._ranks_of(features)) & _LOW_BITS
+
+    def best_cuts(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's highest score, and how many of its rows lie left of that cut."""
+        ranks = self._ranks_of(features)
+        return self._best_of_all_cuts(self._sorted_keys(ranks)) if ranks.max() > 1 else self._only_cuts(ranks == 0)
+
+    def _best_of_all_cuts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order, score = keys & _LOW_BITS, np.ones(len(keys), np.float32)
+        for residual in self._residuals:
+            score += np.square(_running_sum(residual, order))
+        weight = _running_sum(self._frontier.weights, order)
+        score /= (weight - self._weight_before) * (self._weight_through - weight)
+        keys >>= _BITS
+        score[:-1] *= keys[:-1] != keys[1:]
+        # Positive doubles order like their bits, and the lowest of these are free to carry the place of the cut.
+        best = self._frontier.per_node(score.astype(float).view(np.int64) | self._n_left, np.maximum)
+        return (best & ~_LOW_BITS).view(float), best & _LOW_BITS
+
+    def _only_cuts(self, is_left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Features of two values, such as dummies, allow one cut and need no sort."""
+        frontier, is_left = self._frontier, is_left.astype(np.int32)
+        n_left, weight = frontier.per_node(is_left), frontier.per_node(frontier.weights * is_left).astype(np.float32)
+        imbalance = 1 + np.square(frontier.per_node(self._residuals * is_left).astype(np.float32)).sum(axis=0)
+        score = imbalance / np.maximum(weight * (self._totals - weight), 1)
+        return score * ~self._is_too_uneven(n_left, frontier.sizes), n_left
+
+    def _is_too_uneven(self, n_left: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return np.minimum(n_left, sizes - n_left) < self._min_leaf_rows
+
+    def _ranks_of(self, features: np.ndarray) -> np.ndarray:
+        if (features == features[0]).all():
+            return gather(self._ranks[features[0]], self._frontier.rows)
+        return gather(self._ranks.ravel(), gather(features * self._ranks.shape[1], self._node) + self._frontier.rows)
+
+    def _sorted_keys(self, ranks: np.ndarray) -> np.ndarray:
+        keys = ranks.astype(np.int64)
+        keys <<= _BITS
+        keys |= self._unranked
+        keys.sort()
+        return keys
+
+
+def _running_sum(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    return np.add.accumulate(gather(values, order), dtype=np.int32).astype(np.float32)

@@ -1,51 +1,10 @@
-"""How a task grows subtrees on the bounded set of rows that Spark hands it: all open nodes at once, by sorting."""
-
-from typing import NamedTuple, Self
+"""How a task grows subtrees on the bounded set of rows that Spark hands it, all open nodes at once."""
 
 import numpy as np
 
+from siftwell.models.forest.cuts import CutSearch, Frontier
 from siftwell.models.forest.trees import Limits, Trees
 
-# A sort key holds a node, the rank of a value and a position, in this many bits each.
-_BITS = 21
-MAX_ROWS = 2**_BITS
-
-# A cut that removes no impurity may still open the way to one that does, so it must beat no cut at all.
-_ABOVE_ZERO = 1e-200
-
-
-class _Frontier(NamedTuple):
-    """Nodes that may yet be split. Their sampled ``rows`` lie node after node, in runs of ``sizes``.
-
-    ``exhausted`` marks, per node, the features that are known to allow no split there.
-    """
-
-    nodes: np.ndarray
-    sizes: np.ndarray
-    exhausted: np.ndarray
-    rows: np.ndarray
-    weights: np.ndarray
-
-    @property
-    def starts(self) -> np.ndarray:
-        return np.cumsum(self.sizes) - self.sizes
-
-    def per_row(self, per_node: np.ndarray) -> np.ndarray:
-        return np.repeat(per_node, self.sizes, axis=-1)
-
-    def only(self, is_kept: np.ndarray) -> Self:
-        nodes, rows = np.flatnonzero(is_kept), np.flatnonzero(self.per_row(is_kept))
-        return _Frontier(*(array[nodes] for array in self[:3]), self.rows[rows], self.weights[rows])
-
-
-class _Splits(NamedTuple):
-    """Each node's best split. Sorted by ``order``, its first ``n_left`` rows go left: all of them if it has none."""
-
-    feature: np.ndarray
-    gain: np.ndarray
-    n_left: np.ndarray
-    order: np.ndarray
-
 
 class Grower:
     """Grows trees on bootstrap samples of one set of rows.
@@ -54,107 +13,87 @@ class Grower:
     """
 
     def __init__(self, x: np.ndarray, labels: np.ndarray, n_classes: int, features_per_split: int):
-        self._x, self._labels, self._n_classes, self._features_per_split = x, labels, n_classes, features_per_split
-        self._targets = (labels == np.arange(n_classes)[:, None]).astype(float) if n_classes else labels[None]
-        self._ranks = np.concatenate([np.unique(column, return_inverse=True)[1] for column in x.T]) << _BITS
+        self._x, self._n_classes, self._features_per_split = x, n_classes, features_per_split
+        self._labels = labels.astype(np.float32 if n_classes else np.float64)
+        ranks = [np.unique(values, return_inverse=True)[1] for values in x.T]
+        self._ranks = np.array(ranks, np.min_scalar_type(len(x)))
 
     def grow(self, count: int, limits: Limits, random: np.random.Generator) -> tuple[Trees, np.ndarray]:
         """``count`` trees, and the impurity that each feature's splits removed."""
+        frontier, n_nodes = self._bootstrap(count, random), count
+        trees = Trees.allocate(2 * len(frontier.rows), self._n_classes, len(self._x))
+        node_weights = np.zeros(len(trees.left))
+        while len(frontier.nodes):
+            totals = node_weights[frontier.nodes] = frontier.per_node(frontier.weights)
+            target_sums = frontier.per_node(self._targets(frontier) * frontier.weights.astype(np.float32))
+            trees.rows[frontier.nodes], trees.value[frontier.nodes] = frontier.sizes, (target_sums / totals).T
+            frontier = self._without_leaves(frontier, trees, limits)
+            if len(frontier.nodes):
+                frontier, n_nodes = self._split(frontier, trees, n_nodes, limits.min_leaf_rows, random)
+        trees = trees.first(n_nodes)
+        return trees._replace(value=trees.value.astype(self._labels.dtype)), self._gains(trees, node_weights)
+
+    def _bootstrap(self, count: int, random: np.random.Generator) -> Frontier:
         n_rows, n_features = self._x.shape
         copies = np.stack([np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows) for _ in range(count)])
         tree, rows = np.nonzero(copies)
-        untested = np.zeros((count, n_features), bool)
-        frontier = _Frontier(np.arange(count), np.bincount(tree), untested, rows, copies[tree, rows].astype(float))
-        trees, n_nodes, gains = Trees.allocate(2 * len(rows), self._n_classes, n_rows), count, np.zeros(n_features)
-
-        while len((frontier := self._close_leaves(frontier, trees, limits)).nodes):
-            best = self._best_splits(frontier, limits.min_leaf_rows, random)
-            rows, weights = frontier.rows[best.order], frontier.weights[best.order]
-            split = np.flatnonzero(best.n_left < frontier.sizes)
-            feature, first_right = best.feature[split], (frontier.starts + best.n_left)[split]
-            threshold = _between(self._x[rows[first_right - 1], feature], self._x[rows[first_right], feature])
-            children = n_nodes + np.arange(2 * len(split)).reshape(-1, 2)
-            trees.split(frontier.nodes[split], feature, threshold, children[:, 0])
-            gains += np.bincount(feature, best.gain[split], n_features)
-            n_nodes += children.size
-
-            # A node without a split stays for another try, beside an empty twin that is dropped.
-            nodes = np.column_stack([frontier.nodes, frontier.nodes])
-            nodes[split] = children
-            sizes = np.column_stack([best.n_left, frontier.sizes - best.n_left]).ravel()
-            exhausted = np.repeat(frontier.exhausted, 2, axis=0)
-            frontier = _Frontier(nodes.ravel(), sizes, exhausted, rows, weights).only(sizes > 0)
-        return trees.first(n_nodes), gains
-
-    def _close_leaves(self, frontier: _Frontier, trees: Trees, limits: Limits) -> _Frontier:
-        """Record the size and value of the nodes, and return those that are not leaves."""
-        trees.rows[frontier.nodes] = frontier.sizes
-        trees.value[frontier.nodes] = self._targets_and_means(frontier)[1].T
-        labels, starts = self._labels[frontier.rows], frontier.starts
-        is_mixed = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
+        exhausted = np.zeros((count, n_features), bool)
+        return Frontier(np.arange(count), np.bincount(tree), exhausted, rows, copies[tree, rows].astype(np.int32))
+
+    def _targets(self, frontier: Frontier) -> np.ndarray:
+        labels = self._labels[frontier.rows]
+        if not self._n_classes:
+            return labels[None]
+        return (labels == np.arange(self._n_classes, dtype=labels.dtype)[:, None]).astype(labels.dtype)
+
+    def _without_leaves(self, frontier: Frontier, trees: Trees, limits: Limits) -> Frontier:
+        labels = self._labels[frontier.rows]
+        is_mixed = frontier.per_node(labels, np.minimum) < frontier.per_node(labels, np.maximum)
         is_allowed = limits.allow_split(trees.depth[frontier.nodes], frontier.sizes)
         return frontier.only(is_mixed & is_allowed & ~frontier.exhausted.all(axis=1))
 
-    def _targets_and_means(self, frontier: _Frontier) -> tuple[np.ndarray, np.ndarray]:
-        targets, weights, starts = _gather(self._targets, frontier.rows), frontier.weights, frontier.starts
-        return targets, np.add.reduceat(targets * weights, starts, axis=1) / np.add.reduceat(weights, starts)
-
-    def _best_splits(self, frontier: _Frontier, min_leaf_rows: int, random: np.random.Generator) -> _Splits:
-        """The best cut among random features of each node. Features that allow no cut are marked as exhausted."""
-        starts, every_node, position = frontier.starts, np.arange(len(frontier.nodes)), np.arange(len(frontier.rows))
-        preference = random.random(frontier.exhausted.shape) + frontier.exhausted
-        candidates = np.argsort(preference, axis=1)[:, : self._features_per_split].T
-        node = frontier.per_row(every_node)
-        n_left = position - starts[node] + 1
-        is_too_small = np.minimum(n_left, frontier.sizes[node] - n_left) < min_leaf_rows
-        orders, scores = self._score_cuts(frontier, node, candidates, is_too_small)
-
-        per_candidate = np.maximum.reduceat(scores, starts, axis=1)
-        frontier.exhausted[every_node, candidates] = per_candidate == 0
-        winner, top_score = per_candidate.argmax(axis=0), per_candidate.max(axis=0)
-        of_winner = winner[node] * len(node) + position
-        return _Splits(
-            feature=candidates[winner, every_node],
-            gain=top_score * np.add.reduceat(frontier.weights, starts),
-            n_left=np.maximum.reduceat(n_left * (scores.ravel()[of_winner] == top_score[node]), starts),
-            order=orders.ravel()[of_winner],
-        )
-
-    def _score_cuts(
-        self, frontier: _Frontier, node: np.ndarray, candidates: np.ndarray, is_barred: np.ndarray
+    def _split(
+        self, frontier: Frontier, trees: Trees, n_nodes: int, min_leaf_rows: int, random: np.random.Generator
+    ) -> tuple[Frontier, int]:
+        """Split the nodes in ``trees``. Returns the next frontier, and the number of nodes that are then in use."""
+        targets = self._targets(frontier)
+        deviations = targets - frontier.per_row(trees.value[frontier.nodes].T.astype(targets.dtype))
+        if not self._n_classes:
+            deviations /= frontier.per_row(frontier.per_node(np.abs(deviations), np.maximum))
+        search = CutSearch(frontier, deviations, self._ranks, min_leaf_rows)
+        features, n_left = self._best_features(frontier, search, random)
+        order = search.order(features)
+        rows, split = frontier.rows[order], np.flatnonzero(n_left < frontier.sizes)
+
+        features, first_right = features[split], (frontier.starts + n_left)[split]
+        below, above = self._x[rows[first_right - 1], features], self._x[rows[first_right], features]
+        middle, children = below / 2 + above / 2, n_nodes + np.arange(2 * len(split)).reshape(-1, 2)
+        trees.split(frontier.nodes[split], features, np.where(middle < above, middle, below), children[:, 0])
+
+        # A node without a split stays to try further features, beside an empty twin that is dropped.
+        nodes = np.column_stack([frontier.nodes, frontier.nodes])
+        nodes[split] = children
+        sizes = np.column_stack([n_left, frontier.sizes - n_left]).ravel()
+        kept = np.flatnonzero(sizes > 0)
+        of_nodes = nodes.ravel()[kept], sizes[kept], frontier.exhausted.take(kept // 2, axis=0)
+        return Frontier(*of_nodes, rows, frontier.weights[order]), n_nodes + children.size
+
+    def _best_features(
+        self, frontier: Frontier, search: CutSearch, random: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Per line of candidates: the order of the rows by node and value, and the score of a cut after each row.
-
-        The score is the impurity removed per unit of the node's weight. It is 0 only where no cut is allowed.
-        """
-        targets, means = self._targets_and_means(frontier)
-        # A node's residuals sum to 0, so their running sum restarts by itself at every node.
-        summands = np.vstack([frontier.weights, (targets - frontier.per_row(means)) * frontier.weights])
-        totals = np.add.reduceat(frontier.weights, frontier.starts)
-        weight_through = np.cumsum(totals)[node]
-        weight_before = weight_through - totals[node]
-        weight_through[is_barred] = np.inf
-
-        unranked = (node << 2 * _BITS) | np.arange(len(node))
-        orders, scores = (np.empty((len(candidates), len(node)), dtype) for dtype in (np.int64, float))
-        for feature, order, score in zip(candidates, orders, scores, strict=True):
-            keys = self._ranks[(feature * len(self._x))[node] + frontier.rows]
-            keys |= unranked
-            keys.sort()
-            running = _gather(summands, np.bitwise_and(keys, MAX_ROWS - 1, out=order))
-            np.cumsum(running, axis=1, out=running)
-            np.einsum("tr,tr->r", running[1:], running[1:], out=score)
-            score += _ABOVE_ZERO
-            score /= (running[0] - weight_before) * (weight_through - running[0])
-            score[:-1] *= (keys[:-1] ^ keys[1:]) >= MAX_ROWS
-        return orders, scores
-
-
-def _gather(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
-    """``values[..., indices]`` without the cost of checking the indices."""
-    return values.take(indices, axis=-1, mode="clip")
-
-
-def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
-    middle = below / 2 + above / 2
-    return np.where(middle < above, middle, below)
+        """Each node's best of some random features, and its rows left of the cut: all of them if there is none."""
+        every_node = np.arange(len(frontier.nodes))
+        by_preference = np.argsort(random.random(frontier.exhausted.shape) + frontier.exhausted, axis=1)
+        candidates = np.sort(by_preference[:, : self._features_per_split], axis=1).T.copy()
+        scores, n_left = map(np.stack, zip(*map(search.best_cuts, candidates), strict=True))
+        frontier.exhausted[every_node, candidates] = scores == 0
+        # Chance decides among equally good features.
+        winner = np.argmax((scores == scores.max(axis=0)) + random.random(scores.shape), axis=0), every_node
+        return candidates[winner], np.where(scores[winner] > 0, n_left[winner], frontier.sizes)
+
+    def _gains(self, trees: Trees, node_weights: np.ndarray) -> np.ndarray:
+        inner = np.flatnonzero(trees.left)
+        left, right = trees.left[inner], trees.left[inner] + 1
+        distance = np.square(trees.value[left] - trees.value[right]).sum(axis=1)
+        gain = distance * node_weights[left] * node_weights[right] / node_weights[inner]
+        return np.bincount(trees.feature[inner], gain, self._x.shape[1]).astype(float)

@@ -16,7 +16,7 @@ from siftwell.functions.draws import DEFAULT_SEED
 from siftwell.functions.matrices import to_matrix
 from siftwell.models.base import Learner, Predictor
 from siftwell.models.examples import NOTHING_HELD_OUT, Examples
-from siftwell.models.forest.growing import MAX_ROWS
+from siftwell.models.forest.cuts import MAX_ROWS
 from siftwell.models.forest.model import Forest
 from siftwell.models.forest.subtrees import grow_subtrees, plan_forests, vote_on_held_out_rows
 from siftwell.models.forest.trees import Limits

@@ -99,17 +99,16 @@ class Forest(Predictor):
         copies = self.subtrees.select("region", "trees").join(demand, "region")
         copies = copies.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
         meetings = visits.groupBy("region", "task").cogroup(copies.groupBy("region", "task"))
-
-        # A row has one vote per top tree. Adding them in that order makes the sum repeatable to the last digit.
-        total = F.aggregate(
-            F.sort_array(F.collect_list(F.struct("top", "votes"))),
-            F.array_repeat(F.lit(0.0), max(self.n_classes, 1)),
-            lambda so_far, part: F.zip_with(so_far, part["votes"], lambda a, b: a + b),
-        )
         votes = meetings.applyInArrow(vote, "_row long, top int, votes array<double>")
-        totals = votes.repartition("_row").groupBy("_row").agg(total.alias("_votes"))
+        totals = votes.groupBy("_row").agg(self._repeatable_sum(F.col("votes")).alias("_votes"))
         return numbered.join(totals, "_row").drop("_row", "_regions")
 
+    def _repeatable_sum(self, votes: Column) -> Column:
+        """Class shares have few enough digits to add up exactly in any order. Numbers are added top after top."""
+        if self.n_classes:
+            return F.array(*(F.sum(votes[index]) for index in range(self.n_classes)))
+        return F.array(sum(F.sum(F.when(F.col("top") == top, votes[0])) for top in range(len(self.tops.trees.roots))))
+
     def importances(self) -> np.ndarray:
         parts = self.subtrees.select(F.posexplode("gains").alias("feature", "gain"))
         gains = np.add(self.top_gains, [gain for _, gain in sorted(parts.groupBy("feature").sum("gain").collect())])

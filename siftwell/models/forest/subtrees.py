@@ -23,7 +23,7 @@ _MAX_CELLS_PER_TASK = 2**24
 _MAX_TASKS = 100_000
 
 # Small trees are grown several at a time, up to about this many rows, to spread NumPy's cost per call.
-_ROWS_PER_BATCH = 25_000
+_ROWS_PER_BATCH = 2**16
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from siftwell.functions.draws import poisson, uniform
 from siftwell.functions.matrices import to_lists, to_matrix
 from siftwell.models.examples import Examples
 from siftwell.models.forest.trees import Limits, Trees
+from siftwell.scratch import checkpoint
 from siftwell.sources.tables import small_table
 
 # The thresholds to try are this many quantiles of each feature, read off this many random rows.
@@ -20,7 +21,7 @@ _THRESHOLDS, _ROWS_FOR_THRESHOLDS = 64, 2048
 
 # Each side of a cut gets at least one in _EVENNESS of the node's rows, and no node with less than one in _FINENESS of
 # all rows is cut. That bounds the size of a top tree whatever the size of the table.
-_EVENNESS, _FINENESS = 5, 1024
+_EVENNESS, _FINENESS = 3, 1024
 _MAX_PASSES = 32
 
 
@@ -99,18 +100,22 @@ def grow_top_trees(
     trees.rows[:n_nodes] = [examples.without(fold).size for fold in held_out]
     gains = np.zeros((len(held_out), n_features))
 
+    if trees.rows.max() <= largest_leaf:
+        return TopTrees(trees.first(n_nodes), task_rows, n_features), gains
+    rows = examples.encoded("float") if examples.fills_cluster else checkpoint(examples.encoded("float"))
+    thresholds, is_lopsided = _thresholds(examples)
+
     def opened(node: int, top: int) -> list[_OpenNode]:
         if trees.rows[node] <= largest_leaf or not limits.allow_split(trees.depth[node], trees.rows[node]):
             return []
-        return [_OpenNode(node, top, held_out[top], random.permutation(n_features).tolist())]
+        return [_OpenNode(node, top, held_out[top], np.argsort(random.random(n_features) + is_lopsided).tolist())]
 
     level = [open_node for root in range(n_nodes) for open_node in opened(root, root)]
-    thresholds = _thresholds(examples) if level else []
     for _ in range(_MAX_PASSES):
         if not level:
             break
         trials = [open_node._replace(features=open_node.features[:per_split]) for open_node in level]
-        histograms = _histograms(examples, trees.first(n_nodes), thresholds, trials, seed)
+        histograms = _histograms(_located(rows, trees.first(n_nodes), thresholds), trials, examples.n_classes, seed)
         cuts, next_level = _best_cuts(histograms, limits.min_leaf_rows), []
         for open_node in level:
             if cut := cuts.get(open_node.node):
@@ -126,16 +131,16 @@ def grow_top_trees(
     return TopTrees(trees.first(n_nodes), task_rows, n_features), gains
 
 
-def _thresholds(examples: Examples) -> list[np.ndarray]:
+def _thresholds(examples: Examples) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each feature's thresholds, and whether one of its values is so common that an even cut is unlikely."""
     x, _ = examples.first_drawn(_ROWS_FOR_THRESHOLDS)
     quantiles = np.quantile(x.astype(np.float32), np.arange(_THRESHOLDS) / _THRESHOLDS, axis=0, method="lower")
-    return [np.unique(of_feature) for of_feature in quantiles.T]
+    is_lopsided = quantiles[_THRESHOLDS // _EVENNESS] == quantiles[-(_THRESHOLDS // _EVENNESS)]
+    return [np.unique(of_feature) for of_feature in quantiles.T], is_lopsided
 
 
-def _histograms(
-    examples: Examples, trees: Trees, thresholds: list[np.ndarray], trials: list[_OpenNode], seed: int
-) -> DataFrame:
-    """Per open ``node``, tried ``feature`` and ``bin``: ``rows``, bootstrap ``weight`` and the weighted targets."""
+def _located(rows: DataFrame, trees: Trees, thresholds: list[np.ndarray]) -> DataFrame:
+    """Each row once per top tree, with the ``node`` that it has reached and the ``bins`` of its features."""
 
     @F.arrow_udf("struct<nodes array<int>, bins array<int>>")
     def locate(features: pa.Array) -> pa.Array:
@@ -144,19 +149,22 @@ def _histograms(
         parts = (to_lists(matrix.astype(np.int32)) for matrix in (trees.leaves(x).T, bins))
         return pa.StructArray.from_arrays(list(parts), ["nodes", "bins"])
 
-    open_nodes = small_table(examples.spark, trials, "node int, top int, held_out int, features array<int>")
+    found = rows.withColumn("at", locate("_features"))
+    return found.select("_label", "_fold", "_draw", "at.bins", F.explode("at.nodes").alias("node"))
+
+
+def _histograms(located: DataFrame, trials: list[_OpenNode], n_classes: int, seed: int) -> DataFrame:
+    """Per open ``node``, tried ``feature`` and ``bin``: ``rows``, bootstrap ``weight`` and the weighted targets."""
+    open_nodes = small_table(located.sparkSession, trials, "node int, top int, held_out int, features array<int>")
     label, weight = F.col("_label"), F.col("weight").cast("double")
-    targets = [(label == index).cast("double") for index in range(examples.n_classes)] or [label]
+    targets = [(label == index).cast("double") for index in range(n_classes)] or [label]
     return (
-        examples.encoded("float")
-        .select("_label", "_fold", "_draw", locate("_features").alias("at"))
-        .withColumn("node", F.explode("at.nodes"))
-        .join(F.broadcast(open_nodes), "node")
+        located.join(F.broadcast(open_nodes), "node")
         .where(F.col("_fold") != F.col("held_out"))
         .withColumn("chance", uniform(["_draw", "top"], seed, "bootstrap"))
         .withColumn("weight", poisson(F.col("chance"), 1))
         .withColumn("feature", F.explode("features"))
-        .groupBy("node", "feature", F.col("at.bins")[F.col("feature")].alias("bin"))
+        .groupBy("node", "feature", F.col("bins")[F.col("feature")].alias("bin"))
         .agg(
             F.count("*").alias("rows"),
             F.sum(weight).alias("weight"),

@@ -9,6 +9,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from siftwell.functions.matrices import gather
+
+# Rows that have reached a leaf stay on it, and are set aside only after this many steps.
+_STEPS = 3
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -43,8 +48,9 @@ class Limits:
 class Trees(NamedTuple):
     """The nodes of several trees, every parent before its children.
 
-    A row goes to node ``left`` if its ``feature`` is at most ``threshold``, else to ``left + 1``; ``left`` is 0 in a
-    leaf. ``rows`` counts a node's training rows and ``value`` holds their mean target, or their class shares.
+    A row goes to node ``left`` if its ``feature`` is at most ``threshold``, else to ``left + 1``. In a leaf ``left`` is
+    0 and the threshold infinite. ``rows`` counts a node's training rows and ``value`` holds their mean target, or their
+    class shares.
     """
 
     feature: np.ndarray
@@ -57,9 +63,14 @@ class Trees(NamedTuple):
     @classmethod
     def allocate(cls, n_nodes: int, n_classes: int, max_rows: int) -> Self:
         """Room for nodes, which are leaves until they are split."""
-        types = (np.int16, np.float32, np.int32, np.int32, np.min_scalar_type(-max_rows - 1))
-        value = np.zeros((n_nodes, max(n_classes, 1)), np.float32 if n_classes else np.float64)
-        return cls(*(np.zeros(n_nodes, dtype) for dtype in types), value)
+        return cls(
+            feature=np.zeros(n_nodes, np.int16),
+            threshold=np.full(n_nodes, np.inf, np.float32),
+            left=np.zeros(n_nodes, np.int32),
+            depth=np.zeros(n_nodes, np.int32),
+            rows=np.zeros(n_nodes, np.int32 if max_rows < 2**31 else np.int64),
+            value=np.zeros((n_nodes, max(n_classes, 1))),
+        )
 
     @classmethod
     def concatenate(cls, parts: Sequence[Self]) -> Self:
@@ -87,7 +98,8 @@ class Trees(NamedTuple):
 
     def cut_short(self, limits: Limits) -> Self:
         """The trees as they would be with a smaller depth or a larger ``min_split_rows``."""
-        return self._replace(left=self.left * limits.allow_split(self.depth, self.rows))
+        is_kept = limits.allow_split(self.depth, self.rows)
+        return self._replace(left=self.left * is_kept, threshold=np.where(is_kept, self.threshold, np.inf))
 
     def leaves(self, x: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
         """The leaf that each row of ``x`` reaches, one line per tree. ``start`` gives nodes on their way."""
@@ -95,12 +107,14 @@ class Trees(NamedTuple):
             start = np.repeat(self.roots[:, None], len(x), axis=1)
         reached, cells = start.flatten(), x.ravel()
         row_starts = np.tile(np.arange(len(x)) * x.shape[1], len(start))
-        moving = np.flatnonzero(self.left[reached] > 0)
+        moving = np.flatnonzero(gather(self.left, reached) > 0)
         while len(moving):
-            at = reached[moving]
-            goes_right = cells[row_starts[moving] + self.feature[at]] > self.threshold[at]
-            reached[moving] = at = np.add(self.left[at], goes_right, dtype=np.intp)
-            moving = moving.compress(self.left[at] > 0)
+            at, own_start = gather(reached, moving), gather(row_starts, moving)
+            for _ in range(_STEPS):
+                goes_right = gather(cells, own_start + gather(self.feature, at)) > gather(self.threshold, at)
+                np.maximum(at, gather(self.left, at) + goes_right, out=at)
+            reached[moving] = at
+            moving = moving.compress(gather(self.left, at) > 0)
         return reached.reshape(start.shape)
 
     def votes(self, leaves: np.ndarray) -> np.ndarray:
