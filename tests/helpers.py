@@ -20,12 +20,13 @@ NAN = float("nan")
 
 
 def start_session() -> SparkSession:
+    """A session that, like a cluster, runs a failed task again."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = build_session("local[*]", settings)
+    spark = build_session("local[*, 2]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
