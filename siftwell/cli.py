@@ -19,7 +19,7 @@ from siftwell.session import build_session
 from siftwell.sources.csv_tables import parse_once
 from siftwell.sources.experiments import ExperimentLog
 from siftwell.sources.sample_customers import sample_customers
-from siftwell.sources.tables import write_table
+from siftwell.sources.tables import as_text, write_table
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -28,11 +28,6 @@ def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return parse_once(spark, options.input) if options.format == "csv" else spark.read.parquet(options.input)
 
 
-def _show(summary: DataFrame) -> None:
-    """Print a result that has a few rows per column or period."""
-    print(summary.toPandas().to_string(index=False))
-
-
 def _sample(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a table of made-up customers to try the other commands on."""
     write_table(sample_customers(spark, options.rows), options.output)
@@ -48,7 +43,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print a table's quality report and write it to a JSON file."""
-    _show(quality_report(_read(spark, options), options.output))
+    print(as_text(quality_report(_read(spark, options), options.output)))
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -67,7 +62,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     run = train_best_model(table, options.target, options.output, options.key, options.exclude, options.missing)
     if options.experiment_log:
         ExperimentLog(spark, options.experiment_log).record([run.as_experiment(options.target)])
-    _show(run.summary())
+    print(as_text(run.summary()))
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -78,7 +73,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit, test, save and log a linear model for each period, learned from the periods before it."""
     table = _read(spark, options).drop(*options.exclude)
-    _show(retrain_by_period(table, options.target, options.period, options.output, options.target))
+    print(as_text(retrain_by_period(table, options.target, options.period, options.output, options.target)))
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:

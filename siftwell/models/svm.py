@@ -54,11 +54,12 @@ class KernelPredictor(Predictor):
     classifies: bool
 
     def transform(self, df: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+        kernel, weights, classifies = self.kernel, self.weights, self.classifies
+
         @F.arrow_udf("double")
         def predict(features: pa.Array) -> pa.Array:
-            basis = self.kernel.basis(to_matrix(features, self.kernel.landmarks.shape[1]))
-            scores = np.einsum("rl,ml->rm", basis, self.weights)
-            return pa.array(scores.argmax(axis=1).astype(float) if self.classifies else scores[:, 0])
+            scores = np.einsum("rl,ml->rm", kernel.basis(to_matrix(features, kernel.landmarks.shape[1])), weights)
+            return pa.array(scores.argmax(axis=1).astype(float) if classifies else scores[:, 0])
 
         return df.withColumn("_prediction", predict(encoder.array()))
 

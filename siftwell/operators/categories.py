@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.cells import column_name, for_every_column, text_cells
@@ -29,15 +29,15 @@ def categorical_profile(df: DataFrame, columns: Sequence[str] | None = None) ->
     They are the first and the last value when ordered by count descending, then by code point.
     """
     columns = _chosen_text(df, columns)
-    order = "IF(_value IS NULL, NULL, struct(-n AS rarity, _value AS value))"
-    first, last = f"min({order})", f"max({order})"
-    figures = named(
-        n_rows="sum(n)",
-        unique_values="count(_value)",
-        most_frequent=f"{first}.value",
-        most_frequent_count=f"-{first}.rarity",
-        least_frequent=f"{last}.value",
-        least_frequent_count=f"-{last}.rarity",
+    order = F.when(F.col("_value").isNotNull(), F.struct(-F.col("n"), "_value", "n"))
+    first, last = F.min(order), F.max(order)
+    figures = (
+        F.sum("n").alias("n_rows"),
+        F.count("_value").alias("unique_values"),
+        first["_value"].alias("most_frequent"),
+        first["n"].alias("most_frequent_count"),
+        last["_value"].alias("least_frequent"),
+        last["n"].alias("least_frequent_count"),
     )
     return for_every_column(count_values(df, columns).groupBy("_position").agg(*figures), columns)
 
@@ -86,20 +86,27 @@ def approx_categorical_profile(
         unique_estimate=f"hll_sketch_estimate(hll_sketch_agg(xxhash64(_value), {_DISTINCT_SKETCH_BITS}))",
         top=f"approx_top_k(_value, {k:d}, {counters})",
     )
+    # A sketch lists only the values that stand out from its error. Where too few do, all others are near-ties.
+    is_short = F.size("top") < F.least(F.lit(k), "unique_estimate")
     summary, found = checkpoint_with_totals(
-        text_cells(df, columns).where("_value IS NOT NULL").groupBy("_position").agg(*sketches),
-        flat=F.expr(f"collect_set(IF(size(top) < {k:d} AND unique_estimate > size(top), _position, NULL))"),
+        text_cells(df, columns).dropna().groupBy("_position").agg(*sketches),
+        short_lists=F.collect_set(F.when(is_short, F.col("_position"))),
     )
-    listed = summary.selectExpr("_position", "inline(top)")
-    # The sketch lists only values that stand out from its error. Where too few do, all others are near-ties.
-    for position in found["flat"]:
-        rare = text_cells(df, [columns[position]]).dropna().groupBy(F.pmod(F.xxhash64("_value"), F.lit(4 * k)))
-        listed = listed.union(rare.agg(F.min("_value").alias("item")).select(F.lit(position), "item", F.lit(1)))
+    listed = summary.select("_position", F.inline("top").alias("value", "n"))
+    for position in found["short_lists"]:
+        listed = listed.union(_some_values(df, columns[position], k).select(F.lit(position), "value", F.lit(1)))
+    by_count = Window.partitionBy("_position").orderBy(F.desc("n_estimate"), "value")
     return (
-        listed.groupBy("_position", F.col("item").alias("value"))
-        .agg(F.max("count").alias("n_estimate"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY _position ORDER BY n_estimate DESC, value) AS place")
-        .where(f"place <= {k:d}")
+        listed.groupBy("_position", "value")
+        .agg(F.max("n").alias("n_estimate"))
+        .withColumn("place", F.row_number().over(by_count))
+        .where(F.col("place") <= k)
         .join(F.broadcast(summary.drop("top")), "_position")
         .select(column_name(columns), "place", "value", "n_estimate", "n_present", "unique_estimate")
     )
+
+
+def _some_values(df: DataFrame, name: str, at_least: int) -> DataFrame:
+    """Different values of a column that has thousands: the smallest in each of a few hash slots."""
+    slot = F.pmod(F.xxhash64("_value"), F.lit(4 * at_least))
+    return text_cells(df, [name]).dropna().groupBy(slot).agg(F.min("_value").alias("value"))

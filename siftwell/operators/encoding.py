@@ -76,9 +76,9 @@ class DummyEncoder:
         """Replace the encoded columns by one boolean column per dummy, after the other columns."""
         if len(self.names) > MAX_DUMMY_COLUMNS:
             raise ValueError(f"{len(self.names)} dummies are too many for columns; use CategoryIndex")
-        dummies = zip(self.tests_sql(), self.column_names(df), strict=True)
-        others = (quoted(name) for name in df.columns if name not in self.categories)
-        return df.selectExpr(*others, *(f"{test} AS {quoted(name)}" for test, name in dummies))
+        others = [name for name in df.columns if name not in self.categories]
+        # The names come from the data, so they must not pass through SQL text, where Spark would expand ${...}.
+        return df.selectExpr(*map(quoted, others), *self.tests_sql()).toDF(*others, *self.column_names(df))
 
     def set_names(self) -> Column:
         """The names of the dummies that a row sets: one set lookup per column, however many categories it has."""

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siftwell.functions.cells import column_name, numeric_cells
-from siftwell.functions.columns import chosen_numbers, named, quoted, require_columns
+from siftwell.functions.columns import chosen_numbers, quoted, require_columns
 from siftwell.operators.lookup import Lookup, join_on
 
 DEFAULT_BINS = 20
@@ -25,27 +26,25 @@ def histograms(
     columns = chosen_numbers(df, columns)
     groups = [quoted(name) for name in by]
     values = numeric_cells(df, columns, keep=by).where("_value IS NOT NULL")
-    margin = "IF(min(_value) = max(_value), 0.5D, 0D)"
-    spans = values.groupBy("_position", *groups).agg(
-        *named(_low=f"min(_value) - {margin}", _high=f"max(_value) + {margin}")
-    )
-    bin_of = f"int(least({bins - 1}, floor(try_divide({bins} * (_value - _low), _high - _low))))"
-    histogram = ["_position", *groups, "_low", "_high"]
+    lowest, highest = F.min("_value"), F.max("_value")
+    margin = F.when(lowest == highest, 0.5).otherwise(0.0)
+    spans = values.groupBy("_position", *groups).agg((lowest - margin).alias("_low"), (highest + margin).alias("_high"))
+
+    histogram, low, width = ["_position", *groups, "_low", "_high"], F.col("_low"), F.col("_high") - F.col("_low")
+    own_bin = F.least(F.floor(F.try_divide(bins * (F.col("_value") - low), width)), F.lit(bins - 1))
     return (
         join_on(values, Lookup.measure(spans).side, ["_position", *by])
-        .groupBy(*histogram, *named(bin=bin_of))
-        .agg(*named(n="count(1)"))
+        .groupBy(*histogram, own_bin.cast("int").alias("bin"))
+        .count()
         .groupBy(*histogram)
-        .agg(*named(_counts="map_from_entries(collect_list(struct(bin, n)))"))
-        .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_filled_bins"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
         .select(
             column_name(columns),
             *groups,
             "bin",
-            *named(
-                lower_edge=f"_low + bin * (_high - _low) / {bins}",
-                upper_edge=f"_low + (bin + 1) * (_high - _low) / {bins}",
-                n="coalesce(_counts[bin], 0)",
-            ),
+            (low + F.col("bin") * width / bins).alias("lower_edge"),
+            (low + (F.col("bin") + 1) * width / bins).alias("upper_edge"),
+            F.coalesce(F.col("_filled_bins")[F.col("bin")], F.lit(0)).alias("n"),
         )
     )

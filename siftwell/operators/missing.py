@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.concurrency import side_by_side
 from siftwell.functions.cells import column_name, per_column
 from siftwell.functions.columns import (
     chosen_numbers,
@@ -117,25 +118,23 @@ def compare_strategies(df: DataFrame, columns: Sequence[str] | None = None) -> D
     The outcomes stand side by side as columns of one table, so that they share all their passes.
     """
     columns = chosen_numbers(df, columns)
-    complete = complete_sql(df, df.columns)
-    outcomes = {("drop", name): f"IF({complete}, {number_sql(name)}, NULL)" for name in columns}
-    for strategy in FILL_STRATEGIES:
-        filler = Filler.fit(df, columns, strategy)
-        outcomes.update({(strategy, name): filler.filled_sql(name) for name in columns})
-    present = dict(zip(columns, df.selectExpr(*(f"count({number_sql(name)})" for name in columns)).first() or ()))
-
-    side_by_side = df.selectExpr(*(f"{sql} AS `{position}`" for position, sql in enumerate(outcomes.values())))
-    return (
-        numeric_profile(side_by_side)
-        .withColumn("_position", F.col("column_name").cast("int"))
-        .withColumn("strategy", per_column([strategy for strategy, _ in outcomes], "string"))
-        .withColumn("n_before", per_column([present[name] for _, name in outcomes], "bigint"))
-        .select(
-            "strategy",
-            column_name([name for _, name in outcomes]),
-            *named(n_rows="IF(strategy = 'drop', n, n_rows)", n_filled="IF(strategy = 'drop', 0, n - n_before)"),
-            "mean",
-            "median",
-            "std",
-        )
+    before, medians = side_by_side(df.sparkSession, [lambda: fit_moments(df, columns), lambda: Filler.fit(df, columns)])
+    means, complete = Filler({name: row.mean for name, row in before.items()}), complete_sql(df, df.columns)
+    outcomes = {}
+    for name in columns:
+        outcomes["drop", name] = f"IF({complete}, {number_sql(name)}, NULL)"
+        outcomes["mean", name] = means.filled_sql(name)
+        outcomes["median", name] = medians.filled_sql(name)
+    after = numeric_profile(df.selectExpr(*(f"{sql} AS `{place}`" for place, sql in enumerate(outcomes.values()))))
+
+    strategy = per_column([strategy for strategy, _ in outcomes], "string")
+    n_before = per_column([before[name].n if name in before else 0 for _, name in outcomes], "bigint")
+    return after.withColumn("_position", F.col("column_name").cast("int")).select(
+        strategy.alias("strategy"),
+        column_name([name for _, name in outcomes]),
+        F.when(strategy == "drop", F.col("n")).otherwise(F.col("n_rows")).alias("n_rows"),
+        F.when(strategy == "drop", 0).otherwise(F.col("n") - n_before).alias("n_filled"),
+        "mean",
+        "median",
+        "std",
     )

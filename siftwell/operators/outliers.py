@@ -8,11 +8,13 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.concurrency import side_by_side
 from siftwell.functions.cells import column_name, for_every_column, numeric_cells, per_column
 from siftwell.functions.columns import chosen_numbers, double_sql, named, number_sql, quoted, require_choice
 from siftwell.operators.quantiles import exact_quantiles
@@ -144,7 +146,8 @@ def outlier_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     """Per column: ``n_present``, and what each method would remove, as ``n_iqr`` and ``n_zscore``."""
     columns = chosen_numbers(df, columns)
     values = numeric_cells(df, columns)
-    for method, rule in METHODS.items():
-        values = rule.fit(df, columns).mark_cells(values, method)
+    rules = side_by_side(df.sparkSession, [partial(fit_rule, df, columns, method) for method in METHODS])
+    for method, rule in zip(METHODS, rules, strict=True):
+        values = rule.mark_cells(values, method)
     counts = named(n_present="count(_value)", **{f"n_{method}": f"count_if({method})" for method in METHODS})
     return for_every_column(values.groupBy("_position").agg(*counts), columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from siftwell.concurrency import side_by_side
-from siftwell.functions.columns import nan_to_null, round_numbers
+from siftwell.functions.columns import nan_to_null
 from siftwell.models.dataset import TrainingData, prepare_training_data
 from siftwell.models.evaluation import Evaluation
 from siftwell.models.forest import RandomForest
@@ -23,7 +23,7 @@ from siftwell.operators.quality import quality_report
 from siftwell.operators.splitting import DEFAULT_TEST_SHARE
 from siftwell.operators.statistics import describe
 from siftwell.sources.keyed_table import KeyedTable
-from siftwell.sources.tables import write_table
+from siftwell.sources.tables import as_text, write_table
 
 log = logging.getLogger(__name__)
 
@@ -56,8 +56,7 @@ class Study:
 
     def render(self) -> str:
         """The short findings, each a few rows per column, and the evaluations as text."""
-        tables = {name: round_numbers(self.findings[name], 4).toPandas().to_string(index=False) for name in _SHOWN}
-        sections = [f"# {name}\n{table}" for name, table in tables.items()]
+        sections = [f"# {name}\n{as_text(self.findings[name])}" for name in _SHOWN]
         return "\n\n".join([*sections, *(evaluation.render(name) for name, evaluation in self.evaluations.items())])
 
 
@@ -81,7 +80,8 @@ def study_high_value_customers(customers: DataFrame, folder: str) -> Study:
     modelled, *explored = side_by_side(customers.sparkSession, steps)
     findings = dict(zip(_EXPLORATIONS, explored, strict=True)) | modelled.findings
     study = Study(findings, modelled.predictions, modelled.evaluations)
-    log.info("%s", study.render())
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s", study.render())
     return study
 
 
@@ -103,7 +103,7 @@ def _model_study(customers: DataFrame, folder: str) -> Study:
 
     def keep_forest() -> DataFrame:
         models["forest"].save(f"{folder}/model")
-        return write_table(models["forest"].feature_importances(), f"{folder}/importances")
+        return write_table(models["forest"].feature_importances(), f"{folder}/importances").orderBy("place")
 
     importances, *evaluations = side_by_side(spark, [keep_forest, *(partial(evaluate, name) for name in models)])
     return Study({"importances": importances}, predictions, dict(zip(models, evaluations, strict=True)))

@@ -16,7 +16,9 @@ from siftwell.models.forest import RandomForest
 from siftwell.models.least_squares import FoldSums, LeastSquares
 from siftwell.models.spark_ml import HuberRegression, LogisticRegression
 from siftwell.models.svm import SupportVectorMachine
+from siftwell.models.target import CLASSIFICATION, REGRESSION
 from siftwell.models.trained import TrainedModel
+from siftwell.operators.splitting import DEFAULT_TEST_SHARE
 from siftwell.plans import customers, retraining, scoring, training
 from siftwell.queries.tables import BEHAVIOUR, MEASURES, distinct_updates
 from siftwell.scratch import scratch_folder
@@ -25,14 +27,16 @@ from siftwell.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 SEGMENTS, SPENDING = "segment_training", "spend_training"
+_PROBLEMS = {SEGMENTS: CLASSIFICATION, SPENDING: REGRESSION}
 
 
-def _split(spark: SparkSession, data_dir: str, table: str) -> TrainingData:
-    return prepare_training_data(read_table(spark, data_dir, table), "target", key=["row_id"])
+def _split(spark: SparkSession, data_dir: str, table: str, test_share: float = DEFAULT_TEST_SHARE) -> TrainingData:
+    rows = read_table(spark, data_dir, table)
+    return prepare_training_data(rows, "target", ["row_id"], test_share=test_share, problem=_PROBLEMS[table])
 
 
 def _all_examples(spark: SparkSession, data_dir: str, table: str) -> Examples:
-    return prepare_training_data(read_table(spark, data_dir, table), "target", key=["row_id"], test_share=0).train
+    return _split(spark, data_dir, table, test_share=0).train
 
 
 def _fit_and_predict(learner: Learner, data: TrainingData) -> DataFrame:

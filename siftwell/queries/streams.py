@@ -6,14 +6,14 @@ from siftwell.plans.customers import NUMERIC_ATTRIBUTES, train_high_value_model
 from siftwell.queries.tables import MEASURES
 from siftwell.scratch import scratch_folder
 from siftwell.sources.tables import read_table, table_path
-from siftwell.streaming import ingest, monitors, scoring
+from siftwell.streaming import deliveries, monitors, scoring
 from siftwell.streaming.runner import stream_table
 
 
 def stream_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer update exactly once, however often and however late it is delivered."""
     updates = stream_table(spark, table_path(data_dir, "customer_updates"))
-    return ingest.pass_once(updates, ["update_id"], scratch_folder(spark, "updates")).finish()
+    return deliveries.pass_once(updates, ["update_id"], scratch_folder(spark, "updates")).finish()
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,24 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="siftwell-"))
+        folder = configured or _single_machine_folder(spark)
+        context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return _new_folder(spark, shared_folder(spark), purpose)
+
+
+def _single_machine_folder(spark: SparkSession) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return _new_folder(spark, tempfile.gettempdir(), "siftwell")
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

@@ -15,13 +15,31 @@ from siftwell.functions.columns import quoted
 from siftwell.sources import files
 from siftwell.sources.tables import write_table
 
+# What opening a file costs, counted in bytes, so that many tiny batches are compacted too.
+_BYTES_PER_FILE = 2**17
+
+
+def newest_per_key(
+    rows: DataFrame, key: Sequence[str], version: Sequence[str], sticky: Sequence[str] = ()
+) -> DataFrame:
+    """Each key's row with the greatest ``version`` columns; null is older than any value.
+
+    ``sticky`` columns instead keep the value that any of the key's rows gave them. This is an aggregate rather than a
+    window, so that each task reduces a busy key before the shuffle.
+    """
+    replaced = [name for name in rows.columns if name not in (*key, *sticky)]
+    newest = F.max_by(F.struct(*map(quoted, replaced)), F.struct(*map(quoted, version)))
+    return (
+        rows.groupBy(*map(quoted, key))
+        .agg(newest.alias("_newest"), *(F.max(quoted(name)).alias(name) for name in sticky))
+        .select("*", "_newest.*")
+        .select(*map(quoted, rows.columns))
+    )
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table under ``path``, for one writer at a time.
-
-    Of a key's rows the one with the greatest ``version`` columns counts; null is older than any value. ``sticky``
-    columns instead keep the value that any of the key's rows gave them.
+    """The table under ``path``, for one writer at a time. Its rows are resolved by :func:`newest_per_key`.
 
     Once the appended changes outweigh the base, both are folded into the base of a new generation, which keeps the
     cost of reading within a small multiple of the table's size. Earlier generations stay for readers that use them.
@@ -40,7 +58,8 @@ class KeyedTable:
         folders = [folder for folder in self._folders(self._generation()) if files.exists(self.spark, folder)]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self._newest(self.spark.read.schema(self.schema).parquet(*folders))
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return newest_per_key(rows, self.key, self.version, self.sticky)
 
     def merge(self, batch: DataFrame) -> None:
         """Update known keys and insert new ones. Columns that the batch lacks are null."""
@@ -51,17 +70,6 @@ class KeyedTable:
         if self._cost_of_reading(changes) > max(self._cost_of_reading(base), self.min_bytes_to_compact):
             write_table(self.read(), self._folders(generation + 1)[0])
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """An aggregate rather than a window, so that each task reduces a busy key before the shuffle."""
-        replaced = [name for name in self.schema.names if name not in (*self.key, *self.sticky)]
-        newest = F.max_by(F.struct(*map(quoted, replaced)), F.struct(*map(quoted, self.version)))
-        return (
-            rows.groupBy(*map(quoted, self.key))
-            .agg(newest.alias("_newest"), *(F.max(quoted(name)).alias(name) for name in self.sticky))
-            .select("*", "_newest.*")
-            .select(*map(quoted, self.schema.names))
-        )
-
     def _folders(self, generation: int) -> tuple[str, str]:
         return f"{self.path}/base-{generation:06d}", f"{self.path}/changes-{generation:06d}"
 
@@ -73,6 +81,5 @@ class KeyedTable:
         return 0
 
     def _cost_of_reading(self, folder: str) -> int:
-        """Bytes, with a charge per file so that many tiny batches are compacted too."""
         n_bytes, n_files = files.usage(self.spark, folder)
-        return n_bytes + n_files * 2**17
+        return n_bytes + n_files * _BYTES_PER_FILE

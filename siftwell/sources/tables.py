@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from siftwell.functions.columns import round_numbers
 from siftwell.sources import files
 
 
@@ -49,3 +50,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = T.StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def as_text(summary: DataFrame, digits: int = 4) -> str:
+    """A table of a few rows as aligned text, with its numbers shortened."""
+    rows = round_numbers(summary, digits).toPandas()
+    return rows.to_string(index=False) if len(rows) else "(none)"

@@ -1,8 +1,6 @@
-"""Taking in arriving data: CSV exports, and feeds that may deliver a record more than once."""
+"""Loading CSV exports as they land."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +23,3 @@ def ingest_exports(
     if "date" in records.columns:
         records = records.withColumns(date_parts(parse_date(F.col("date"))))
     return append_rows(exports.with_status(records), folder, interval, partition_by=[exports.STATUS])
-
-
-def pass_once(stream: DataFrame, key: Sequence[str], folder: str, interval: str | None = None) -> StreamJob:
-    """Append the first delivery of each key and drop all later ones. The state holds only the keys."""
-    return append_rows(stream.dropDuplicates(list(key)), folder, interval)

@@ -12,6 +12,7 @@ from siftwell.functions.moments import moments
 from siftwell.operators.metrics import accuracy
 from siftwell.operators.outliers import Fences
 from siftwell.sources import files
+from siftwell.streaming.deliveries import first_deliveries
 from siftwell.streaming.runner import StreamJob, append_rows, keep_current
 
 
@@ -67,4 +68,4 @@ def alert_on_outliers(
     if not files.exists(spark, stored):
         files.write_json(spark, stored, Fences.fit(baseline, columns).statistics)
     alerts = Fences(files.read_json(spark, stored)).detect(stream, key)
-    return append_rows(alerts.dropDuplicates([*key, "column_name"]), folder, interval)
+    return append_rows(first_deliveries(alerts, [*key, "column_name"]), folder, interval)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from siftwell.functions.columns import quoted
 from siftwell.models.trained import TrainedModel
-from siftwell.sources.keyed_table import KeyedTable
+from siftwell.sources.keyed_table import KeyedTable, newest_per_key
 from siftwell.streaming.runner import StreamJob, start
 
 
@@ -27,5 +27,8 @@ def keep_latest_scores(
     model = TrainedModel.load(spark, model_path, pin=f"{folder}/model.json")
     schema = stream.select(*map(quoted, [*key, *version])).schema.add("predicted", model.target.spark_type)
     scores = KeyedTable(spark, f"{folder}/table", schema, key, version)
-    writer = stream.writeStream.foreachBatch(lambda batch, _: scores.merge(model.predict(batch)))
-    return StreamJob(start(spark, writer, folder, interval), scores.read)
+
+    def score_batch(batch: DataFrame, _: int) -> None:
+        scores.merge(model.predict(newest_per_key(batch, key, version)))
+
+    return StreamJob(start(spark, stream.writeStream.foreachBatch(score_batch), folder, interval), scores.read)

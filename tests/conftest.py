@@ -30,5 +30,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def logged(caplog):
+    """What the library logs, as plain text: PySpark switches the capturing handler to JSON once it logs an error."""
     caplog.set_level(logging.INFO, "siftwell")
+    caplog.handler.setFormatter(logging.Formatter())
     return caplog

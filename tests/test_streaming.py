@@ -10,7 +10,7 @@ from siftwell.models.dataset import prepare_training_data
 from siftwell.models.least_squares import LeastSquares
 from siftwell.models.trained import TrainedModel
 from siftwell.sources.exports import LoadedRecords
-from siftwell.streaming import ingest, monitors, scoring
+from siftwell.streaming import deliveries, ingest, monitors, scoring
 from siftwell.streaming.runner import stream_table
 from tests.helpers import NAN, assert_rows, table
 
@@ -52,11 +52,18 @@ def test_exports_are_ingested_once_however_old(spark, tmp_path, job):
 
 
 def test_copies_are_recognised_after_a_restart(deliver, job):
-    ingest.pass_once(deliver("id int, x double", [(1, NAN), (1, NAN)]), ["id"], job).finish()
-    passed = ingest.pass_once(deliver("id int, x double", [(1, NAN), (0, None)]), ["id"], job).finish()
+    deliveries.pass_once(deliver("id int, x double", [(1, NAN), (1, NAN)]), ["id"], job).finish()
+    passed = deliveries.pass_once(deliver("id int, x double", [(1, NAN), (0, None)]), ["id"], job).finish()
     assert_rows(passed, [(1, NAN), (0, None)])
 
 
+def test_a_flood_of_copies_does_not_reach_the_task_that_owns_their_key(deliver, job):
+    running = deliveries.pass_once(deliver("id int", [7] * 25_000 + [None, None, 8]), ["id"], job)
+    assert_rows(running.finish(), [7, 8, None])
+    (state,) = running.query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 5
+
+
 def test_a_replayed_batch_counts_once_in_running_statistics(deliver, job):
     track = partial(monitors.track_statistics, by=["key"], measure="x", folder=job)
     first = track(deliver("key int, x double", [(1, -1.0), (1, 0.0), (2, NAN)])).finish()
