@@ -15,6 +15,15 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def parse_date_as(text: Column, pattern: str) -> Column:
+    """The time that the text names in a Spark datetime pattern, such as ``dd/MM/yyyy``; null if it does not fit.
+
+    It is read as UTC, which has no gaps, and then counted off from the epoch without a zone.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def date_parts(time: Column) -> dict[str, Column]:
     """``year``, ``month`` and ``day_of_week``, from 0 for Monday to 6 for Sunday."""
     return {"year": F.year(time), "month": F.month(time), "day_of_week": F.weekday(time)}

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.columns import double_sql, number_sql, quoted, require_choice, require_columns
-from siftwell.functions.dates import date_parts, parse_date
+from siftwell.functions.columns import column, double_sql, number_sql, require_choice, require_columns
+from siftwell.functions.dates import date_parts, parse_date, parse_date_as
 
 log = logging.getLogger(__name__)
 
@@ -15,47 +15,49 @@ log = logging.getLogger(__name__)
 HIGH_VALUE_THRESHOLDS = {"income": 55000, "spending_score": 60, "num_purchases": 15}
 
 
-def _time(df: DataFrame, column: str) -> Column:
-    value = F.col(quoted(column))
-    if df.schema[column].dataType.typeName() in ("date", "timestamp", "timestamp_ntz"):
-        return value.cast("timestamp_ntz")
-    return parse_date(value.cast("string"))
+def _time(df: DataFrame, name: str, pattern: str | None) -> Column:
+    if df.schema[name].dataType.typeName() in ("date", "timestamp", "timestamp_ntz"):
+        return column(name).cast("timestamp_ntz")
+    text = column(name).cast("string")
+    return parse_date(text) if pattern is None else parse_date_as(text, pattern)
 
 
-def is_unparsable_date(df: DataFrame, column: str = "date") -> Column:
+def is_unparsable_date(df: DataFrame, name: str = "date", pattern: str | None = None) -> Column:
     """Whether a row has a date that cannot be read. Always false for a table without the column."""
-    if column not in df.columns:
+    if name not in df.columns:
         return F.lit(False)
-    return F.col(quoted(column)).isNotNull() & _time(df, column).isNull()
+    return column(name).isNotNull() & _time(df, name, pattern).isNull()
 
 
-def report_unparsable_dates(df: DataFrame, column: str = "date") -> int:
+def report_unparsable_dates(df: DataFrame, name: str = "date", pattern: str | None = None) -> int:
     """Count and log the dates that cannot be read."""
-    count = df.where(is_unparsable_date(df, column)).count()
-    log.info("%d values of %s are not valid dates", count, column)
+    count = df.where(is_unparsable_date(df, name, pattern)).count()
+    log.info("%d values of %s are not valid dates", count, name)
     return count
 
 
-def add_date_features(df: DataFrame, column: str = "date", unparsable: str = "null") -> DataFrame:
+def add_date_features(
+    df: DataFrame, name: str = "date", pattern: str | None = None, unparsable: str = "null"
+) -> DataFrame:
     """Turn the date column into a wall-clock time and add ``year``, ``month`` and ``day_of_week``.
 
-    An unreadable date gives nulls, or fails the job with ``unparsable="error"``. A table without the column passes
-    through unchanged.
+    Text must be ``yyyy-MM-dd``, optionally with ``HH:mm:ss``, unless another ``pattern`` is given. An unreadable date
+    gives nulls, or fails the job with ``unparsable="error"``. A table without the column passes through unchanged.
     """
     require_choice("treatment of unparsable dates", unparsable, ("null", "error"))
-    if column not in df.columns:
+    if name not in df.columns:
         return df
-    time = _time(df, column)
+    time = _time(df, name, pattern)
     if unparsable == "error":
-        failure = F.raise_error(F.concat(F.lit("Not a valid date: "), F.col(quoted(column)).cast("string")))
-        time = F.when(is_unparsable_date(df, column), failure).otherwise(time)
-    return df.withColumn(column, time).withColumns(date_parts(F.col(quoted(column))))
+        failure = F.raise_error(F.concat(F.lit("Not a valid date: "), column(name).cast("string")))
+        time = F.when(is_unparsable_date(df, name, pattern), failure).otherwise(time)
+    return df.withColumn(name, time).withColumns(date_parts(column(name)))
 
 
 def flag_above(df: DataFrame, name: str, thresholds: Mapping[str, float]) -> DataFrame:
     """Add a flag that is 1 where every column is strictly above its threshold, and 0 otherwise or if one is missing."""
     require_columns(df, thresholds)
-    above = " AND ".join(f"{number_sql(column)} > {double_sql(limit)}" for column, limit in thresholds.items())
+    above = " AND ".join(f"{number_sql(source)} > {double_sql(limit)}" for source, limit in thresholds.items())
     return df.withColumn(name, F.expr(f"IF({above}, 1, 0)"))
 
 

@@ -38,6 +38,14 @@ def test_dates_are_wall_clock_times_in_any_zone(spark, logged):
     assert "1 values of date" in logged.text
 
 
+def test_dates_can_follow_another_pattern(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    df = table(session, "bought string", ["31/03/2024 02:30", "30/02/2024 00:00", "1/3/2024 00:00", "2024-01-01"])
+    found = features.add_date_features(df, "bought", "dd/MM/yyyy HH:mm")
+    assert_rows(found, [(datetime(2024, 3, 31, 2, 30), 2024, 3, 6)] + [(None,) * 4] * 3)
+
+
 def test_typed_dates_need_no_parsing(spark):
     df = table(spark, "date date", [date(2024, 1, 7)])
     assert_rows(features.add_date_features(df), [(datetime(2024, 1, 7), 2024, 1, 6)])
