@@ -149,6 +149,9 @@ class SupportVectorMachine(Learner):
         finally:
             rows.unpersist()
         per_fold = np.split(np.stack([machine.weights for machine in machines]), len(folds))
+        for fold, weights in zip(folds, per_fold, strict=True):
+            # A class without training rows must not win even where all other machines say no.
+            weights[np.equal(examples.without(fold).class_sizes, 0), -1] = np.finfo(float).min
         return [KernelPredictor(kernel, weights, examples.n_classes > 0) for weights in per_fold]
 
     def _train(self, machines: list[_Machine], kernel: _Kernel, sums: RowSums) -> None:

@@ -6,6 +6,7 @@ Exports that may hold broken records are read by :mod:`siftwell.sources.exports`
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siftwell.functions.cells import text_cells
@@ -47,9 +48,9 @@ def write_csv(df: DataFrame, path: str) -> int:
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Read back what :func:`write_csv` wrote. Only empty fields are missing, and a value of the wrong type fails."""
+    """Read back what :func:`write_csv` wrote. Only empty fields are missing; a wrong header or type fails."""
     files.require_path(spark, path)
-    options = {**_DIALECT, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
+    options = {**_DIALECT, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST", "enforceSchema": False}
     return spark.read.options(**options).schema(schema).csv(str(path))
 
 
@@ -57,11 +58,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV of unknown types. Missing markers such as ``NA`` become null.
 
     Each column gets the narrowest of bigint, double, boolean and string that fits all its values; dates stay text.
-    Files are read in parallel pieces unless a quoted field spans lines, in which case a piece could begin inside it.
     """
-    files.require_path(spark, path)
-    open_quotes = spark.read.text(str(path)).where("""(length(value) - length(replace(value, '"', ''))) % 2 = 1""")
-    raw = spark.read.options(**_DIALECT, multiLine=not open_quotes.isEmpty()).csv(str(path))
+    raw = _read_as_text(spark, path)
     text = replace_columns(raw, {name: unless_missing_sql(quoted(name)) for name in raw.columns})
     per_column = text_cells(text, text.columns).groupBy("_position")
     inferred = per_column.agg(*named(type_name=inferred_type_sql("_value"), n_rows="count(1)")).collect()
@@ -70,6 +68,20 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return replace_columns(text, {name: f"CAST({quoted(name)} AS {type_name})" for name, type_name in types.items()})
 
 
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Files are read in parallel pieces unless a quoted field spans lines, since a piece could begin inside it.
+
+    Files whose headers disagree are an error, except that Spark cannot check a header with an unnamed column.
+    """
+    files.require_path(spark, path)
+    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    spans_lines = not spark.read.text(str(path)).where(has_open_quote).isEmpty()
+    reader = spark.read.options(**_DIALECT, multiLine=spans_lines)
+    schema = reader.csv(str(path)).schema
+    has_unnamed_column = any(name == f"_c{position}" for position, name in enumerate(schema.names))
+    return reader.csv(str(path), schema, enforceSchema=has_unnamed_column)
+
+
 def parse_once(spark: SparkSession, path: str) -> DataFrame:
     """:func:`read_csv` into a scratch Parquet table, for jobs that pass over their input several times."""
     return write_table(read_csv(spark, path), scratch_folder(spark, "parsed"))

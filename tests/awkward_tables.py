@@ -43,6 +43,7 @@ NEVER_NULL = {
 }
 UNIQUE_FIRST_COLUMN = {"customer_profiles", "customer_updates", "activity_wide", "experiment_runs", "orders"}
 WITH_COPIES = {"purchases", "customer_updates", "class_predictions", "value_predictions", "lineitem"}
+TRAINING_TABLES = ("segment_training", "spend_training")
 SPECIAL_VALUES = {
     "date": DATES,
     "high_value_customer": [0, 0, 1],
@@ -95,11 +96,25 @@ def _export_lines(chance: random.Random) -> list[dict]:
     return [dict(zip(("line_id", "file_name", "line_no", "line"), (n, *line))) for n, line in enumerate(lines)]
 
 
+def _training_rows(name: str) -> list[dict]:
+    """Ordinary rows with huge ids, a third of them copies, NaN, and constant, redundant and empty columns."""
+    rows = pq.read_table(f"{data_folder('sf0.001')}/{name}.parquet").to_pylist()
+    for number, row in enumerate(rows):
+        row.update(rows[0] if number % 3 == 0 else {})
+        row.update(row_id=(number - 50) * 10**16, tenure=0.1, offer_use=2 * row["web_share"], plan=None)
+    rows[1]["recency"], rows[2]["channel"] = NAN, "only once"
+    rows[4]["target"] = "" if name == "segment_training" else NAN
+    return rows
+
+
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
-    for name in sorted({"raw_csv_lines", *UNIQUE_FIRST_COLUMN, *WITH_COPIES}):
+    for name in [*sorted({"raw_csv_lines", *UNIQUE_FIRST_COLUMN, *WITH_COPIES}), *TRAINING_TABLES]:
         schema = pq.read_schema(f"{data_folder('sf0.001')}/{name}.parquet").remove_metadata()
-        rows = _export_lines(chance) if name == "raw_csv_lines" else _rows(chance, name, schema)
+        if name in TRAINING_TABLES:
+            rows = _training_rows(name)
+        else:
+            rows = _export_lines(chance) if name == "raw_csv_lines" else _rows(chance, name, schema)
         chance.shuffle(rows)
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):

@@ -28,6 +28,11 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def either_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def logged(caplog):
     """What the library logs, as plain text: PySpark switches the capturing handler to JSON once it logs an error."""

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from siftwell.plans.preprocessing import preprocess_csv
 from siftwell.sources.csv_tables import read_csv, read_typed_csv, write_csv
@@ -32,6 +33,20 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     assert_rows(df, [(1, 1.0, True, "2024-01-01", "1", None, 'a,"b"\nc'), (None, 0.5, False, None, "1d", None, "\\")])
 
 
+def test_files_whose_columns_disagree_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, tmp_path)
+
+
+def test_an_unnamed_index_column_and_a_byte_order_mark_are_read(spark, tmp_path):
+    (tmp_path / "indexed.csv").write_text(",a\n0,x\n")
+    (tmp_path / "marked.csv").write_text("n,a\r\n0,x\r\n", encoding="utf-8-sig")
+    assert read_csv(spark, tmp_path / "indexed.csv").first().asDict() == {"_c0": 0, "a": "x"}
+    assert read_csv(spark, tmp_path / "marked.csv").first().asDict() == {"n": 0, "a": "x"}
+
+
 def test_every_written_file_has_a_header_and_other_tools_read_it(spark, tmp_path, logged):
     rows = [(1, ' "quoted", \\'), (2, "two\nlines"), (3, "é ")]
     assert write_csv(table(spark, "id bigint, note string", rows).repartition(3), tmp_path) == 3

@@ -47,35 +47,35 @@ def assert_logistic_optimum(found: pd.DataFrame, features: pd.DataFrame, y: pd.S
     assert gradient @ np.linalg.solve(curvature, gradient) / 2 < 1e-8 * objective
 
 
-@pytest.fixture(scope="module")
-def spending(data_dir):
-    rows = stored(data_dir, "spend_training").dropna(subset="target").sort_values("row_id")
+@pytest.fixture
+def spending(either_dir):
+    rows = stored(either_dir, "spend_training").dropna(subset=["target", *BEHAVIOUR]).sort_values("row_id")
     return features_of(rows.drop(columns=["row_id", "target"])), rows.target
 
 
-def test_least_squares_coefficients(spark, data_dir, spending):
+def test_least_squares_coefficients(spark, either_dir, spending):
     x, y = spending
     weights, intercept = smallest_least_squares(x, y)
     r2 = 1 - np.var(y - x @ weights) / np.var(y)
     expected = zip([*x.columns, "intercept"], [*weights.tolist(), float(intercept)], strict=True)
-    assert_rows(modelling.linear_regression(spark, data_dir), [(*pair, len(y), float(r2)) for pair in expected])
+    assert_rows(modelling.linear_regression(spark, either_dir), [(*pair, len(y), float(r2)) for pair in expected])
 
 
-def test_cross_validation_on_consecutive_folds(spark, data_dir, spending):
+def test_cross_validation_on_consecutive_folds(spark, either_dir, spending):
     fold = np.sort(np.arange(len(spending[1])) % 5)
     scores = np.array([-np.square(errors(*spending, fold != k, fold == k)).mean() for k in range(5)])
     expected = [(k, int((fold == k).sum()), scores[k], scores.mean(), 2 * scores.std()) for k in range(5)]
-    assert_rows(modelling.cross_validate_linear(spark, data_dir), expected)
+    assert_rows(modelling.cross_validate_linear(spark, either_dir), expected)
 
 
-def test_each_month_is_predicted_from_the_earlier_ones(spark, data_dir, spending):
+def test_each_month_is_predicted_from_the_earlier_ones(spark, either_dir, spending):
     (x, y), expected = spending, []
     for month in range(2, 13):
         train, test = x.month_no < month, x.month_no == month
         error = errors(x[list(BEHAVIOUR)], y, train, test)
         mse, sizes = np.square(error).mean(), (int(train.sum()), int(test.sum()))
         expected.append((month, *sizes, mse, mse**0.5, error.abs().mean(), 1 - mse / np.var(y[test])))
-    assert_rows(modelling.monthly_retraining(spark, data_dir), expected)
+    assert_rows(modelling.monthly_retraining(spark, either_dir), expected)
 
 
 def test_retraining_again_logs_no_period_twice(spark, tmp_path):
@@ -123,10 +123,10 @@ def test_the_logistic_model_of_unscaled_attributes_is_optimal(spark, data_dir):
     assert_logistic_optimum(found, features_of(rows.fillna(rows.median(numeric_only=True))), labels)
 
 
-def test_the_multinomial_model_is_optimal(spark, data_dir):
-    rows = stored(data_dir, "segment_training").dropna(subset="target").drop(columns="row_id")
+def test_the_multinomial_model_is_optimal(spark, either_dir):
+    rows = stored(either_dir, "segment_training").dropna(subset=["target", *BEHAVIOUR]).drop(columns="row_id")
     labels = rows.pop("target")
-    assert_logistic_optimum(modelling.logistic_multiclass(spark, data_dir).toPandas(), features_of(rows), labels)
+    assert_logistic_optimum(modelling.logistic_multiclass(spark, either_dir).toPandas(), features_of(rows), labels)
 
 
 def test_the_sparse_logistic_model_is_optimal(spark, tiny_dir):

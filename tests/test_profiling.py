@@ -139,11 +139,9 @@ def test_removal_is_exact_given_the_estimated_quartiles(spark, data_dir):
     assert_rows(kept.select("purchase_id"), purchases.purchase_id[~is_outside])
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
-def test_estimated_top_values_keep_their_error(spark, request, folder):
-    folder = request.getfixturevalue(folder)
-    purchases = stored(folder, "purchases").astype({"customer_id": "Int64"})
-    found = profiling.approx_categorical_profile(spark, folder).toPandas()
+def test_estimated_top_values_keep_their_error(spark, either_dir):
+    purchases = stored(either_dir, "purchases").astype({"customer_id": "Int64"})
+    found = profiling.approx_categorical_profile(spark, either_dir).toPandas()
     assert found.column_name.nunique() == 5
     for name, listed in found.groupby("column_name"):
         assert_top_values_within_error(listed, purchases[name].dropna().astype(str))

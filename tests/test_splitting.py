@@ -57,9 +57,9 @@ def test_only_the_stated_number_of_cells_is_blanked(spark, data_dir):
     assert (found.basket_value.isna() & found.frequency.isna()).mean() < 0.01
 
 
-def test_training_data_holds_every_labelled_row_encoded(spark, data_dir):
-    found = preparation.prepare_training_data(spark, data_dir).toPandas().sort_values("row_id")
-    rows = stored(data_dir, "segment_training").dropna(subset="target").sort_values("row_id")
+def test_training_data_holds_every_labelled_row_encoded(spark, either_dir):
+    found = preparation.prepare_training_data(spark, either_dir).toPandas().sort_values("row_id")
+    rows = stored(either_dir, "segment_training").dropna(subset=["target", "recency"]).sort_values("row_id")
     assert found.target.tolist() == rows.target.tolist()
     np.testing.assert_array_equal(np.stack(found.features), features_of(rows.drop(columns=["row_id", "target"])))
     assert_stratified(found.target, found.split)

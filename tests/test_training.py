@@ -148,6 +148,15 @@ def test_one_class_and_features_that_say_nothing_still_give_a_model(spark, learn
     assert_rows(model.predict(rows).select("predicted"), ["only"] * 6)
 
 
+@pytest.mark.parametrize("learner", [RandomForest(trees=3), LogisticRegression(), SupportVectorMachine()], ids=repr)
+def test_a_class_that_only_test_rows_have_is_never_predicted(spark, learner):
+    rows = spark.range(76).selectExpr("id", "sin(id) AS x", "cos(7 * id) AS z", "IF(id = 0, 9, id % 5) AS y")
+    data = prepare_training_data(rows, "y", ["id"])
+    assert data.train.class_sizes[-1] == 0
+    anywhere = spark.range(2500).selectExpr("id % 50 / 12 - 2 AS x", "id / 600 - 2 AS z")
+    assert TrainedModel.fit(learner, data.train).predict(anywhere).where("predicted = 9").isEmpty()
+
+
 def test_mistakes_are_named_before_any_training(spark, tmp_path):
     rows = spark.range(20).selectExpr("id", "id AS x", "id % 2 AS y")
     with pytest.raises(ValueError, match="no column 'target'"):
