@@ -1,4 +1,4 @@
-"""The command line: one subcommand for each batch job. Tables are Parquet, or CSV with ``--format csv``."""
+"""The command line: one subcommand for each job. Tables are Parquet, or CSV with ``--format csv``."""
 
 import argparse
 import logging
@@ -20,6 +20,7 @@ from siftwell.sources.csv_tables import parse_once
 from siftwell.sources.experiments import ExperimentLog
 from siftwell.sources.sample_customers import sample_customers
 from siftwell.sources.tables import as_text, write_table
+from siftwell.streaming.ingest import ingest_exports
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -56,6 +57,11 @@ def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     preprocess_csv(spark, options.input, options.output, options.schema, options.exclude, options.outlier_columns)
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the CSV exports that have landed since the last run to a table, and quarantine their bad records."""
+    ingest_exports(spark, options.input, options.schema, options.output, options.interval).finish()
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare three models, tune the forest, evaluate it on held-out rows and save it."""
     table = _read(spark, options)
@@ -108,6 +114,10 @@ def _parser() -> argparse.ArgumentParser:
     add_columns(preprocess, "--exclude", "numbers to leave as they are, such as ids and the target", ())
     add_columns(preprocess, "--outlier-columns", "where to look for outliers; by default the first two numbers")
 
+    ingest = add(_ingest, "input", "output", reads_table=False)
+    ingest.add_argument("--schema", required=True, help="declared types, as in 'id bigint, amount double'")
+    ingest.add_argument("--interval", help="keep watching, and look this often, as in '1 minute'")
+
     train = add(_train, "input", "output")
     train.add_argument("--target", required=True)
     train.add_argument("--missing", choices=STRATEGIES, default="drop", help="what to do about missing numbers")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from siftwell.concurrency import side_by_side
 from siftwell.functions.columns import columns_of_type, named, quoted, text_columns
 from siftwell.operators.encoding import DummyEncoder
 from siftwell.operators.missing import Filler
@@ -41,9 +42,13 @@ class FeatureEncoder:
         unusable = [name for name in columns if name not in (*numbers, *text)]
         if unusable or not columns:
             raise ValueError(f"A model needs features that are numbers, booleans or text; cannot use {unusable}")
-        filler = Filler.fit(df, numbers, fill) if fill else Filler({})
-        scaler = Scaler.fit(filler.transform(df), numbers) if standardise else Scaler({})
-        return cls(numbers, filler, scaler, DummyEncoder.fit(df, text))
+
+        def fit_numbers() -> tuple[Filler, Scaler]:
+            filler = Filler.fit(df, numbers, fill) if fill else Filler({})
+            return filler, Scaler.fit(filler.transform(df), numbers) if standardise else Scaler({})
+
+        stages, dummies = side_by_side(df.sparkSession, [fit_numbers, lambda: DummyEncoder.fit(df, text)])
+        return cls(numbers, *stages, dummies)
 
     @property
     def columns(self) -> list[str]:
@@ -84,6 +89,9 @@ class FeatureEncoder:
         """Add the features as a Spark ML vector, a sparse one if there are many dummies."""
         if len(self.dummies.names) <= _MAX_DUMMIES_IN_DENSE_VECTOR:
             return df.withColumn(output, array_to_vector(self.array()))
+        return self._with_sparse_vector(df, output)
+
+    def _with_sparse_vector(self, df: DataFrame, output: str) -> DataFrame:
         encoded = {name: values for name, values in self.dummies.categories.items() if values}
         numbers = {f"_number_{index}": sql for index, sql in enumerate(self._numbers_sql())}
         # Spark ML allows no category with an empty name, hence the prefix.

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -51,9 +52,11 @@ class TopTrees:
 
     def region(self, number: int) -> Region:
         """Where a region lies."""
-        node, path, left = np.searchsorted(self._regions_through_node, number, side="right"), [], self.trees.left
+        node, path = np.searchsorted(self._regions_through_node, number, side="right"), []
+        inner, parents = np.flatnonzero(self.trees.left), np.zeros_like(self.trees.left)
+        parents[self.trees.left[inner]] = parents[self.trees.left[inner] + 1] = inner
         while self.trees.depth[node]:
-            node = np.argmax((left == node) | (left + 1 == node) & (left > 0))
+            node = parents[node]
             path.insert(0, node)
         return Region(int(node), self.trees.value[path])
 
@@ -65,6 +68,7 @@ class TopTrees:
         @F.arrow_udf("array<int>")
         def route(x: pa.Array, lots: pa.Array) -> pa.Array:
             leaves = self.trees.leaves(to_matrix(x, self.n_features)).T
+            # Multiplying by a different odd number makes a row's lot fall differently under each tree.
             lot_per_tree = lots.to_numpy()[:, None] * (2 * np.arange(leaves.shape[1]) + 1) >> 32
             regions = self._regions_through_node[leaves] - 1 - lot_per_tree % self._regions_per_node[leaves]
             return to_lists(regions.astype(np.int32))
@@ -93,53 +97,76 @@ def grow_top_trees(
 
     A level of all top trees is one aggregation, of which one row per split node is collected.
     """
-    random, n_features, per_split = np.random.default_rng(seed), examples.n_features, features_per_split(examples)
-    largest_leaf = max(task_rows, examples.size // _FINENESS)
-    capacity = len(held_out) * 2 * _EVENNESS * math.ceil(examples.size / largest_leaf)
-    trees, n_nodes = Trees.allocate(capacity, examples.n_classes, examples.size), len(held_out)
-    trees.rows[:n_nodes] = [examples.without(fold).size for fold in held_out]
-    gains = np.zeros((len(held_out), n_features))
-
-    if trees.rows.max() <= largest_leaf:
-        return TopTrees(trees.first(n_nodes), task_rows, n_features), gains
-    rows = examples.encoded("float") if examples.fills_cluster else checkpoint(examples.encoded("float"))
-    thresholds, is_lopsided = _thresholds(examples)
-
-    def opened(node: int, top: int) -> list[_OpenNode]:
-        if trees.rows[node] <= largest_leaf or not limits.allow_split(trees.depth[node], trees.rows[node]):
-            return []
-        return [_OpenNode(node, top, held_out[top], np.argsort(random.random(n_features) + is_lopsided).tolist())]
-
-    level = [open_node for root in range(n_nodes) for open_node in opened(root, root)]
+    growth = _Growth(examples, held_out, limits, max(task_rows, examples.size // _FINENESS), seed)
+    level = [open_node for root in range(len(held_out)) for open_node in growth.open_if_large(root, root)]
     for _ in range(_MAX_PASSES):
-        if not level:
-            break
+        if level:
+            level = growth.split(level)
+    return TopTrees(growth.trees, task_rows, examples.n_features), growth.gains
+
+
+class _Growth:
+    """Top trees in the making."""
+
+    def __init__(self, examples: Examples, held_out: Sequence[int], limits: Limits, largest_leaf: int, seed: int):
+        self._examples, self._held_out, self._limits, self._largest_leaf = examples, held_out, limits, largest_leaf
+        self._seed, self._random = seed, np.random.default_rng(seed)
+        capacity = len(held_out) * 2 * _EVENNESS * math.ceil(examples.size / largest_leaf)
+        self._nodes, self._n_nodes = Trees.allocate(capacity, examples.n_classes, examples.size), len(held_out)
+        self._nodes.rows[: self._n_nodes] = [examples.without(fold).size for fold in held_out]
+        self.gains = np.zeros((len(held_out), examples.n_features))
+
+    @property
+    def trees(self) -> Trees:
+        return self._nodes.first(self._n_nodes)
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """A small table is dealt over the cores once, not in every pass."""
+        encoded = self._examples.encoded("float")
+        return encoded if self._examples.fills_cluster else checkpoint(encoded)
+
+    @cached_property
+    def _thresholds(self) -> np.ndarray:
+        """One line of ascending quantiles per feature."""
+        x, _ = self._examples.first_drawn(_ROWS_FOR_THRESHOLDS)
+        return np.quantile(x.astype(np.float32), np.arange(_THRESHOLDS) / _THRESHOLDS, axis=0, method="lower").T
+
+    def open_if_large(self, node: int, top: int) -> list[_OpenNode]:
+        """Features with one very common value are tried last, since they seldom allow an even cut."""
+        rows, depth = self._nodes.rows[node], self._nodes.depth[node]
+        if rows <= self._largest_leaf or not self._limits.allow_split(depth, rows):
+            return []
+        margin = _THRESHOLDS // _EVENNESS
+        is_lopsided = self._thresholds[:, margin] == self._thresholds[:, -margin]
+        features = np.argsort(self._random.random(len(is_lopsided)) + is_lopsided)
+        return [_OpenNode(node, top, self._held_out[top], features.tolist())]
+
+    def split(self, level: list[_OpenNode]) -> list[_OpenNode]:
+        """One pass over the rows. Returns the large children, and the nodes that must try further features."""
+        per_split, next_level = features_per_split(self._examples), []
         trials = [open_node._replace(features=open_node.features[:per_split]) for open_node in level]
-        histograms = _histograms(_located(rows, trees.first(n_nodes), thresholds), trials, examples.n_classes, seed)
-        cuts, next_level = _best_cuts(histograms, limits.min_leaf_rows), []
+        located = _located(self._rows, self.trees, self._thresholds)
+        histograms = _histograms(located, trials, self._examples.n_classes, self._seed)
+        cuts = _best_cuts(histograms, self._limits.min_leaf_rows)
         for open_node in level:
-            if cut := cuts.get(open_node.node):
-                trees.split(open_node.node, cut.feature, thresholds[cut.feature][cut.bin], n_nodes)
-                gains[open_node.top, cut.feature] += cut.gain
-                for child in (cut.left, cut.right):
-                    trees.rows[n_nodes], trees.value[n_nodes] = child
-                    next_level += opened(n_nodes, open_node.top)
-                    n_nodes += 1
+            if open_node.node in cuts:
+                next_level += self._add_children(open_node, cuts[open_node.node])
             elif untried := open_node.features[per_split:]:
                 next_level.append(open_node._replace(features=untried))
-        level = next_level
-    return TopTrees(trees.first(n_nodes), task_rows, n_features), gains
-
+        return next_level
 
-def _thresholds(examples: Examples) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each feature's thresholds, and whether one of its values is so common that an even cut is unlikely."""
-    x, _ = examples.first_drawn(_ROWS_FOR_THRESHOLDS)
-    quantiles = np.quantile(x.astype(np.float32), np.arange(_THRESHOLDS) / _THRESHOLDS, axis=0, method="lower")
-    is_lopsided = quantiles[_THRESHOLDS // _EVENNESS] == quantiles[-(_THRESHOLDS // _EVENNESS)]
-    return [np.unique(of_feature) for of_feature in quantiles.T], is_lopsided
+    def _add_children(self, parent: _OpenNode, cut: Row) -> list[_OpenNode]:
+        left, right = self._n_nodes, self._n_nodes + 1
+        self._n_nodes += 2
+        self._nodes.split(parent.node, cut.feature, self._thresholds[cut.feature, cut.bin], left)
+        self._nodes.rows[left], self._nodes.value[left] = cut.left
+        self._nodes.rows[right], self._nodes.value[right] = cut.right
+        self.gains[parent.top, cut.feature] += cut.gain
+        return self.open_if_large(left, parent.top) + self.open_if_large(right, parent.top)
 
 
-def _located(rows: DataFrame, trees: Trees, thresholds: list[np.ndarray]) -> DataFrame:
+def _located(rows: DataFrame, trees: Trees, thresholds: np.ndarray) -> DataFrame:
     """Each row once per top tree, with the ``node`` that it has reached and the ``bins`` of its features."""
 
     @F.arrow_udf("struct<nodes array<int>, bins array<int>>")

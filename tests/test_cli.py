@@ -7,6 +7,7 @@ import pytest
 
 from siftwell.cli import main
 from siftwell.sources.experiments import ExperimentLog
+from tests.helpers import assert_rows
 
 
 @pytest.fixture
@@ -27,6 +28,14 @@ def test_a_table_is_checked_cleaned_modelled_and_scored(spark, run, tmp_path, ca
     assert pd.read_parquet(tmp_path / "scores").eval("high_value_customer == predicted").mean() > 0.95
 
 
+def test_each_run_ingests_only_new_exports(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for number in (1, 2):
+        (tmp_path / f"raw/{number}.csv").write_text(f"n\n{number}\n")
+        assert main(["ingest", f"{tmp_path}/raw", f"{tmp_path}/job", "--schema", "n bigint"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/job/table").select("n", "record_status"), [(1, "good"), (2, "good")])
+
+
 def test_csv_is_reported_on_preprocessed_and_used_for_retraining(run, tmp_path, capsys):
     (tmp_path / "raw.csv").write_text("week,x,y\n" + "".join(f"{n % 2},{n},{3 * n}\n" for n in range(20)))
     assert run("report @raw.csv @report.json --format csv") == 0
