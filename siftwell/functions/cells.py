@@ -13,9 +13,14 @@ from siftwell.functions.columns import constant, number_sql, quoted, value_sql
 
 
 def cells(df: DataFrame, values: Sequence[str], data_type: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns and, for each SQL expression of ``values``, its ``_position`` and ``_value``."""
-    array = f"CAST(array({', '.join(values)}) AS ARRAY<{data_type}>)"
-    return df.selectExpr(*map(quoted, keep), f"posexplode({array}) AS (_position, _value)")
+    """The ``keep`` columns and, for each SQL expression of ``values``, its ``_position`` and ``_value``.
+
+    The array is built in a projection of its own, so that what follows sees few columns and stays in generated code.
+    The outer form of the explode keeps Spark from building the array twice more, to filter out empty ones.
+    """
+    kept, explode = [quoted(name) for name in keep], "posexplode_outer" if values else "posexplode"
+    arrays = df.selectExpr(*kept, f"CAST(array({', '.join(values)}) AS ARRAY<{data_type}>) AS _values")
+    return arrays.selectExpr(*kept, f"{explode}(_values) AS (_position, _value)")
 
 
 def numeric_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -99,6 +99,12 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
+def present_values(values: Iterable[Column], element_type: str) -> Column:
+    """An array of those values that are not null. Unlike ``array_compact`` this runs in generated code."""
+    nothing = F.array().cast(f"array<{element_type}>")
+    return F.concat(nothing, *(F.when(value.isNull(), nothing).otherwise(F.array(value)) for value in values))
+
+
 def replace_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace columns, in place, by SQL expressions."""
     return df.selectExpr(*(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in df.columns))

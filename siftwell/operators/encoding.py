@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.cells import column_name, text_cells
-from siftwell.functions.columns import column, existing_columns, quoted, text_columns, text_sql
+from siftwell.functions.columns import column, existing_columns, present_values, quoted, text_columns, text_sql
 from siftwell.operators.lookup import Lookup
 from siftwell.operators.ranking import number_rows
 
@@ -87,7 +87,7 @@ class DummyEncoder:
             value = column(source).cast("string")
             is_known = F.expr(f"string({quoted(source)}) IN ({', '.join(['NULL', *map(text_sql, values)])})")
             names.append(F.when(is_known, F.concat(F.lit(f"{source}_"), value)))
-        return F.array_compact(F.array(*names).cast("array<string>"))
+        return present_values(names, "string")
 
 
 @dataclass(frozen=True)
@@ -125,4 +125,4 @@ class CategoryIndex:
             of_column = self.dummies.side.where(f"_position = {index}")
             of_column = of_column.selectExpr("_value AS _category", f"position AS {found[index]}")
             df = df.join(of_column, column(source).cast("string") == F.col("_category"), "left").drop("_category")
-        return df.withColumn(output, F.array_compact(F.array(*found).cast("array<int>"))).drop(*found)
+        return df.withColumn(output, present_values(map(F.col, found), "int")).drop(*found)

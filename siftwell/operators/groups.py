@@ -67,13 +67,14 @@ def _large_groups(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     within_range = Window.partitionBy(*keys, "_range").orderBy("_value")
     quartiles = (
-        join_on(counts, Lookup.measure(ranges).side, [*by, "_range"])
+        join_on(counts, ranges, [*by, "_range"])
         .withColumn("_through", F.col("_before") + F.sum("_copies").over(within_range))
         .groupBy(*keys)
         .agg(*_quartiles(F.min))
     )
+    # Each range gets its own copy of the quartiles, so that this join has no hot key either.
     outliers = (
-        join_on(counts, Lookup.measure(quartiles).side, by)
+        join_on(counts, join_on(ranges, quartiles, by), [*by, "_range"])
         .groupBy(*keys, *QUARTILES)
         .agg(F.sum(F.when(_is_outlier(), F.col("_copies"))).alias("n_outliers"))
     )

@@ -96,7 +96,8 @@ class Fences(OutlierRule):
         cls, df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = DEFAULT_RANK_ERROR
     ) -> Self:
         """Learn quartiles of bounded rank error in a single pass."""
-        return cls({row.column_name: [row.q1, row.q3] for row in approx_describe(df, columns, rank_error).collect()})
+        quartiles = approx_describe(df, columns, rank_error).select("column_name", "q1", "q3")
+        return cls({name: [q1, q3] for name, q1, q3 in quartiles.collect()})
 
     @staticmethod
     def test_sql(value: str, first: str, second: str) -> str:

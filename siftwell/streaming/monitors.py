@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.cells import column_name, numeric_cells
-from siftwell.functions.columns import column, named, number_sql, quoted
+from siftwell.functions.columns import column, number_sql, quoted
 from siftwell.functions.dates import month_start, parse_date
 from siftwell.functions.moments import moments
 from siftwell.operators.metrics import accuracy
@@ -20,18 +20,25 @@ def track_daily_quality(
     stream: DataFrame, date_column: str, columns: Sequence[str], folder: str, interval: str | None = None
 ) -> StreamJob:
     """Keep the missing, zero and negative values per ``day`` and column. Rows without a valid date are ``undated``."""
-    day = F.coalesce(parse_date(column(date_column)).cast("date").cast("string"), F.lit("undated"))
-    figures = named(
-        n_rows="count(1)",
-        n_missing="count(1) - count(_value)",
-        missing_percentage="100 * (count(1) - count(_value)) / count(1)",
-        zeros="count_if(_value = 0)",
-        negative_values="count_if(_value < 0)",
-        mostly_zeros="2 * count_if(_value = 0) > count(1)",
+    dated = stream.withColumn("_day", parse_date(column(date_column)).cast("date"))
+    values = numeric_cells(dated, columns, keep=["_day"])
+    counts = values.groupBy("_day", "_position").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("_value").isNull()).alias("n_missing"),
+        F.count_if(F.col("_value") == 0).alias("zeros"),
+        F.count_if(F.col("_value") < 0).alias("negative_values"),
     )
-    values = numeric_cells(stream.withColumn("day", day), columns, keep=["day"])
-    counts = values.groupBy("day", column_name(columns)).agg(*figures)
-    return keep_current(counts, ["day", "column_name"], folder, interval)
+    figures = counts.select(
+        F.coalesce(F.col("_day").cast("string"), F.lit("undated")).alias("day"),
+        column_name(columns),
+        "n_rows",
+        "n_missing",
+        (100 * F.col("n_missing") / F.col("n_rows")).alias("missing_percentage"),
+        "zeros",
+        "negative_values",
+        (2 * F.col("zeros") > F.col("n_rows")).alias("mostly_zeros"),
+    )
+    return keep_current(figures, ["day", "column_name"], folder, interval)
 
 
 def track_statistics(
