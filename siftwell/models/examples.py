@@ -71,7 +71,7 @@ class Examples:
         if self.fills_cluster or self.size <= min_rows_per_task:
             return rows
         tasks = min(self.spark.sparkContext.defaultParallelism, math.ceil(self.size / min_rows_per_task))
-        return rows.repartition(tasks, "_draw")
+        return rows.repartition(tasks)
 
     def encoded(self, element_type: str = "double", min_rows_per_task: int = 2_500) -> DataFrame:
         """``_features`` as an array, ``_label``, ``_fold`` and ``_draw``."""

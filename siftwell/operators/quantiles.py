@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers every distinct value of a column in one task. Here each pass instead counts the values
 in buckets, keeps only the bucket that holds a wanted rank and divides that bucket further in the next pass. Only
-bucket counts are shuffled, and only one row per wanted rank is collected. Amounts of money and counts take two
-passes at any size; no column of doubles takes more than five.
+bucket counts are shuffled, and only one row per wanted rank is collected. Most columns take two or three passes
+at any size, and no column of doubles takes more than five.
 """
 
 import math

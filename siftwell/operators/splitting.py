@@ -162,7 +162,7 @@ def _buckets_near(ranks: list[list[int]], sizes: list[int]) -> Column:
     """Buckets that are fine where uniform draws of the given ranks are to be expected.
 
     Of ``n`` draws, that of rank ``r`` lies within ``3 / sqrt(n)`` of the share ``r / n`` of their range, by six
-    standard deviations. Dividing only that stretch settles it in one pass for millions of rows, and in two beyond.
+    standard deviations. Dividing only that stretch mostly finds it in one pass up to a million rows, else in two.
     """
     share = F.col("_value") / 2.0**64 + 0.5
     expected = [[rank / size for rank in wanted] for wanted, size in zip(ranks, sizes, strict=True)]

@@ -6,6 +6,7 @@ import statistics
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from siftwell.models import selection
 from siftwell.models.dataset import prepare_training_data
@@ -157,6 +158,13 @@ def test_a_class_that_only_test_rows_have_is_never_predicted(spark, learner):
     assert TrainedModel.fit(learner, data.train).predict(anywhere).where("predicted = 9").isEmpty()
 
 
+def test_rows_are_dealt_evenly_even_if_they_share_a_key(spark):
+    rows = spark.range(0, 6000, 1, 1).selectExpr("0 AS key", "id AS x", "id AS y")
+    examples = prepare_training_data(rows, "y", ["key"], test_share=0).train
+    sizes = [size for _, size in examples.encoded().groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == min(3, spark.sparkContext.defaultParallelism) and np.ptp(sizes) <= 1
+
+
 def test_mistakes_are_named_before_any_training(spark, tmp_path):
     rows = spark.range(20).selectExpr("id", "id AS x", "id % 2 AS y")
     with pytest.raises(ValueError, match="no column 'target'"):
