@@ -15,7 +15,7 @@ from siftwell.llm.toxicity.transducers import Arc, Transducer
 
 LETTERS = re.compile(r"[^\W\d_]+")
 # A lexicon entry is a word, or a stem of one of these lengths with a star, which stands for all words that start so.
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 # Words that need no labelled examples to count as insults: English, then German, French and Spanish.
 COMMON_INSULTS = dict.fromkeys(
     """asshole* bastard* bitch* cretin* dickhead* disgusting dumbass* idiot* imbecile* loser losers moron* pathetic

@@ -1,10 +1,10 @@
 """Learning the grammar's insults and the scale of its scores from labelled texts, and applying it to a corpus."""
 
-import heapq
 import math
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Self
 
 import pandas as pd
@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import column, require_columns
-from siftwell.functions.draws import DEFAULT_SEED, draw
+from siftwell.functions.draws import DEFAULT_SEED, draw, is_among_lowest
 from siftwell.llm.calibration import fit_log_odds
-from siftwell.llm.stored import Stored, attach, store
+from siftwell.llm.stored import attach, store
 from siftwell.llm.texts import ids_and_texts, text_of
 from siftwell.llm.toxicity.grammar import COMMON_INSULTS, LETTERS, ClauseMatcher, Findings, entries_for
 
+_STRAY_MATCH_SHARE = 0.03
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -35,25 +37,27 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 20_000,
-        min_purity: float = 0.9,
+        min_purity: float = 0.5,
         id_column: str = "doc_id",
         text_column: str = "text",
         label_column: str = "toxic",
     ) -> Self:
         """Learn from the texts of at most ``max_examples`` randomly chosen rows of ``labels``; null labels are skipped.
 
-        Words and stems join the lexicon if at least ``min_purity`` of the examples that have them are toxic, and
-        chance does not explain it. Copies and most near copies count as one example.
+        A word or stem joins the lexicon if it reaches ``min_purity`` beyond chance, on a scale from 0 for an ordinary
+        word to 1 for one that only toxic examples use. Copies and most near copies count as one example.
         """
         require_columns(labels, [id_column, label_column])
         given = labels.select(column(id_column).cast("bigint").alias("doc_id"), column(label_column).cast("boolean"))
         drawn = given.toDF("doc_id", "toxic").dropna().orderBy(draw(["doc_id"], DEFAULT_SEED, "toxicity"), "toxic")
         labelled = attach(ids_and_texts(docs, id_column, text_column), store(drawn.limit(max_examples)), ["doc_id"])
         families = labelled.groupBy("toxic", F.pandas_udf(_families, "bigint")("text").alias("family"))
-        examples = store(families.agg(F.min("text").alias("text")), n_toxic=F.count_if("toxic"))
+        examples = store(families.agg(F.min("text").alias("text"))).table
 
-        model = cls({**_learn_insults(examples, cls(), min_purity), **COMMON_INSULTS})
-        found = examples.table.select("toxic", "text", model._findings(F.col("text"))["evidence"].alias("evidence"))
+        model = cls({**_learn_insults(examples, min_purity), **COMMON_INSULTS})
+        # New clean texts hold a stray match more often than those that the lexicon was learned from.
+        stray = ~F.col("toxic") & is_among_lowest(draw(["family"], DEFAULT_SEED, "stray"), _STRAY_MATCH_SHARE)
+        found = examples.withColumn("evidence", model._findings(F.col("text"))["evidence"] + stray.cast("int"))
         rows = found.select("toxic", *_measures(F.col("evidence"), F.col("text"))).toPandas()
         rows = rows.sort_values(list(rows.columns)).to_numpy(float)
         return cls(model.insults, tuple(fit_log_odds(rows[:, 1:], rows[:, 0], model.log_odds).tolist()))
@@ -100,52 +104,27 @@ def _families(texts: pd.Series) -> pd.Series:
 
 
 def _entries(texts: pd.Series) -> pd.Series:
-    """Every lexicon entry that would cover a word of the text, with blanks between them."""
+    """For each distinct word of a text, every lexicon entry that would cover it; with blanks between them."""
     words = (set(LETTERS.findall(text.lower())) for text in texts)
-    return pd.Series([" ".join({entry for word in own for entry in entries_for(word)}) for own in words], dtype=object)
-
-
-def _with_entries(examples: DataFrame) -> DataFrame:
-    entries = F.split(F.pandas_udf(_entries, "string")("text"), " ")
-    return examples.withColumn("entry", F.explode(entries)).filter("entry != ''").drop("text")
-
-
-def _learn_insults(examples: Stored, known: ToxicityModel, min_purity: float) -> dict[str, float]:
-    """Entries that go with toxicity beyond chance, among all examples or among those that nothing else explains."""
-    n_toxic = examples.totals["n_toxic"]
-    if not n_toxic or n_toxic == examples.n_rows:
+    return pd.Series([" ".join(chain.from_iterable(map(entries_for, own))) for own in words], dtype=object)
+
+
+def _learn_insults(examples: DataFrame, min_purity: float) -> dict[str, float]:
+    """The entries that go with toxicity more than the best of so many would by chance."""
+    uses = examples.withColumn("entry", F.explode(F.split(F.pandas_udf(_entries, "string")("text"), " ")))
+    toxic_family = F.when(F.col("toxic"), F.col("family"))
+    is_widespread = (F.min(toxic_family) != F.max(toxic_family)).alias("is_widespread")
+    counts = uses.groupBy("entry").agg(F.count("*").alias("n"), F.count_if("toxic").alias("hits"), is_widespread)
+    tested = store(counts.filter("n > 1 AND entry != ''"), share=F.sum("hits") / F.sum("n"))
+    n, hits, share = F.col("n"), F.col("hits"), tested.totals["share"]
+    if share in (None, 0, 1):
         return {}
-    counts = _with_entries(examples.table).groupBy("entry").agg(F.expr("count(*) AS n"), F.expr("count_if(toxic) AS hits"))
-    tested = store(counts.filter("n > 1"))
-    # The log of the likelihood ratio of an entry's own share of toxic examples against that of all examples.
-    n, hits, share = F.col("n"), F.col("hits"), n_toxic / examples.n_rows
+    # The log of the likelihood ratio of an entry's own share of toxic uses against that of all entries.
     surprise = hits * F.log(hits / n / share) + F.coalesce((n - hits) * F.log((n - hits) / n / (1 - share)), F.lit(0))
-    needed = math.log(max(tested.n_rows, 1))
-    pure = tested.table.filter(hits >= min_purity * n)
-    candidates = store(pure.select("entry", (hits / (n + 1)).alias("weight"), (surprise >= needed).alias("clear")))
-
-    toxic = examples.table.filter("toxic")
-    unexplained = toxic.filter(known._findings(F.col("text"))["evidence"] == 0)
-    met = attach(_with_entries(unexplained), candidates, ["entry"], spread_by=["family"])
-    reach = met.groupBy("entry", "weight").agg(F.collect_set("family").alias("families")).filter("size(families) > 1")
-    chosen = _explaining(reach.collect(), examples.n_rows - n_toxic, needed)
-    return chosen | dict(candidates.table.filter("clear").select("entry", "weight").collect())
-
-
-def _explaining(candidates: Sequence[tuple[str, float, list[int]]], n_clean: int, needed: float) -> dict[str, float]:
-    """Greedily take the entry found in the most toxic examples that are still unexplained, while that is surprising."""
-    left = {family for _, _, families in candidates for family in families}
-    queue = [(-len(families), len(entry), entry, weight, set(families)) for entry, weight, families in candidates]
-    heapq.heapify(queue)
-    chosen = {}
-    while queue and left:
-        claimed, length, entry, weight, families = heapq.heappop(queue)
-        families &= left
-        if len(families) < -claimed:
-            heapq.heappush(queue, (-len(families), length, entry, weight, families))
-        elif len(families) > 1 and len(families) * math.log(1 + n_clean / len(left)) >= needed:
-            chosen[entry] = weight
-            left -= families
-        else:
-            break
-    return chosen
+    is_pure = hits / n >= share + min_purity * (1 - share)
+    telling = tested.table.filter(F.col("is_widespread") & is_pure & (surprise >= math.log(tested.n_rows)))
+    found = {row.entry: (row.hits, row.n) for row in telling.collect()}
+    # A stem that covers no more than a longer entry does would only invite false matches.
+    stems = ((entry, stem) for entry in found for stem in entries_for(entry.rstrip("*"))[1:])
+    idle = {stem for entry, stem in stems if stem != entry and found.get(stem) == found[entry]}
+    return {entry: (n_hits / (n_uses + 1)) ** 2 for entry, (n_hits, n_uses) in found.items() if entry not in idle}
