@@ -87,6 +87,7 @@ GNU {kind} Public License as published by the Free Software Foundation, either v
 (at your option) any later version."""
 _MOZILLA_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+_RESERVATION = "All rights reserved."
 _WORDINGS = (
     ("0BSD", _ISC.format(condition="")),
     ("AGPL-3.0", _GNU_NOTICE.format(kind="Affero General", version=3)),
@@ -106,7 +107,7 @@ _WORDINGS = (
 def builtin_catalog(spark: SparkSession) -> DataFrame:
     """``license``, ``category`` and ``text`` of every wording known without further files."""
     entries = [{"license": name, "category": _LICENSES[name][0], "text": text} for name, text in _texts()]
-    entries.append({"license": "LicenseRef-Reserved", "category": "proprietary", "text": "All rights reserved."})
+    entries.append({"license": "LicenseRef-Reserved", "category": "proprietary", "text": _RESERVATION})
     listed = constant(entries, "array<struct<license: string, category: string, text: string>>")
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
@@ -124,8 +125,9 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def _texts() -> Iterator[tuple[str, str]]:
     for identifier, wording in _WORDINGS:
-        for title in ("", f"{identifier} License", f"The {identifier} License ({identifier})"):
-            yield identifier, f"{title}\n{wording}"
+        titles = "", f"{identifier} License", f"The {identifier} License ({identifier})"
+        for title, reservation in product(titles, ("", _RESERVATION)):
+            yield identifier, f"{title} {reservation}\n{wording}"
     for identifier, (_, names) in _LICENSES.items():
         for name, subject, verb, article, ending in product([identifier, *names], *_STATEMENT_PARTS):
             yield identifier, f"{subject} {verb} {article} {name} {ending}"

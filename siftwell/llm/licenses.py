@@ -12,23 +12,28 @@ from siftwell.llm.license_catalog import CATEGORIES
 from siftwell.llm.stored import attach, store
 from siftwell.llm.texts import ids_and_texts, text_of
 
-# Spellings that licences use interchangeably, as they read without spaces and punctuation: (variant, usual form).
+# Spellings that licences use interchangeably, as they read without punctuation: (variant, usual form).
 EQUIVALENT_SPELLINGS = (
     ("acknowledgement", "acknowledgment"),
     ("authoris", "authoriz"),
-    ("copyrightowner", "copyrightholder"),
+    ("copyright owner", "copyright holder"),
     ("favour", "favor"),
     ("https", "http"),
     ("judgement", "judgment"),
     ("licenc", "licens"),
+    ("non commercial", "noncommercial"),
+    ("non infringement", "noninfringement"),
     ("organisation", "organization"),
+    ("per cent", "percent"),
     ("programme", "program"),
+    ("sub licens", "sublicens"),
     ("whilst", "while"),
 )
 # Comment marks and indentation at the start of a line.
 _MARGIN = r"[ \t#*/;%!<>-]*+"
 # A line that states who holds the copyright. Licence prose that wraps before the word "copyright" is not one.
 _COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[\[<{])|©|\(c\)[ \t]*+\d{4})[^\n]*+"
+_BLANK_LINE = rf"\n{_MARGIN}\r?\n"
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)](?=[ \t])"
 
 
@@ -38,7 +43,7 @@ def scan_licenses(
     """Look up each whole text, and each of its paragraphs and lines, in a catalog (``license``, ``category``, ``text``).
 
     Returns per document ``doc_id``, the ``digest`` of its whole canonical text, ``is_license`` if that is a known one,
-    all ``licenses`` found in it, and the most restrictive ``category`` among them, which is null if there are none.
+    all ``licenses`` found in it, and a ``category``: the whole text's, else the most restrictive one, else null.
     Null, empty and punctuation-only texts match nothing. Rows that share an id, null included, give one row.
     """
     require_columns(catalog, ["license", "category", "text"])
@@ -47,33 +52,34 @@ def scan_licenses(
     by_digest = forms.filter("form != ''").groupBy(F.sha2("form", 256).alias("digest"))
     known = store(by_digest.agg(F.collect_set("license").alias("licenses"), F.max("strictness").alias("strictness")))
 
-    lines = ids_and_texts(docs, id_column, text_column).select("doc_id", _canonical_lines(F.col("text")).alias("lines"))
-    paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n")).otherwise(F.array())
-    parts = F.concat(F.array("lines"), paragraphs, F.split("lines", "\n"))
-    exploded = lines.select("doc_id", F.posexplode_outer(parts).alias("number", "part"))
-    digest = F.sha2(F.replace("part", F.lit("\n")), 256).alias("digest")
-    digests = exploded.filter("number = 0 OR part != ''").select("doc_id", F.expr("number = 0 AS is_whole"), digest)
+    bodies = ids_and_texts(docs, id_column, text_column).select("doc_id", _body(F.col("text")).alias("body"))
+    paragraphs = F.when(F.col("body").rlike(_BLANK_LINE), F.split("body", _BLANK_LINE)).otherwise(F.array())
+    parts = F.posexplode_outer(F.concat(F.array("body"), paragraphs, F.split("body", "\n"))).alias("number", "part")
+    digest = F.sha2(_words(F.col("part")), 256).alias("digest")
+    digests = bodies.select("doc_id", parts).select("doc_id", F.expr("number = 0 AS is_whole"), digest)
 
     met = attach(digests, known, ["digest"], "left", spread_by=["doc_id"]).filter("is_whole OR licenses IS NOT NULL")
     return met.groupBy("doc_id").agg(
         F.min(F.when(F.col("is_whole"), F.col("digest"))).alias("digest"),
         F.expr("bool_or(is_whole AND licenses IS NOT NULL) AS is_license"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("licenses")))).alias("licenses"),
-        F.get(F.lit(list(CATEGORIES)), F.max("strictness") - 1).alias("category"),
+        F.get(F.lit(list(CATEGORIES)), F.expr("max(struct(is_whole, strictness)).strictness - 1")).alias("category"),
     )
 
 
 def canonical(text: Column) -> Column:
-    """The canonical form of a text: its letters and digits alone, in lower case and in the usual spelling."""
-    return F.replace(_canonical_lines(text), F.lit("\n"))
+    """The canonical form of a text: its words and numbers, in lower case and the usual spelling, with single blanks."""
+    return _words(_body(text))
 
 
-def _canonical_lines(text: Column) -> Column:
-    """The canonical form with the line breaks still in it."""
+def _body(text: Column) -> Column:
+    """The text in lower case, without copyright lines and list numbers."""
     lines = F.concat(F.lit("\n"), F.lower(text))
-    unmarked = F.regexp_replace(lines, rf"\n{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "\n")
-    form = F.regexp_replace(F.replace(unmarked, F.lit("&"), F.lit("and")), r"(?!\n)\P{javaLetterOrDigit}", "")
-    form = F.replace(form, F.lit("copyright\nowner"), F.lit("copyright\nholder"))
+    return F.regexp_replace(lines, rf"\n{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "\n")
+
+
+def _words(body: Column) -> Column:
+    form = F.trim(F.regexp_replace(F.replace(body, F.lit("&"), F.lit(" and ")), r"\P{javaLetterOrDigit}+", " "))
     for variant, usual in EQUIVALENT_SPELLINGS:
         form = F.replace(form, F.lit(variant), F.lit(usual))
     return form
