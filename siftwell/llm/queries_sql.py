@@ -53,9 +53,9 @@ links AS (
     WHERE a.vec_id != b.vec_id AND CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.98 END
 ),
 {_REACHED}
-SELECT vec_id, (SELECT count(*) FROM links WHERE node = vec_id) AS n_links,
-    coalesce((SELECT min(other) FROM reached WHERE node = vec_id), vec_id) AS component_id, vec_id = component_id AS kept
-FROM embeddings
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.node = vec_id) AS n_links,
+    coalesce(min(other), vec_id) AS component_id, vec_id = component_id AS kept
+FROM embeddings LEFT JOIN reached ON node = vec_id GROUP BY vec_id
 """
 
 WARC_ROUND_TRIP = """
