@@ -59,11 +59,12 @@ def scan_licenses(
     digests = bodies.select("doc_id", parts).select("doc_id", F.expr("number = 0 AS is_whole"), digest)
 
     met = attach(digests, known, ["digest"], "left", spread_by=["doc_id"]).filter("is_whole OR licenses IS NOT NULL")
+    deciding = F.expr("coalesce(max(strictness) FILTER (WHERE is_whole), max(strictness))")
     return met.groupBy("doc_id").agg(
         F.min(F.when(F.col("is_whole"), F.col("digest"))).alias("digest"),
         F.expr("bool_or(is_whole AND licenses IS NOT NULL) AS is_license"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("licenses")))).alias("licenses"),
-        F.get(F.lit(list(CATEGORIES)), F.expr("max(struct(is_whole, strictness)).strictness - 1")).alias("category"),
+        F.get(F.lit(list(CATEGORIES)), deciding - 1).alias("category"),
     )
 
 
