@@ -12,7 +12,9 @@ from pyspark.sql import types as T
 from siftwell.functions.columns import column
 from siftwell.scratch import checkpoint_with_totals
 
-MAX_BROADCAST_BYTES = 16 * 2**20
+# A broadcast saves the shuffle of the other side. That is worth a larger one if the other side holds the texts.
+MAX_BROADCAST_BYTES = 2**20
+MAX_BROADCAST_BYTES_TO_TEXTS = 2**24
 # A key is split into parts of this many rows, or of more if there would otherwise be over MAX_HOT_KEYS parts in all.
 MIN_PART_ROWS = 256
 MAX_HOT_KEYS = 100_000
@@ -29,15 +31,13 @@ class Stored:
     n_bytes: int
     totals: dict
 
-    @property
-    def is_small(self) -> bool:
+    def is_small(self, for_texts: bool = False) -> bool:
         """Whether the table may be broadcast."""
-        return self.n_bytes <= MAX_BROADCAST_BYTES
+        return self.n_bytes <= (MAX_BROADCAST_BYTES_TO_TEXTS if for_texts else MAX_BROADCAST_BYTES)
 
-    @property
-    def join_method(self) -> str:
+    def join_method(self, for_texts: bool = False) -> str:
         """The cheapest join whose memory this size allows, with the table on the right."""
-        if self.is_small:
+        if self.is_small(for_texts):
             return "broadcast"
         partitions = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return "shuffle_hash" if self.n_bytes <= partitions * _TASK_BYTES else "merge"
@@ -94,8 +94,8 @@ def attach(
     already says how many rows have the key; without it the rows are counted in a further pass.
     """
     key = list(key)
-    if stored.is_small or not spread_by:
-        return rows.join(stored.table.hint(stored.join_method), key, how)
+    if stored.is_small() or not spread_by:
+        return rows.join(stored.table.hint(stored.join_method()), key, how)
     sizes = stored.table.select(*key, F.col(count).alias("count")) if count else rows.groupBy(*key).count()
     part_rows = F.greatest(sizes.agg(F.sum("count")).scalar() / MAX_HOT_KEYS, F.lit(MIN_PART_ROWS))
     parts = sizes.select(F.xxhash64(*key).alias("_hot"), F.ceil(F.col("count") / part_rows).cast("int").alias("_parts"))
@@ -109,7 +109,12 @@ def attach(
     left = split(rows, F.pmod(F.hash(*spread_by), n_parts))
     right = split(stored.table, F.explode(F.sequence(F.lit(0), n_parts - 1)))
     # Without a count the table may have many rows per key, which only a merge join can spill.
-    return left.join(right.hint(stored.join_method if count else "merge"), [*key, "_part"], how).drop("_part")
+    return left.join(right.hint(stored.join_method() if count else "merge"), [*key, "_part"], how).drop("_part")
+
+
+def attach_to_texts(texts: DataFrame, per_document: Stored, how: str = "inner") -> DataFrame:
+    """Join texts to a stored table on ``doc_id``. They stay where they are if the table is small."""
+    return texts.join(per_document.table.hint(per_document.join_method(for_texts=True)), "doc_id", how)
 
 
 def with_ids(docs: DataFrame, id_column: str, ids: Stored) -> DataFrame:
@@ -124,5 +129,5 @@ def without_ids(docs: DataFrame, id_column: str, ids: Stored) -> DataFrame:
 
 def _by_ids(docs: DataFrame, id_column: str, ids: Stored, how: str) -> DataFrame:
     unused_name = "_" + max(docs.columns, key=len)
-    listed = ids.table.select(F.col(ids.table.columns[0]).alias(unused_name)).hint(ids.join_method)
+    listed = ids.table.select(F.col(ids.table.columns[0]).alias(unused_name)).hint(ids.join_method(for_texts=True))
     return docs.join(listed, column(id_column).eqNullSafe(column(unused_name)), how)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.llm.stored import Stored, attach, store
+from siftwell.llm.stored import Stored, attach, attach_to_texts, store
 from siftwell.llm.stretches import cut_stretches
 from siftwell.llm.texts import ids_and_texts
 
@@ -41,7 +41,7 @@ def remove_repeats(
         F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"),
         F.col("text").cast("binary"),
     )
-    marked = attach(rows, _repeated_spans(rows.drop("given_id"), min_bytes), ["doc_id"], "left")
+    marked = attach_to_texts(rows, _repeated_spans(rows.drop("given_id"), min_bytes), "left")
     n_bytes = F.length("text")
     within = F.filter(F.coalesce("spans", F.array()), lambda span: span.start < n_bytes)
     spans = F.transform(within, lambda span: span.withField("end", F.least(span.end, n_bytes)))
@@ -91,7 +91,7 @@ def _with_content(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     """The stretches with their bytes and a number of their own."""
     wanted = F.collect_list(F.struct("start", "length", "anchor_at"))
     per_text = store(stretches.groupBy("doc_id").agg(F.sort_array(wanted).alias("wanted")))
-    listed = attach(texts, per_text, ["doc_id"]).select("doc_id", "text", F.inline("wanted"))
+    listed = attach_to_texts(texts, per_text).select("doc_id", "text", F.inline("wanted"))
     content = _cut("text", F.col("start"), F.col("start") + F.col("length")).alias("content")
     number = F.monotonically_increasing_id().alias("stretch")
     return store(listed.select(number, "doc_id", "start", "anchor_at", content)).table

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.columns import column, require_columns
 from siftwell.functions.draws import DEFAULT_SEED, draw, is_among_lowest
 from siftwell.llm.calibration import fit_log_odds
-from siftwell.llm.stored import attach, store
+from siftwell.llm.stored import attach_to_texts, store
 from siftwell.llm.texts import ids_and_texts, text_of
 from siftwell.llm.toxicity.grammar import COMMON_INSULTS, LETTERS, ClauseMatcher, Findings, entries_for
 
@@ -50,7 +50,7 @@ class ToxicityModel:
         require_columns(labels, [id_column, label_column])
         given = labels.select(column(id_column).cast("bigint").alias("doc_id"), column(label_column).cast("boolean"))
         drawn = given.toDF("doc_id", "toxic").dropna().orderBy(draw(["doc_id"], DEFAULT_SEED, "toxicity"), "toxic")
-        labelled = attach(ids_and_texts(docs, id_column, text_column), store(drawn.limit(max_examples)), ["doc_id"])
+        labelled = attach_to_texts(ids_and_texts(docs, id_column, text_column), store(drawn.limit(max_examples)))
         families = labelled.groupBy("toxic", F.pandas_udf(_families, "bigint")("text").alias("family"))
         examples = store(families.agg(F.min("text").alias("text"))).table
 

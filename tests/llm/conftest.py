@@ -9,6 +9,7 @@ from siftwell.llm import stored
 def as_if_large(spark, monkeypatch):
     """The plans of a large corpus: nothing measured is broadcast, and keys with a few rows are split already."""
     monkeypatch.setattr(stored, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(stored, "MAX_BROADCAST_BYTES_TO_TEXTS", -1)
     monkeypatch.setattr(stored, "MIN_PART_ROWS", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
