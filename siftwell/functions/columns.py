@@ -89,11 +89,22 @@ def text_sql(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A nested Python list as a single literal of the plan."""
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested Python list or dictionary as a single literal of the plan."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def count_reached(value: Column, bounds: list, data_type: str) -> Column:
+    """How many of the ascending bounds are at most the value, by binary search; 0 for null."""
+    listed = constant(bounds, f"array<{data_type}>")
+    strides = constant([2**bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
+
+    def advance(reached: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, reached + stride - 1) <= value, reached + stride).otherwise(reached)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns, each named by its keyword."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

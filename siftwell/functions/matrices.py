@@ -1,4 +1,4 @@
-"""Moving between Spark array columns, as tasks receive them through Arrow, and NumPy matrices."""
+"""Spark array columns, as tasks receive them through Arrow, as NumPy matrices; and a few operations on those."""
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,30 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def gather(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
-    """``values[indices]`` without the cost of checking the indices."""
-    return values.take(indices, mode="wrap")
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Map unsigned 64-bit integers one to one so that every bit of the result depends on every bit of the input."""
+    # Shifts and multipliers of the SplitMix64 finaliser.
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
+def starts_run(values: np.ndarray) -> np.ndarray:
+    """For each value, whether it differs from the one before."""
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts
+
+
+def sum_by_key(keys: np.ndarray, values: np.ndarray, choice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and for each the sum of the integer columns ``values[:, choice]`` that have it.
+
+    Keys must not be negative, and must leave room in 63 bits for the number of a column.
+    """
+    bits = values.shape[1].bit_length()
+    packed = keys.astype(np.int64, copy=False) << bits | choice
+    packed.sort()
+    running = values.take(packed & (2**bits - 1), axis=1)
+    packed >>= bits
+    lasts = np.flatnonzero(np.roll(starts_run(packed), -1))
+    return packed.take(lasts), np.diff(running.cumsum(axis=1, out=running).take(lasts, axis=1), prepend=0)

@@ -21,6 +21,8 @@ from siftwell.sources.csv_tables import parse_once
 log = logging.getLogger(__name__)
 
 PROBLEMS = ("auto", CLASSIFICATION, REGRESSION)
+# A model carries the names of its classes, so their number must be bounded.
+MAX_CLASSES = 1_000_000
 _RESULT_COLUMNS = ("split", "actual", "predicted")
 
 
@@ -115,7 +117,7 @@ def _feature_columns(df: DataFrame, target: str, key: Sequence[str], exclude: Se
 
 def _fit_target(rows: DataFrame, name: str, problem: str) -> tuple[Target, splitting.Strata]:
     has_classes = (problem_type(rows, name) if problem == "auto" else problem) == CLASSIFICATION
-    strata = splitting.Strata.count(rows, name if has_classes else None)
+    strata = splitting.Strata.count(rows, name if has_classes else None, MAX_CLASSES)
     if strata is None:
-        raise ValueError(f"{name!r} has over {splitting.MAX_STRATA} classes and looks like an identifier")
+        raise ValueError(f"{name!r} has over {MAX_CLASSES} classes and looks like an identifier")
     return Target(name, dict(rows.dtypes)[name], strata.labels if has_classes else None), strata

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import column
@@ -73,19 +73,18 @@ class Examples:
         tasks = min(self.spark.sparkContext.defaultParallelism, math.ceil(self.size / min_rows_per_task))
         return rows.repartition(tasks)
 
-    def encoded(self, element_type: str = "double", min_rows_per_task: int = 2_500) -> DataFrame:
-        """``_features`` as an array, ``_label``, ``_fold`` and ``_draw``."""
-        features = self.encoder.array(element_type).alias("_features")
-        return self.spread(self.rows, min_rows_per_task).select(features, "_label", "_fold", "_draw")
+    def encoded(self, features: Column, min_rows_per_task: int = 2_500) -> DataFrame:
+        """One of the encoder's arrays as ``_features``, with ``_label``, ``_fold`` and ``_draw``."""
+        return self.spread(self.rows, min_rows_per_task).select(features.alias("_features"), "_label", "_fold", "_draw")
 
     def first_drawn(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The features and labels of ``count`` random rows, the same ones under any partitioning.
+        """The compact features and the labels of ``count`` random rows, the same ones under any partitioning.
 
         A generous filter comes first, so that not every task has to send its own ``count`` rows.
         """
         likely = self.rows.where(is_among_lowest(F.col("_draw"), (2 * count + 100) / self.size))
-        found = likely.orderBy("_draw").limit(count).select(self.encoder.array().alias("x"), "_label").toArrow()
-        return to_matrix(found["x"], self.n_features), found["_label"].to_numpy()
+        found = likely.orderBy("_draw").limit(count).select(self.encoder.compact().alias("x"), "_label").toArrow()
+        return to_matrix(found["x"], len(self.encoder.columns)), found["_label"].to_numpy()
 
     def with_folds(self, n_folds: int, order_by: str | None = None, seed: int = DEFAULT_SEED) -> Self:
         """Divide every class evenly into folds: at random, or into consecutive runs of a unique integer column."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -11,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siftwell.concurrency import side_by_side
-from siftwell.functions.columns import columns_of_type, named, quoted, text_columns
+from siftwell.functions.columns import columns_of_type, named, numeric_columns, quoted, text_columns
 from siftwell.operators.encoding import DummyEncoder
 from siftwell.operators.missing import Filler
 from siftwell.operators.scaling import Scaler
 from siftwell.sources import files
 
-MAX_DENSE_FEATURES = 4096
 _MAX_DUMMIES_IN_DENSE_VECTOR = 100
 
 
@@ -45,7 +45,7 @@ class FeatureEncoder:
 
         def fit_numbers() -> tuple[Filler, Scaler]:
             filler = Filler.fit(df, numbers, fill) if fill else Filler({})
-            return filler, Scaler.fit(filler.transform(df), numbers) if standardise else Scaler({})
+            return filler, Scaler.fit(filler.transform(df), numeric_columns(features)) if standardise else Scaler({})
 
         stages, dummies = side_by_side(df.sparkSession, [fit_numbers, lambda: DummyEncoder.fit(df, text)])
         return cls(numbers, *stages, dummies)
@@ -70,20 +70,25 @@ class FeatureEncoder:
         prepared = self.scaler.transform(self.filler.transform(df))
         return prepared.withColumn("set_dummies", self.dummies.set_names()).drop(*self.dummies.categories)
 
-    def _numbers_sql(self) -> list[str]:
+    def numbers_sql(self) -> list[str]:
+        """Each number as a double. One that was constant or had no value to learn from is 0."""
         values = {name: self.filler.filled_sql(name) for name in self.numbers}
         values.update({name: self.scaler.scaled_sql(name, values[name]) for name in self.scaler.scales})
         return [f"coalesce({value}, 0D)" for value in values.values()]
 
-    def features_sql(self) -> list[str]:
-        """Each feature as a double. A number that was constant or had no value to learn from is 0."""
-        if len(self.names) > MAX_DENSE_FEATURES:
-            raise ValueError(f"{len(self.names)} features are too many for this model; leave out id-like text columns")
-        return [*self._numbers_sql(), *(f"double({test})" for test in self.dummies.tests_sql())]
-
-    def array(self, element_type: str = "double") -> Column:
+    def array(self) -> Column:
         """All features of a row as one array."""
-        return F.expr(f"CAST(array({', '.join(self.features_sql())}) AS ARRAY<{element_type}>)")
+        features = [*self.numbers_sql(), *(f"double({test})" for test in self.dummies.tests_sql())]
+        return F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)")
+
+    def compact(self) -> Column:
+        """An element per column, however many categories there are: the numbers, then which dummy each text sets."""
+        return F.array(*map(F.expr, self.numbers_sql()), *self.dummies.numbers()).cast("array<double>")
+
+    @property
+    def first_dummies(self) -> list[int]:
+        """The position among the features at which each text column's dummies begin."""
+        return list(accumulate(map(len, self.dummies.categories.values()), initial=len(self.numbers)))[:-1]
 
     def with_vector(self, df: DataFrame, output: str) -> DataFrame:
         """Add the features as a Spark ML vector, a sparse one if there are many dummies."""
@@ -93,7 +98,7 @@ class FeatureEncoder:
 
     def _with_sparse_vector(self, df: DataFrame, output: str) -> DataFrame:
         encoded = {name: values for name, values in self.dummies.categories.items() if values}
-        numbers = {f"_number_{index}": sql for index, sql in enumerate(self._numbers_sql())}
+        numbers = {f"_number_{index}": sql for index, sql in enumerate(self.numbers_sql())}
         # Spark ML allows no category with an empty name, hence the prefix.
         text = {f"_text_{index}": f"concat('=', {quoted(name)})" for index, name in enumerate(encoded)}
         indices, vectors = [f"{name}_index" for name in text], [f"{name}_vector" for name in text]

@@ -1,20 +1,19 @@
-"""Random forests of any depth, on any number of rows.
+"""Random forests that are the same at every size of table and of cluster.
 
-A fully grown tree has about as many nodes as rows. Spark ML holds a whole forest in the memory of the submitting
-process, needs several passes for each of its levels and has no least number of rows to split. So a forest is built in
-two storeys instead (Panda et al., 2009; Gieseke and Igel, 2018):
+A tree's bootstrap weights are hashed from the row and the tree, a node's features from its path, and all sums are
+integers. A node's split therefore depends on nothing but the training rows, wherever it is worked out.
 
-``top_trees``
-    A few top trees are grown by Spark aggregations over all rows, one pass per level, until each leaf has few enough
-    rows for one task. Those rows are a *region*. A table that is small enough is a single region under each top tree.
+``bins``
+    Thresholds from a sort of all training values. Rows are stored once, as small integers.
+``splits``
+    The histogram of a node, and the best split according to it.
+``levels``
+    Growing the trees level by level: tasks add up histograms, Spark merges them per node, and no row moves.
 ``subtrees``
-    One shuffle sends every row to its region under each top tree. There a task grows that top tree's share of the
-    forest's trees, each on its own bootstrap sample (``growing``).
-``model``
-    The subtrees stay a distributed table. They are broadcast for prediction only if their measured size allows;
-    otherwise the rows are shuffled to them.
-``learner``
-    The parameters, fitting, and cross-validation of many parameter combinations in a single job.
+    Once a node is small, one shuffle brings its rows to a task that finishes it by the same rule. A fully grown tree
+    has about as many nodes as rows, so these subtrees stay a table.
+``model``, ``learner``
+    Predicting, explaining and storing; the parameters, and cross-validation of many forests at the cost of few.
 """
 
 from siftwell.models.forest.learner import RandomForest, score_forests

@@ -1,39 +1,34 @@
 """Fitting a random forest, and cross-validating many of them at the cost of few."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.concurrency import side_by_side
 from siftwell.functions.draws import DEFAULT_SEED
-from siftwell.functions.matrices import to_matrix
-from siftwell.models.base import Learner, Predictor
+from siftwell.models.base import Learner
 from siftwell.models.examples import NOTHING_HELD_OUT, Examples
-from siftwell.models.forest.cuts import MAX_ROWS
+from siftwell.models.forest import subtrees
+from siftwell.models.forest.bins import BinnedRows
 from siftwell.models.forest.model import Forest
-from siftwell.models.forest.subtrees import grow_subtrees, plan_forests, vote_on_held_out_rows
-from siftwell.models.forest.trees import Limits
-from siftwell.models.spark_ml import SparkMlPredictor, training_vectors
+from siftwell.models.forest.splits import Limits, Splitter
+from siftwell.models.forest.trees import Trees
 from siftwell.scratch import checkpoint_with_totals
 
-_MAX_SPARK_ML_DEPTH = 10
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 64, MAX_ROWS // 2
-_VOTES_PER_TASK = 2**22
+FULL_DEPTH = 30
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """Trees grown on bootstrap samples, by Gini impurity for classes and by squared error for a number.
 
-    A ``max_depth`` of ``None`` is no limit. ``task_rows`` is the most training rows that a task is handed; nodes with
-    more are split by aggregations over the table.
+    A ``max_depth`` of ``None`` is ``FULL_DEPTH``. Each number is cut at about ``bins`` quantiles. ``task_rows`` is the
+    size at which a node is left to a single task; it changes how long the fit takes, but never the forest.
     """
 
     name = "random_forest"
@@ -41,96 +36,90 @@ class RandomForest(Learner):
     max_depth: int | None = None
     min_leaf_rows: int = 1
     min_split_rows: int = 2
+    bins: int = 256
     seed: int = DEFAULT_SEED
-    task_rows: int = 2**16
+    task_rows: int = 2**15
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.min_leaf_rows, self.limits.max_depth) < 1 or self.min_split_rows < 2:
-            raise ValueError(f"Trees, depth and leaf rows must be at least 1, and split rows at least 2: {self}")
-        if not _MIN_TASK_ROWS <= self.task_rows <= _MAX_TASK_ROWS:
-            raise ValueError(f"task_rows must lie between {_MIN_TASK_ROWS} and {_MAX_TASK_ROWS}, got {self.task_rows}")
+        if min(self.trees, self.min_leaf_rows, self.limits.max_depth, self.task_rows) < 1:
+            raise ValueError(f"Trees, depth, leaf rows and task rows must be at least 1: {self}")
+        if min(self.min_split_rows, self.bins) < 2:
+            raise ValueError(f"Split rows and bins must be at least 2: {self}")
 
     @property
     def limits(self) -> Limits:
         """When the trees stop growing."""
-        depth = math.inf if self.max_depth is None else self.max_depth
-        return Limits(depth, self.min_leaf_rows, max(self.min_split_rows, 2 * self.min_leaf_rows))
-
-    def fit(self, examples: Examples) -> Predictor:
-        if self._suits_spark_ml(examples):
-            return self._fit_with_spark_ml(examples)
-        plan = plan_forests(examples, [NOTHING_HELD_OUT], [self.trees], self.limits, self.task_rows, self.seed)
-        subtrees, totals = checkpoint_with_totals(
-            grow_subtrees(examples, plan, self.limits),
-            n_bytes=F.sum(F.length("trees")),
-            lowest=F.min("lowest"),
-            highest=F.max("highest"),
-        )
-        return Forest(plan.tops, subtrees, plan.top_gains.tolist(), self.trees, examples.n_classes, **totals)
-
-    def _suits_spark_ml(self, examples: Examples) -> bool:
-        """Whether the trees are so shallow, and the rows so many, that most levels would belong to the top trees.
-
-        Spark ML then gives every tree its own upper levels, shuffles no row and makes a model of bounded size.
-        """
-        is_expressible = self.limits.max_depth <= _MAX_SPARK_ML_DEPTH and self.min_split_rows <= 2 * self.min_leaf_rows
-        return is_expressible and examples.size > self.task_rows * 2 ** (self.max_depth / 2)
-
-    def _fit_with_spark_ml(self, examples: Examples) -> Predictor:
-        estimator = (RandomForestClassifier if examples.n_classes else RandomForestRegressor)(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="sqrt" if examples.n_classes else "all",
-            maxBins=128,
-            seed=self.seed,
-        )
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(examples.n_classes, 2)}} if examples.n_classes else {}
-        return SparkMlPredictor.fit(estimator, training_vectors(examples).withMetadata("_label", classes))
+        depth = FULL_DEPTH if self.max_depth is None else self.max_depth
+        return Limits(depth, max(self.min_split_rows, 2 * self.min_leaf_rows))
+
+    def fit(self, examples: Examples) -> Forest:
+        rows = BinnedRows.of(examples, NOTHING_HELD_OUT, self.bins)
+        splitter = Splitter(rows.bins.grid(), rows.n_classes, self.min_leaf_rows, [self.limits])
+        groves, n_bytes = {}, 0
+        for grove in subtrees.plant_groves(rows, splitter, self.trees, self.seed, self.task_rows):
+            gains = splitter.gains(grove.nodes.value)
+            upper = subtrees.part(grove.first_tree, subtrees.FINAL, Trees(*grove.upper.value), gains)
+            parts = grove.subtrees().union(examples.spark.createDataFrame(upper))
+            groves[grove.first_tree], found = checkpoint_with_totals(parts, n_bytes=F.sum(F.length("trees")))
+            n_bytes += found["n_bytes"]
+        parts = reduce(DataFrame.union, groves.values())
+        return Forest(parts, rows.bins, rows.scale, list(groves), self.trees, rows.n_classes, n_bytes)
 
     def cross_validate(self, examples: Examples) -> list[float]:
         return score_forests(examples, [self])[0]
 
-    def cross_validate_and_fit(self, examples: Examples) -> tuple[list[float], Predictor]:
+    def cross_validate_and_fit(self, examples: Examples) -> tuple[list[float], Forest]:
         steps = [partial(self.cross_validate, examples), partial(self.fit, examples)]
         return tuple(side_by_side(examples.spark, steps))
 
 
 def score_forests(examples: Examples, forests: Sequence[RandomForest]) -> list[list[float]]:
-    """Each forest's accuracy, or negative mean squared error, on each fold, from a single Spark query.
+    """Each forest's accuracy, or negative mean squared error, on each fold: what fitting it on the others would give.
 
     Forests that differ only in depth, ``min_split_rows`` or number of trees are parts of one largest forest, which is
-    the only one grown. All use the seed and ``task_rows`` of the first.
+    the only one grown.
     """
-    variants = list(dict.fromkeys(forest.limits for forest in forests))
-    sizes, folds = [forest.trees for forest in forests], range(examples.n_folds)
-    plan = plan_forests(examples, folds, sizes, Limits.loosest(variants), forests[0].task_rows, forests[0].seed)
-    n_tops, n_classes, width = len(plan.trees_per_top), examples.n_classes, len(variants) * max(examples.n_classes, 1)
-    last_top = np.searchsorted(np.cumsum(plan.trees_per_top), sizes)
-    own_variant = [variants.index(forest.limits) for forest in forests]
-
-    def add_scores(votes: pa.Table) -> pa.Table:
-        votes, n_rows = votes.sort_by([("top", "ascending"), ("_draw", "ascending")]), len(votes) // n_tops
-        running = to_matrix(votes["votes"], width).reshape(n_tops, n_rows, len(variants), -1).cumsum(axis=0)
-        labels, totals = votes["_label"].to_numpy()[:n_rows], running[last_top, :, own_variant]
+    families = {}
+    for forest in forests:
+        families.setdefault(forest.bins, {}).setdefault((forest.min_leaf_rows, forest.seed), []).append(forest)
+
+    def run(steps: list[partial]) -> list:
+        return [step() for step in steps] if examples.fills_cluster else side_by_side(examples.spark, steps)
+
+    def score_fold(fold: int) -> dict[RandomForest, float]:
+        scores = {}
+        for bins, alike in families.items():
+            rows = BinnedRows.of(examples, fold, bins)
+            for found in run([partial(_score_family, rows, family) for family in alike.values()]):
+                scores.update(found)
+        return scores
+
+    per_fold = run([partial(score_fold, fold) for fold in range(examples.n_folds)])
+    return [[scores[forest] for scores in per_fold] for forest in forests]
+
+
+def _score_family(rows: BinnedRows, family: Sequence[RandomForest]) -> dict[RandomForest, float]:
+    sizes, limits = sorted({forest.trees for forest in family}), sorted({forest.limits for forest in family})
+    band = [sizes.index(forest.trees) for forest in family]
+    variant = [limits.index(forest.limits) for forest in family]
+    n_classes, (lowest, _, unit), width = rows.n_classes, rows.scale, len(limits) * max(rows.n_classes, 1)
+
+    def add_scores(parcels: pa.Table) -> pa.Table:
+        _, actual, votes = subtrees.counted_votes(parcels, width)
+        actual = actual[:: len(sizes), None]
+        own = votes.reshape(len(actual), len(sizes), len(limits), -1).cumsum(axis=1)[:, band, variant]
         if n_classes:
-            scores = totals.argmax(axis=2) == labels
+            scores = own.argmax(axis=2) == actual
         else:
-            scores = -np.square(totals[:, :, 0] / np.array(sizes)[:, None] - labels)
-        return pa.table({"fold": votes["_fold"][:1], "n_rows": [n_rows], "totals": [scores.sum(axis=1, dtype=float)]})
-
-    # All votes on a row meet in one slice of its fold, and there are enough slices to bound the size of each.
-    n_slices = math.ceil(examples.fold_sizes[0] * n_tops * width / _VOTES_PER_TASK)
-    means = (
-        vote_on_held_out_rows(examples, plan, variants)
-        .withColumn("slice", F.pmod("_draw", F.lit(n_slices)))
-        .groupBy("_fold", "slice")
-        .applyInArrow(add_scores, "fold int, n_rows long, totals array<double>")
-        # A fold's slices are added in the same order for every forest, so that equal forests tie exactly.
-        .repartition("fold")
-        .select("fold", "n_rows", F.posexplode("totals").alias("forest", "total"))
-        .groupBy("forest", "fold")
-        .agg(F.sum("total") / F.sum("n_rows"))
-    )
-    found = {(forest, fold): mean for forest, fold, mean in means.collect()}
-    return [[found[forest, fold] for fold in folds] for forest in range(len(forests))]
+            scores = -np.square(lowest + own[:, :, 0] / np.take(sizes, band) * unit - actual)
+        return pa.table({"forest": np.arange(len(band)), "total": scores.sum(axis=0, dtype=float)})
+
+    splitter = Splitter(rows.bins.grid(), n_classes, family[0].min_leaf_rows, limits)
+    groves = list(subtrees.plant_groves(rows, splitter, sizes[-1], family[0].seed, family[0].task_rows))
+    voters = min(sizes[-1], sum(grove.n_tasks + 2 * len(sizes) for grove in groves))
+    n_slices = subtrees.slices_for(rows.n_held_out, voters, width)
+    votes = reduce(DataFrame.union, (grove.votes(sizes, n_slices) for grove in groves))
+    totals = votes.groupBy("address").applyInArrow(add_scores, "forest bigint, total double")
+    # The slices are added in order, so that equal forests tie exactly.
+    total = F.aggregate(F.sort_array(F.collect_list("total")), F.lit(0.0), lambda first, second: first + second)
+    return {family[index]: score / rows.n_held_out for index, score in totals.groupBy("forest").agg(total).collect()}

@@ -1,129 +1,172 @@
-"""A fitted forest: predicting with it, ranking its features and storing it."""
+"""A fitted forest: predicting with it, explaining it and storing it."""
 
-import base64
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from functools import cached_property, reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell.functions.columns import named
 from siftwell.functions.matrices import to_lists, to_matrix
 from siftwell.models.base import Predictor
 from siftwell.models.features import FeatureEncoder
-from siftwell.models.forest.subtrees import SUBTREE_SCHEMA
-from siftwell.models.forest.top_trees import TopTrees
+from siftwell.models.forest import subtrees
+from siftwell.models.forest.bins import Bins, LabelScale
+from siftwell.models.forest.parcels import PARCELS, unpack
+from siftwell.models.forest.splits import WHOLE_SHARE
 from siftwell.models.forest.trees import Trees
 from siftwell.operators.lookup import Lookup
-from siftwell.scratch import checkpoint
+from siftwell.scratch import checkpoint, checkpoint_with_totals
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 
-# A cell of the subtree table is megabytes large, so the Parquet writer must look at its buffers after every row.
+# A cell of the table of parts is megabytes large, so the Parquet writer must look at its buffers after every row.
 _WRITER_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
-_PLAIN_FIELDS = ("top_gains", "n_trees", "n_classes", "n_bytes", "lowest", "highest")
+_PAIRS_PER_STEP = 2**15
 
 
 @dataclass(frozen=True)
 class Forest(Predictor):
-    """Top trees, and a table of ``n_bytes`` with the subtrees of each region.
+    """A table of ``n_bytes`` with the upper levels of each grove and the subtrees of each of its tasks.
 
     A row's class is the one with the highest mean share over the trees, and its number their mean value.
     """
 
-    tops: TopTrees
-    subtrees: DataFrame
-    top_gains: list[float]
+    parts: DataFrame
+    bins: Bins
+    scale: LabelScale
+    groves: list[int]
     n_trees: int
     n_classes: int
     n_bytes: int
-    lowest: float
-    highest: float
 
     def transform(self, df: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-        """Broadcast the subtrees if their measured size allows; otherwise bring the rows to them."""
-        rows = df.withColumn("_features", encoder.array("float"))
-        voted = self._vote_in_place(rows) if self.n_bytes <= MAX_BROADCAST_BYTES else self._vote_by_region(rows)
-        votes = F.col("_votes")
+        """Broadcast the trees if their measured size allows; otherwise bring the rows to the subtrees."""
+        rows = df.withColumn("_cells", self.bins.cells(encoder))
+        voted = self._vote_in_place(rows) if self.n_bytes <= MAX_BROADCAST_BYTES else self._vote_at_subtrees(rows)
+        votes, (lowest, highest, unit) = F.col("_votes"), self.scale
         if self.n_classes:
             prediction = (F.array_position(votes, F.array_max(votes)) - 1).cast("double")
         else:
-            prediction = F.least(F.greatest(votes[0] / self.n_trees, F.lit(self.lowest)), F.lit(self.highest))
-        return voted.withColumn("_prediction", prediction).drop("_features", "_votes")
-
-    def _regions(self) -> Column:
-        """The lot comes from the features, so that equal rows meet the same subtrees."""
-        return self.tops.regions_of(F.col("_features"), F.xxhash64("_features"))
+            prediction = F.least(lowest + votes[0] / self.n_trees * unit, F.lit(highest))
+        return voted.withColumn("_prediction", prediction).drop("_cells", "_votes")
+
+    def explain(self, df: DataFrame, encoder: FeatureEncoder, class_index: int) -> DataFrame:
+        """Add a class's ``probability``, its ``base_value``, and the ``contributions`` that lead from one to the other.
+
+        Each split on a row's way changes the class's share, and the change is credited to the split's column. There is
+        a contribution for each of ``encoder.columns``; they approximate Shapley values.
+        """
+        if self.n_bytes > MAX_BROADCAST_BYTES:
+            raise ValueError("Only a forest small enough to broadcast can be explained; limit its max_depth")
+        shared, grid, whole = self._broadcast, self.bins.grid(), self.n_trees * WHOLE_SHARE
+
+        @F.arrow_udf("probability double, base_value double, contributions array<double>")
+        def attribute(cells: pa.Array) -> pa.Array:
+            trees, cells = Trees(*shared.value), to_matrix(cells, grid.n_columns)
+            share, changes = trees.value[:, class_index].astype(float), np.zeros(cells.size)
+            for row, root in _pairs(len(cells), trees.roots):
+                for pair, node, child in trees.steps(grid, cells, row, root):
+                    credited = row[pair] * grid.n_columns + grid.column[trees.split[node]]
+                    np.add.at(changes, credited, share[child] - share[node])
+            changes, base = changes.reshape(cells.shape), np.full(len(cells), share[trees.roots].sum())
+            fields = [(base + changes.sum(axis=1)) / whole, base / whole, to_lists(changes / whole)]
+            return pa.StructArray.from_arrays(fields, ["probability", "base_value", "contributions"])
+
+        return df.withColumn("_why", attribute(self.bins.cells(encoder))).select("*", "_why.*").drop("_why")
 
     @cached_property
     def _broadcast(self) -> Broadcast:
-        """The node arrays of all subtrees, their roots, and where each region's roots begin among those."""
-        stored = sorted(self.subtrees.select("region", "trees").collect())
-        parts = [Trees.from_bytes(row.trees) for row in stored]
-        per_region = np.bincount([row.region for row in stored], [len(part.roots) for part in parts]).astype(int)
-        trees = Trees.concatenate(parts)
-        return self.subtrees.sparkSession.sparkContext.broadcast((tuple(trees), trees.roots, per_region))
+        """The whole trees: every subtree's root takes the place of the leaf that it continues."""
+        stored = self.parts.select("grove", "address", "trees").toArrow().to_pylist()
+        parts = {(row["grove"], row["address"]): Trees.from_bytes(row["trees"]) for row in stored}
+        whole = Trees.joined(list(parts.values()))
+        offsets = dict(zip(parts, np.cumsum([0, *(len(part.split) for part in parts.values())]), strict=False))
+        for (grove, task), part in parts.items():
+            if task != subtrees.FINAL:
+                upper = parts[grove, subtrees.FINAL]
+                leaves = offsets[grove, subtrees.FINAL] + subtrees.leaves_of_task(upper.split, upper.left, task)
+                roots = offsets[grove, task] + part.roots
+                whole.split[leaves], whole.left[leaves] = whole.split[roots], whole.left[roots]
+        roots = np.concatenate([offsets[g, subtrees.FINAL] + parts[g, subtrees.FINAL].roots for g in self.groves])
+        return self.parts.sparkSession.sparkContext.broadcast(tuple(whole._replace(roots=roots)))
 
     def _vote_in_place(self, rows: DataFrame) -> DataFrame:
-        shared, n_features, n_tops = self._broadcast, self.tops.n_features, len(self.tops.trees.roots)
-
-        @F.arrow_udf("array<double>")
-        def vote(features: pa.Array, regions: pa.Array) -> pa.Array:
-            arrays, roots, per_region = shared.value
-            trees, first_root = Trees(*arrays), np.cumsum(per_region) - per_region
-            x, votes = to_matrix(features, n_features), 0
-            for region in to_matrix(regions, n_tops).T:
-                start = roots[first_root[region] + np.arange(per_region[region[0]])[:, None]]
-                votes += trees.votes(trees.leaves(x, start))
+        shared, grid = self._broadcast, self.bins.grid()
+
+        @F.arrow_udf("array<bigint>")
+        def vote(cells: pa.Array) -> pa.Array:
+            trees, cells = Trees(*shared.value), to_matrix(cells, grid.n_columns)
+            votes = np.zeros((len(cells), trees.value.shape[1]), np.int64)
+            for row, root in _pairs(len(cells), trees.roots):
+                values = trees.value.take(trees.leaves(grid, cells, row, root), axis=0)
+                votes += values.reshape(-1, *votes.shape).sum(axis=0, dtype=np.int64)
             return to_lists(votes)
 
-        return rows.withColumn("_votes", vote("_features", self._regions()))
-
-    def _vote_by_region(self, rows: DataFrame) -> DataFrame:
-        """Meet rows and subtrees by region. A region that draws many rows is served by several tasks."""
-        n_features = self.tops.n_features
-
-        def vote(visits: pa.Table, subtrees: pa.Table) -> pa.Table:
-            trees = Trees.concatenate([Trees.from_bytes(part) for part in sorted(subtrees["trees"].to_pylist())])
-            votes = trees.votes(trees.leaves(to_matrix(visits["_features"], n_features)))
-            return visits.select(["_row", "top"]).append_column("votes", to_lists(votes))
-
-        numbered = checkpoint(rows.withColumns({"_row": F.monotonically_increasing_id(), "_regions": self._regions()}))
-        visits = numbered.select("_row", "_features", F.posexplode("_regions").alias("top", "region"))
-        tasks = F.ceil(F.count("*") / self.tops.task_rows).alias("tasks")
-        demand = Lookup.measure(visits.groupBy("region").agg(tasks)).side
-        visits = visits.join(demand, "region").withColumn("task", F.pmod(F.xxhash64("_row"), "tasks"))
-        copies = self.subtrees.select("region", "trees").join(demand, "region")
-        copies = copies.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
-        meetings = visits.groupBy("region", "task").cogroup(copies.groupBy("region", "task"))
-        votes = meetings.applyInArrow(vote, "_row long, top int, votes array<double>")
-        totals = votes.groupBy("_row").agg(self._repeatable_sum(F.col("votes")).alias("_votes"))
-        return numbered.join(totals, "_row").drop("_row", "_regions")
-
-    def _repeatable_sum(self, votes: Column) -> Column:
-        """Class shares have few enough digits to add up exactly in any order. Numbers are added top after top."""
-        if self.n_classes:
-            return F.array(*(F.sum(votes[index]) for index in range(self.n_classes)))
-        return F.array(sum(F.sum(F.when(F.col("top") == top, votes[0])) for top in range(len(self.tops.trees.roots))))
+        return rows.withColumn("_votes", vote("_cells"))
+
+    def _vote_at_subtrees(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_row", F.monotonically_increasing_id())
+        numbered, found = checkpoint_with_totals(rows, n=F.count("*"))
+        visitors = numbered.select(named(cells="_cells", row="_row", label="0L", actual="0D", held_out="true"))
+        width = max(self.n_classes, 1)
+        n_slices = subtrees.slices_for(found["n"], self.n_trees // len(self.groves) + 1, width)
+        votes = reduce(DataFrame.union, (self._votes_of_grove(visitors, grove, n_slices) for grove in self.groves))
+        totals = F.array(*(F.sum(F.col("votes")[index]) for index in range(width)))
+        return numbered.join(votes.groupBy("_row").agg(totals.alias("_votes")), "_row").drop("_row")
+
+    def _votes_of_grove(self, visitors: DataFrame, grove: int, n_slices: int) -> DataFrame:
+        """Meet rows and subtrees by task. Subtrees that draw many rows are copied to several tasks."""
+        grid, width, parts = self.bins.grid(), max(self.n_classes, 1), self.parts.where(F.col("grove") == grove)
+        stored = parts.where(F.col("address") == subtrees.FINAL).select("trees").first()[0]
+        upper = parts.sparkSession.sparkContext.broadcast(tuple(Trees.from_bytes(stored)))
+
+        def vote(key: tuple, visits: pa.Table, own: pa.Table) -> pa.Table:
+            task, records = key[0].as_py(), unpack(visits, subtrees.visit_record(grid))
+            below = None if task == subtrees.FINAL else Trees.from_bytes(own["trees"][0].as_py())
+            return subtrees.cast_votes(grid, Trees(*upper.value), task, below, records, 0 * records["row"], n_slices)
+
+        def count(parcels: pa.Table) -> pa.Table:
+            row, _, votes = subtrees.counted_votes(parcels, width)
+            return pa.table({"_row": row, "votes": to_lists(votes)})
+
+        visits = subtrees.send_to_subtrees(visitors, grid, upper, None, spare_tasks=1)
+        task_bytes = subtrees.ROWS_PER_TASK * subtrees.visit_record(grid).itemsize
+        copies = F.ceil(F.sum(F.length("content")) / task_bytes).alias("copies")
+        demand = Lookup.measure(visits.groupBy("address").agg(copies)).side
+        visits = visits.join(demand, "address").withColumn("copy", F.pmod(F.xxhash64("content"), "copies"))
+        copied = parts.join(demand, "address").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        meetings = visits.groupBy("address", "copy").cogroup(copied.groupBy("address", "copy"))
+        votes = meetings.applyInArrow(vote, PARCELS).groupBy("address")
+        counted = checkpoint(votes.applyInArrow(count, "_row bigint, votes array<bigint>"))
+        upper.destroy()
+        return counted
 
     def importances(self) -> np.ndarray:
-        parts = self.subtrees.select(F.posexplode("gains").alias("feature", "gain"))
-        gains = np.add(self.top_gains, [gain for _, gain in sorted(parts.groupBy("feature").sum("gain").collect())])
+        parts = self.parts.select(F.posexplode("gains").alias("feature", "gain"))
+        gains = np.array([gain for _, gain in sorted(parts.groupBy("feature").sum("gain").collect())])
         return gains / (gains.sum() or 1)
 
     def save(self, folder: str) -> dict:
-        self.subtrees.write.options(**_WRITER_OPTIONS).parquet(folder)
-        tops = {
-            "trees": base64.b64encode(self.tops.trees.to_bytes()).decode(),
-            "task_rows": self.tops.task_rows,
-            "n_features": self.tops.n_features,
-        }
-        return {"tops": tops, **{name: getattr(self, name) for name in _PLAIN_FIELDS}}
+        self.parts.write.options(**_WRITER_OPTIONS).parquet(folder)
+        plain = {name: getattr(self, name) for name in ("scale", "groves", "n_trees", "n_classes", "n_bytes")}
+        return {"bins": asdict(self.bins), **plain}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, document: dict) -> Self:
-        tops = TopTrees(**document["tops"] | {"trees": Trees.from_bytes(base64.b64decode(document["tops"]["trees"]))})
-        return cls(**document | {"tops": tops, "subtrees": spark.read.schema(SUBTREE_SCHEMA).parquet(folder)})
+        parts = spark.read.schema(subtrees.PART_SCHEMA).parquet(folder)
+        bins, scale = Bins(**document["bins"]), LabelScale(*document["scale"])
+        return cls(**document | {"parts": parts, "bins": bins, "scale": scale})
+
+
+def _pairs(n_rows: int, roots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every row with every root, tree after tree, a few trees at a time."""
+    step = _PAIRS_PER_STEP // max(n_rows, 1) + 1
+    for first in range(0, len(roots) if n_rows else 0, step):
+        some = roots[first : first + step]
+        yield np.tile(np.arange(n_rows), len(some)), some.repeat(n_rows)

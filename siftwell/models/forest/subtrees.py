@@ -1,138 +1,202 @@
-"""The shuffle that hands each region of a forest its rows, and what a task does with them."""
+"""Below the upper levels: bringing rows to the task that has their subtree, growing it there, and collecting votes.
 
-from collections.abc import Callable, Iterator, Sequence
+A *grove* is as many trees as have upper levels small enough to broadcast together. In those, the ``left`` of a leaf
+is the task that has its subtree, or ``FINAL`` if it has none.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.matrices import to_lists, to_matrix
-from siftwell.models.examples import Examples
-from siftwell.models.forest.growing import Grower
-from siftwell.models.forest.top_trees import TopTrees, features_per_split, grow_top_trees
-from siftwell.models.forest.trees import Limits, Trees
+from siftwell.functions.matrices import scramble, starts_run
+from siftwell.models.forest.bins import BinnedRows
+from siftwell.models.forest.levels import Bootstrap, grow_upper_levels, visit
+from siftwell.models.forest.parcels import PARCELS, pack, unpack
+from siftwell.models.forest.splits import Splits, Splitter
+from siftwell.models.forest.trees import LEAF, Grid, Trees
 
-SUBTREE_SCHEMA = "region int, trees binary, gains array<double>, lowest double, highest double"
+FINAL = -1
+MAX_UPPER_NODES = 2**20
+ROWS_PER_TASK = 2**19
+PART_SCHEMA = "grove int, address bigint, trees binary, gains array<double>"
+_ROWS_PER_STEP = 2**14
+_SUMS_PER_NODE = 2**25
+_VOTES_PER_TASK = 2**22
 
-# A row is shuffled once per top tree, so a few of them share the forest's trees.
-_TOPS_PER_FOREST = 8
-_MAX_CELLS_PER_TASK = 2**24
-_MAX_TASKS = 100_000
 
-# Small trees are grown several at a time, up to about this many rows, to spread NumPy's cost per call.
-_ROWS_PER_BATCH = 2**16
+@dataclass(frozen=True)
+class Grove:
+    """Trees whose upper levels are grown: their ``nodes``, with all that growth needs, and as trees, ``upper``."""
 
+    rows: BinnedRows
+    splitter: Splitter
+    bootstrap: Bootstrap
+    first_tree: int
+    n_tasks: int
+    nodes: Broadcast
+    upper: Broadcast
 
-@dataclass(frozen=True)
-class ForestPlan:
-    """A forest for each of the held-out ``folds``: the top trees of all, and how many trees grow under each."""
-
-    tops: TopTrees
-    top_gains: np.ndarray
-    folds: Sequence[int]
-    trees_per_top: list[int]
-    n_classes: int
-    features_per_split: int
-    seed: int
-
-
-def plan_forests(
-    examples: Examples, folds: Sequence[int], sizes: Sequence[int], limits: Limits, task_rows: int, seed: int
-) -> ForestPlan:
-    """Grow the top trees. A forest of any of the ``sizes`` consists of all trees under its first so many top trees."""
-    even_shares = (max(sizes) * top // _TOPS_PER_FOREST for top in range(_TOPS_PER_FOREST))
-    trees_per_top = np.diff(sorted({*even_shares, *sizes})).tolist()
-    task_rows = min(task_rows, _MAX_CELLS_PER_TASK // (examples.n_features + examples.n_classes * max(trees_per_top)))
-    held_out = [fold for fold in folds for _ in trees_per_top]
-    tops, gains = grow_top_trees(examples, held_out, limits, task_rows, seed)
-    top_gains = np.tile(trees_per_top, len(folds)) @ gains
-    return ForestPlan(tops, top_gains, folds, trees_per_top, examples.n_classes, features_per_split(examples), seed)
-
-
-def grow_subtrees(examples: Examples, plan: ForestPlan, limits: Limits) -> DataFrame:
-    """Every ``region``'s ``trees``, a few per row, with their ``gains`` per feature and the range of their values."""
-    return _per_region(examples, plan, lambda task: task.subtrees(limits), SUBTREE_SCHEMA)
-
-
-def vote_on_held_out_rows(examples: Examples, plan: ForestPlan, variants: Sequence[Limits]) -> DataFrame:
-    """Per held-out row and ``top`` tree, the summed ``votes`` under each of the variants. No subtree is kept."""
-    vote_type = "float" if plan.n_classes else "double"
-    schema = f"_fold int, _draw long, _label double, top long, votes array<{vote_type}>"
-    return _per_region(examples, plan, lambda task: task.held_out_votes(variants), schema)
-
-
-class _RegionTask:
-    """One region's rows, in an order that does not depend on the shuffle, so that a repeated task grows equal trees."""
-
-    def __init__(self, plan: ForestPlan, rows: pa.Table):
-        self._plan, self._number = plan, rows["region"][0].as_py()
-        self._region = plan.tops.region(self._number)
-        forest, top = divmod(self._region.top, len(plan.trees_per_top))
-        self._n_trees = plan.trees_per_top[top]
-        is_held_out = rows["_fold"].to_numpy() == plan.folds[forest]
-        training, self._held_out = rows.filter(~is_held_out).sort_by("_draw"), rows.filter(is_held_out)
-        self._labels = training["_label"].to_numpy()
-        x = to_matrix(training["_features"], plan.tops.n_features)
-        self._grower = Grower(x, self._labels, plan.n_classes, plan.features_per_split)
-
-    def subtrees(self, limits: Limits) -> pa.Table:
-        shared = {"region": np.int32(self._number), "lowest": self._labels.min(), "highest": self._labels.max()}
-        batches = [{"trees": trees.to_bytes(), "gains": gains, **shared} for trees, gains in self._grow(limits)]
-        return pa.Table.from_pylist(batches)
-
-    def held_out_votes(self, variants: Sequence[Limits]) -> pa.Table:
-        x, above = to_matrix(self._held_out["_features"], self._plan.tops.n_features), self._region.values_above
-        votes = {
-            variant: np.tile(above[variant.max_depth] * self._n_trees, (len(x), 1))
-            for variant in variants
-            if variant.max_depth < len(above)
-        }
-        deeper = [variant for variant in variants if variant not in votes]
-        for min_leaf_rows in {variant.min_leaf_rows for variant in deeper}:
-            votes |= self._shared_votes(x, [variant for variant in deeper if variant.min_leaf_rows == min_leaf_rows])
-        vote_type = np.float32 if self._plan.n_classes else np.float64
-        return (
-            self._held_out.select(["_fold", "_draw", "_label"])
-            .append_column("top", pa.array(np.full(len(x), self._region.top)))
-            .append_column("votes", to_lists(np.hstack([votes[variant] for variant in variants], dtype=vote_type)))
-        )
+    def subtrees(self) -> DataFrame:
+        """A row of ``PART_SCHEMA`` for each task's finished subtrees."""
+        splitter, nodes, first_tree = self.splitter, self.nodes, self.first_tree
+
+        def finish(parcels: pa.Table) -> pa.Table:
+            task = parcels["address"][0].as_py()
+            trees, gains = _finish(splitter, nodes.value, task, unpack(parcels, visit_record(splitter.grid)))
+            return part(first_tree, task, trees, gains)
 
-    def _shared_votes(self, x: np.ndarray, variants: list[Limits]) -> dict[Limits, np.ndarray]:
-        """Votes under variants of one ``min_leaf_rows``, whose trees are all the same trees cut short.
+        return self._by_task(self.rows.table.where("NOT held_out"), 1, finish, PART_SCHEMA)
 
-        Under each variant the rows go on from where the stricter ones left them.
+    def votes(self, sizes: Sequence[int], n_slices: int) -> DataFrame:
+        """Parcels of votes on the held-out rows, from the tasks that grow the subtrees, which are then forgotten.
+
+        Votes are kept apart by *band*: the first of the ascending forest ``sizes`` that includes the voting tree.
         """
-        votes = dict.fromkeys(sorted(variants, key=lambda variant: (variant.max_depth, -variant.min_split_rows)), 0)
-        for trees, _ in self._grow(Limits.loosest(variants)):
-            reached = {}
-            for variant in votes:
-                on_the_way = [nodes for stricter, nodes in reached.items() if stricter.is_within(variant)]
-                start = reduce(np.maximum, on_the_way) if on_the_way else None
-                reached[variant] = trees.cut_short(self._own(variant)).leaves(x, start)
-                votes[variant] += trees.votes(reached[variant])
-        return votes
-
-    def _own(self, limits: Limits) -> Limits:
-        return limits.below(len(self._region.values_above))
-
-    def _grow(self, limits: Limits) -> Iterator[tuple[Trees, np.ndarray]]:
-        at_once = max(1, _ROWS_PER_BATCH // len(self._labels))
-        for first in range(0, self._n_trees, at_once):
-            random = np.random.default_rng([self._plan.seed, self._number, first])
-            yield self._grower.grow(min(at_once, self._n_trees - first), self._own(limits), random)
-
-
-def _per_region(
-    examples: Examples, plan: ForestPlan, work: Callable[[_RegionTask], pa.Table], schema: str
+        splitter, nodes, upper, first_tree = self.splitter, self.nodes, self.upper, self.first_tree
+
+        def finish_and_vote(parcels: pa.Table) -> pa.Table:
+            task, records = parcels["address"][0].as_py(), unpack(parcels, visit_record(splitter.grid))
+            training, visitors = (records.compress(mask) for mask in (records["weight"] > 0, records["weight"] == 0))
+            subtrees = _finish(splitter, nodes.value, task, training)[0] if task >= 0 else None
+            bands = np.searchsorted(sizes, first_tree + nodes.value["tree"][visitors["leaf"]], side="right")
+            return cast_votes(splitter.grid, Trees(*upper.value), task, subtrees, visitors, bands, n_slices)
+
+        leaves = nodes.value[nodes.value["left"] == FINAL]
+        final_visits = leaves["sums"][:, 0].sum() * self.rows.n_held_out / self.rows.n_training
+        return self._by_task(self.rows.table, math.ceil(final_visits / ROWS_PER_TASK) or 1, finish_and_vote, PARCELS)
+
+    def _by_task(self, rows: DataFrame, spare_tasks: int, work: Callable, schema: str) -> DataFrame:
+        parcels = send_to_subtrees(rows, self.splitter.grid, self.upper, self.bootstrap, spare_tasks)
+        dealt = parcels.withColumn("task", F.col("address").cast("int")).repartitionById(
+            max(self.n_tasks, spare_tasks), "task"
+        )
+        return dealt.groupBy("task").applyInArrow(work, schema)
+
+
+def plant_groves(rows: BinnedRows, splitter: Splitter, n_trees: int, seed: int, task_rows: int) -> Iterator[Grove]:
+    """Grow the upper levels of the trees, and deal their unfinished leaves out to tasks.
+
+    Where the upper levels end decides only who does the work. They have about four nodes per node that a task gets.
+    """
+    context = rows.table.sparkSession.sparkContext
+    widest = _SUMS_PER_NODE // (splitter.grid.n_columns * (2 + rows.n_classes))
+    node_rows = max(min(task_rows, widest), math.ceil(4 * rows.n_training / MAX_UPPER_NODES))
+    per_grove = max(1, MAX_UPPER_NODES * node_rows // (4 * rows.n_training))
+    seeds = scramble(scramble(np.full(n_trees, seed % 2**64, np.uint64)) + np.arange(1, n_trees + 1, dtype=np.uint64))
+    for first in range(0, n_trees, per_grove):
+        bootstrap = Bootstrap(seeds[first : first + per_grove], rows.first_draw)
+        nodes = grow_upper_levels(rows, splitter, bootstrap, node_rows)
+        is_leaf, weight = nodes["split"] == LEAF, nodes["sums"][:, 0]
+        unfinished = np.flatnonzero(is_leaf & splitter.may_split(nodes) & (weight <= node_rows))
+        unfinished = unfinished[np.argsort(nodes["tree"][unfinished], kind="stable")]
+        loads, cores = weight[unfinished], context.defaultParallelism
+        n_tasks = max(math.ceil(loads.sum() / ROWS_PER_TASK), min(cores, math.ceil(loads.sum() / 2**16)), 1)
+        nodes["left"][is_leaf] = FINAL
+        nodes["left"][unfinished] = (np.cumsum(loads) - loads) // (loads.sum() // n_tasks + 1)
+        upper = tuple(splitter.trees(nodes, len(bootstrap.seeds)))
+        yield Grove(rows, splitter, bootstrap, first, n_tasks, context.broadcast(nodes), context.broadcast(upper))
+
+
+def part(grove: int, task: int, trees: Trees, gains: np.ndarray) -> pa.Table:
+    """One row of ``PART_SCHEMA``."""
+    return pa.table({"grove": np.int32([grove]), "address": [task], "trees": [trees.to_bytes()], "gains": [gains]})
+
+
+def leaves_of_task(split: np.ndarray, left: np.ndarray, task: int) -> np.ndarray:
+    """The leaves of the upper levels whose subtrees a task has, in the order of their roots."""
+    return np.flatnonzero((split == LEAF) & (left == task))
+
+
+def visit_record(grid: Grid) -> np.dtype:
+    """A row at a leaf of the upper levels. One without weight has its ``row`` number and the bits of its target."""
+    cells = ("cells", grid.cell_type, (grid.n_columns,))
+    return np.dtype([("row", np.int64), ("label", np.int64), ("leaf", np.int32), ("weight", np.uint8), cells])
+
+
+def send_to_subtrees(
+    rows: DataFrame, grid: Grid, upper: Broadcast, bootstrap: Bootstrap | None, spare_tasks: int
 ) -> DataFrame:
-    """Send every row to its region under each top tree, and give each region a task of its own."""
-    return (
-        examples.encoded("float")
-        .withColumn("region", F.explode(plan.tops.regions_of(F.col("_features"), F.col("_draw"))))
-        .repartitionById(min(plan.tops.n_regions, _MAX_TASKS), "region")
-        .groupBy("region")
-        .applyInArrow(lambda rows: work(_RegionTask(plan, rows)), schema)
-    )
+    """Parcels of visits for each task. Visits to final leaves are spread over spare tasks, numbered from -1 down."""
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = Trees(*upper.value)
+        for batch in batches:
+            numbers, labels, actual = (batch[name].to_numpy().view(np.int64) for name in ("row", "label", "actual"))
+            for row, cells, weight, leaf in visit(batch, grid, trees, bootstrap):
+                records, task = np.empty(len(row), visit_record(grid)), trees.left[leaf]
+                records["row"], records["label"] = np.where(weight, [0 * row, labels[row]], [numbers[row], actual[row]])
+                records["leaf"], records["weight"], records["cells"] = leaf, weight, cells
+                needed = (task != FINAL) | (weight == 0)
+                address = np.where(task == FINAL, FINAL - records["row"] % spare_tasks, task)
+                yield pack(address[needed], records.compress(needed))
+
+    return rows.mapInArrow(send, PARCELS)
+
+
+def _finish(splitter: Splitter, upper: np.ndarray, task: int, records: np.ndarray) -> tuple[Trees, np.ndarray]:
+    """A task's subtrees, grown a few at a time so that their rows stay in the processor's cache."""
+    leaves = leaves_of_task(upper["split"], upper["left"], task)
+    records = records.take(np.argsort(records["leaf"], kind="stable"))
+    offsets = np.append(np.searchsorted(records["leaf"], leaves), len(records))
+    trees, gains = [], 0
+    for first, end in pairwise([*np.flatnonzero(starts_run(offsets[:-1] // _ROWS_PER_STEP)), len(leaves)]):
+        node = np.arange(end - first).repeat(np.diff(offsets[first : end + 1]))
+        nodes = _grow_in_task(splitter, upper[leaves[first:end]], node, records[offsets[first] : offsets[end]])
+        trees.append(splitter.trees(nodes, end - first))
+        gains += splitter.gains(nodes)
+    return Trees.joined(trees), gains
+
+
+def _grow_in_task(splitter: Splitter, roots: np.ndarray, node: np.ndarray, records: np.ndarray) -> np.ndarray:
+    cells, sums = records["cells"].copy(), splitter.row_sums(records["label"], records["weight"])
+    row = np.arange(len(records))
+
+    def find_splits(levels: list[np.ndarray], due: np.ndarray, every_feature: bool) -> Splits:
+        nonlocal row, node
+        if len(levels) > 1 and not every_feature:
+            is_split = levels[-2]["split"] != LEAF
+            row, node = row[is_split[node]], node[is_split[node]]
+            node = 2 * (np.cumsum(is_split) - 1)[node] + splitter.grid.goes_right(levels[-2]["split"][node], cells, row)
+        own, place = row[due[node]], node[due[node]]
+        found = splitter.histogram(levels[-1], place, cells.take(own, axis=0), sums.take(own, axis=1), every_feature)
+        return splitter.best_splits(levels[-1], found)
+
+    return splitter.grow(roots, find_splits, splitter.may_split)
+
+
+def cast_votes(
+    grid: Grid, upper: Trees, task: int, subtrees: Trees | None, visitors: np.ndarray, bands: np.ndarray, n_slices: int
+) -> pa.Table:
+    """Parcels, one per slice of the rows, of lines that hold a row, a band, its target and its summed leaf values."""
+    trees, leaf = upper, visitors["leaf"]
+    if subtrees is not None:
+        start = subtrees.roots[np.searchsorted(leaves_of_task(upper.split, upper.left, task), leaf)]
+        trees, leaf = subtrees, subtrees.leaves(grid, visitors["cells"].copy(), np.arange(len(leaf)), start)
+    lines = _add_votes(np.column_stack([visitors["row"], bands, visitors["label"]]), trees.value, leaf)
+    return pa.table(pack(lines[:, 0] % n_slices, lines))
+
+
+def slices_for(n_rows: int, n_trees: int, width: int) -> int:
+    """Enough slices of the rows for a task to hold all votes on one."""
+    return math.ceil(n_rows * n_trees * (3 + width) / _VOTES_PER_TASK) or 1
+
+
+def counted_votes(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a slice, their targets, and their ``width`` votes; one line per row and band, in that order."""
+    lines = unpack(parcels, (np.int64, 3 + width))
+    totals = _add_votes(lines[:, :3], lines[:, 3:], np.arange(len(lines)))
+    return totals[:, 0], totals[:, 2].view(np.float64), totals[:, 3:]
+
+
+def _add_votes(voted_on: np.ndarray, values: np.ndarray, choice: np.ndarray) -> np.ndarray:
+    order = np.lexsort((voted_on[:, 1], voted_on[:, 0]))
+    firsts = np.flatnonzero(starts_run(voted_on[order, 0]) | starts_run(voted_on[order, 1]))
+    sums = np.add.reduceat(values.take(choice[order], axis=0), firsts, dtype=np.int64)
+    return np.hstack([voted_on[order[firsts]], sums])

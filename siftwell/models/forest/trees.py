@@ -1,138 +1,85 @@
-"""Decision trees as arrays of nodes, the form in which a task passes a batch of rows through many trees at once."""
+"""Decision trees as flat arrays, and the way of rows through them."""
 
 import io
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from siftwell.functions.matrices import gather
+LEAF = -1
 
-# Rows that have reached a leaf stay on it, and are set aside only after this many steps.
-_STEPS = 3
 
+class Grid(NamedTuple):
+    """For each cell its ``column``, its ``feature`` (-1 for text that sets no dummy) and that feature's ``first`` cell.
 
-@dataclass(frozen=True)
-class Limits:
-    """When a tree stops growing."""
+    A split is named by a cell, and sends to the left the rows from its feature's first cell up to that one.
+    """
 
-    max_depth: float = math.inf
-    min_leaf_rows: int = 1
-    min_split_rows: int = 2
+    column: np.ndarray
+    feature: np.ndarray
+    first: np.ndarray
 
-    @classmethod
-    def loosest(cls, variants: Sequence[Self]) -> Self:
-        """The limits of a tree that grows at least as far as under any of the variants."""
-        return cls(
-            max(variant.max_depth for variant in variants),
-            min(variant.min_leaf_rows for variant in variants),
-            min(variant.min_split_rows for variant in variants),
-        )
+    @property
+    def n_columns(self) -> int:
+        """The number of cells in a row."""
+        return int(self.column[-1]) + 1
 
-    def is_within(self, other: Self) -> bool:
-        """Whether a tree cut short by these limits is part of the same tree cut short by the others."""
-        return self.max_depth <= other.max_depth and self.min_split_rows >= other.min_split_rows
+    @property
+    def n_features(self) -> int:
+        """The number of numbers and dummies."""
+        return int(self.feature.max()) + 1
 
-    def below(self, levels: int) -> Self:
-        """The limits for a subtree whose root lies that many levels down."""
-        return replace(self, max_depth=self.max_depth - levels)
+    @property
+    def cell_type(self) -> np.dtype:
+        """The narrowest signed type that holds any cell."""
+        return np.min_scalar_type(-len(self.column))
 
-    def allow_split(self, depth: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Whether nodes of the given depths and row counts may be split."""
-        return (depth < self.max_depth) & (rows >= max(self.min_split_rows, 2 * self.min_leaf_rows))
+    def goes_right(self, split: np.ndarray, cells: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """For pairs of a split and a row of the matrix ``cells``, whether the row goes to the right."""
+        own = cells.take(row * cells.shape[1] + self.column.take(split))
+        return (own > split) | (own < self.first.take(split))
 
 
 class Trees(NamedTuple):
-    """The nodes of several trees, every parent before its children.
+    """Per node: its ``split``, its ``left`` child, after which the right one follows, and its ``value`` in integers."""
 
-    A row goes to node ``left`` if its ``feature`` is at most ``threshold``, else to ``left + 1``. In a leaf ``left`` is
-    0 and the threshold infinite. ``rows`` counts a node's training rows and ``value`` holds their mean target, or their
-    class shares.
-    """
-
-    feature: np.ndarray
-    threshold: np.ndarray
+    roots: np.ndarray
+    split: np.ndarray
     left: np.ndarray
-    depth: np.ndarray
-    rows: np.ndarray
     value: np.ndarray
 
     @classmethod
-    def allocate(cls, n_nodes: int, n_classes: int, max_rows: int) -> Self:
-        """Room for nodes, which are leaves until they are split."""
-        return cls(
-            feature=np.zeros(n_nodes, np.int16),
-            threshold=np.full(n_nodes, np.inf, np.float32),
-            left=np.zeros(n_nodes, np.int32),
-            depth=np.zeros(n_nodes, np.int32),
-            rows=np.zeros(n_nodes, np.int32 if max_rows < 2**31 else np.int64),
-            value=np.zeros((n_nodes, max(n_classes, 1))),
-        )
-
-    @classmethod
-    def concatenate(cls, parts: Sequence[Self]) -> Self:
-        """The trees of all parts, in their order."""
-        offsets = accumulate((len(part.left) for part in parts[:-1]), initial=0)
-        moved = (
-            part._replace(left=np.where(part.left > 0, part.left + offset, 0))
-            for part, offset in zip(parts, offsets, strict=True)
-        )
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """The trees of all parts in one set of arrays."""
+        offsets = np.cumsum([0, *(len(part.split) for part in parts[:-1])], dtype=np.int32)
+        moved = (p._replace(roots=p.roots + by, left=p.left + by) for p, by in zip(parts, offsets, strict=True))
         return cls(*map(np.concatenate, zip(*moved, strict=True)))
 
-    @property
-    def roots(self) -> np.ndarray:
-        """The first node of each tree."""
-        return np.flatnonzero(self.depth == 0)
-
-    def split(self, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray) -> None:
-        """Give each of the nodes the unused nodes ``left`` and ``left + 1`` as its children."""
-        self.feature[nodes], self.threshold[nodes], self.left[nodes] = feature, threshold, left
-        self.depth[left] = self.depth[left + 1] = self.depth[nodes] + 1
-
-    def first(self, n_nodes: int) -> Self:
-        """The nodes that are in use."""
-        return type(self)(*(array[:n_nodes] for array in self))
-
-    def cut_short(self, limits: Limits) -> Self:
-        """The trees as they would be with a smaller depth or a larger ``min_split_rows``."""
-        is_kept = limits.allow_split(self.depth, self.rows)
-        return self._replace(left=self.left * is_kept, threshold=np.where(is_kept, self.threshold, np.inf))
-
-    def leaves(self, x: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-        """The leaf that each row of ``x`` reaches, one line per tree. ``start`` gives nodes on their way."""
-        if start is None:
-            start = np.repeat(self.roots[:, None], len(x), axis=1)
-        reached, cells = start.flatten(), x.ravel()
-        row_starts = np.tile(np.arange(len(x)) * x.shape[1], len(start))
-        moving = np.flatnonzero(gather(self.left, reached) > 0)
-        while len(moving):
-            at, own_start = gather(reached, moving), gather(row_starts, moving)
-            for _ in range(_STEPS):
-                goes_right = gather(cells, own_start + gather(self.feature, at)) > gather(self.threshold, at)
-                np.maximum(at, gather(self.left, at) + goes_right, out=at)
-            reached[moving] = at
-            moving = moving.compress(gather(self.left, at) > 0)
-        return reached.reshape(start.shape)
-
-    def votes(self, leaves: np.ndarray) -> np.ndarray:
-        """Each row's sum, over the trees, of the values at its ``leaves``."""
-        total = np.zeros((leaves.shape[1], self.value.shape[1]))
-        for of_tree in leaves:
-            total += self.value.take(of_tree, axis=0)
-        return total
-
     def to_bytes(self) -> bytes:
-        """The arrays in NumPy's file format, for a binary column."""
-        buffer = io.BytesIO()
-        for array in self:
-            np.save(buffer, array)
-        return buffer.getvalue()
+        """The arrays in NumPy's own format, which holds no code."""
+        np.savez(content := io.BytesIO(), *self)
+        return content.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Self:
         """The inverse of :meth:`to_bytes`."""
-        buffer = io.BytesIO(content)
-        return cls(*(np.load(buffer) for _ in cls._fields))
+        return cls(*np.load(io.BytesIO(content)).values())
+
+    def steps(self, grid: Grid, cells: np.ndarray, row: np.ndarray, node: np.ndarray) -> Iterator[tuple]:
+        """Walk pairs of a row and a start node down. Each step gives the pairs that move, from where and to where."""
+        pair = np.arange(len(node))
+        while len(pair):
+            split = self.split.take(node)
+            if (split == LEAF).any():
+                moving = np.flatnonzero(split != LEAF)
+                pair, row, node, split = (values.take(moving) for values in (pair, row, node, split))
+            child = self.left.take(node) + grid.goes_right(split, cells, row)
+            yield pair, node, child
+            node = child
+
+    def leaves(self, grid: Grid, cells: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Where each pair of a row and a start node ends."""
+        reached = node.copy()
+        for pair, _, child in self.steps(grid, cells, row, node):
+            reached[pair] = child
+        return reached

@@ -9,30 +9,32 @@ from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.columns import double_sql
+from siftwell.functions.columns import constant
 from siftwell.models.base import Learner, Predictor
+from siftwell.models.conjugate_gradients import smallest_weights
 from siftwell.models.examples import Examples
 from siftwell.models.features import FeatureEncoder
-from siftwell.models.spark_ml import SparkMlPredictor, training_vectors
 from siftwell.models.sums import RowSums
 from siftwell.models.target import REGRESSION
 
-# The sums grow with the square of the features; beyond this many, Spark ML's iterative solver takes over.
+# The sums grow with the square of the features; beyond this many, the same weights are found in several passes.
 MAX_DIRECT_FEATURES = 1024
 _ROWS_FOR_ORIGIN = 101
 _MIN_ROWS_PER_TASK = 250_000
 
 
-def weighted_sum(weights: Sequence[str], encoder: FeatureEncoder) -> Column:
-    """The features times their weights, given in SQL, plus the last one. Adding pairwise keeps the sum shallow."""
-    terms = [f"{weight} * {feature}" for weight, feature in zip(weights, [*encoder.features_sql(), "1"], strict=True)]
+def weighted_sum(weights: Column, encoder: FeatureEncoder) -> Column:
+    """The features times an array of weights, plus its last element. Adding pairwise keeps the sum shallow."""
+    terms = [weights[position] * F.expr(number) for position, number in enumerate(encoder.numbers_sql())]
+    for first, dummy in zip(encoder.first_dummies, encoder.dummies.numbers(), strict=True):
+        terms.append(F.when(dummy > 0, F.get(weights, first + dummy - 1)).otherwise(0.0))
+    terms.append(F.element_at(weights, -1))
     while len(terms) > 1:
-        terms = [f"({' + '.join(terms[index : index + 2])})" for index in range(0, len(terms), 2)]
-    return F.expr(terms[0])
+        terms = [sum(terms[index + 1 : index + 2], terms[index]) for index in range(0, len(terms), 2)]
+    return terms[0]
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class LinearPredictor(Predictor):
     intercept: float
 
     def transform(self, df: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-        weights = [double_sql(weight) for weight in (*self.weights, self.intercept)]
+        weights = constant([*self.weights, self.intercept], "array<double>")
         return df.withColumn("_prediction", weighted_sum(weights, encoder))
 
     def save(self, folder: str) -> dict:
@@ -77,7 +79,7 @@ class FoldSums:
             parts = (rows[np.maximum(folds, 0) == fold] for fold in range(n_folds))
             return np.stack([part.T @ part for part in parts])
 
-        sums = RowSums(examples.encoded(min_rows_per_task=_MIN_ROWS_PER_TASK), width)
+        sums = RowSums(examples.encoded(examples.encoder.array(), _MIN_ROWS_PER_TASK), width)
         return cls(origin, sums.total(products, (n_folds, width + 2, width + 2)))
 
     def folds_without(self, fold: int) -> list[int]:
@@ -124,8 +126,7 @@ class LeastSquares(Learner):
     def fit(self, examples: Examples) -> Predictor:
         self.require_problem(examples, REGRESSION)
         if examples.n_features > MAX_DIRECT_FEATURES:
-            estimator = LinearRegression(solver="l-bfgs", maxIter=1000, tol=1e-10)
-            return SparkMlPredictor.fit(estimator, training_vectors(examples))
+            return LinearPredictor(*smallest_weights(examples))
         sums = FoldSums.measure(examples)
         return sums.fit(range(len(sums.products)))
 

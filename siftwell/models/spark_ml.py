@@ -64,9 +64,6 @@ class SparkMlPredictor(Predictor):
         model_class = getattr(classification, document["class"], None) or getattr(regression, document["class"])
         return cls(model_class.read().session(spark).load(folder), document["mean_objective"])
 
-    def importances(self) -> np.ndarray | None:
-        return self.model.featureImportances.toArray() if hasattr(self.model, "featureImportances") else None
-
     def coefficients(self) -> np.ndarray | None:
         if isinstance(self.model, classification.LogisticRegressionModel):
             return np.column_stack([self.model.coefficientMatrix.toArray(), self.model.interceptVector.toArray()])

@@ -29,19 +29,22 @@ _NARROWING, _FINAL_WIDTH = 0.6, 0.01
 
 
 class _Kernel(NamedTuple):
-    """The radial kernel between rows and the landmarks."""
+    """The radial kernel between rows and the landmarks, all in the encoder's compact form."""
 
     landmarks: np.ndarray
     gamma: float
+    n_numbers: int
 
-    def basis(self, x: np.ndarray) -> np.ndarray:
+    def basis(self, rows: np.ndarray) -> np.ndarray:
         """Each row's similarity to every landmark, then a 1 for the intercept.
 
         Unlike a matrix product, ``einsum`` gives equal rows exactly equal results.
         """
-        x, landmarks = x - self.landmarks[0], self.landmarks - self.landmarks[0]
+        x, landmarks = ((points - self.landmarks[0])[:, : self.n_numbers] for points in (rows, self.landmarks))
         lengths = np.square(x).sum(axis=1)[:, None] + np.square(landmarks).sum(axis=1)
         distances = np.maximum(lengths - 2 * np.einsum("rf,fl->rl", x, landmarks.T.copy()), 0)
+        for own, theirs in zip(rows.T[self.n_numbers :, :, None], self.landmarks.T[self.n_numbers :], strict=True):
+            distances += (own != theirs) * (np.sign(own) + np.sign(theirs))
         return np.column_stack([np.exp(-self.gamma * distances), np.ones(len(x))])
 
 
@@ -61,15 +64,15 @@ class KernelPredictor(Predictor):
             scores = np.einsum("rl,ml->rm", kernel.basis(to_matrix(features, kernel.landmarks.shape[1])), weights)
             return pa.array(scores.argmax(axis=1).astype(float) if classifies else scores[:, 0])
 
-        return df.withColumn("_prediction", predict(encoder.array()))
+        return df.withColumn("_prediction", predict(encoder.compact()))
 
     def save(self, folder: str) -> dict:
         arrays = {"landmarks": self.kernel.landmarks.tolist(), "weights": self.weights.tolist()}
-        return {**arrays, "gamma": self.kernel.gamma, "classifies": self.classifies}
+        return {**self.kernel._asdict(), **arrays, "classifies": self.classifies}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, document: dict) -> Self:
-        kernel = _Kernel(np.array(document["landmarks"]), document["gamma"])
+        kernel = _Kernel(np.array(document["landmarks"]), document["gamma"], document["n_numbers"])
         return cls(kernel, np.array(document["weights"]), document["classifies"])
 
 
@@ -137,11 +140,13 @@ class SupportVectorMachine(Learner):
 
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[KernelPredictor]:
         landmarks, their_labels = examples.first_drawn(self.landmarks)
-        rows = examples.encoded().persist()
+        encoder, n_numbers = examples.encoder, len(examples.encoder.numbers)
+        rows = examples.encoded(encoder.compact()).persist()
         try:
-            sums = RowSums(rows, examples.n_features)
-            of_features, of_labels = _spreads(sums, landmarks.mean(), their_labels.mean())
-            kernel = _Kernel(landmarks, gamma=1 / (examples.n_features * of_features.std**2 or 1))
+            sums = RowSums(rows, len(encoder.columns))
+            typical = landmarks[:, :n_numbers].sum(axis=1).mean() / examples.n_features, their_labels.mean()
+            of_features, of_labels = _spreads(sums, n_numbers, len(encoder.dummies.names), *typical)
+            kernel = _Kernel(landmarks, 1 / (examples.n_features * of_features.std**2 or 1), n_numbers)
             intercept, scale = (0.0, 1.0) if examples.n_classes else of_labels
             start, classes = np.append(np.zeros(len(landmarks)), intercept), range(examples.n_classes) or [None]
             machines = [_Machine(fold, label, self.margin, start, scale or 1) for fold in folds for label in classes]
@@ -180,14 +185,17 @@ class _Spread(NamedTuple):
     std: float
 
 
-def _spreads(sums: RowSums, feature_origin: float, label_origin: float) -> list[_Spread]:
+def _spreads(sums: RowSums, n_numbers: int, n_dummies: int, origin: float, label_origin: float) -> list[_Spread]:
     """That of all feature values, then that of the labels, each summed about a typical value."""
 
     def powers(x: np.ndarray, labels: np.ndarray, _: np.ndarray) -> np.ndarray:
-        offsets = x - feature_origin, labels - label_origin
-        return np.array([[values.size, values.sum(), np.square(values).sum()] for values in offsets])
+        offsets = x[:, :n_numbers] - origin, labels - label_origin
+        totals = np.array([[values.size, values.sum(), np.square(values).sum()] for values in offsets])
+        n_set = np.count_nonzero(x[:, n_numbers:])
+        totals[0] += [len(x) * n_dummies - n_set, n_set] @ np.vander([-origin, 1 - origin], 3, increasing=True)
+        return totals
 
     return [
-        _Spread(float(origin + total / n), math.sqrt(max(squares / n - (total / n) ** 2, 0)))
-        for origin, (n, total, squares) in zip((feature_origin, label_origin), sums.total(powers, (2, 3)), strict=True)
+        _Spread(float(centre + total / n), math.sqrt(max(squares / n - (total / n) ** 2, 0)))
+        for centre, (n, total, squares) in zip((origin, label_origin), sums.total(powers, (2, 3)), strict=True)
     ]

@@ -9,7 +9,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.columns import require_columns
+from siftwell.functions.columns import require_choice, require_columns
 from siftwell.models.base import Learner, Predictor
 from siftwell.models.examples import Examples
 from siftwell.models.features import FeatureEncoder
@@ -56,6 +56,14 @@ class TrainedModel:
         prediction = F.when(is_complete, self.target.decode(F.col("_prediction")))
         return self.predictor.transform(df, self.encoder).withColumn(output, prediction).drop("_prediction")
 
+    def explain(self, df: DataFrame, label: str) -> DataFrame:
+        """Add a class's ``probability`` as a ``base_value`` plus the ``contributions`` of ``encoder.columns``."""
+        if not isinstance(self.predictor, Forest) or self.target.classes is None:
+            raise ValueError(f"Only a forest that predicts classes can be explained, not this {self.name} model")
+        require_columns(df, self.encoder.columns)
+        require_choice("class", label, self.target.classes)
+        return self.predictor.explain(df, self.encoder, self.target.classes.index(label))
+
     def feature_importances(self, top: int = 10) -> DataFrame:
         """``place``, ``feature`` and ``importance`` of the features that matter most; the shares of all sum to 1."""
         shares = self.predictor.importances()
@@ -86,9 +94,11 @@ class TrainedModel:
         """Store the model as JSON and Parquet, in place of an earlier one. Loading it runs no stored code.
 
         Large parts go to a new subfolder, and the document that names them is written last. A save that is stopped
-        therefore leaves the earlier model in force, and jobs that have loaded that one can go on using it.
+        therefore leaves the earlier model in force, and jobs that have loaded that one can go on using it. Older
+        parts are removed if this process wrote them; :func:`unused_parts` lists the others.
         """
-        parts = f"parts-{uuid.uuid4().hex}"
+        parts, replaced = f"parts-{uuid.uuid4().hex}", _stored_document(self.spark, path).get("parts")
+        files.make_folder(self.spark, f"{path}/{parts}")
         document = {
             "name": self.name,
             "parameters": self.parameters,
@@ -96,27 +106,42 @@ class TrainedModel:
             "encoder": asdict(self.encoder),
             "kind": type(self.predictor).__name__,
             "parts": parts,
-            "predictor": self.predictor.save(f"{path}/{parts}"),
+            "replaced_parts": replaced,
+            "predictor": self.predictor.save(f"{path}/{parts}/predictor"),
         }
         files.write_json(self.spark, f"{path}/{_DOCUMENT}", document)
+        for folder in unused_parts(self.spark, path):
+            files.remove_if_own(self.spark, folder)
         log.info("Saved the %s model at %s", self.name, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, pin: str | None = None) -> Self:
         """Read a saved model. A path without one is a ``FileNotFoundError``.
 
-        ``pin`` names a file that remembers which model the first such call found, so that later calls get the same
-        one even if another has been saved at the path since.
+        ``pin`` names a folder that keeps a copy of the model that the first such call found, so that later calls get
+        the same one whatever has been saved at the path since.
         """
-        is_pinned = pin is not None and files.exists(spark, pin)
-        document = files.read_json(spark, pin if is_pinned else f"{path}/{_DOCUMENT}")
-        if pin is not None and not is_pinned:
-            files.write_json(spark, pin, document)
+        if pin is not None:
+            if not _stored_document(spark, pin):
+                cls.load(spark, path).save(pin)
+            path = pin
+        document = files.read_json(spark, f"{path}/{_DOCUMENT}")
         return cls(
             spark,
             document["name"],
             document["parameters"],
             Target(**document["target"]),
             FeatureEncoder.from_document(document["encoder"]),
-            _PREDICTORS[document["kind"]].load(spark, f"{path}/{document['parts']}", document["predictor"]),
+            _PREDICTORS[document["kind"]].load(spark, f"{path}/{document['parts']}/predictor", document["predictor"]),
         )
+
+
+def unused_parts(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders that belong neither to the model at the path nor to the one before it, and may be expired."""
+    document = _stored_document(spark, path)
+    used = document.get("parts"), document.get("replaced_parts")
+    return [f"{path}/{name}" for name in files.entries(spark, path) if name.startswith("parts-") and name not in used]
+
+
+def _stored_document(spark: SparkSession, path: str) -> dict:
+    return files.read_json(spark, f"{path}/{_DOCUMENT}") if files.is_file(spark, f"{path}/{_DOCUMENT}") else {}

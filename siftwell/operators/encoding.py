@@ -13,12 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.cells import column_name, text_cells
-from siftwell.functions.columns import column, existing_columns, present_values, quoted, text_columns, text_sql
+from siftwell.functions.columns import (
+    column,
+    constant,
+    count_reached,
+    existing_columns,
+    present_values,
+    quoted,
+    text_columns,
+    text_sql,
+)
 from siftwell.operators.lookup import Lookup
 from siftwell.operators.ranking import number_rows
+from siftwell.scratch import checkpoint_with_totals
 
-MAX_CATEGORIES = 200_000
-MAX_DUMMY_COLUMNS = 2_000
+# A model carries the names of its categories, so they must fit in the memory of the process that submits its jobs.
+MAX_CATEGORY_BYTES = 256 * 2**20
+_BYTES_PER_ENTRY = 64
 
 
 def _categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,16 +43,17 @@ class DummyEncoder:
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str] | None = None, max_categories: int = MAX_CATEGORIES) -> Self:
+    def fit(cls, df: DataFrame, columns: Sequence[str] | None = None, max_bytes: int = MAX_CATEGORY_BYTES) -> Self:
         """Learn the categories of the columns, by default of all text columns."""
         columns = text_columns(df) if columns is None else existing_columns(df, columns)
-        found = _categories(df, columns).limit(max_categories + 1).collect() if columns else []
-        if len(found) > max_categories:
-            raise ValueError(
-                f"{columns} have over {max_categories} categories; leave out id-like columns or use CategoryIndex"
-            )
+        if not columns:
+            return cls({})
+        size = F.sum(F.octet_length("_value") + _BYTES_PER_ENTRY)
+        found, totals = checkpoint_with_totals(_categories(df, columns), n_bytes=size)
+        if (totals["n_bytes"] or 0) > max_bytes:
+            raise ValueError(f"The categories of {columns} take over {max_bytes} bytes; CategoryIndex has no limit")
         values = {name: [] for name in columns}
-        for position, value in sorted(found):
+        for position, value in sorted(found.collect()):
             values[columns[position]].append(value)
         return cls({name: ordered[1:] for name, ordered in values.items()})
 
@@ -58,6 +70,15 @@ class DummyEncoder:
             for value in values
         ]
 
+    def numbers(self) -> list[Column]:
+        """For each encoded column, which of its dummies a row sets, counted from 1; 0 for none."""
+        numbers = []
+        for source, values in self.categories.items():
+            value = column(source).cast("string")
+            nearest = count_reached(value, values, "string")
+            numbers.append(F.when(F.get(constant(values, "array<string>"), nearest - 1) == value, nearest).otherwise(0))
+        return numbers
+
     def column_names(self, df: DataFrame) -> list[str]:
         """The column that :meth:`transform` gives each dummy.
 
@@ -74,8 +95,6 @@ class DummyEncoder:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the encoded columns by one boolean column per dummy, after the other columns."""
-        if len(self.names) > MAX_DUMMY_COLUMNS:
-            raise ValueError(f"{len(self.names)} dummies are too many for columns; use CategoryIndex")
         others = [name for name in df.columns if name not in self.categories]
         # The names come from the data, so they must not pass through SQL text, where Spark would expand ${...}.
         return df.selectExpr(*map(quoted, others), *self.tests_sql()).toDF(*others, *self.column_names(df))
@@ -122,7 +141,8 @@ class CategoryIndex:
         """Add the ascending positions of the dummies that each row sets."""
         found = [f"_dummy_{index}" for index in range(len(self.columns))]
         for index, source in enumerate(self.columns):
-            of_column = self.dummies.side.where(f"_position = {index}")
-            of_column = of_column.selectExpr("_value AS _category", f"position AS {found[index]}")
+            # Measured by itself, a column with a few very common values is broadcast however large the others are.
+            of_column = self.dummies.table.where(f"_position = {index}")
+            of_column = Lookup.measure(of_column.selectExpr("_value AS _category", f"position AS {found[index]}")).side
             df = df.join(of_column, column(source).cast("string") == F.col("_category"), "left").drop("_category")
         return df.withColumn(output, present_values(map(F.col, found), "int")).drop(*found)

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from siftwell.functions.cells import per_column
 from siftwell.functions.columns import column, constant, require_columns, value_sql
 from siftwell.functions.draws import DEFAULT_SEED, draw
+from siftwell.operators.lookup import Lookup, join_on
 from siftwell.operators.quantiles import BUCKETS_PER_PASS, order_statistics
 from siftwell.operators.ranking import number_rows
 
 DEFAULT_TEST_SHARE = 0.2
 DEFAULT_FOLDS = 5
+# With more classes than fit into a plan, the table is sorted instead. Every row still ends in the same part.
 MAX_STRATA = 1_000
+_ROWS_PER_STRETCH = 2**20
 
 
 @dataclass(frozen=True)
@@ -35,8 +38,8 @@ class Strata:
     index: Column
 
     @classmethod
-    def count(cls, df: DataFrame, name: str | None) -> Self | None:
-        """The classes of a column in ascending order, missing last, or ``None`` beyond ``MAX_STRATA``.
+    def count(cls, df: DataFrame, name: str | None, limit: int) -> Self | None:
+        """The classes of a column in ascending order, missing last, or ``None`` if there are over ``limit``.
 
         Without a column the whole table is one class.
         """
@@ -44,8 +47,8 @@ class Strata:
             return cls([None], [df.count()], F.lit(0))
         value = F.expr(value_sql(df.schema[name]))
         counts = df.groupBy(value.alias("value")).count()
-        found = counts.selectExpr("value", "string(value) AS label", "count AS size").head(MAX_STRATA + 1)
-        if len(found) > MAX_STRATA:
+        found = counts.selectExpr("value", "string(value) AS label", "count AS size").head(limit + 1)
+        if len(found) > limit:
             return None
         found.sort(key=lambda row: (row.value is None, row.value))
         labels = [row.label for row in found]
@@ -66,13 +69,12 @@ def train_test_split(
     With ``stratify_by`` every class is less than one row from its proportional part of the test rows.
     """
     require_columns(df, [*key, *filter(None, [stratify_by])])
-    strata = Strata.count(df, stratify_by)
+    strata = Strata.count(df, stratify_by, MAX_STRATA)
     if strata is not None:
         return df.withColumn("split", split_column(df, key, strata, test_share, seed))
-    n_rows = df.count()
-    n_test = math.ceil(n_rows * _exact(test_share))
-    is_evenly_spaced = F.col("_place").cast("decimal(18)") * n_test % n_rows < n_test
-    return _lined_up(df, key, stratify_by, seed).withColumn("split", _split_name(is_evenly_spaced)).drop("_place")
+    rows, classes = _lined_up(df, stratify_by, draw(key, seed, "split"))
+    is_test = F.expr("_place - _start < _quota")
+    return _with_part(rows, _with_quotas(classes, test_share), "split", _split_name(is_test))
 
 
 def assign_folds(
@@ -83,13 +85,15 @@ def assign_folds(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add a random ``fold``. The folds' sizes differ by at most one, overall and within every class."""
+    _require_folds(folds)
     require_columns(df, [*key, *filter(None, [stratify_by])])
-    strata = Strata.count(df, stratify_by)
+    strata = Strata.count(df, stratify_by, MAX_STRATA)
     if strata is not None:
         sizes = fold_sizes(strata.sizes, folds)
         return df.withColumn("fold", part_number(df, draw(key, seed, "fold"), strata.index, sizes))
-    in_turn = (F.col("_place") % folds).cast("int")
-    return _lined_up(df, key, stratify_by, seed).withColumn("fold", in_turn).drop("_place")
+    own_sizes = (f"_size DIV {folds} + int(pmod({fold} - _start, {folds}) < _size % {folds})" for fold in range(folds))
+    passed = ((F.expr("_place - _start") >= border).cast("int") for border in accumulate(map(F.expr, own_sizes)))
+    return _with_part(*_lined_up(df, stratify_by, draw(key, seed, "fold")), "fold", sum(passed))
 
 
 def blank_cells(df: DataFrame, key: Sequence[str], shares: Mapping[str, float], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -123,8 +127,7 @@ def held_out_quotas(sizes: Sequence[int], share: float) -> list[int]:
 
 def fold_sizes(sizes: Sequence[int], folds: int) -> list[list[int]]:
     """Each class's rows per fold, as if class after class were dealt out like cards."""
-    if folds < 2:
-        raise ValueError(f"Cross-validation needs at least two folds, got {folds}")
+    _require_folds(folds)
     return [
         [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds)]
         for size, dealt in zip(sizes, accumulate(sizes, initial=0), strict=False)
@@ -171,9 +174,35 @@ def _buckets_near(ranks: list[list[int]], sizes: list[int]) -> Column:
     return sum(F.floor(F.greatest(F.least(far, F.lit(1)), F.lit(-1)) * BUCKETS_PER_PASS) for far in distances)
 
 
-def _lined_up(df: DataFrame, key: Sequence[str], stratify_by: str, seed: int) -> DataFrame:
-    """Number the rows class by class, for more classes than fit into a plan. This sorts the table."""
-    return number_rows(df, [F.expr(value_sql(df.schema[stratify_by])), draw(key, seed, "line")], "_place")
+def _lined_up(df: DataFrame, stratify_by: str, drawn: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_place`` by class and draw, and the classes with their ``_start`` and ``_size``."""
+    classed = df.withColumn("_class", F.expr(value_sql(df.schema[stratify_by])))
+    rows = number_rows(classed, [F.col("_class").asc_nulls_last(), drawn], "_place")
+    return rows, rows.groupBy("_class").agg(F.min("_place").alias("_start"), F.count("*").alias("_size"))
+
+
+def _with_quotas(classes: DataFrame, share: float) -> DataFrame:
+    """:func:`held_out_quotas` for a table of classes."""
+    n_rows = classes.agg(F.sum("_size")).first()[0]
+    total = math.ceil(n_rows * _exact(share))
+    scaled = f"CAST(_size AS DECIMAL(18)) * {total}"
+    parts = classes.selectExpr("*", f"{scaled} DIV {n_rows} AS _quota", f"{scaled} % {n_rows} AS _remainder")
+    ranked = number_rows(parts, [F.desc("_remainder"), "_start"], "_turn")
+    left = total - ranked.agg(F.sum("_quota")).first()[0]
+    return ranked.selectExpr(*classes.columns, f"_quota + int(_turn < {left}) AS _quota")
+
+
+def _with_part(rows: DataFrame, classes: DataFrame, name: str, part: Column) -> DataFrame:
+    """A class meets its rows in stretches, so that a very large one is no hot spot."""
+    covered = f"sequence(_start DIV {_ROWS_PER_STRETCH}, (_start + _size - 1) DIV {_ROWS_PER_STRETCH})"
+    lookup = Lookup.measure(classes.withColumn("_stretch", F.explode(F.expr(covered)))).side
+    placed = rows.withColumn("_stretch", F.expr(f"_place DIV {_ROWS_PER_STRETCH}"))
+    return join_on(placed, lookup, ["_class", "_stretch"]).withColumn(name, part).drop("_place", *lookup.columns)
+
+
+def _require_folds(folds: int) -> None:
+    if folds < 2:
+        raise ValueError(f"Cross-validation needs at least two folds, got {folds}")
 
 
 def _split_name(is_test: Column) -> Column:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import constant, quoted
-from siftwell.models.dataset import prepare_training_data
+from siftwell.models.dataset import MAX_CLASSES, prepare_training_data
 from siftwell.models.examples import Examples
 from siftwell.models.least_squares import FoldSums, LeastSquares, LinearPredictor, weighted_sum
 from siftwell.models.target import REGRESSION
 from siftwell.models.trained import TrainedModel
 from siftwell.operators.metrics import regression_metrics
 from siftwell.operators.missing import drop_missing
-from siftwell.operators.splitting import MAX_STRATA, Strata
+from siftwell.operators.splitting import Strata
 from siftwell.sources.experiments import ExperimentLog, Run
 from siftwell.sources.tables import small_table
 
@@ -29,9 +29,9 @@ def retrain_by_period(df: DataFrame, target: str, period: str, folder: str, expe
     are, one pass fits all the models and one tests them.
     """
     data = prepare_training_data(drop_missing(df, [period]), target, [period], test_share=0, problem=REGRESSION)
-    periods = Strata.count(data.rows, period)
+    periods = Strata.count(data.rows, period, MAX_CLASSES)
     if periods is None:
-        raise ValueError(f"{period!r} has over {MAX_STRATA} periods; use a coarser one")
+        raise ValueError(f"{period!r} has over {MAX_CLASSES} periods; use a coarser one")
     examples = replace(data.train, rows=data.rows.withColumn("_fold", periods.index), n_folds=len(periods.labels))
     sums = FoldSums.measure(examples)
     predictors = {index: sums.fit(range(index)) for index in range(1, examples.n_folds)}
@@ -52,10 +52,9 @@ def retrain_by_period(df: DataFrame, target: str, period: str, folder: str, expe
 def _test_on_own_period(examples: Examples, predictors: dict[int, LinearPredictor], period: str) -> list[Row]:
     """The metrics of every period but the first; each row looks up the weights of its own period."""
     lines = [None, *([*predictor.weights, predictor.intercept] for predictor in predictors.values())]
-    own_weights = [f"_weights[{position}]" for position in range(examples.n_features + 1)]
     outcomes = (
         examples.rows.where(F.col("_fold") > 0)
         .withColumn("_weights", constant(lines, "array<array<double>>")[F.col("_fold")])
-        .withColumns({"actual": F.col("_label"), "predicted": weighted_sum(own_weights, examples.encoder)})
+        .withColumns({"actual": F.col("_label"), "predicted": weighted_sum(F.col("_weights"), examples.encoder)})
     )
     return sorted(regression_metrics(outcomes, ["_fold", period]).collect())

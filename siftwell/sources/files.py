@@ -1,6 +1,7 @@
 """Folders and small documents on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import json
+import uuid
 from collections.abc import Iterable
 from typing import Any
 
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 # How the entries of a folder written by Spark begin: data files, then markers and checksums.
 SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS", ".spark-staging")
 
+_made_by_this_run: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its fully qualified form."""
@@ -69,23 +72,62 @@ def require_replaceable(spark: SparkSession, folder: str, prefixes: tuple[str, .
         raise FileExistsError(f"Refusing to replace {folder}: {foreign[0]!r} in it is not earlier output")
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small document, such as fitted statistics or a report, as one JSON file."""
-    content = json.dumps(document, indent=2, default=str).encode()
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it exists. Only one that was made here can be removed by :func:`remove_if_own`."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location) and file_system.mkdirs(location):
+        _made_by_this_run.add(location.toString())
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this process made it. Anything else may be in use elsewhere, and stays."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
+    if location.toString() in _made_by_this_run:
+        _made_by_this_run.discard(location.toString())
+        file_system.delete(location, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a small file. It gets its name only when it is complete, so a stop leaves the earlier file or none."""
+    file_system, location = _without_checksum_files(spark, path)
+    _, unfinished = locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}.unfinished")
+    stream = file_system.create(unfinished, False)
     try:
-        stream.write(content)
+        stream.write(text.encode())
     finally:
         stream.close()
+    _replace(spark, file_system, unfinished, location)
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Store a small document, such as fitted statistics or a report, as one JSON file."""
+    write_text(spark, path, json.dumps(document, indent=2, default=str))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document stored by :func:`write_json`."""
     require_path(spark, path)
-    file_system, location = locate(spark, path)
+    file_system, location = _without_checksum_files(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def _without_checksum_files(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop keeps a local file's checksum in a second file, and the two cannot be renamed in one step."""
+    file_system, location = locate(spark, path)
+    return file_system.getRawFileSystem() if location.toUri().getScheme() == "file" else file_system, location
+
+
+def _replace(spark: SparkSession, file_system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+    if file_system.isDirectory(target):
+        raise IsADirectoryError(target.toString())
+    if not file_system.rename(source, target):
+        # HDFS and object stores rename over an existing file only if asked to.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf()).rename(source, target, options)

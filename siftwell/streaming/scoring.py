@@ -24,7 +24,7 @@ def keep_latest_scores(
     models in one table. The stream holds no state: a late or repeated record loses when the table is read.
     """
     spark = stream.sparkSession
-    model = TrainedModel.load(spark, model_path, pin=f"{folder}/model.json")
+    model = TrainedModel.load(spark, model_path, pin=f"{folder}/model")
     schema = stream.select(*map(quoted, [*key, *version])).schema.add("predicted", model.target.spark_type)
     scores = KeyedTable(spark, f"{folder}/table", schema, key, version)
 

@@ -2,9 +2,12 @@
 
 import math
 import os
-from collections.abc import Callable, Iterable
+import time
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from types import ModuleType
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -14,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwell.session import build_session
+from siftwell.sources import files
 from siftwell.sources.tables import small_table
 
 NAN = float("nan")
@@ -54,6 +58,21 @@ def features_of(df: pd.DataFrame) -> pd.DataFrame:
     return pd.get_dummies(df, drop_first=True).astype(float)
 
 
+def assert_logged(logged: pytest.LogCaptureFixture, text: str) -> None:
+    """Counts are logged by a thread of their own, shortly after the action that took them."""
+    deadline = time.monotonic() + 30
+    while text not in logged.text and time.monotonic() < deadline:
+        time.sleep(0.02)
+    assert text in logged.text
+
+
+@contextmanager
+def stopped_before_commit() -> Iterator[None]:
+    """The block is stopped when it has written a small file but not yet given it its name."""
+    with mock.patch.object(files, "_replace", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -71,7 +71,7 @@ def test_dummies_follow_the_other_columns_and_skip_the_first_category(spark):
 
 def test_too_many_categories_for_a_plan_are_refused(spark):
     with pytest.raises(ValueError, match="CategoryIndex"):
-        DummyEncoder.fit(spark.range(20).selectExpr("string(id) AS s"), max_categories=10)
+        DummyEncoder.fit(spark.range(20).selectExpr("string(id) AS s"), max_bytes=1000)
 
 
 def test_a_category_index_too_large_to_broadcast_gives_the_same_positions(spark, monkeypatch):
@@ -90,6 +90,14 @@ def test_sparse_vectors_hold_the_same_features_as_arrays(spark):
     assert rows.where(vector_to_array("vector") == encoder.array()).count() == 123
 
 
+def test_compact_rows_number_the_dummy_that_they_set(spark):
+    values = ["", "B", "a", "é", "😀", "\uffff", '"']
+    encoder = FeatureEncoder.fit(table(spark, "s string", values), ["s"])
+    rows = table(spark, "s string", [*values, None, "unseen"]).select("s", encoder.compact()[0])
+    known = [(value, float(place)) for place, value in enumerate(sorted(values))]
+    assert_rows(rows, [*known, (None, 0.0), ("unseen", 0.0)])
+
+
 def test_the_eleventh_value_makes_a_regression(spark):
     df = spark.range(2000).selectExpr(
         "CASE id WHEN 0 THEN -0D WHEN 1 THEN double('NaN') ELSE id % 10 END AS ten",

@@ -1,4 +1,4 @@
-"""Forests on tables several times larger than a task may hold, here made so by a small ``task_rows``."""
+"""Forests: every split against a search of all cuts, and the same trees however the work is divided."""
 
 from dataclasses import replace
 
@@ -6,26 +6,27 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from siftwell.functions.matrices import scramble
 from siftwell.models.dataset import prepare_training_data
 from siftwell.models.evaluation import evaluate
-from siftwell.models.forest import RandomForest, model, score_forests
-from siftwell.models.forest.subtrees import grow_subtrees, plan_forests
-from siftwell.models.forest.trees import Trees
-from siftwell.models.spark_ml import SparkMlPredictor
+from siftwell.models.examples import NOTHING_HELD_OUT
+from siftwell.models.forest import RandomForest, levels, model, score_forests, subtrees
+from siftwell.models.forest.bins import BinnedRows
+from siftwell.models.forest.splits import WHOLE_SHARE
+from siftwell.models.forest.trees import LEAF, Trees
 from siftwell.models.trained import TrainedModel
 from tests.helpers import assert_rows, numbers_table, rows_of
 
-TASK_ROWS = 400
-SMALL_TASKS = RandomForest(trees=16, task_rows=TASK_ROWS)
+SMALL_TASKS = RandomForest(trees=16, task_rows=400)
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """Two features decide and two are noise. A third of the rows are copies of one."""
+    """Two features decide and three are noise. A third of the rows are copies of one."""
     a, b, c, d = features = np.random.default_rng(5).normal(size=(4, 3000))
     features[:, :1000] = 0.25
-    columns = {"id": np.arange(3000), "a": a, "b": b, "c": c, "d": d, "corner": (a > 0) * 2 + (b > 0), "height": a + b}
-    return numbers_table(spark, **columns).cache()
+    columns = {"id": np.arange(3000), "a": a, "b": b, "c": c, "corner": (a > 0) * 2 + (b > 0), "height": a + b}
+    return numbers_table(spark, d=np.sign(d).astype(str), **columns).cache()
 
 
 @pytest.fixture(scope="module", params=[("corner", "height"), ("height", "corner")], ids=["classes", "number"])
@@ -39,14 +40,66 @@ def forest(data):
     return TrainedModel.fit(SMALL_TASKS, data.train)
 
 
-def test_regions_are_bounded_and_hold_every_row_once_per_top_tree(data, forest):
-    tops = forest.predictor.tops
-    regions = tops.regions_of(F.col("_features"), F.col("_draw"))
-    sizes = data.train.encoded("float").select(F.posexplode(regions)).groupBy("pos", "col").count().toPandas()
-    assert sorted(sizes.col) == list(range(tops.n_regions)) and tops.trees.depth.max() > 1
-    assert sizes["count"].max() < 1.2 * TASK_ROWS
-    assert sizes.groupby("pos")["count"].sum().tolist() == [data.train.size] * 8
-    assert [tops.region(number).top for number in sizes.col] == sizes.pos.tolist()
+def whole_trees(fitted) -> Trees:
+    return Trees(*fitted._broadcast.value)
+
+
+@pytest.mark.parametrize(
+    ("n_classes", "settings"),
+    [(0, {}), (0, {"max_depth": 3}), (0, {"min_leaf_rows": 4}), (3, {}), (3, {"min_split_rows": 10})],
+)
+def test_every_node_takes_the_best_allowed_cut(spark, n_classes, settings):
+    """For classes, that is the best cut of the feature taken; and a node stays a leaf only if no feature has one."""
+    random = np.random.default_rng(4)
+    a, few, text = random.normal(size=150), random.integers(5, size=150), random.choice(list("pqr"), 150)
+    a[:20], few[:20], text[:20] = a[0], few[0], text[0]
+    signal = a + few * (text == "q") + random.normal(size=150)
+    labels = np.floor(signal) % n_classes if n_classes else signal
+    table = numbers_table(spark, id=np.arange(150), a=a, few=few, same=np.ones(150), text=text, y=labels)
+    examples = prepare_training_data(table, "y", ["id"], test_share=0).train
+    learner = RandomForest(trees=2, task_rows=60, **settings)
+    fitted = learner.fit(examples)
+
+    known = examples.rows.withColumn("cells", fitted.bins.cells(examples.encoder)).orderBy("id").toPandas()
+    trees, grid, cells = whole_trees(fitted), fitted.bins.grid(), np.stack(known.cells)
+    x, gains = np.column_stack([a, few, np.ones(150), text == "q", text == "r"]), np.zeros(5)
+    targets = np.eye(n_classes)[labels.astype(int)] if n_classes else labels[:, None]
+
+    def impurity(weights):
+        return weights @ np.square(targets - np.average(targets, axis=0, weights=weights)).sum(axis=1)
+
+    def check(node, weights, depth):
+        def gain(goes_left):
+            sides = weights * goes_left, weights * ~goes_left
+            is_allowed = min(side.sum() for side in sides) >= learner.min_leaf_rows
+            return impurity(weights) - sum(map(impurity, sides)) if is_allowed else 0
+
+        value = fitted.scale.lowest + trees.value[node] * (1 / WHOLE_SHARE if n_classes else fitted.scale.unit)
+        np.testing.assert_allclose(value, np.average(targets, axis=0, weights=weights), atol=2e-5)
+        best = [max(gain(column <= cut) for cut in np.unique(column[weights > 0])) for column in x.T]
+        is_stopped = depth == learner.limits.max_depth or weights.sum() < learner.min_split_rows
+        if trees.split[node] == LEAF:
+            assert is_stopped or max(best) < 1e-9
+            return
+        right = grid.goes_right(np.full(150, trees.split[node]), cells, np.arange(150))
+        feature = grid.feature[trees.split[node]]
+        assert not is_stopped and gain(~right) == pytest.approx(best[feature] if n_classes else max(best))
+        gains[feature] += gain(~right)
+        check(trees.left[node], weights * ~right, depth + 1)
+        check(trees.left[node] + 1, weights * right, depth + 1)
+
+    seeds = scramble(scramble(np.full(2, learner.seed, np.uint64)) + np.uint64([1, 2]))
+    samples = levels.Bootstrap(seeds, known._draw.min()).weights(np.arange(2), known._draw.to_numpy())
+    for root, sample in zip(trees.roots, samples, strict=True):
+        check(root, sample.astype(int), 0)
+    np.testing.assert_allclose(fitted.importances(), gains / gains.sum(), atol=1e-9)
+
+
+def test_bootstrap_weights_are_independent_poisson_counts():
+    draws = np.random.default_rng(1).integers(-(2**63), 2**63, 50_000)
+    weights = levels.Bootstrap(scramble(np.uint64([1, 2, 3])), 0).weights(np.arange(3), draws)
+    np.testing.assert_allclose(np.cov(weights), np.eye(3), atol=0.03)
+    np.testing.assert_allclose([weights.mean(), (weights == 0).mean()], [1, 1 / np.e], atol=0.01)
 
 
 def test_the_forest_predicts_held_out_rows_from_the_right_features(data, forest):
@@ -56,60 +109,70 @@ def test_the_forest_predicts_held_out_rows_from_the_right_features(data, forest)
     assert shares["a"] + shares["b"] > 0.8 and sum(shares.values()) == pytest.approx(1)
 
 
-def test_a_saved_forest_too_large_to_broadcast_predicts_exactly_the_same(spark, rows, forest, tmp_path, monkeypatch):
-    in_place = rows_of(forest.predict(rows))
-    assert len({row[-1] for row in in_place if row[0] < 1000}) == 1
-    forest.save(tmp_path)
+def test_the_size_of_tasks_does_not_change_the_forest(rows, data, forest):
+    default = TrainedModel.fit(RandomForest(trees=16), data.train)
+    assert_rows(default.predict(rows), forest.predict(rows), tolerance=0)
+    np.testing.assert_allclose(default.predictor.importances(), forest.predictor.importances())
+
+
+def test_the_plans_of_a_huge_table_give_the_same_forest(spark, rows, data, forest, tmp_path, monkeypatch):
+    """Two groves, histograms merged in stages, and a saved forest too large to broadcast."""
+    in_place = rows_of(forest.predict(rows).select("id", "predicted"))
+    assert len({predicted for key, predicted in in_place if key < 1000}) == 1
+    monkeypatch.setattr(subtrees, "MAX_UPPER_NODES", 64)
+    monkeypatch.setattr(subtrees, "ROWS_PER_TASK", 4000)
+    monkeypatch.setattr(levels, "FAN_IN", 2)
+    monkeypatch.setattr(levels, "_SUMS_PER_TASK", 4000)
     monkeypatch.setattr(model, "MAX_BROADCAST_BYTES", 0)
-    assert_rows(TrainedModel.load(spark, tmp_path).predict(rows), in_place, tolerance=0)
+    TrainedModel.fit(replace(SMALL_TASKS, task_rows=1200), data.train).save(tmp_path)
+    loaded = TrainedModel.load(spark, tmp_path)
+    assert loaded.predictor.groves == [0, 8]
+    assert_rows(loaded.predict(rows).select("id", "predicted"), in_place, tolerance=0)
 
 
 def test_neither_the_layout_nor_the_test_rows_change_the_forest(rows, data, forest):
     is_test = F.col("split") == "test"
     altered = data.rows.withColumn("a", F.when(is_test, 99).otherwise(F.col("a"))).repartition(5)
     again = prepare_training_data(altered.select("id", *"abcd", forest.target.name), forest.target.name, ["id"])
-    assert_rows(TrainedModel.fit(SMALL_TASKS, again.train).predict(rows), forest.predict(rows), tolerance=0)
+    assert_rows(TrainedModel.fit(RandomForest(trees=16), again.train).predict(rows), forest.predict(rows), tolerance=0)
 
 
-def test_shared_scores_equal_those_of_walking_each_forest_by_itself(data):
+def test_shared_scores_equal_those_of_fitting_each_forest_by_itself(data):
     examples = data.train.with_folds(2)
-    variants = [(16, None, 2), (8, None, 2), (16, 1, 2), (16, 6, 2), (8, 6, 20), (16, None, 20)]
-    forests = [replace(SMALL_TASKS, trees=n, max_depth=depth, min_split_rows=split) for n, depth, split in variants]
-
-    plan = plan_forests(examples, [0, 1], [8, 16], SMALL_TASKS.limits, TASK_ROWS, SMALL_TASKS.seed)
-    subtrees = grow_subtrees(examples, plan, SMALL_TASKS.limits).collect()
-    regions = F.explode(plan.tops.regions_of(F.col("_features"), F.col("_draw")))
-    visits = examples.encoded("float").withColumn("region", regions).toPandas()
-
-    def score(forest: RandomForest, fold: int) -> float:
-        held_out = visits[visits._fold == fold]
-        labels = held_out.groupby("_draw")._label.first()
-        votes = np.zeros((len(labels), max(examples.n_classes, 1)))
-        for part in subtrees:
-            (top, above), here = plan.tops.region(part.region), held_out[held_out.region == part.region]
-            if top // 8 == fold and top % 8 < forest.trees / 2 and len(here):
-                trees = Trees.from_bytes(part.trees).cut_short(forest.limits.below(len(above)))
-                own = trees.votes(trees.leaves(np.stack(here._features)))
-                stops_above = forest.limits.max_depth < len(above)
-                votes[labels.index.get_indexer(here._draw)] += 2 * above[forest.max_depth] if stops_above else own
-        if examples.n_classes:
-            return (votes.argmax(axis=1) == labels).mean()
-        return -np.square(votes[:, 0] / forest.trees - labels).mean()
-
-    expected = [[score(forest, fold) for fold in (0, 1)] for forest in forests]
-    np.testing.assert_allclose(score_forests(examples, forests), expected)
-
-
-def test_shallow_trees_on_many_rows_are_left_to_spark_ml(spark, rows, data, tmp_path):
-    shallow = TrainedModel.fit(RandomForest(trees=10, max_depth=5, task_rows=64), data.train)
-    assert isinstance(shallow.predictor, SparkMlPredictor)
-    overall = evaluate(shallow, data.test).overall
-    assert overall.get("accuracy", overall.get("r2")) > 0.9
-    shallow.save(tmp_path)
-    assert_rows(TrainedModel.load(spark, tmp_path).predict(rows), shallow.predict(rows), tolerance=0)
-
-
-@pytest.mark.parametrize("setting", [{"trees": 0}, {"max_depth": 0}, {"min_split_rows": 1}, {"task_rows": 10**8}])
+    variants = [(16, None, 1, 2), (8, 1, 1, 2), (8, 6, 1, 20), (5, None, 4, 2)]
+    forests = [RandomForest(*variant, task_rows=400) for variant in variants]
+    for forest, (_, shared) in zip(forests, score_forests(examples, forests), strict=True):
+        fitted = TrainedModel.fit(replace(forest, task_rows=10_000), examples.without(1))
+        overall = evaluate(fitted, examples.rows.where("_fold = 1")).overall
+        assert shared == pytest.approx(overall.get("accuracy") or -overall["mse"], rel=1e-9)
+
+
+def test_every_tree_draws_its_own_root(data):
+    trees = whole_trees(RandomForest(max_depth=1).fit(data.train))
+    assert len(np.unique(trees.value[trees.roots], axis=0)) == 100 and len(np.unique(trees.split[trees.roots])) > 5
+
+
+def test_a_thin_slice_of_many_rows_is_cut_off(spark):
+    columns = ["id", "rand(1) AS a", "rand(9) AS b", "10 * int(a > 0.97) + b / 100 AS y"]
+    table = spark.range(0, 120_000, 1, 4).selectExpr(columns)
+    examples = prepare_training_data(table, "y", ["id"], test_share=0).train.with_folds(2)
+    assert min(RandomForest(trees=10, max_depth=3).cross_validate(examples)) > -0.2
+
+
+def test_a_node_whose_drawn_features_are_constant_draws_on(spark):
+    table = spark.range(200).selectExpr("id", "id % 2 AS x", *(f"0 AS flat_{n}" for n in range(8)), "id % 2 AS y")
+    fitted = RandomForest(trees=20).fit(prepare_training_data(table, "y", ["id"]).train)
+    assert (whole_trees(fitted).split != LEAF).sum() == 20
+
+
+def test_huge_values_with_a_tiny_spread_and_rare_values_are_told_apart(spark):
+    columns = ["1700000000 + id % 50 AS epoch", "IF(id = 7, -1, IF(id = 8, 1, 0)) AS rare", "int(id % 50 > 20) AS y"]
+    data = prepare_training_data(spark.range(4000).selectExpr("id", *columns), "y", ["id"], test_share=0)
+    cells = np.stack(BinnedRows.of(data.train, NOTHING_HELD_OUT, 256).table.toPandas().cells)
+    assert [len(np.unique(column)) for column in cells.T] == [50, 3]
+
+
+@pytest.mark.parametrize("setting", [{"trees": 0}, {"max_depth": 0}, {"min_split_rows": 1}, {"task_rows": 0}])
 def test_impossible_parameters_are_errors(setting):
     with pytest.raises(ValueError, match="must"):
         RandomForest(**setting)

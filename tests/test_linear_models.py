@@ -104,6 +104,17 @@ def test_the_iterative_solver_for_many_features_finds_the_same_weights(spark, mo
     np.testing.assert_allclose(LeastSquares().fit(examples).coefficients(), direct, atol=1e-6)
 
 
+def test_collinear_features_get_the_smallest_weights_at_any_width(spark, monkeypatch):
+    a, noise = np.random.default_rng(7).normal(size=(2, 200))
+    kind = np.arange(200) % 4
+    columns = {"a": a + 1e4, "b": 10 * a, "same": np.ones(200), "kind": kind.astype(str), "again": (-kind).astype(str)}
+    y = 101 * a + kind**2 + noise
+    examples = prepare_training_data(numbers_table(spark, **columns, y=y), "y", test_share=0).train
+    weights, _ = smallest_least_squares(features_of(pd.DataFrame(columns)), y)
+    monkeypatch.setattr(least_squares, "MAX_DIRECT_FEATURES", 1)
+    np.testing.assert_allclose(LeastSquares().fit(examples).weights, weights, atol=1e-6)
+
+
 def test_sums_over_many_tasks_are_added_in_stages(spark, monkeypatch):
     monkeypatch.setattr(sums, "FAN_IN", 2)
     rows = spark.range(0, 6, 1, 9).selectExpr("array(double(id)) AS _features", "1D AS _label", "0 AS _fold")
@@ -153,6 +164,16 @@ def test_the_kernel_machine_learns_what_no_line_can(spark, tmp_path):
         assert machine.feature_importances().collect() == []
 
 
+def test_the_kernel_of_compact_rows_is_that_of_their_dummies(spark):
+    rows = spark.range(60).selectExpr("id", "sin(id) AS x", "string(nullif(id % 7, 3)) AS s", "id % 2 AS y")
+    examples = prepare_training_data(rows, "y", ["id"], test_share=0).train
+    kernel, encoder = SupportVectorMachine().fit(examples).kernel, examples.encoder
+    both_forms = examples.rows.orderBy("_draw").select(encoder.compact(), encoder.array()).collect()
+    compact, dense = map(np.array, zip(*both_forms, strict=True))
+    expected = np.exp(-np.square(dense[:, None] - dense).sum(axis=2) / (dense.shape[1] * dense.var()))
+    np.testing.assert_allclose(kernel.basis(compact)[:, :-1], expected)
+
+
 def exact_machine(gram: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, float]:
     """A weight per row and the intercept, from the dual problem, improved a pair of rows at a time."""
     dual, slope = np.zeros(len(side)), side.copy()

@@ -76,15 +76,20 @@ def test_sizes_are_exact_on_millions_of_rows(spark):
     assert_rows(folds.groupBy("fold").count(), [(0, 3_333_334), (1, 3_333_334), (2, 3_333_333)])
 
 
-@pytest.mark.parametrize("max_strata", [splitting.MAX_STRATA, 3])
-def test_rare_and_missing_classes_are_stratified_however_many(spark, monkeypatch, max_strata):
-    monkeypatch.setattr(splitting, "MAX_STRATA", max_strata)
+def test_rare_and_missing_classes_are_stratified_alike_however_many(spark, monkeypatch):
     df = spark.range(203).selectExpr("id", "nullif(int(log2(id + 1)), 5) AS label")
     split = splitting.train_test_split(df, ["id"], stratify_by="label").toPandas()
     assert_stratified(split.label, split.split)
     folds = splitting.assign_folds(df, ["id"], stratify_by="label").toPandas()
     assert_even_folds(folds.label, folds.fold)
 
+    monkeypatch.setattr(splitting, "MAX_STRATA", 3)
+    monkeypatch.setattr(splitting, "_ROWS_PER_STRETCH", 16)
+    for divide, expected in ((splitting.train_test_split, split), (splitting.assign_folds, folds)):
+        found = divide(df, ["id"], stratify_by="label")
+        assert found.columns == list(expected.columns)
+        assert_rows(found.drop("label"), expected.drop(columns="label").itertuples(index=False))
+
 
 @pytest.mark.parametrize(
     ("n_rows", "share", "n_test"), [(0, 0.2, 0), (1, 0.2, 1), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)]

@@ -12,7 +12,7 @@ from siftwell.models.trained import TrainedModel
 from siftwell.sources.exports import LoadedRecords
 from siftwell.streaming import deliveries, ingest, monitors, scoring
 from siftwell.streaming.runner import stream_table
-from tests.helpers import NAN, assert_rows, table
+from tests.helpers import NAN, assert_rows, stopped_before_commit, table
 
 
 @pytest.fixture
@@ -96,6 +96,8 @@ def test_a_watching_job_keeps_its_table_current(deliver, job):
 
 def test_alerts_keep_their_fences_and_are_raised_once(spark, deliver, job):
     watch = partial(monitors.alert_on_outliers, columns=["x"], key=["id"], folder=job)
+    with stopped_before_commit():
+        watch(deliver("id int, x int", [(0, 1)]), table(spark, "x int", [500]))
     watch(deliver("id int, x int", [(1, 50), (2, 2)]), table(spark, "x int", [0, 1, 2, 3, 4])).finish()
     alerts = watch(deliver("id int, x int", [(1, 50), (3, 7), (4, None)]), table(spark, "x int", [0, 900])).finish()
     assert_rows(alerts, [(1, "x", 50.0, -2.0, 6.0), (3, "x", 7.0, -2.0, 6.0)])
