@@ -6,8 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftwell.models.dataset import PROBLEMS
 from siftwell.operators.missing import STRATEGIES
 from siftwell.operators.quality import quality_report
+from siftwell.operators.splitting import DEFAULT_TEST_SHARE
 from siftwell.operators.validation import validate
 from siftwell.plans.cleaning import validate_and_clean
 from siftwell.plans.customers import study_high_value_customers
@@ -26,7 +28,9 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 
 def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return parse_once(spark, options.input) if options.format == "csv" else spark.read.parquet(options.input)
+    if options.format == "parquet":
+        return spark.read.parquet(options.input)
+    return parse_once(spark, options.input, options.quarantine, options.multiline)
 
 
 def _sample(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -64,8 +68,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare three models, tune the forest, evaluate it on held-out rows and save it."""
-    table = _read(spark, options)
-    run = train_best_model(table, options.target, options.output, options.key, options.exclude, options.missing)
+    settings = {name: getattr(options, name) for name in ("key", "exclude", "missing", "test_share", "problem")}
+    run = train_best_model(_read(spark, options), options.target, options.output, **settings)
     if options.experiment_log:
         ExperimentLog(spark, options.experiment_log).record([run.as_experiment(options.target)])
     print(as_text(run.summary()))
@@ -99,6 +103,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         if reads_table:
             added.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="that of the input")
+            added.add_argument("--quarantine", metavar="PATH", help="where broken CSV records go instead of failing")
+            added.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
         return added
 
     def add_columns(command: argparse.ArgumentParser, flag: str, meaning: str, default: tuple | None = None) -> None:
@@ -121,6 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     train = add(_train, "input", "output")
     train.add_argument("--target", required=True)
     train.add_argument("--missing", choices=STRATEGIES, default="drop", help="what to do about missing numbers")
+    train.add_argument("--test-share", type=float, default=DEFAULT_TEST_SHARE, help="the share of rows to hold out")
+    train.add_argument("--problem", choices=PROBLEMS, default="auto", help="by default the target decides")
     train.add_argument("--experiment-log", metavar="PATH", help="a log to add this run to")
     add_columns(train, "--key", "what identifies a row; without it the table is sorted once", ())
     add_columns(train, "--exclude", "columns that are no features", ())

@@ -1,9 +1,16 @@
 """What the text of a CSV field means: missing markers, typed values and the narrowest type that fits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 # Field contents that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
+# Those, and the ones that spreadsheets and C runtimes write.
+ALL_MISSING_MARKERS = (
+    *MISSING_MARKERS,
+    *("#N/A", "#N/A N/A", "#NA", "<NA>", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
 
 # The accepted spelling of each type, narrowest type first. A cast alone would also take " 1", "1d" or "yes".
 TYPE_PATTERNS = {
@@ -13,10 +20,10 @@ TYPE_PATTERNS = {
 }
 
 
-def unless_missing_sql(text: str) -> str:
+def unless_missing_sql(text: str, markers: Sequence[str]) -> str:
     """The text, or null if it is a missing marker."""
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return f"IF({text} IN ({markers}), NULL, {text})"
+    listed = ", ".join(f"'{marker}'" for marker in markers)
+    return f"IF({text} IN ({listed}), NULL, {text})"
 
 
 def typed_sql(text: str, type_name: str) -> str:
@@ -36,6 +43,13 @@ def inferred_type_sql(text: str) -> str:
     return f"CASE WHEN count({text}) = 0 THEN 'double' {cases} ELSE 'string' END"
 
 
+def common_type(type_names: Sequence[str]) -> str:
+    """The narrowest type that fits the values of all the given ones; ``double`` if there is none."""
+    if len(set(type_names)) == 1:
+        return type_names[0]
+    return "double" if set(type_names) <= {"bigint", "double"} else "string"
+
+
 def declared_schema(schema: str | T.StructType) -> T.StructType:
     """A schema for raw CSV, checked to use only the types that a field can spell."""
     parsed = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

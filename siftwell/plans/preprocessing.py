@@ -44,18 +44,18 @@ def preprocess_csv(
     """Fill missing numbers with medians, drop outliers, standardise, add date features and save, replacing output.
 
     ``exclude`` names numbers that must stay as they are, such as ids or a target. Outliers are sought in
-    ``outlier_columns``, by default the first two of the other numbers. With a ``schema``, records that do not fit go
-    to ``quarantine_path``, by default beside the output; without one, the types are inferred.
+    ``outlier_columns``, by default the first two of the other numbers. Without a ``schema`` the types are inferred.
+    Records that are broken or do not fit go to ``quarantine_path``, by default beside the output.
 
     The CSV is parsed once. The three fitted steps each depend on the one before and read only their own columns.
     """
     files.require_apart(spark, processed_path, [raw_path])
     files.require_replaceable(spark, processed_path)
+    quarantine_path = quarantine_path or f"{str(processed_path).rstrip('/')}.quarantine"
+    files.require_apart(spark, quarantine_path, [raw_path, processed_path])
     if schema is None:
-        loaded = parse_once(spark, raw_path)
+        loaded = parse_once(spark, raw_path, quarantine_path)
     else:
-        quarantine_path = quarantine_path or f"{str(processed_path).rstrip('/')}.quarantine"
-        files.require_apart(spark, quarantine_path, [raw_path, processed_path])
         records = load_exports(spark, raw_path, schema, scratch_folder(spark, "parsed"))
         write_table(records.bad, quarantine_path)
         loaded = records.good.drop("file_name")

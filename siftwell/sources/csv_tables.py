@@ -1,19 +1,19 @@
-"""Well-formed CSV with any header: reading with declared or inferred types, and writing without loss.
-
-Exports that may hold broken records are read by :mod:`siftwell.sources.exports` instead.
-"""
+"""CSV with any header: reading with declared or inferred types, and writing without loss."""
 
+import csv
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siftwell.functions.cells import text_cells
+from siftwell.functions.cells import cells, text_cells
 from siftwell.functions.columns import named, nan_to_null, quoted, replace_columns
-from siftwell.functions.csv_fields import inferred_type_sql, unless_missing_sql
+from siftwell.functions.csv_fields import ALL_MISSING_MARKERS, common_type, inferred_type_sql, unless_missing_sql
 from siftwell.scratch import scratch_folder
 from siftwell.sources import files
+from siftwell.sources.exports import LoadedRecords, field_names, read_lines, split_fields
 from siftwell.sources.tables import replacing_writer, write_table
 
 log = logging.getLogger(__name__)
@@ -54,34 +54,92 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str | T.StructType) -
     return spark.read.options(**options).schema(schema).csv(str(path))
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, quarantine_path: str | None = None, multiline: bool = False) -> DataFrame:
     """Read CSV of unknown types. Missing markers such as ``NA`` become null.
 
     Each column gets the narrowest of bigint, double, boolean and string that fits all its values; dates stay text.
+    Every line is a record. One with broken quoting or too many fields is an error, unless ``quarantine_path`` names
+    a table to store such lines in. Files whose headers disagree are an error too.
+
+    With ``multiline``, quoted fields may hold line breaks. Each file is then read by a single task, and a record that
+    is broken, long or short is always an error, since there is no telling where the next one begins.
     """
-    raw = _read_as_text(spark, path)
-    text = replace_columns(raw, {name: unless_missing_sql(quoted(name)) for name in raw.columns})
-    per_column = text_cells(text, text.columns).groupBy("_position")
-    inferred = per_column.agg(*named(type_name=inferred_type_sql("_value"), n_rows="count(1)")).collect()
-    log.info("Read %d rows from %s", inferred[0].n_rows if inferred else 0, path)
-    types = {text.columns[row["_position"]]: row.type_name for row in inferred}
-    return replace_columns(text, {name: f"CAST({quoted(name)} AS {type_name})" for name, type_name in types.items()})
+    if multiline:
+        return _read_multiline(spark, path)
+    (good, bad), n_bad = read_untyped_records(spark, path)
+    if quarantine_path is not None:
+        files.require_apart(spark, quarantine_path, [path])
+        write_table(bad if n_bad else bad.limit(0), quarantine_path)
+    elif n_bad:
+        file_name, line = bad.first()
+        raise ValueError(
+            f"{n_bad} records have broken quoting or too many fields, such as {line[:200]!r} in {file_name}; "
+            "name a quarantine for them, or read with multiline if fields hold line breaks"
+        )
+    return good
+
+
+def read_untyped_records(spark: SparkSession, path: str) -> tuple[LoadedRecords, int]:
+    """The well-formed lines as a table of inferred types, the other lines with their files, and the number of those.
+
+    One pass infers the types, counts the records and checks that every file has the header.
+    """
+    files.require_path(spark, path)
+    lines = read_lines(spark.read, path).where("line != ''")
+    first = lines.first()
+    if first is None:
+        raise ValueError(f"{path} holds no header")
+    header = _column_names(first.line)
+    split = split_fields(lines, header, ALL_MISSING_MARKERS, first.line)
+    fields, flags = field_names(header), {"_good": "_is_record AND _well_formed", "_bad": "_is_record AND NOT _good"}
+    split = split.select("*", *named(**flags))
+
+    values = cells(split, [f"IF(_good, {name}, NULL)" for name in fields], "STRING", keep=["file_name", *flags])
+    own_type = f"IF(count(_value) > 0, {inferred_type_sql('_value')}, NULL)"
+    per_file = values.groupBy("file_name", "_position").agg(
+        *named(type_name=own_type, n_good="count_if(_good)", n_bad="count_if(_bad)", n_lines="count(1)")
+    )
+    totals = named(
+        types="collect_set(type_name)",
+        n_good="sum(n_good)",
+        n_bad="sum(n_bad)",
+        other_header="min(file_name) FILTER (WHERE n_good + n_bad = n_lines)",
+    )
+    found = sorted(per_file.groupBy("_position").agg(*totals).collect())
+    if found[0].other_header is not None:
+        raise ValueError(f"{found[0].other_header} does not have the header of {first.file_name}")
+    log.info("Read %d rows from %s; %d records are broken", found[0].n_good, path, found[0].n_bad)
+    typed = ", ".join(f"try_cast({name} AS {common_type(row.types)})" for name, row in zip(fields, found, strict=True))
+    # Filters do not pass through inline(); pushed further down, each would repeat the parsing many times over.
+    good = split.selectExpr(f"inline(IF(_good, array(struct({typed})), NULL))").toDF(*header)
+    return LoadedRecords(good, split.where("_bad").selectExpr("file_name", "line AS bad_line")), found[0].n_bad
+
+
+def parse_once(
+    spark: SparkSession, path: str, quarantine_path: str | None = None, multiline: bool = False
+) -> DataFrame:
+    """:func:`read_csv` into a scratch Parquet table, for jobs that pass over their input several times."""
+    return write_table(read_csv(spark, path, quarantine_path, multiline), scratch_folder(spark, "parsed"))
 
 
-def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Files are read in parallel pieces unless a quoted field spans lines, since a piece could begin inside it.
+def _column_names(header_line: str) -> list[str]:
+    """As in Spark's own reader, an empty or repeated name gets its position."""
+    names = next(csv.reader([header_line]))
+    uses = Counter(name.lower() for name in names)
+    return [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}" for place, name in enumerate(names)]
 
-    Files whose headers disagree are an error, except that Spark cannot check a header with an unnamed column.
-    """
+
+def _read_multiline(spark: SparkSession, path: str) -> DataFrame:
     files.require_path(spark, path)
-    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    spans_lines = not spark.read.text(str(path)).where(has_open_quote).isEmpty()
-    reader = spark.read.options(**_DIALECT, multiLine=spans_lines)
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
     schema = reader.csv(str(path)).schema
+    # Spark takes a quote that is never closed for one long field, and cannot check a header with an unnamed column.
+    quotes = read_lines(spark.read, path).groupBy("file_name").agg(F.sum(F.regexp_count("line", F.lit('"'))).alias("n"))
+    if unclosed := quotes.where("n % 2 = 1").first():
+        raise ValueError(f"{unclosed.file_name} has a quote that is never closed")
     has_unnamed_column = any(name == f"_c{position}" for position, name in enumerate(schema.names))
-    return reader.csv(str(path), schema, enforceSchema=has_unnamed_column)
-
-
-def parse_once(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`read_csv` into a scratch Parquet table, for jobs that pass over their input several times."""
-    return write_table(read_csv(spark, path), scratch_folder(spark, "parsed"))
+    raw = reader.csv(str(path), schema, enforceSchema=has_unnamed_column)
+    text = replace_columns(raw, {name: unless_missing_sql(quoted(name), ALL_MISSING_MARKERS) for name in raw.columns})
+    inferred = text_cells(text, text.columns).groupBy("_position").agg(F.expr(inferred_type_sql("_value"))).collect()
+    types = {text.columns[position]: type_name for position, type_name in inferred}
+    return replace_columns(text, {name: f"CAST({quoted(name)} AS {type_name})" for name, type_name in types.items()})

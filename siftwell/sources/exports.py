@@ -19,7 +19,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from siftwell.functions.cells import cells, column_name
 from siftwell.functions.columns import named, quoted, replace_columns, text_sql
-from siftwell.functions.csv_fields import declared_schema, inferred_type_sql, typed_sql, unless_missing_sql
+from siftwell.functions.csv_fields import (
+    MISSING_MARKERS,
+    declared_schema,
+    inferred_type_sql,
+    typed_sql,
+    unless_missing_sql,
+)
 from siftwell.sources import files
 from siftwell.sources.tables import write_table
 
@@ -33,7 +39,7 @@ STATUS = "record_status"
 
 
 class LoadedRecords(NamedTuple):
-    """The typed ``good`` records and the ``bad`` lines of a set of exports, both with their ``file_name``."""
+    """The typed ``good`` records and the ``bad`` lines, with their ``file_name``, of a set of exports."""
 
     good: DataFrame
     bad: DataFrame
@@ -53,40 +59,42 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return lines.select(file_name.alias("file_name"), F.col("value").alias("line"))
 
 
-def _split_fields(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+def split_fields(
+    lines: DataFrame, header: Sequence[str], markers: Sequence[str] = MISSING_MARKERS, header_line: str | None = None
+) -> DataFrame:
     """Add ``_is_record``, ``_well_formed`` and the text of the fields as ``_0``, ``_1`` and so on, null if missing."""
     quoted_split = f"regexp_extract_all(concat(line, ','), r'{_NEXT_FIELD}', 1)"
-    fields = _field_names(header)
+    fields = field_names(header)
     split = lines.selectExpr(
         "file_name", "line", f"""IF(contains(line, '"'), {quoted_split}, split(line, ',')) AS _fields"""
     ).selectExpr(
         "file_name",
         "line",
-        f"line NOT IN ('', {text_sql(','.join(header))}) AS _is_record",
+        f"line NOT IN ('', {text_sql(header_line or ','.join(header))}) AS _is_record",
         f"size(_fields) <= {len(header)} AND array_join(_fields, ',') = line AS _well_formed",
         *(f"get(_fields, {position}) AS {name}" for position, name in enumerate(fields)),
     )
     unwrapped = """IF(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
     unquoted = replace_columns(split, {name: unwrapped.format(name) for name in fields})
-    return replace_columns(unquoted, {name: unless_missing_sql(name) for name in fields})
+    return replace_columns(unquoted, {name: unless_missing_sql(name, markers) for name in fields})
 
 
-def _field_names(header: Sequence[str]) -> list[str]:
+def field_names(header: Sequence[str]) -> list[str]:
     return [f"_{position}" for position in range(len(header))]
 
 
-def parse_records(lines: DataFrame, schema: str | T.StructType) -> DataFrame:
+def parse_records(lines: DataFrame, schema: str | T.StructType, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """One row per record: ``file_name``, the typed fields and ``bad_line``.
 
     A bad record has its line in ``bad_line`` and null in every field; a good one has null there.
     """
     schema = declared_schema(schema)
-    fields = dict(zip(_field_names(schema.names), schema, strict=True))
+    fields = dict(zip(field_names(schema.names), schema, strict=True))
     typed = [f"{typed_sql(text, field.dataType.simpleString())} AS _typed{text}" for text, field in fields.items()]
     fits = [f"({text} IS NULL OR _typed{text} IS NOT NULL)" for text in fields]
     record = [f"IF(_good, _typed{text}, NULL) AS {quoted(field.name)}" for text, field in fields.items()]
     return (
-        _split_fields(lines, schema.names)
+        split_fields(lines, schema.names, markers)
         .where("_is_record")
         .selectExpr("*", *typed)
         .selectExpr("*", f"_well_formed AND {' AND '.join(fits)} AS _good")
@@ -117,8 +125,8 @@ def infer_file_types(lines: DataFrame, header: Sequence[str]) -> DataFrame:
 
     Every well-formed record counts, whatever its values. A file without records is listed too.
     """
-    fields = _split_fields(lines, header).withColumn("_counts", F.expr("_is_record AND _well_formed"))
-    values = [f"IF(_counts, {name}, NULL)" for name in _field_names(header)]
+    fields = split_fields(lines, header).withColumn("_counts", F.expr("_is_record AND _well_formed"))
+    values = [f"IF(_counts, {name}, NULL)" for name in field_names(header)]
     figures = named(
         inferred_type=inferred_type_sql("_value"),
         n_records="count_if(_counts)",

@@ -28,7 +28,7 @@ def raw(tmp_path):
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     lines = ["id,x,flag,date,almost,none,note", '1,1,TRUE,2024-01-01,1,,"a,""b""', 'c"', "NA,.5,false,,1d,null,\\"]
     (tmp_path / "data.csv").write_text("\n".join(lines))
-    df = read_csv(spark, tmp_path / "data.csv")
+    df = read_csv(spark, tmp_path / "data.csv", multiline=True)
     assert [kind for _, kind in df.dtypes] == ["bigint", "double", "boolean", "string", "string", "double", "string"]
     assert_rows(df, [(1, 1.0, True, "2024-01-01", "1", None, 'a,"b"\nc'), (None, 0.5, False, None, "1d", None, "\\")])
 
@@ -36,8 +36,30 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
 def test_files_whose_columns_disagree_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "first.csv").write_text("a,b\n1,2\n")
     (tmp_path / "second.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(ValueError, match="does not have the header"):
         read_csv(spark, tmp_path)
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, tmp_path, multiline=True)
+
+
+def test_a_type_fits_the_values_of_every_file(spark, tmp_path):
+    (tmp_path / "first.csv").write_text('n,"x, y",line,Line,none\n1,2,true,,#N/A\n')
+    (tmp_path / "second.csv").write_text('n,"x, y",line,Line,none\n+3,.5,1,FALSE\n')
+    df = read_csv(spark, tmp_path)
+    assert df.schema.simpleString() == "struct<n:bigint,x, y:double,line2:string,Line3:boolean,none:double>"
+    assert_rows(df, [(1, 2.0, "true", None, None), (3, 0.5, "1", False, None)])
+
+
+@pytest.mark.parametrize("broken", ['10,"unclosed', "10,x,surplus", '10,a"b'])
+def test_a_broken_record_is_an_error_or_quarantined_and_swallows_no_other(spark, tmp_path, broken):
+    path = tmp_path / "data.csv"
+    path.write_text("\n".join(["id,note", *(broken if row == 10 else f"{row},x" for row in range(1000))]))
+    with pytest.raises(ValueError, match="1 records have broken quoting or too many fields"):
+        read_csv(spark, path)
+    with pytest.raises((ValueError, Py4JJavaError), match="never closed|MALFORMED"):
+        read_csv(spark, path, multiline=True)
+    assert_rows(read_csv(spark, path, tmp_path / "quarantine"), [(row, "x") for row in range(1000) if row != 10])
+    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), [("data.csv", broken)])
 
 
 def test_an_unnamed_index_column_and_a_byte_order_mark_are_read(spark, tmp_path):
