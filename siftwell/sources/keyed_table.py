@@ -4,6 +4,7 @@ Merging a batch appends it, and reading picks each key's newest version. A merge
 costs, not what the table does, and neither the order of batches nor a repeated or interrupted one changes the result.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -42,7 +43,8 @@ class KeyedTable:
     """The table under ``path``, for one writer at a time. Its rows are resolved by :func:`newest_per_key`.
 
     Once the appended changes outweigh the base, both are folded into the base of a new generation, which keeps the
-    cost of reading within a small multiple of the table's size. Earlier generations stay for readers that use them.
+    cost of reading within a small multiple of the table's size. The generation before stays for readers that use it.
+    Older ones are removed if this process wrote them; :meth:`unused_folders` lists the others.
     """
 
     spark: SparkSession
@@ -66,9 +68,18 @@ class KeyedTable:
         absent = dict.fromkeys(set(self.schema.names) - set(batch.columns), F.lit(None))
         generation = self._generation()
         base, changes = self._folders(generation)
+        files.make_folder(self.spark, changes)
         batch.withColumns(absent).to(self.schema.toNullable()).write.mode("append").parquet(changes)
         if self._cost_of_reading(changes) > max(self._cost_of_reading(base), self.min_bytes_to_compact):
-            write_table(self.read(), self._folders(generation + 1)[0])
+            write_table(self.read(), files.make_folder(self.spark, self._folders(generation + 1)[0]))
+            for folder in self.unused_folders():
+                files.remove_if_own(self.spark, folder)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of all generations but the last two, which may be expired."""
+        first_used = self._generation() - 1
+        named = (re.fullmatch(r"(?:base|changes)-(\d+)", name) for name in files.entries(self.spark, self.path))
+        return [f"{self.path}/{match[0]}" for match in named if match and int(match[1]) < first_used]
 
     def _folders(self, generation: int) -> tuple[str, str]:
         return f"{self.path}/base-{generation:06d}", f"{self.path}/changes-{generation:06d}"

@@ -1,6 +1,7 @@
 """Stored tables, upserts, the experiment log and the shared folder."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from itertools import permutations
 from types import SimpleNamespace
@@ -9,10 +10,14 @@ import pytest
 from pyspark.sql.types import StructType
 
 from siftwell import scratch
-from siftwell.sources.experiments import ExperimentLog, Run, best_runs
+from siftwell.models.dataset import prepare_training_data
+from siftwell.models.least_squares import LeastSquares
+from siftwell.models.trained import TrainedModel, unused_parts
+from siftwell.sources import files
+from siftwell.sources.experiments import ENTRY_SCHEMA, ExperimentLog, Run, best_runs
 from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.tables import write_table
-from tests.helpers import NAN, assert_rows, table
+from tests.helpers import NAN, assert_rows, stopped_before_commit, table
 
 KEYED = "key int, value string, label int, version int"
 
@@ -72,6 +77,67 @@ def test_a_restarted_append_neither_loses_nor_repeats(spark, tmp_path):
     assert_rows(log.read().select("entry_id", "experiment_name"), [(done.entry_id, "e"), (stopped.entry_id, "e")])
 
 
+def test_an_append_reads_only_batches_with_ids_in_its_range(spark, tmp_path):
+    def entries(*ids):
+        return table(spark, ENTRY_SCHEMA, [(entry_id, None, "e", None, None, None) for entry_id in ids])
+
+    log = ExperimentLog(spark, tmp_path)
+    log.append(entries(1, 2))
+    (earlier,) = [path for path in tmp_path.rglob("*.json") if '"entry_id":1' in path.read_text()]
+    content = earlier.read_bytes()
+    # Corrupted on purpose: reading this batch would fail.
+    earlier.write_text("{")
+    for batch in ([3, 4], [3, 4], [4, 5], []):
+        log.append(entries(*batch))
+    log.record([run := Run("e", {}, {"mse": float("inf")})])
+    earlier.write_bytes(content)
+    log.append(entries(2, run.entry_id))
+    assert_rows(log.read().select("entry_id"), [1, 2, 3, 4, 5, run.entry_id])
+
+
+def test_old_generations_go_only_if_this_run_wrote_them(spark, tmp_path):
+    (tmp_path / "changes-000000").mkdir()
+    keyed = KeyedTable(spark, tmp_path, StructType.fromDDL(KEYED), ["key"], ["version"], min_bytes_to_compact=0)
+    for version in range(4):
+        keyed.merge(table(spark, "key int, version int", [(1, version), (2, version)]).repartition(2, "key", "version"))
+        keyed.merge(table(spark, "key int, version int", [(1, version)]))
+    assert len(list(tmp_path.glob("base-*"))) == 2 and not (tmp_path / "base-000001").exists()
+    assert keyed.unused_folders() == [f"{tmp_path}/changes-000000"]
+    assert_rows(keyed.read().select("key", "version"), [(1, 3), (2, 3)])
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    rows = spark.range(20).selectExpr("id", "id AS x", "id AS y")
+    return TrainedModel.fit(LeastSquares(), prepare_training_data(rows, "y", ["id"]).train)
+
+
+def test_a_stopped_save_or_pin_leaves_the_earlier_state(spark, model, tmp_path):
+    model.save(tmp_path / "model")
+    with stopped_before_commit():
+        replace(model, name="later").save(tmp_path / "model")
+    with stopped_before_commit():
+        TrainedModel.load(spark, tmp_path / "model", pin=tmp_path / "pin")
+    assert TrainedModel.load(spark, tmp_path / "model", pin=tmp_path / "pin").name == model.name
+
+
+def test_old_model_parts_go_only_if_this_run_wrote_them(spark, model, tmp_path):
+    (tmp_path / "parts-of-another-run").mkdir()
+    for _ in range(4):
+        model.save(tmp_path)
+    assert len(list(tmp_path.glob("parts-*"))) == 3
+    assert unused_parts(spark, tmp_path) == [f"{tmp_path}/parts-of-another-run"]
+
+
+def test_a_file_is_replaced_where_a_plain_rename_refuses(spark, tmp_path):
+    (tmp_path / "old").write_text("old")
+    (tmp_path / "new").write_text("new")
+    local, target = files.locate(spark, tmp_path / "old")
+    refusing = SimpleNamespace(isDirectory=local.isDirectory, getConf=local.getConf, rename=lambda *_: False)
+    files._replace(spark, refusing, files.locate(spark, tmp_path / "new")[1], target)
+    assert (tmp_path / "old").read_text() == "new"
+
+
 def test_scratch_folders_lie_in_the_configured_folder(spark, tmp_path):
     scratch.shared_folder(spark)
     session = SimpleNamespace(conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext)
