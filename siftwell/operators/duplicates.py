@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import nan_to_null, quoted
-from siftwell.scratch import checkpoint_with_totals
+from siftwell.reporting import report_after_run
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +21,10 @@ def count_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
 
 
 def drop_duplicates(df: DataFrame, name: str = "n_copies") -> DataFrame:
-    """Compute :func:`count_copies` and log how many rows it removed."""
-    distinct, totals = checkpoint_with_totals(count_copies(df, name), kept=F.count(F.lit(1)), seen=F.sum(quoted(name)))
-    seen = totals["seen"] or 0
-    removed = seen - totals["kept"]
-    log.info("%d of %d rows (%.2f%%) were copies and were removed", removed, seen, 100 * removed / max(seen, 1))
-    return distinct
+    """:func:`count_copies`, which logs how many rows it removed once it has been run."""
+
+    def report(kept: int, seen: int | None) -> None:
+        removed = (seen or 0) - kept
+        log.info("%d of %d rows (%.2f%%) were copies and were removed", removed, seen or 0, 100 * removed / (seen or 1))
+
+    return report_after_run(count_copies(df, name), log, report, F.count(F.lit(1)), F.sum(quoted(name)))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from siftwell.functions.columns import (
 )
 from siftwell.operators.quantiles import exact_quantiles
 from siftwell.operators.statistics import fit_moments, numeric_profile
+from siftwell.reporting import report_after_run
 
 log = logging.getLogger(__name__)
 
@@ -102,14 +104,13 @@ class Filler:
 
 
 def handle_missing(df: DataFrame, strategy: str = "drop", columns: Sequence[str] | None = None) -> DataFrame:
-    """Drop incomplete rows, logging how many, or fill missing numbers with the ``mean`` or ``median``."""
+    """Drop incomplete rows, logging how many once that has run, or fill in the ``mean`` or ``median``."""
     require_choice("strategy", strategy, STRATEGIES)
     if strategy != "drop":
         return Filler.fit(df, columns, strategy).transform(df)
     complete = complete_sql(df, df.columns if columns is None else existing_columns(df, columns))
-    counts = df.selectExpr(f"count_if(NOT ({complete})) AS dropped", "count(1) AS n_rows").first()
-    log.info("%d of %d rows are incomplete and were dropped", counts.dropped, counts.n_rows)
-    return df.where(complete)
+    report = partial(log.info, "%d of %d rows are incomplete and were dropped")
+    return report_after_run(df, log, report, F.expr(f"count_if(NOT ({complete}))"), F.count(F.lit(1))).where(complete)
 
 
 def compare_strategies(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

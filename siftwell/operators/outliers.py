@@ -5,6 +5,7 @@ a set of literals that applies to any table or stream without a shuffle. A missi
 """
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,12 +14,14 @@ from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from siftwell.concurrency import side_by_side
 from siftwell.functions.cells import column_name, for_every_column, numeric_cells, per_column
 from siftwell.functions.columns import chosen_numbers, double_sql, named, number_sql, quoted, require_choice
 from siftwell.operators.quantiles import exact_quantiles
 from siftwell.operators.statistics import DEFAULT_RANK_ERROR, approx_describe, fit_moments
+from siftwell.reporting import report_after_run
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +44,11 @@ class OutlierRule(ABC):
     def test_sql(value: str, first: str, second: str) -> str:
         """True for an outlier; false or null otherwise."""
 
+    @staticmethod
+    @abstractmethod
+    def bounds(first: float, second: float) -> tuple[float, float]:
+        """Up to rounding, the lowest and the highest value that is no outlier."""
+
     def _with_statistics(self, values: DataFrame) -> DataFrame:
         pair = per_column([list(pair) for pair in self.statistics.values()], "array<double>")
         return values.withColumns({"_a": pair[0], "_b": pair[1]})
@@ -52,28 +60,38 @@ class OutlierRule(ABC):
     def _tests(self) -> list[str]:
         return [self.test_sql(number_sql(name), *map(double_sql, pair)) for name, pair in self.statistics.items()]
 
+    def _suspect_sql(self, df: DataFrame) -> str:
+        """Holds for every row with an outlier. It compares bare columns with literals, and so reaches the scan."""
+        tests = ["false"]
+        for name, pair in self.statistics.items():
+            if None not in pair:
+                low, high = self.bounds(*pair)
+                slack = 1e-12 * max(abs(low), abs(high))
+                below, above = double_sql(low + slack), double_sql(high - slack)
+                if isinstance(df.schema[name].dataType, T.IntegralType) and -(2**62) < low <= high < 2**62:
+                    below, above = math.ceil(low + slack), math.floor(high - slack)
+                tests.append(f"{quoted(name)} < {below} OR {quoted(name)} > {above}")
+        return " OR ".join(tests)
+
     def detect(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per outlying cell: the row's ``key`` columns, ``column_name``, ``value`` and the evidence."""
         columns = list(self.statistics)
-        outliers = self.mark_cells(numeric_cells(df, columns, keep=key), "_outlier").where("_outlier")
+        suspects = numeric_cells(df.where(self._suspect_sql(df)), columns, keep=key)
+        outliers = self.mark_cells(suspects, "_outlier").where("_outlier")
         return outliers.select(*map(quoted, key), column_name(columns), *named(value="_value", **self.evidence))
 
-    def count(self, df: DataFrame) -> dict[str, int]:
-        """The number of outliers in each column."""
-        if not self.statistics:
-            return {}
-        counts = df.selectExpr(*(f"count_if({test})" for test in self._tests())).first()
-        return dict(zip(self.statistics, counts, strict=True))
-
     def remove(self, df: DataFrame) -> DataFrame:
         """The rows without an outlier in any column, unchanged."""
         return df.where(" AND ".join(["true", *(f"({test}) IS NOT TRUE" for test in self._tests())]))
 
     def remove_and_report(self, df: DataFrame) -> DataFrame:
-        """:meth:`remove`, after logging each column's outliers, which costs a scan of those columns."""
-        for name, count in self.count(df).items():
-            log.info("%d rows have an outlier in %s and were removed", count, name)
-        return self.remove(df)
+        """:meth:`remove`, which logs each column's outliers once it has been run."""
+
+        def report(*counts: int) -> None:
+            for name, count in zip(self.statistics, counts, strict=True):
+                log.info("%d rows have an outlier in %s and were removed", count, name)
+
+        return self.remove(report_after_run(df, log, report, *(F.expr(f"count_if({test})") for test in self._tests())))
 
 
 def _fences_sql(q1: str, q3: str) -> dict[str, str]:
@@ -104,6 +122,10 @@ class Fences(OutlierRule):
         lower, upper = _fences_sql(first, second).values()
         return f"{value} < {lower} OR {value} > {upper}"
 
+    @staticmethod
+    def bounds(first: float, second: float) -> tuple[float, float]:
+        return first - IQR_FACTOR * (second - first), second + IQR_FACTOR * (second - first)
+
 
 class ZScores(OutlierRule):
     """The mean and spread of each column. Values more than three deviations away are outliers."""
@@ -121,6 +143,10 @@ class ZScores(OutlierRule):
     def test_sql(value: str, first: str, second: str) -> str:
         return f"abs({value} - {first}) / {second} > {double_sql(Z_LIMIT)}"
 
+    @staticmethod
+    def bounds(first: float, second: float) -> tuple[float, float]:
+        return first - Z_LIMIT * second, first + Z_LIMIT * second
+
 
 METHODS = {"iqr": Fences, "zscore": ZScores}
 

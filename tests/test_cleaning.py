@@ -4,7 +4,7 @@ import pytest
 
 from siftwell.operators import duplicates, missing, outliers, trimming, validation
 from siftwell.plans.cleaning import validate_and_clean
-from tests.helpers import NAN, assert_rows, table
+from tests.helpers import NAN, assert_logged, assert_rows, table
 
 
 @pytest.fixture
@@ -15,7 +15,7 @@ def gaps(spark):
 
 def test_dropping_is_the_default_and_is_reported(gaps, logged):
     assert_rows(missing.handle_missing(gaps), [(1, 1.0, "x"), (10, 3.0, "NA")])
-    assert "3 of 5 rows are incomplete" in logged.text
+    assert_logged(logged, "3 of 5 rows are incomplete")
 
 
 def test_dropping_can_be_limited_to_columns(gaps):
@@ -42,7 +42,7 @@ def test_copies_are_equal_in_missing_values_and_zeros_but_exact_in_text(spark, l
     rows = [(NAN, "a"), (None, "a"), (0.0, "a"), (-0.0, "a"), (0.0, "A"), (0.0, "a "), (0.0, ""), (0.0, None)]
     expected = [(None, "a", 2), (0.0, "a", 2), (0.0, "A", 1), (0.0, "a ", 1), (0.0, "", 1), (0.0, None, 1)]
     assert_rows(duplicates.drop_duplicates(table(spark, "x double, s string", rows)), expected)
-    assert "2 of 8 rows (25.00%) were copies" in logged.text
+    assert_logged(logged, "2 of 8 rows (25.00%) were copies")
 
 
 def test_a_valid_table_has_no_issues(spark):
@@ -60,7 +60,7 @@ def test_all_fences_come_from_the_whole_table_and_missing_values_stay(spark, log
     kept = [(1.0, 5.0), (2.0, None), (3.0, 5.0), (4.0, 6.0), (NAN, 6.0)]
     df = table(spark, "a double, b double", [*kept, (100.0, 7.0), (2.0, 900.0)])
     assert_rows(outliers.remove_outliers(df, ["b", "a"]), kept)
-    assert "1 rows have an outlier in a" in logged.text
+    assert_logged(logged, "1 rows have an outlier in a")
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
@@ -68,6 +68,11 @@ def test_a_value_on_a_fence_is_no_outlier(spark):
     assert_rows(outliers.Fences({"x": [1.0, 3.0]}).detect(values, ["id"]), [(3, "x", 6.000001, -2.0, 6.0)])
 
 
+def test_whole_numbers_just_outside_a_fence_are_detected(spark):
+    values = table(spark, "x bigint", [-2, -1, 4, 5, 2**63 - 1])
+    assert_rows(outliers.Fences({"x": [0.75, 2.25]}).detect(values, ["x"]).select("x"), [-2, 5, 2**63 - 1])
+
+
 def test_z_scores_ignore_a_large_offset_and_constant_columns(spark):
     rows = [(index, x, x + 1e15, 0.1) for index, x in enumerate([0.0, 1.0] * 10 + [50.0])]
     df = table(spark, "id int, x double, shifted double, constant double", rows)

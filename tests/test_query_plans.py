@@ -5,7 +5,7 @@ import re
 import pytest
 
 from siftwell.queries import cleaning, monitoring, preparation, profiling
-from tests.helpers import plan_of
+from tests.helpers import assert_logged, plan_of
 
 
 @pytest.mark.parametrize(
@@ -55,3 +55,19 @@ def test_one_scan_reads_only_the_columns_needed(spark, tiny_dir, query, columns)
 
 def test_dropping_incomplete_rows_reaches_the_scan(spark, tiny_dir):
     assert "PushedFilters: [IsNotNull(" in plan_of(cleaning.drop_missing_rows(spark, tiny_dir))
+
+
+@pytest.mark.parametrize("query", [cleaning.detect_outliers_iqr, cleaning.detect_outliers_zscore])
+def test_detection_filters_at_the_scan(spark, tiny_dir, query):
+    assert "PushedFilters: [Or(" in plan_of(query(spark, tiny_dir))
+
+
+@pytest.mark.parametrize(
+    ("query", "report"), [(cleaning.drop_missing_rows, "were dropped"), (cleaning.drop_duplicate_rows, "were copies")]
+)
+def test_counts_for_the_log_come_from_the_only_scan(spark, tiny_dir, logged, query, report):
+    result = query(spark, tiny_dir)
+    assert report not in logged.text
+    assert plan_of(result).count("FileScan") == 1 and "ExistingRDD" not in plan_of(result)
+    result.write.format("noop").mode("append").save()
+    assert_logged(logged, report)
