@@ -1,4 +1,4 @@
-"""Scoring a table in bulk with a saved model."""
+"""Scoring a table in bulk with a saved model, and explaining the scores."""
 
 from collections.abc import Sequence
 
@@ -14,3 +14,10 @@ def score_table(df: DataFrame, model_path: str, output_path: str, keep: Sequence
     require_not_read(df, output_path)
     scored = TrainedModel.load(df.sparkSession, model_path).predict(df)
     return write_table(scored if keep is None else scored.select(*map(quoted, keep), "predicted"), output_path)
+
+
+def explain_table(df: DataFrame, model_path: str, label: str, output_path: str, keep: Sequence[str]) -> DataFrame:
+    """Store the ``keep`` columns of every row, its ``probability`` of a class, and what each column adds to that."""
+    require_not_read(df, output_path)
+    explained = TrainedModel.load(df.sparkSession, model_path).explain(df, label)
+    return write_table(explained.select(*map(quoted, keep), "probability", "base_value", "contributions"), output_path)

@@ -18,9 +18,10 @@ from siftwell.models.spark_ml import HuberRegression, LogisticRegression
 from siftwell.models.svm import SupportVectorMachine
 from siftwell.models.target import CLASSIFICATION, REGRESSION
 from siftwell.models.trained import TrainedModel
+from siftwell.operators.ranking import with_row_key
 from siftwell.operators.splitting import DEFAULT_TEST_SHARE
 from siftwell.plans import customers, retraining, scoring, training
-from siftwell.queries.tables import BEHAVIOUR, MEASURES, distinct_updates
+from siftwell.queries.tables import BEHAVIOUR, MEASURES, deliveries, distinct_updates
 from siftwell.scratch import scratch_folder
 from siftwell.sources.tables import read_table
 
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 
 SEGMENTS, SPENDING = "segment_training", "spend_training"
 _PROBLEMS = {SEGMENTS: CLASSIFICATION, SPENDING: REGRESSION}
+_DELIVERY_KEY = ("ref", "row_key")
 
 
 def _split(spark: SparkSession, data_dir: str, table: str, test_share: float = DEFAULT_TEST_SHARE) -> TrainingData:
@@ -39,6 +41,12 @@ def _all_examples(spark: SparkSession, data_dir: str, table: str) -> Examples:
     return _split(spark, data_dir, table, test_share=0).train
 
 
+def _labelled_deliveries(spark: SparkSession, data_dir: str, text: str, target: str) -> DataFrame:
+    """Parcel features, one more text column and a target. Records repeat, so they get a key."""
+    columns = ["ref", "amount", "weight_g", "quantity", "express", text, "carrier", target]
+    return with_row_key(deliveries(spark, data_dir).select(columns).dropna(subset=target), "row_key")
+
+
 def _fit_and_predict(learner: Learner, data: TrainingData) -> DataFrame:
     return training.predict_all(TrainedModel.fit(learner, data.train), data)
 
@@ -71,6 +79,19 @@ def svm_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.withColumn("model_kind", F.lit(SupportVectorMachine.kernel))
 
 
+def forest_svm_many_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each parcel arrives the next day, by a forest and a support-vector machine that know every city."""
+    rows = _labelled_deliveries(spark, data_dir, "city", "outcome")
+    data = prepare_training_data(rows, "outcome", _DELIVERY_KEY, missing="median", standardise=True)
+    learners = {"forest_predicted": RandomForest(), "svm_predicted": SupportVectorMachine()}
+    models = side_by_side(spark, [partial(TrainedModel.fit, learner, data.train) for learner in learners.values()])
+    predicted = data.to_predict()
+    for output, model in zip(learners, models, strict=True):
+        predicted = model.predict(predicted, output)
+    described = {"kernel": F.lit(SupportVectorMachine.kernel), "n_features": F.lit(data.train.n_features)}
+    return predicted.select("ref", "split", "actual", *learners).withColumns(described)
+
+
 def robust_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's later spending according to a linear model with Huber loss, which wild targets cannot pull away."""
     return _fit_and_predict(HuberRegression(), _split(spark, data_dir, SPENDING))
@@ -148,6 +169,13 @@ def train_best_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_best(spark, data_dir, SPENDING)
 
 
+def train_with_stated_problem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole training job on the eleven ratings of deliveries as classes, holding out a quarter of the rows."""
+    rows, model_path = _labelled_deliveries(spark, data_dir, "outcome", "rating"), scratch_folder(spark, "model")
+    options = {"missing": "median", "standardise": True, "test_share": 0.25, "problem": CLASSIFICATION}
+    return training.train_best_model(rows, "rating", model_path, _DELIVERY_KEY, **options).predictions.drop("row_key")
+
+
 def high_value_customer_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole customer study, and return what its forest and its logistic model say of every customer."""
     profiles = read_table(spark, data_dir, "customer_profiles")
@@ -176,6 +204,15 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_table(updates, f"{folder}/model", f"{folder}/scores", keep=["update_id", "customer_id"])
 
 
+def explain_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each attribute raised or lowered each customer update's probability of high value."""
+    folder = scratch_folder(spark, "explaining")
+    customers.train_high_value_model(read_table(spark, data_dir, "customer_profiles"), f"{folder}/model")
+    updates, keep = distinct_updates(spark, data_dir), ["update_id", "customer_id"]
+    explained = scoring.explain_table(updates, f"{folder}/model", "1", f"{folder}/explanations", keep)
+    return explained.withColumn("method", F.lit("approximate"))
+
+
 def monthly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a spending model learned from all earlier months does on each month. Every model is saved and logged."""
     rows = read_table(spark, data_dir, SPENDING).select("month_no", *BEHAVIOUR, "target")

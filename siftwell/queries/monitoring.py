@@ -1,6 +1,7 @@
 """How deployed models and past experiments have done, from their logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siftwell.operators import metrics
 from siftwell.queries.tables import earlier_and_later
@@ -17,6 +18,12 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.mark_best(scores, _PER_MODEL, "accuracy")
 
 
+def ab_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one of two classifiers for the same task, the first part of their names, is better beyond chance."""
+    cases = read_table(spark, data_dir, "class_predictions").dropna(subset=["actual", "predicted"]).distinct()
+    return metrics.compare_accuracies(cases, "model_name", F.substring_index("model_name", "_", 1))
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of every deployed classifier, per class and averaged."""
     return metrics.classification_report(read_table(spark, data_dir, "class_predictions"), _PER_MODEL)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell.functions.csv_fields import ALL_MISSING_MARKERS
+from siftwell.sources.exports import parse_records
 from siftwell.sources.tables import read_table
 
 # The numbers of a purchase that are measurements rather than ids.
@@ -23,6 +25,16 @@ BEHAVIOUR = (
 EXPORT_SCHEMA = (
     "ref string, amount double, quantity bigint, discount double, date string, city string, flag boolean, note string"
 )
+DELIVERY_SCHEMA = (
+    "ref string, amount double, weight_g double, quantity bigint, date string, city string, carrier string, "
+    "express boolean, outcome string, rating bigint"
+)
+
+
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good records of the exports of parcel deliveries, repeats included."""
+    records = parse_records(read_table(spark, data_dir, "delivery_csv_lines"), DELIVERY_SCHEMA, ALL_MISSING_MARKERS)
+    return records.where("bad_line IS NULL").drop("file_name", "bad_line")
 
 
 def distinct_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ from siftwell.models.forest import RandomForest
 from siftwell.models.spark_ml import LogisticRegression
 from siftwell.models.svm import SupportVectorMachine
 from siftwell.models.trained import TrainedModel
-from siftwell.plans.customers import study_high_value_customers
+from siftwell.plans.customers import NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES, study_high_value_customers
 from siftwell.plans.training import train_best_model, train_from_raw_csv
 from siftwell.queries import modelling, streams
+from siftwell.queries.tables import deliveries
 from siftwell.sources.tables import read_table
 from tests.helpers import NAN, assert_rows, stored, table
 
@@ -52,6 +53,8 @@ def test_every_labelled_row_is_predicted_and_held_out_ones_well(spark, data_dir,
     test, train = found[found.split == "test"], found[found.split == "train"]
     assert (len(test), len(test) + len(train)) == (math.ceil(len(labelled) / 5), len(labelled))
     assert found.predicted.notna().all() and least <= score(test) < 0.95
+    if query in (modelling.forest_classifier, modelling.forest_regressor):
+        assert score(test) < score(train)
 
 
 @pytest.mark.parametrize(
@@ -122,7 +125,8 @@ def test_a_csv_without_a_key_is_trained_on_and_a_rerun_replaces_the_model(spark,
     earlier = prepare_training_data(str(tmp_path / "data.csv"), "kind")
     TrainedModel.fit(RandomForest(trees=1), earlier.train).save(tmp_path / "model")
     run = train_best_model(str(tmp_path / "data.csv"), "y", tmp_path / "model", grid=SMALL_GRID)
-    assert set(run.comparison.models) == {"random_forest", "linear_regression", "svr"}
+    assert {row.model_name for row in run.comparison.scores.collect()} == {"random_forest", "linear_regression", "svr"}
+    assert not run.comparison.models
     assert run.tuning.best_model.parameters["max_depth"] is None and run.evaluation.overall["r2"] > 0.95
     for step in ("Training on 48 rows", "and wins", "The best of 4", "rmse", "Most important", "Saved"):
         assert step in logged.text
@@ -142,6 +146,46 @@ def test_raw_csv_becomes_a_model_of_an_unscaled_target(spark, tmp_path):
     assert {row.step for row in run.summary().collect()} == {"comparison", "tuning", "test", "importance"}
 
 
+def test_raw_csv_becomes_a_model_of_a_target_that_text_decides(spark, tmp_path):
+    lines = (f"{row % 7},city {row % 40},{row % 40 % 11}\n" for row in range(800))
+    (tmp_path / "raw.csv").write_text("amount,city,rating\n" + "".join(lines))
+    paths = [tmp_path / name for name in ("raw.csv", "processed")]
+    options = {"grid": {"trees": (30,)}, "test_share": 0.25, "problem": "classification"}
+    run = train_from_raw_csv(spark, *paths, "rating", tmp_path / "model", **options)
+    assert run.evaluation.n_rows == 200 and len(run.evaluation.per_class) == 11
+    assert run.evaluation.overall["macro_recall"] > 0.9
+
+
+def test_forest_and_kernel_machine_learn_from_every_city(spark, data_dir):
+    found = modelling.forest_svm_many_categories(spark, data_dir).toPandas()
+    used = deliveries(spark, data_dir).dropna(subset="outcome").toPandas()
+    assert sorted(found.ref) == sorted(used.ref)
+    assert set(found.n_features) == {4 + used.city.nunique() - 1 + used.carrier.nunique() - 1}
+    test = found[found.split == "test"]
+    assert min((test.actual == test[name]).mean() for name in ("forest_predicted", "svm_predicted")) >= 0.63
+
+
+def test_eleven_ratings_are_learned_as_classes(spark, data_dir):
+    found = modelling.train_with_stated_problem(spark, data_dir).toPandas()
+    test = found[found.split == "test"]
+    assert len(test) == math.ceil(len(found) / 4) and found.actual.nunique() == 11
+    assert found.predicted.dtype == np.int64 and (test.actual == test.predicted).mean() >= 0.4
+
+
+def test_contributions_add_up_to_the_score_and_follow_the_rule(spark, data_dir):
+    updates = stored(data_dir, "customer_updates").drop_duplicates("update_id")
+    found = modelling.explain_customer_scores(spark, data_dir).toPandas().merge(updates, validate="1:1")
+    found = found.merge(modelling.score_with_saved_model(spark, data_dir).toPandas(), validate="1:1")
+    shares = pd.DataFrame(np.stack(found.contributions), columns=[*NUMERIC_ATTRIBUTES, *TEXT_ATTRIBUTES])
+    np.testing.assert_allclose(found.base_value + shares.sum(axis=1), found.probability, atol=1e-9)
+    assert len(found) == len(updates) and (found.predicted == (found.probability > 0.5)).all()
+    assert abs(found.base_value[0] - stored(data_dir, "customer_profiles").high_value_customer.mean()) < 0.01
+    borders = {"income": 55000, "spending_score": 60, "num_purchases": 15}
+    assert set(shares.abs().mean().nlargest(3).index) == set(borders)
+    for name, border in borders.items():
+        assert shares[name][found[name] <= border].mean() < 0 < shares[name][found[name] > border].mean()
+
+
 @pytest.mark.parametrize("learner", [RandomForest(trees=3), LogisticRegression(), SupportVectorMachine()], ids=repr)
 def test_one_class_and_features_that_say_nothing_still_give_a_model(spark, learner):
     rows = table(spark, "id int, x double, s string, y string", [(key, NAN, None, "only") for key in range(6)])
@@ -161,7 +205,7 @@ def test_a_class_that_only_test_rows_have_is_never_predicted(spark, learner):
 def test_rows_are_dealt_evenly_even_if_they_share_a_key(spark):
     rows = spark.range(0, 6000, 1, 1).selectExpr("0 AS key", "id AS x", "id AS y")
     examples = prepare_training_data(rows, "y", ["key"], test_share=0).train
-    sizes = [size for _, size in examples.encoded().groupBy(F.spark_partition_id()).count().collect()]
+    sizes = [size for _, size in examples.encoded(F.col("x")).groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == min(3, spark.sparkContext.defaultParallelism) and np.ptp(sizes) <= 1
 
 
