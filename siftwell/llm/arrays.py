@@ -33,21 +33,6 @@ def text_lots(batches: Iterable[pa.RecordBatch], max_bytes: int = 2**22, max_row
             first = end
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Map 64-bit integers one to one so that every bit of the result depends on every bit of the input."""
-    # Shifts and multipliers of the SplitMix64 finaliser.
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
-def starts_run(values: np.ndarray) -> np.ndarray:
-    """For each value, whether it differs from the one before."""
-    starts = np.ones(len(values), bool)
-    starts[1:] = values[1:] != values[:-1]
-    return starts
-
-
 def list_column(rows: Sequence[np.ndarray]) -> pa.ListArray:
     """One Arrow list for each of at least one array."""
     offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.columns import column, require_columns
+from siftwell.functions.columns import column, named, require_columns
 from siftwell.functions.draws import DEFAULT_SEED, draw, is_among_lowest
 from siftwell.llm.arrays import list_column
 from siftwell.llm.components import connected_components
@@ -58,8 +58,8 @@ def link_embeddings(
         column(vector_column).alias("vector"),
     )
     finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < math.inf)
-    named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
-    comparable = F.coalesce(named & finite & F.exists("vector", lambda value: value != 0), F.lit(False))
+    is_named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
+    comparable = F.coalesce(is_named & finite & F.exists("vector", lambda value: value != 0), F.lit(False))
     hashes = {name: F.xxhash64(F.lit(name), "label", "vector") for name in _FINGERPRINT}
     members = rows.filter(comparable).withColumns(hashes)
     copies = [F.min("vec_id").alias("point"), F.count("*").alias("weight")]
@@ -71,9 +71,9 @@ def link_embeddings(
     found = store(_compare_in_tiles(store(_place(points.table, centroids, margin)).table, threshold)).table
     links = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select("point", "root")).toDF("point", "component")
-    outcome = points.table.join(links, "point", "left").join(components, "point", "left").selectExpr(
-        *_FINGERPRINT, "weight", "coalesce(n_links, 0) + weight - 1 AS n_links", "coalesce(component, point) AS component"
-    )
+    joined = points.table.join(links, "point", "left").join(components, "point", "left")
+    figures = named(n_links="coalesce(n_links, 0) + weight - 1", component="coalesce(component, point)")
+    outcome = joined.select(*_FINGERPRINT, "weight", *figures)
     linked = attach(members, store(outcome), _FINGERPRINT, spread_by=["vec_id"], count="weight")
     alone = rows.filter(~comparable).selectExpr("vec_id", "bigint(0) AS n_links", "vec_id AS component_id")
     result = alone.union(linked.select("vec_id", "n_links", "component"))

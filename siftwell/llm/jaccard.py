@@ -81,7 +81,8 @@ class JaccardJoin:
         Each set first meets one leader per prefix shingle, which connects groups of near copies in linear time.
         Then come all pairs that are not connected yet, so no link that could change a component is missed.
         """
-        by_shingle = self.prefixes.groupBy("shingle").agg(F.min(F.struct(*_ENTRY)).alias("first"), F.count("*").alias("n"))
+        first = F.min(F.struct(*_ENTRY)).alias("first")
+        by_shingle = self.prefixes.groupBy("shingle").agg(first, F.count("*").alias("n"))
         leaders = store(_as_partners(by_shingle.filter("n > 1").select("shingle", "n", "first.*")))
         tried = self._candidates(self.prefixes, leaders, count="other_n")
         early = connected_components(self._verified(tried).drop("jaccard"))

@@ -40,7 +40,7 @@ _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)](?=[ \t])"
 def scan_licenses(
     docs: DataFrame, catalog: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Look up each whole text, and each of its paragraphs and lines, in a catalog (``license``, ``category``, ``text``).
+    """Look up each whole text, and each paragraph and line, in a catalog (``license``, ``category``, ``text``).
 
     Returns per document ``doc_id``, the ``digest`` of its whole canonical text, ``is_license`` if that is a known one,
     all ``licenses`` found in it, and a ``category``: the whole text's, else the most restrictive one, else null.

@@ -30,9 +30,12 @@ _AMBIGUOUS = {
     "birth_date": ["19##-0#-1#", "1#/0#/19##", "2#.0#.19##", "1# March 19##"],
 }
 # These never are.
-_HARMLESS = ["%" * 40, "%" * 32, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "978-#-####-####-#", "1#:##:##", "~@~", "~@#"]
-_HARMLESS += ["$#######.##", "#.##########", "## ### ###", "19##-20##", "#.##.####.###", "## ## ## ## ## ##", "~ at ~.~"]
-_HARMLESS += ["AB## #### ####", "3##.4##.###.###", "# # # # # # # #", "(19##) ###-###", "20##-0#-1# 1#", "#" * 13]
+_HARMLESS = [
+    *("%" * 40, "%" * 32, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "#" * 13, "978-#-####-####-#", "AB## #### ####"),
+    *("$#######.##", "#.##########", "## ### ###", "## ## ## ## ## ##", "# # # # # # # #"),
+    *("1#:##:##", "19##-20##", "20##-0#-1# 1#", "(19##) ###-###"),
+    *("#.##.####.###", "3##.4##.###.###", "~@~", "~@#", "~ at ~.~"),
+]
 _CHECKS = {"card": lambda value: passes_luhn(re.sub("[^0-9]", "", value)), "iban": passes_iban_check}
 
 

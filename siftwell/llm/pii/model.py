@@ -70,7 +70,7 @@ class PiiModel:
         return texts.select("doc_id", F.pandas_udf(find_spans, _SPANS)("text").alias("spans"))
 
     def redact(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """The table with each span, or run of overlapping spans, replaced by its kind, as ``<EMAIL>``. Null stays null."""
+        """Replace each span, or run of overlapping spans, by its kind, as ``<EMAIL>``. A null text stays null."""
 
         def redact_changed(texts: pd.Series) -> pd.Series:
             return pd.Series([_redacted(text, self._spans(text or "")) for text in texts], dtype=object)

@@ -14,7 +14,9 @@ shingles AS (
     FROM words WHERE len(w) > 0
 ),
 sizes AS (SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
-shared AS (SELECT a.doc_id AS node, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (s) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id AS node, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (s) GROUP BY ALL
+),
 links AS (
     SELECT node, other FROM shared JOIN sizes a ON node = a.doc_id JOIN sizes b ON other = b.doc_id
     WHERE 100 * shared.n >= 90 * (a.n + b.n - shared.n)
@@ -37,7 +39,10 @@ runs AS (
         unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS phrase
     FROM words, (SELECT DISTINCT n FROM windows)
 ),
-hits AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS word FROM runs JOIN windows USING (phrase))
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS word
+    FROM runs JOIN windows USING (phrase)
+)
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, count(word) > 0 AS contaminated
 FROM (SELECT doc_id, len(w) AS n_words FROM words) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words

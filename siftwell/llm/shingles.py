@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from siftwell.llm.arrays import Texts, list_column, scramble, starts_run, text_lots
+from siftwell.functions.matrices import scramble, starts_run
+from siftwell.llm.arrays import Texts, list_column, text_lots
 
 # One task counts the shingles of this much text: about ten million.
 _TEXT_BYTES_PER_BUCKET = 2**26

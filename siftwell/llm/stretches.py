@@ -12,7 +12,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from siftwell.llm.arrays import Texts, scramble, starts_run, text_lots
+from siftwell.functions.matrices import scramble, starts_run
+from siftwell.llm.arrays import Texts, text_lots
 
 _WINDOWS_PER_STEP = 2**16
 _HASH_BASE = 0x9E3779B97F4A7C15

@@ -33,7 +33,7 @@ _WORD_CLASSES = {
     "self": "i me myself we",
     "negation": "'t cannot never nobody nor not kein keine nicht nie jamais pas nunca",
     "report": "alleged called claimed claims quoted said says told tweeted wrote sagte dit dijo",
-    "filler": "'m 're 's a all am an are be complete is just really so such to total utter very was were bist ein es un",
+    "filler": "'m 're 's a all am an are be is just really so such to total utter very was were bist ein es un",
     "pause": ", : ; although but however aber mais pero",
     "quote": '" “ ” „ « »',
 }

@@ -96,7 +96,7 @@ class TemplateTree:
         if prior_strength <= 0:
             raise ValueError("prior_strength must be positive")
         url = column(url_column)
-        shaped = pages.select(host_of(url).alias("host"), _segments(path_of(url)).alias("segments"), is_bad.alias("bad"))
+        shaped = pages.select(host_of(url), _segments(path_of(url)), is_bad).toDF("host", "segments", "bad")
         counts = [F.count("*").alias("n_urls"), F.count("bad").alias("n_labels"), F.count_if("bad").alias("n_bad")]
         paths = store(
             shaped.groupBy("host", "segments").agg(*counts),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from siftwell.functions.columns import column, constant, require_columns
+from siftwell.functions.columns import column, count_reached, require_columns
 from siftwell.functions.draws import DEFAULT_SEED, uniform
 from siftwell.llm.stored import Stored, attach, store
 from siftwell.llm.texts import text_of
@@ -81,7 +81,8 @@ def write_warc(
     # A note sorts just before the page that it makes a revisit, so the payloads need no join and are shuffled once.
     notes = _revisit_notes(index.table.filter(F.col("size") >= min_revisit_bytes))
     bounds = _shard_bounds(index, shards)
-    entries = rows.unionByName(notes, allowMissingColumns=True).withColumn("shard", _shard(bounds))
+    entries = rows.unionByName(notes, allowMissingColumns=True)
+    entries = entries.withColumn("shard", count_reached(F.col("key"), bounds, "string"))
     order = ["key", "sha1", F.col("original_id").asc_nulls_last(), "url"]
     in_order = entries.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions(*order)
     location = _location(spark, folder)
@@ -157,17 +158,6 @@ def _shard_bounds(index: Stored, shards: int | None) -> list[str]:
     return sorted({row.key for row in firsts.filter(F.col("place") < shards * _SAMPLED_KEYS_PER_SHARD).collect()})
 
 
-def _shard(bounds: list[str]) -> Column:
-    """How many of the bounds a row's key has reached, by binary search."""
-    listed = constant(bounds, "array<string>")
-    strides = F.lit([2**bit for bit in range(len(bounds).bit_length(), -1, -1)])
-
-    def advance(reached: Column, stride: Column) -> Column:
-        return F.when(F.get(listed, reached + stride - 1) <= F.col("key"), reached + stride).otherwise(reached)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
 def _records(entries: Iterable[dict], date: str) -> Iterator[tuple[str, bytes]]:
     """The URL and record of each page among the sorted pages and notes."""
     for (_, sha1), alike in groupby(entries, itemgetter("key", "sha1")):

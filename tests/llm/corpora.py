@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import table
 
+_SYLLABLES = ["ka", "lo", "mi", "ne", "pu", "ré", "so", "ti", "vü", "za"]
 # Names that the operators use for columns of their own.
 CLASHING = ["count", "n", "size", "words", "score", "spans", "row", "key", "host", "rank", "digest", "_part", "a.b"]
 
@@ -27,7 +28,7 @@ def prose(chance: random.Random, n_words: int, vocabulary: int = 5000) -> str:
 
 
 def _word(number: int) -> str:
-    return "".join(["ka", "lo", "mi", "ne", "pu", "ré", "so", "ti", "vü", "za"][int(digit)] for digit in f"{number:02d}")
+    return "".join(_SYLLABLES[int(digit)] for digit in f"{number:02d}")
 
 
 def edited(chance: random.Random, text: str, n_edits: int) -> str:

@@ -52,7 +52,7 @@ def test_hits_are_those_of_a_full_search(spark, request, monkeypatch, size, larg
 
 
 def test_contaminated_rows_go_and_others_stay_as_they_are(spark):
-    docs = documents(spark, [(1, "The answer is B."), (1, "The answer is B."), (2, "answer"), (2, "answer"), (None, None)])
+    docs = documents(spark, [(1, "The answer is B."), (2, "answer"), (None, None)] * 2)
     kept = drop_contaminated(docs, benchmark(spark, [(1, "answer is b")]))
     assert_rows(kept, docs.filter("NOT doc_id <=> 1"))
 

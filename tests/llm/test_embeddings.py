@@ -18,7 +18,8 @@ def cloud():
     """Pairs on both sides of the threshold, a crowd with a third of the rows, and some exact copies."""
     chance = np.random.default_rng(6)
     centres = chance.normal(size=(300, 12))
-    matrix = np.concatenate([centres, centres, np.repeat(centres[:1], 300, axis=0)]) + 0.13 * chance.normal(size=(900, 12))
+    matrix = np.concatenate([centres, centres, np.repeat(centres[:1], 300, axis=0)])
+    matrix += 0.13 * chance.normal(size=matrix.shape)
     matrix = chance.permutation(np.concatenate([matrix, matrix[::20], 3 * matrix[::50]]))
     labels = (chance.random(len(matrix)) < 0.1).astype(int)
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
