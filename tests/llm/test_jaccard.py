@@ -18,8 +18,8 @@ def shingles(text, width):
 
 def corpus():
     chance = random.Random(2)
-    texts = [None, "", " \t\n", " ", "One", "one ", "one two", "ONE\x0btwo", "É", "é", "a b", "a\0", "a", "a a a a a a a"]
-    texts += ["x" * 17, "x" * 16, "x" * 16 + "y"]
+    texts = [None, "", " \t\n", " ", "One", "one ", "one two", "ONE\x0btwo", "É", "é"]
+    texts += ["a\xa0b", "a\0", "a", "a a a a a a a", "x" * 17, "x" * 16, "x" * 16 + "y"]
     for size in (12, 40, 40, 90, 200):
         base = prose(chance, size, vocabulary=40)
         texts += [base, base.upper(), *(edited(chance, base, chance.randint(1, 4)) for _ in range(14))]

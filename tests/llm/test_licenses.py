@@ -30,7 +30,7 @@ def test_whole_texts_paragraphs_and_lines(spark, wording, either_plan):
         (mit.replace("free of charge", "for a fee"), False, [], None),
         (mit + " Not for commercial use.", False, [], None),
         (f"A tool.\n\n{wording['GPL-2.0']}\n\nUsage", False, ["GPL-2.0"], "copyleft"),
-        ("Text.\nReleased under the MIT License.\nLICENSED!! UNDER CC BY-NC 4.0", False, ["CC-BY-NC-4.0", "MIT"], "restricted"),
+        ("A.\nReleased under MIT.\nLICENSED!! UNDER CC BY-NC 4.0", False, ["CC-BY-NC-4.0", "MIT"], "restricted"),
         ("It is not licensed under the MIT License.", False, [], None),
         ("word " * 100_000 + "\n" * 5000 + "All rights reserved.", False, ["LicenseRef-Reserved"], "proprietary"),
         *((text, False, [], None) for text in (None, "", "?!\n\n")),
@@ -48,7 +48,8 @@ def test_no_two_built_in_licences_share_a_form(spark):
 def test_a_catalog_can_be_read_from_files(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Use it\nas you like.")
     (tmp_path / "GPL-3.0.txt").write_text("A made-up stand-in.")
-    found = scan_licenses(documents(spark, ["USE IT, as you like", "a made up stand in"]), read_catalog(spark, tmp_path))
+    docs = documents(spark, ["USE IT, as you like", "a made up stand in"])
+    found = scan_licenses(docs, read_catalog(spark, tmp_path))
     assert_rows(found.drop("digest"), [(0, True, ["House-1.0"], None), (1, True, ["GPL-3.0"], "copyleft")])
 
 

@@ -58,7 +58,8 @@ def test_targets_and_samples(spark, request, docs, unit, large):
         request.getfixturevalue("as_if_large")
     mix = Mix.plan(docs.repartition(5), cycled_weights(docs, [3, 1, 2]), total_share=1.5, sample_unit=unit)
     counts = mix.counts().withColumn("drawn", uniform(["doc_id", "size"], DEFAULT_SEED, "mix"))
-    found = counts.join(docs.selectExpr("doc_id", "nvl(source, '-') AS source", "nvl(text, '') AS text"), "doc_id").toPandas()
+    found = counts.join(docs.select("doc_id", "source", "text"), "doc_id").toPandas()
+    found = found.fillna({"source": "-", "text": ""})
     assert list(found["size"]) == [len(text.split()) for text in found.text] and len(found) == docs.count()
 
     weights = {"-" if name is None else name: [3, 1, 2][place % 3] for place, name in enumerate(ORDERED_SOURCES)}
@@ -73,7 +74,8 @@ def test_targets_and_samples(spark, request, docs, unit, large):
 
 
 def test_documents_are_repeated_as_counted(spark, docs):
-    odd = docs.union(docs.limit(3)).union(docs.limit(1).withColumn("doc_id", F.lit(None))).withColumn("copy", F.lit("x"))
+    odd = docs.union(docs.limit(3)).union(docs.limit(1).withColumn("doc_id", F.lit(None)))
+    odd = odd.withColumn("copy", F.lit("x"))
     mix = Mix.plan(odd, table(spark, "source string, weight int", [("a", 2), ("big", 3), (None, 1)]), total_share=0.6)
     mixed = mix.documents()
     assert mixed.columns == odd.columns

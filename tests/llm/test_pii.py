@@ -20,7 +20,8 @@ def digits(value):
 
 
 def luhn(value):
-    return sum([digit, 2 * digit - 9 * (digit > 4)][place % 2] for place, digit in enumerate(digits(value)[::-1])) % 10 == 0
+    from_the_right = enumerate(digits(value)[::-1])
+    return sum(2 * digit - 9 * (digit > 4) if place % 2 else digit for place, digit in from_the_right) % 10 == 0
 
 
 PLAIN_PATTERNS = {
@@ -29,7 +30,7 @@ PLAIN_PATTERNS = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and luhn(value)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
 }
-PIECES = ["a", "b.c", "@", "@d.e", "_", ".", ".1", ".256", "0.0.0", "+1", " ", "-", "(", ")", "0000", "4242", "00", "é😀", "٣"]
+PIECES = [" ", *"a b.c @ @d.e _ . .1 .256 0.0.0 +1 - ( ) 0000 4242 00 é😀 ٣".split()]
 
 
 @pytest.fixture(scope="module")

@@ -42,13 +42,12 @@ def test_personal_data(spark, data_dir):
 
 
 def test_toxicity_on_held_out_labels(spark, data_dir):
-    scored = queries.toxicity_scores(spark, data_dir).filter("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
-    found = scored.toPandas()
+    found = queries.toxicity_scores(spark, data_dir).filter("held_out").toPandas().merge(stored(data_dir, "labels"))
     assert (found.predicted == found.toxic).mean() >= 0.95 and found[found.toxic == 1].predicted.mean() >= 0.75
 
 
 def test_licence_statements_are_found(spark, data_dir):
-    stating = read_table(spark, data_dir, "documents").filter(F.col("text").contains("\nReleased under the MIT License."))
+    stating = read_table(spark, data_dir, "documents").filter("text LIKE '%Released under the MIT License.'")
     found = queries.document_licenses(spark, data_dir).filter("licenses = 'MIT'")
     assert stating.count() > 0 and stating.join(found, "doc_id", "left_anti").count() == 0
 
@@ -77,7 +76,8 @@ def test_each_stage_acts_on_its_own_cases_alone(spark, tiny_dir, tmp_path):
             ids.remove(doc_id)
         assert docs.columns == columns
         assert_rows(docs.select("doc_id"), ids)
-    assert_rows(docs.filter("doc_id IN (1, 5)").select("text", "n_chars"), [(clean, len(clean)), ("mail <EMAIL> now", 16)])
+    expected = [(clean, len(clean)), ("mail <EMAIL> now", 16)]
+    assert_rows(docs.filter("doc_id IN (1, 5)").select("text", "n_chars"), expected)
     mixed = corpus_pipeline.mix_sources(spark, docs, tiny_dir)
     assert_rows(mixed.filter("copy = 1").drop("copy"), docs)
 

@@ -35,11 +35,12 @@ def test_clauses_are_weighed_by_their_grammar(text, evidence):
 
 
 def test_a_composition_does_what_its_parts_do_in_turn():
-    swap = Transducer.tabulate("ab", 0, lambda n, symbol: Arc((n + 1) % 3, "ba"["ab".index(symbol)] if n else symbol, 2))
+    swap = Transducer.tabulate("ab", 0, lambda n, symbol: Arc((n + 1) % 3, "ab".strip(symbol) if n else symbol, 2))
     pairs = Transducer.tabulate("ab", "a", lambda last, symbol: Arc(symbol, last, 5 if last == symbol else 1))
     symbols = random.Random(8).choices("ab", k=50)
     first = list(swap.run(symbols))
-    in_turn = [(b.output, a.weight * b.weight) for a, b in zip(first, pairs.run(arc.output for arc in first), strict=True)]
+    second = pairs.run(arc.output for arc in first)
+    in_turn = [(b.output, a.weight * b.weight) for a, b in zip(first, second, strict=True)]
     assert [(arc.output, arc.weight) for arc in swap.compose(pairs).run(symbols)] == in_turn
 
 

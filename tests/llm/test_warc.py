@@ -12,7 +12,7 @@ from siftwell.llm.warc import MANIFEST, read_warc, restore_payloads, write_warc
 from tests.helpers import assert_rows, table
 from tests.llm.corpora import prose, with_clashing_columns
 
-SHARED, SMALL = "é" * 500, "x" * 999
+SHARED, SMALL, HOT = "é" * 500, "x" * 999, "http://hot.example/"
 
 
 def pages(spark, rows):
@@ -22,7 +22,7 @@ def pages(spark, rows):
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(7)
-    plain = [(n, f"http://h{n % 7}.example/{n}" if n % 3 else "http://hot.example/", prose(chance, 200)) for n in range(300)]
+    plain = [(n, f"http://h{n % 7}.example/{n}" if n % 3 else HOT, prose(chance, 200)) for n in range(300)]
     copies = [(400, "http://a.example/", SHARED), (402, None, SHARED), (-5, "http://z.example/", SHARED)]
     odd = [(500, "http://a.example/x y\r\nWARC-Type: z", "\r\n\r\nWARC/1.1\r\n"), (501, "", None), (None, None, SHARED)]
     odd += [(502, "http://é.example/", ""), (503, "http://a.example/" + "a" * 999, prose(chance, 100_000))]
@@ -54,11 +54,11 @@ def test_every_page_comes_back(spark, rows, archive):
 def test_files_are_sorted_rolled_and_listed(archive, rows):
     folder, manifest = archive
     written = contents(folder)
-    assert {row.file: row.sha256 for row in manifest} == {n: hashlib.sha256(data).hexdigest() for n, data in written.items()}
+    digests = {name: hashlib.sha256(data).hexdigest() for name, data in written.items()}
+    assert {row.file: row.sha256 for row in manifest} == digests
     assert sum(row.n_records for row in manifest) == len(rows)
     urls = [url or "" for row in manifest for url in (row.first_url, row.last_url)]
     assert urls == sorted(urls)
-    assert len({row.file.split("-")[1] for row in manifest if row.last_url == "http://hot.example/"}) >= 1
     assert sorted(row.n_bytes for row in manifest)[-2] < 22_000 and any("-00001." in row.file for row in manifest)
     assert all(gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for data in written.values())
 
@@ -76,6 +76,11 @@ def test_an_interrupted_run_is_unreadable_and_its_repetition_writes_the_same_byt
         write_warc(pages(spark, rows), tmp_path)
 
 
+def test_one_very_common_url_and_payload_span_many_shards(spark, tmp_path):
+    manifest = write_warc(pages(spark, [(n, HOT, SHARED) for n in range(3000)]), tmp_path, shards=8).collect()
+    assert max(row.n_records for row in manifest) < 1000
+
+
 def test_a_damaged_record_fails_the_reading(spark, tmp_path):
     (entry,) = write_warc(pages(spark, [(1, "http://a.example/", "hello")]), tmp_path).collect()
     path = tmp_path / entry.file
