@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +92,10 @@ def test_the_pipeline_keeps_most_documents_and_no_address(spark, tiny_dir):
     mixed = corpus_pipeline.run(spark, tiny_dir).toPandas()
     assert mixed.doc_id.nunique() > len(stored(tiny_dir, "documents")) / 2
     assert not mixed.text.str.contains("@mail").any() and not mixed.duplicated(["text", "copy"]).any()
+
+
+def test_the_example_of_the_readme_runs(spark, capsys):
+    readme = Path(queries.__file__).with_name("README.md").read_text()
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], {})
+    shown = capsys.readouterr().out
+    assert "write to <EMAIL>" in shown and not re.search("after that|idiot|Jupiter", shown)
