@@ -143,7 +143,9 @@ class Splitter:
         """The place of a cell's feature in the node's own random order of all features."""
         stride = self.strides[(level["seed"] >> 32) % len(self.strides)]
         shift = (level["seed"] % self.n_features).astype(np.int64)
-        return (stride.take(node) * self.grid.feature.take(cell) + shift.take(node)) % self.n_features
+        turn = stride.take(node) * self.grid.feature.take(cell) + shift.take(node)
+        # NumPy divides by a constant several times as fast as it takes the remainder.
+        return turn - turn // self.n_features * self.n_features
 
 
 def _is_lowest(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
