@@ -91,7 +91,8 @@ def _with_content(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     """The stretches with their bytes and a number of their own."""
     wanted = F.collect_list(F.struct("start", "length", "anchor_at"))
     per_text = store(stretches.groupBy("doc_id").agg(F.sort_array(wanted).alias("wanted")))
-    listed = attach_to_texts(texts, per_text).select("doc_id", "text", F.inline("wanted"))
+    concerned = attach_to_texts(texts, store(per_text.table.select("doc_id")))
+    listed = attach(concerned, per_text, ["doc_id"]).select("doc_id", "text", F.inline("wanted"))
     content = _cut("text", F.col("start"), F.col("start") + F.col("length")).alias("content")
     number = F.monotonically_increasing_id().alias("stretch")
     return store(listed.select(number, "doc_id", "start", "anchor_at", content)).table
