@@ -14,6 +14,7 @@ from siftwell.functions.matrices import to_matrix
 from siftwell.models.features import FeatureEncoder
 from siftwell.models.target import Target
 from siftwell.operators import splitting
+from siftwell.scratch import checkpoint
 
 # The fold of rows that are never held out, and what a model holds out when it learns from all rows.
 NO_FOLD, NOTHING_HELD_OUT = -1, -2
@@ -96,6 +97,10 @@ class Examples:
         fold = splitting.part_number(self.rows, order, stratum, sizes, is_draw=is_random)
         return replace(self, rows=self.rows.withColumn("_fold", fold), n_folds=n_folds)
 
+    def stored(self) -> Self:
+        """The same examples in the shared folder, so that many fits need not read, split and fold the source anew."""
+        return replace(self, rows=checkpoint(self.rows))
+
     def without(self, fold: int) -> Self:
         """The examples outside one fold."""
         if fold == NOTHING_HELD_OUT:
