@@ -1,9 +1,12 @@
 """Near-duplicate embeddings: spherical k-means cells, blocked cosine products in each, one vector kept per group.
 
 A vector lives in the cell of its nearest centroid, and also visits every cell whose border is close to it. Of two
-similar vectors in different cells, one is within half their distance of the border between those cells, so with the
-full reach no link is lost, however good or bad the centroids are. A cell is compared in tiles of two blocks, so a
-crowded one spreads over many tasks, and a tile reports counts and a spanning forest rather than its pairs.
+similar vectors in different cells, one is within half their distance of the border between those cells, so with that
+reach no link is lost, however good or bad the centroids are. In many dimensions far less is enough, because little of
+their distance runs across any one border.
+
+A cell is compared in tiles of two blocks, so a crowded one spreads over many tasks, and a tile reports counts and a
+spanning forest rather than its pairs.
 """
 
 import math
@@ -26,6 +29,7 @@ BLOCK_ROWS = 2048
 _MAX_CENTROID_VALUES = 2**23
 _PRODUCTS_PER_STEP = 2**22
 _LLOYD_STEPS = 4
+_DEVIATIONS = 5
 _FINGERPRINT = ["hash_a", "hash_b"]
 _CELL = ["label", "dimension", "cell"]
 
@@ -34,7 +38,7 @@ def link_embeddings(
     vectors: DataFrame,
     threshold: float = 0.98,
     within: str | None = None,
-    reach: float = 1.0,
+    reach: float | None = None,
     sample_per_cell: int = 64,
     seed: int = DEFAULT_SEED,
     id_column: str = "vec_id",
@@ -44,12 +48,13 @@ def link_embeddings(
 
     Returns for each row ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable by links) and ``kept``.
     The centroids are fitted on about ``sample_per_cell`` vectors each, and then all vectors are placed. A ``reach``
-    of 1 finds every link; less sends fewer vectors to other cells and may miss some.
+    of 1 provably finds every link. The default is 1 up to 25 dimensions; beyond, it covers five standard deviations
+    of a difference in a random direction, and so misses fewer than one such link in a million.
 
     A row links with nothing if its id or ``within`` is null, or its vector is null, zero, or has a null or non-finite
     component. Vectors of different lengths are never linked. Repeated rows are linked like any other copies.
     """
-    if not 0 < threshold <= 1 or reach < 0:
+    if not 0 < threshold <= 1 or (reach or 0) < 0:
         raise ValueError("The threshold must be above 0 and at most 1, and the reach cannot be negative")
     require_columns(vectors, [id_column, vector_column, *([within] if within else [])])
     rows = vectors.select(
@@ -67,6 +72,7 @@ def link_embeddings(
     points = store(members.groupBy(*_FINGERPRINT).agg(*copies, *content).withColumn("dimension", F.size("vector")))
 
     centroids = _spherical_k_means(points, sample_per_cell, seed)
+    reach = min(1, _DEVIATIONS / math.sqrt(centroids.shape[1])) if reach is None else reach
     margin = reach * math.sqrt(2 - 2 * threshold) / 2
     found = store(_compare_in_tiles(store(_place(points.table, centroids, margin)).table, threshold)).table
     links = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
@@ -106,7 +112,9 @@ def _spherical_k_means(points: Stored, sample_per_cell: int, seed: int) -> np.nd
         return np.ones((1, 1))
     sets = points.table.groupBy("label", "dimension").count()
     largest, width = sets.agg(F.max(F.struct("count", "dimension"))).first()[0]
-    n_cells = max(1, min(math.ceil(math.sqrt(largest / 8)), _MAX_CENTROID_VALUES // width))
+    # Cells stop growing at half a block, since every further block costs another copy of their vectors.
+    cell_rows = min(math.sqrt(8 * largest), BLOCK_ROWS / 2)
+    n_cells = math.ceil(min(largest / cell_rows, _MAX_CENTROID_VALUES / width))
     drawn = points.table.select("vector", draw(["point"], seed, "k-means").alias("drawn"))
     sample = store(drawn.filter(is_among_lowest(F.col("drawn"), n_cells * sample_per_cell / points.n_rows))).table
     centroids = _unit_rows(drawn.orderBy("drawn").limit(n_cells).toArrow()["vector"], width)

@@ -42,6 +42,13 @@ def test_a_quarter_of_the_reach_finds_nearly_every_link(spark, cloud):
     assert (found <= true).all() and found[in_pairs].sum() >= 0.95 * true[in_pairs].sum()
 
 
+def test_the_default_reach_in_many_dimensions_finds_pairs_just_above_the_threshold(spark):
+    first, across = np.linalg.qr(np.random.default_rng(7).normal(size=(2000, 128, 2))).Q.transpose(2, 0, 1)
+    matrix = np.concatenate([first, 0.9801 * first + np.sqrt(1 - 0.9801**2) * across])
+    found = link_embeddings(vectors(spark, [(row, vector, None) for row, vector in enumerate(matrix.tolist())]))
+    assert_rows(found, [(row, 1, row % 2000, row < 2000) for row in range(4000)])
+
+
 def test_unusable_rows_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, float("-inf")]]
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable * 2)]
