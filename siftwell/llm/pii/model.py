@@ -86,8 +86,8 @@ class PiiModel:
 
     def _accepted(self, text: str, candidates: list[Span], certain: list[dict]) -> list[dict]:
         intercept, slope = self.calibration
-        rows = np.array([features(text, span) for span in candidates], np.uint8)
-        chances = sigmoid(intercept + slope * self.trees.log_odds(rows))
+        lots = (np.array([features(text, span) for span in lot], np.uint8) for lot in _in_lots(candidates))
+        chances = sigmoid(intercept + slope * np.concatenate([self.trees.log_odds(rows) for rows in lots]))
         known, added = np.zeros((2, len(text)), bool)
         for span in certain:
             known[span["start"] : span["end"]] = True
@@ -109,6 +109,10 @@ def _labelled_candidates(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFra
         yield pd.DataFrame(rows, columns=["drawn", "kind", "row", "label"])
 
 
+def _in_lots(candidates: list[Span], size: int = 4096) -> Iterator[list[Span]]:
+    return (candidates[first : first + size] for first in range(0, len(candidates), size))
+
+
 def _threshold(chances: np.ndarray, labels: np.ndarray, min_precision: float) -> float:
     for threshold in np.linspace(0.5, 1.0, 101):
         accepted = labels[chances >= threshold]

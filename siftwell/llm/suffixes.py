@@ -42,24 +42,26 @@ def remove_repeats(
         F.col("text").cast("binary"),
     )
     marked = attach_to_texts(rows, _repeated_spans(rows.drop("given_id"), min_bytes), "left")
-    n_bytes = F.length("text")
+    n_bytes = F.col("n_bytes")
     within = F.filter(F.coalesce("spans", F.array()), lambda span: span.start < n_bytes)
     spans = F.transform(within, lambda span: span.withField("end", F.least(span.end, n_bytes)))
-    gaps = F.zip_with(
-        F.array_prepend(F.col("spans.end"), 0),
-        F.array_append(F.col("spans.start"), n_bytes),
-        lambda start, end: _cut("text", start, end).cast("string"),
-    )
-    kept = F.concat_ws("", gaps)
-    return marked.withColumn("spans", spans).select(
+    cut = marked.withColumn("n_bytes", F.length("text")).withColumn("spans", spans)
+    # Spark copies a binary column each time it is read, but not the variable of a lambda.
+    kept = F.transform(F.array("text"), _outside_spans)[0]
+    return cut.withColumn("kept", kept).select(
         F.col("given_id").alias("doc_id"),
-        n_bytes.cast("bigint").alias("n_bytes"),
+        n_bytes.cast("bigint"),
         "spans",
-        kept.cast("binary").alias("kept"),
-        F.make_valid_utf8(kept).alias("kept_text"),
+        F.col("kept").cast("binary"),
+        F.make_valid_utf8("kept").alias("kept_text"),
     )
 
 
+def _outside_spans(text: Column) -> Column:
+    starts, ends = F.array_prepend(F.col("spans.end"), 0), F.array_append(F.col("spans.start"), F.col("n_bytes"))
+    return F.concat_ws("", F.zip_with(starts, ends, lambda start, end: _cut(text, start, end).cast("string")))
+
+
 def _repeated_spans(texts: DataFrame, window: int) -> Stored:
     block = (window + 1) // (_CORE_BLOCKS + 1)
     copied_stretches, disputed = _settle_copies(store(cut_stretches(texts, window)).table, "anchor")
@@ -167,6 +169,6 @@ def _merged(places: DataFrame) -> Stored:
     return store(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
 
-def _cut(name: str, start: Column, end: Column) -> Column:
+def _cut(content: Column | str, start: Column, end: Column) -> Column:
     """Bytes ``start`` to ``end`` of a binary column, counted from 0 with the end left out."""
-    return F.substring(F.col(name), start + 1, end - start)
+    return F.substring(content, start + 1, end - start)
