@@ -19,14 +19,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from siftwell.functions.matrices import scramble, starts_run
 from siftwell.llm.arrays import Texts, list_column, text_lots
 
-# One task counts the shingles of this much text: about ten million.
-_TEXT_BYTES_PER_BUCKET = 2**26
+# A task counts one bucket: the shingles of 16 MB of text, or of up to 128 MB where that keeps the buckets this few.
+_BUCKET_BYTES, _FEW_BUCKETS = (2**24, 2**27), 4096
 _NO_SOLE_OWNER = 2**16 - 1
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("fingerprint", pa.binary())])
 # A parcel holds either one bucket's shingles from one lot of documents, or the list of that lot's documents.
 _PARCEL = pa.schema(
     [
-        ("bucket", pa.int64()),
+        ("bucket", pa.int32()),
         ("lot", pa.binary()),
         ("keys", pa.binary()),
         ("owners", pa.binary()),
@@ -56,13 +56,13 @@ def shingle_census(texts: DataFrame, words: int) -> DataFrame:
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET), 4 * cores)
+    buckets = max(math.ceil(n_bytes / np.clip(n_bytes / _FEW_BUCKETS, *_BUCKET_BYTES)), cores)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in text_lots(batches):
             yield pa.RecordBatch.from_pylist(list(_parcels(lot, words, buckets)), _PARCEL)
 
-    parcels = texts.mapInArrow(pack, from_arrow_schema(_PARCEL))
+    parcels = texts.mapInArrow(pack, from_arrow_schema(_PARCEL)).repartitionById(buckets, "bucket")
     answers = parcels.groupBy("bucket").applyInArrow(_keep_sole_owners, from_arrow_schema(_PARCEL))
     return answers.groupBy("lot").applyInArrow(_count_per_owner, from_arrow_schema(_CENSUS))
 
