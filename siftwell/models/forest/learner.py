@@ -62,6 +62,7 @@ class RandomForest(Learner):
             parts = grove.subtrees().union(examples.spark.createDataFrame(upper))
             groves[grove.first_tree], found = checkpoint_with_totals(parts, n_bytes=F.sum(F.length("trees")))
             n_bytes += found["n_bytes"]
+            grove.release()
         parts = reduce(DataFrame.union, groves.values())
         return Forest(parts, rows.bins, rows.scale, list(groves), self.trees, rows.n_classes, n_bytes)
 
@@ -122,4 +123,7 @@ def _score_family(rows: BinnedRows, family: Sequence[RandomForest]) -> dict[Rand
     totals = votes.groupBy("address").applyInArrow(add_scores, "forest bigint, total double")
     # The slices are added in order, so that equal forests tie exactly.
     total = F.aggregate(F.sort_array(F.collect_list("total")), F.lit(0.0), lambda first, second: first + second)
-    return {family[index]: score / rows.n_held_out for index, score in totals.groupBy("forest").agg(total).collect()}
+    scores = totals.groupBy("forest").agg(total).collect()
+    for grove in groves:
+        grove.release()
+    return {family[index]: score / rows.n_held_out for index, score in scores}

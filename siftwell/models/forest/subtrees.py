@@ -72,6 +72,11 @@ class Grove:
         final_visits = leaves["sums"][:, 0].sum() * self.rows.n_held_out / self.rows.n_training
         return self._by_task(self.rows.table, math.ceil(final_visits / ROWS_PER_TASK) or 1, finish_and_vote, PARCELS)
 
+    def release(self) -> None:
+        """Free the broadcasts, once the subtrees or votes have been computed."""
+        self.nodes.destroy()
+        self.upper.destroy()
+
     def _by_task(self, rows: DataFrame, spare_tasks: int, work: Callable, schema: str) -> DataFrame:
         parcels = send_to_subtrees(rows, self.splitter.grid, self.upper, self.bootstrap, spare_tasks)
         dealt = parcels.withColumn("task", F.col("address").cast("int")).repartitionById(

@@ -1,13 +1,20 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import logging
+import queue
 import re
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from siftwell.sources import files
 
+log = logging.getLogger(__name__)
+
+_SECONDS_FOR_TOTALS = 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -45,7 +52,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``df`` and take whole-table aggregates from the same pass."""
-    observation = Observation()
-    stored = checkpoint(df.observe(observation, *(total.alias(name) for name, total in totals.items())))
-    return stored, observation.get
+    """Checkpoint ``df`` and take whole-table aggregates from the same pass.
+
+    Spark delivers those by an event, which it may drop under load. They are then taken from the checkpoint instead.
+    """
+    observation, columns = Observation(), [total.alias(name) for name, total in totals.items()]
+    stored, delivered = checkpoint(df.observe(observation, *columns)), queue.SimpleQueue()
+    threading.Thread(target=lambda: delivered.put(observation.get), daemon=True).start()
+    try:
+        return stored, delivered.get(timeout=_SECONDS_FOR_TOTALS)
+    except queue.Empty:
+        log.warning("The totals of a checkpoint did not arrive, and are computed again")
+        return stored, stored.agg(*columns).first().asDict()

@@ -1,12 +1,15 @@
 """Stored tables, upserts, the experiment log and the shared folder."""
 
 import json
+import time
 from dataclasses import replace
 from datetime import datetime
 from itertools import permutations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siftwell import scratch
@@ -138,6 +141,12 @@ def test_a_file_is_replaced_where_a_plain_rename_refuses(spark, tmp_path):
     assert (tmp_path / "old").read_text() == "new"
 
 
+def test_totals_that_spark_never_delivers_are_computed_again(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5)))
+    monkeypatch.setattr(scratch, "_SECONDS_FOR_TOTALS", 0.01)
+    assert scratch.checkpoint_with_totals(spark.range(4), total=F.sum("id"))[1] == {"total": 6}
+
+
 def test_scratch_folders_lie_in_the_configured_folder(spark, tmp_path):
     scratch.shared_folder(spark)
     session = SimpleNamespace(conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext)
