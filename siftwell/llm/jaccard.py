@@ -85,9 +85,10 @@ class JaccardJoin:
         by_shingle = self.prefixes.groupBy("shingle").agg(first, F.count("*").alias("n"))
         leaders = store(_as_partners(by_shingle.filter("n > 1").select("shingle", "n", "first.*")))
         tried = self._candidates(self.prefixes, leaders, count="other_n")
-        early = connected_components(self._verified(tried).drop("jaccard"))
-        untried = self._candidates_across(store(early.toDF("set_id", "component")), tried)
-        found = connected_components(early.union(self._verified(untried).drop("jaccard")))
+        found = connected_components(self._verified(tried).drop("jaccard"))
+        untried = self._candidates_across(store(found.toDF("set_id", "component")), tried)
+        if untried.n_rows:
+            found = connected_components(found.union(self._verified(untried).drop("jaccard")))
         labelled = self.classes.table.join(found.toDF("set_id", "component"), "set_id", "left")
         labels = labelled.select("fingerprint", "n_docs", F.coalesce("component", "set_id").alias("component_id"))
         return self._per_document(store(labels), "component_id")
@@ -97,7 +98,7 @@ class JaccardJoin:
         others = attach(self.census.filter("may_link"), per_set, ["fingerprint"], spread_by=["doc_id"], count="n_docs")
         return alone.union(others.select("doc_id", "n_shingles", name))
 
-    def _candidates_across(self, components: Stored, tried: DataFrame) -> DataFrame:
+    def _candidates_across(self, components: Stored, tried: Stored) -> Stored:
         """New candidate pairs from different components. One of the two is outside its shingle's largest component."""
         labelled = attach(self.prefixes, components, ["set_id"], "left")
         entries = labelled.withColumn("component", F.coalesce("component", "set_id"))
@@ -107,16 +108,12 @@ class JaccardJoin:
         disputed = store(shares.filter("largest.count < n").select("shingle", "n", F.expr("largest.component AS main")))
         entries = store(attach(entries, disputed, ["shingle"], spread_by=["set_id"], count="n")).table
         outsiders = store(_as_partners(entries.filter("component != main").drop("main", "n")))
-        return self._candidates(entries, outsiders, condition="component != other_component", known=tried)
+        pairs = self._candidates(entries, outsiders, condition="component != other_component")
+        return store(attach(pairs.table, tried, pairs.table.columns, "left_anti")) if pairs.n_rows else pairs
 
     def _candidates(
-        self,
-        entries: DataFrame,
-        partners: Stored,
-        count: str | None = None,
-        condition: str = "set_id != other_set_id",
-        known: DataFrame | None = None,
-    ) -> DataFrame:
+        self, entries: DataFrame, partners: Stored, count: str | None = None, condition: str = "set_id != other_set_id"
+    ) -> Stored:
         """The distinct pairs that share a prefix shingle and pass the three filters.
 
         Each filter bounds the number of shingles that only one of the two sets has. They take the shared shingle for
@@ -131,11 +128,10 @@ class JaccardJoin:
         passing = F.expr(condition) & self._allows(by_length) & self._allows(by_position) & self._allows(by_suffix)
         met = attach(entries, partners, ["shingle"], spread_by=["set_id"], count=count).filter(passing)
         ids = ["set_id", "other_set_id"]
-        pairs = met.select(F.least(*ids).alias("set_id"), F.greatest(*ids).alias("other_id")).distinct()
-        return store(pairs if known is None else pairs.join(known, pairs.columns, "left_anti")).table
+        return store(met.select(F.least(*ids).alias("set_id"), F.greatest(*ids).alias("other_id")).distinct())
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        swapped = pairs.toDF("first", "set_id")
+    def _verified(self, pairs: Stored) -> DataFrame:
+        swapped = pairs.table.toDF("first", "set_id")
         half = attach(swapped, self.sets, ["set_id"], spread_by=["first"]).selectExpr(
             "first AS set_id", "set_id AS other_id", "size AS other_size", "shared AS other_shared"
         )
