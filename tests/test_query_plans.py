@@ -1,5 +1,6 @@
 """The plans have the shape that large tables need."""
 
+import logging
 import re
 
 import pytest
@@ -53,7 +54,8 @@ def test_one_scan_reads_only_the_columns_needed(spark, tiny_dir, query, columns)
     assert re.findall("ReadSchema: struct<(.*)>", plan_of(query(spark, tiny_dir))) == [columns]
 
 
-def test_dropping_incomplete_rows_reaches_the_scan(spark, tiny_dir):
+def test_dropping_incomplete_rows_reaches_the_scan_unless_they_are_counted(spark, tiny_dir, caplog):
+    caplog.set_level(logging.WARNING, "siftwell")
     assert "PushedFilters: [IsNotNull(" in plan_of(cleaning.drop_missing_rows(spark, tiny_dir))
 
 
