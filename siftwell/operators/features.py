@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.columns import column, double_sql, number_sql, require_choice, require_columns
 from siftwell.functions.dates import date_parts, parse_date, parse_date_as
+from siftwell.reporting import report_after_run
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +30,13 @@ def is_unparsable_date(df: DataFrame, name: str = "date", pattern: str | None =
     return column(name).isNotNull() & _time(df, name, pattern).isNull()
 
 
-def report_unparsable_dates(df: DataFrame, name: str = "date", pattern: str | None = None) -> int:
-    """Count and log the dates that cannot be read."""
-    count = df.where(is_unparsable_date(df, name, pattern)).count()
-    log.info("%d values of %s are not valid dates", count, name)
-    return count
+def report_unparsable_dates(df: DataFrame, name: str = "date", pattern: str | None = None) -> DataFrame:
+    """The table itself, which logs how many of its dates cannot be read once it has been run."""
+
+    def report(count: int) -> None:
+        log.info("%d values of %s are not valid dates", count, name)
+
+    return report_after_run(df, log, report, F.count_if(is_unparsable_date(df, name, pattern)))
 
 
 def add_date_features(

@@ -29,8 +29,7 @@ def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's date text, the time it names, and its year, month and weekday."""
     dates = read_table(spark, data_dir, "purchases").selectExpr("purchase_id", "date AS date_text", "date")
-    features.report_unparsable_dates(dates)
-    return features.add_date_features(dates)
+    return features.add_date_features(features.report_unparsable_dates(dates))
 
 
 def derive_high_value_flag(spark: SparkSession, data_dir: str) -> DataFrame:

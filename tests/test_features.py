@@ -12,7 +12,7 @@ from siftwell.models.target import problem_types
 from siftwell.operators import features, lookup, scaling
 from siftwell.operators.encoding import CategoryIndex, DummyEncoder
 from siftwell.sources.sample_customers import sample_customers
-from tests.helpers import NAN, assert_rows, plan_of, table
+from tests.helpers import NAN, assert_logged, assert_rows, plan_of, table
 
 
 @pytest.mark.parametrize(("method", "expected"), [("standard", [-1.0, 0.0, 1.0]), ("minmax", [0.0, 0.5, 1.0])])
@@ -33,9 +33,8 @@ def test_dates_are_wall_clock_times_in_any_zone(spark, logged):
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     df = table(session, "date string", ["2024-01-01", "2024-03-31 02:30:00", "2023-02-29", None])
     parsed = [(datetime(2024, 1, 1), 2024, 1, 0), (datetime(2024, 3, 31, 2, 30), 2024, 3, 6)]
-    assert_rows(features.add_date_features(df), parsed + [(None,) * 4] * 2)
-    assert features.report_unparsable_dates(df) == 1
-    assert "1 values of date" in logged.text
+    assert_rows(features.add_date_features(features.report_unparsable_dates(df)), parsed + [(None,) * 4] * 2)
+    assert_logged(logged, "1 values of date")
 
 
 def test_dates_can_follow_another_pattern(spark):
@@ -51,10 +50,11 @@ def test_typed_dates_need_no_parsing(spark):
     assert_rows(features.add_date_features(df), [(datetime(2024, 1, 7), 2024, 1, 6)])
 
 
-def test_a_table_without_a_date_passes_through(spark):
+def test_a_table_without_a_date_passes_through(spark, logged):
     df = spark.range(2)
     assert features.add_date_features(df) is df
-    assert features.report_unparsable_dates(df) == 0
+    assert_rows(features.report_unparsable_dates(df), df)
+    assert_logged(logged, "0 values of date")
 
 
 def test_an_unparsable_date_can_be_an_error(spark):
