@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*CERTAIN_KINDS, "national_id", "iban", "birth_date", "address")
+KINDS = (*CERTAIN_KINDS, "national_id", "iban", "birth_date", "address", "secret")
 # Words that announce a kind of personal data, and words that announce something that only looks like it.
 CUES = {
     "email": "contact email mail reach write",
@@ -21,14 +21,20 @@ CUES = {
     "iban": "account bank iban konto transfer wire",
     "birth_date": "birth birthday born dob geboren nacido né née",
     "address": "address deliver home lives moved resides ship",
+    "secret": "apikey authorization bearer credential key passwd password secret token",
 }
-COUNTER_CUES = "build commit invoice isbn item order part population price published serial sku ticket total version"
+COUNTER_CUES = """build checksum commit digest invoice isbn item order part population price published serial sku ticket
+    total version"""
 FEATURE_LIMIT = 63
 
 _CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 _COUNTER_WORDS = frozenset(COUNTER_CUES.split())
 _CONTEXT_CHARACTERS = 48
-_DIGIT, _WORD, _GROUP = re.compile("[0-9]"), re.compile(r"\w+"), re.compile(r"[^\W_]+")
+_DIGIT, _GROUP = re.compile("[0-9]"), re.compile(r"[^\W_]+")
+# Words hardly ever switch between letters and digits, or into capitals; random keys do so all the time.
+_SWITCH = re.compile("[0-9](?=[A-Za-z])|[a-z](?=[0-9A-Z])|[A-Z](?=[0-9])")
+# How the keys of widely used services begin, as their issuers document it.
+_KEY_PREFIX = re.compile("AIza|AKIA|gh[oprsu]_|glpat-|[rs]k_live_|xox[abp]-")
 _GLUED_BEFORE, _GLUED_AFTER = re.compile(r"(?:[\w$€£#=/]|\w[.,-])\Z"), re.compile(r"[\w%/]|[.,:-]\w")
 # A run without a domain behind it is passed over as a whole.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
@@ -48,6 +54,7 @@ _NUMERIC_GENERATORS = {
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     "birth_date": re.compile(r"\b(?:[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}|[0-9]{1,2} [A-Z][a-z]{2,8} [0-9]{4})\b"),
     "address": re.compile(r"\b[0-9]{1,5} (?:[A-Z][a-z]{1,20} ){1,3}(?:Avenue|Boulevard|Drive|Lane|Road|Street|Way)\b"),
+    "secret": re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+(?:\.[A-Za-z0-9_-]{20,}+)*+={0,2}"),
 }
 
 
@@ -98,8 +105,9 @@ def features(text: str, span: Span) -> list[int]:
     checked = passes_iban_check(value) if span.kind == "iban" else span.kind == "card" and passes_luhn(digits)
     form = [len(value), len(digits), len(set(digits)), len(groups), groups[0], groups[-1], max(groups), checked]
     form += [value.count(mark) for mark in (" ", "-", ".", "(", "[", "::", "dot")]
+    form += [len(_SWITCH.findall(value)), bool(_KEY_PREFIX.match(value))]
     before = text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start]
-    words = _WORD.findall(before.lower())[::-1]
+    words = _GROUP.findall(before.lower())[::-1]
     context = [_nearness(words, _CUE_WORDS[span.kind]), _nearness(words, _COUNTER_WORDS)]
     context += [bool(_GLUED_BEFORE.search(before[-2:])), bool(_GLUED_AFTER.match(text, span.end))]
     return [min(int(number), FEATURE_LIMIT) for number in [*(span.kind == kind for kind in KINDS), *form, *context]]

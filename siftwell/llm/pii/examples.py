@@ -11,7 +11,13 @@ from siftwell.functions.draws import DEFAULT_SEED
 from siftwell.llm.pii.candidates import COUNTER_CUES, CUES, passes_iban_check, passes_luhn
 from siftwell.sources.tables import small_table
 
-# In a format, # is a digit, % a hexadecimal digit, ~ a word and ^ a capitalised word.
+# In a format, ~ is a word, ^ a capitalised word, and each of these marks one character of its alphabet.
+_ALPHABETS = {
+    "#": string.digits,
+    "%": string.hexdigits[:16],
+    "&": string.digits + string.ascii_uppercase,
+    "*": string.digits + string.ascii_letters,
+}
 # These formats are personal data wherever they stand.
 _EVIDENT = {
     "email": ["~@~.~", "~.~é@~.~", "~ [at] ~ [dot] ~", "~(at)~.~", "~.~ at ~ dot ~", "~ at ~ dot ~"],
@@ -21,6 +27,7 @@ _EVIDENT = {
     "national_id": ["###-##-####"],
     "iban": ["DE## #### #### #### #### ##", "GB##NWBK##############", "ES## #### #### #### #### ####"],
     "address": ["### ^ Street", "## ^ ^ Avenue", "#### ^ Road", "# ^ Lane"],
+    "secret": ["AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk_live_" + "*" * 24, "xoxb-" + "*" * 30],
 }
 # These are personal data only after a cue.
 _AMBIGUOUS = {
@@ -28,10 +35,11 @@ _AMBIGUOUS = {
     "phone": ["##########", "0### #######", "###-####", "0# ## ## ## ##", "### ### ####"],
     "national_id": ["#########", "### ## ####"],
     "birth_date": ["19##-0#-1#", "1#/0#/19##", "2#.0#.19##", "1# March 19##"],
+    "secret": ["%" * 32, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "&" * 24, "*" * 32, "*" * 86 + "=="],
 }
 # These never are.
 _HARMLESS = [
-    *("%" * 40, "%" * 32, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "#" * 13, "978-#-####-####-#", "AB## #### ####"),
+    *("~/~/~-~-20##", "~_~_~_~_#", "~~~~~#", "#" * 13, "978-#-####-####-#", "AB## #### ####"),
     *("$#######.##", "#.##########", "## ### ###", "## ## ## ## ## ##", "# # # # # # # #"),
     *("1#:##:##", "19##-20##", "20##-0#-1# 1#", "(19##) ###-###"),
     *("#.##.####.###", "3##.4##.###.###", "~@~", "~@#", "~ at ~.~"),
@@ -51,8 +59,10 @@ def _example(chance: random.Random) -> tuple[str, list[dict]]:
     kind = chance.choice(list(formats))
     cued = kind is not None and chance.random() < 0.4
     if cued or (formats is not _EVIDENT and chance.random() < 0.4):
-        cue = chance.choice((CUES[kind] if cued else COUNTER_CUES).split())
-        lead = cue + chance.choice([" ", ": ", " ~ ", " ~ ~ ", " no. "])
+        # A path or a name is harmless even after a word like "key".
+        idle_cues = COUNTER_CUES if kind else f"{COUNTER_CUES} {CUES['secret']}"
+        cue = chance.choice((CUES[kind] if cued else idle_cues).split())
+        lead = cue + chance.choice([" ", ": ", " ~ ", " ~ ~ ", " no. ", "=", ' = "'])
     else:
         lead = chance.choice(["", "~ ", '"'])
     before = _fill(chance.choice(["", "^ ~ ", "~ ~, ~.\n"]) + lead, chance)
@@ -65,12 +75,12 @@ def _example(chance: random.Random) -> tuple[str, list[dict]]:
 
 def _fill(form: str, chance: random.Random, check: Callable[[str], bool] | None = None) -> str:
     def replacement(match: re.Match) -> str:
-        if match[0] in "#%":
-            return chance.choice(string.digits if match[0] == "#" else string.hexdigits[:16])
+        if match[0] in _ALPHABETS:
+            return chance.choice(_ALPHABETS[match[0]])
         word = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 8)))
         return word if match[0] == "~" else word.capitalize()
 
     while True:
-        value = re.sub("[#%~^]", replacement, form)
+        value = re.sub("[#%&*~^]", replacement, form)
         if check is None or check(value):
             return value

@@ -50,7 +50,7 @@ def test_certain_spans_are_the_checked_matches_of_the_plain_patterns(text):
     assert list(certain_spans(text)) == expected
 
 
-@pytest.mark.parametrize("unit", ["1", "a", "1.", "1 ", "a.", "+1(", "a@", "a:", "a at ", " dot "])
+@pytest.mark.parametrize("unit", ["1", "a", "1.", "1 ", "a.", "+1(", "a@", "a:", "a at ", " dot ", "a1_", "a1/é"])
 def test_no_text_makes_a_pattern_slow(unit):
     text, started = f"@ [dot] {unit * 50_000}.1.1.1", time.process_time()
     assert len([*certain_spans(text), *candidate_spans(text)]) <= 50_000
@@ -82,6 +82,19 @@ def test_context_decides_and_clean_texts_stay(spark, model):
     assert_rows(redacted.select("text"), [*changed.values(), *clean, *clean])
 
 
+def test_access_keys_go_and_digests_stay(spark, model):
+    # These keys are made up for the test and open nothing.
+    digits_16, letters = "9f2c4e7a1b8d3f6a0c5e9b2d7a4f1c8e3b6d0a5f", "q7Rk2Zp9Lm4Xw8Tb1Nc6Vd3Hs5Jf0GyAe2Uo"
+    changed = {
+        f'token = "{digits_16}"': 'token = "<SECRET>"',
+        f"export SERVICE_API_KEY={digits_16.upper()}": "export SERVICE_API_KEY=<SECRET>",
+        f"Authorization: Bearer {letters}.{letters}.{letters}": "Authorization: Bearer <SECRET>",
+        f"Clone it with ghp_{letters} today": "Clone it with <SECRET> today",
+    }
+    clean = [f"Fixed in commit {digits_16}", f"Saved as {letters}", "The key is in docs/guides/getting-started-2024"]
+    assert_rows(model.redact(documents(spark, [*changed, *clean])).select("text"), [*changed.values(), *clean])
+
+
 def test_empty_tables(spark, model):
     assert model.find(documents(spark, [])).count() == 0
     assert_rows(model.find(documents(spark, [None])), [(0, [])])

@@ -40,7 +40,9 @@ def test_personal_data(spark, data_dir):
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:5] == tuple(sum(span.kind == kind for span in spans) for kind in CERTAIN_KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert set(listed) <= set(row.spans.split(",")) and bool(listed) == bool(row.spans)
+        tokens = re.finditer(r'(?i)token = "([0-9a-f]{40})"', texts[row.doc_id])
+        secrets = {f"secret:{token.start(1)}:{token.end(1)}" for token in tokens}
+        assert {*listed, *secrets} <= set(row.spans.split(",")) and bool(listed or secrets) == bool(row.spans)
 
 
 def test_toxicity_on_held_out_labels(spark, data_dir):
