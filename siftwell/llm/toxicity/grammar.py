@@ -27,9 +27,12 @@ COMMON_INSULTS = dict.fromkeys(
 )
 # The other classes of words that the grammar tells apart.
 _WORD_CLASSES = {
-    "harm": "beat destroy hurt kill murder punch shoot stab strangle",
-    "intent": "'ll going gonna shall wanna want will",
-    "target": "her him them they u you your yours yourself yourselves dich dir du toi tu vous eres tú usted",
+    "harm": """beat destroy hurt kill murder punch shoot stab strangle erschießen erstechen töten umbringen verprügeln
+        étrangler frapper poignarder tuer apuñalar estrangular golpear matar""",
+    "intent": "'ll going gonna shall wanna want will werde werden allons vais vamos voy",
+    "target": "her him them they u you your yours yourself yourselves dir du toi tu eres tú usted",
+    # Targets that may stand before their verb, as in "je vais te tuer".
+    "object": "dich euch te vous os",
     "self": "i me myself we",
     "negation": "'t cannot never nobody nor not kein keine nicht nie jamais pas nunca",
     "report": "alleged called claimed claims quoted said says told tweeted wrote sagte dit dijo",
@@ -40,6 +43,10 @@ _WORD_CLASSES = {
 _CLASS_OF = {word: name for name, words in _WORD_CLASSES.items() for word in words.split()}
 _SYMBOLS = (*_WORD_CLASSES, "word", "abuse", "aimed abuse", "own abuse", "insult", "threat")
 _TOKEN = re.compile(rf"""'(?:ll|m|re|s|t)\b|{LETTERS.pattern}|[,:;"“”„«»]""")
+# Marks that stand in for letters, and invisible ones that only break a word up.
+_DISGUISES = str.maketrans("013457@$", "oieastas", "\u00ad\u200b\u200c\u200d")
+_DISGUISE = f"[{''.join(map(chr, _DISGUISES))}]"
+_DISGUISE_IN_WORD = re.compile(rf"{_DISGUISE}(?<=[^\W\d_].){_DISGUISE}*+(?=[^\W\d_])")
 _SENTENCE_ENDS = ".!?\n"
 _SENTENCE_END = re.compile(rf"[{_SENTENCE_ENDS}]|\Z")
 
@@ -48,14 +55,14 @@ def _fading(reach: int, symbol: str) -> int:
     """How many more words an effect lasts. Fillers and pronouns are not counted, and a pause ends it."""
     if symbol == "pause":
         return 0
-    return reach if symbol in ("filler", "target") else max(reach - 1, 0)
+    return reach if symbol in ("filler", "target", "object") else max(reach - 1, 0)
 
 
 def _target(state: tuple[str, int], symbol: str) -> Arc:
     """Mark abuse that closely follows another person, or the speaker."""
     person, reach = state
-    if symbol in ("target", "self"):
-        return Arc((symbol, 2), symbol)
+    if symbol in ("target", "object", "self"):
+        return Arc(("self" if symbol == "self" else "target", 2), symbol)
     if symbol == "abuse" and reach:
         return Arc(state, "aimed abuse" if person == "target" else "own abuse")
     reach = _fading(reach, symbol)
@@ -68,16 +75,17 @@ def _insult(follows_insult: bool, symbol: str) -> Arc:
     return Arc(False, symbol) if weight is None else Arc(True, "insult", weight * (1.5 if follows_insult else 1.0))
 
 
-def _threat(state: str, symbol: str) -> Arc:
-    """Find harm done to a person, and weigh it more if it is announced."""
-    if symbol == "target" and state in ("harm", "intended harm"):
-        return Arc("", "threat", 5.0 if state == "intended harm" else 0.5)
-    if symbol == "harm":
-        return Arc("intended harm" if state == "intent" else "harm", symbol)
+def _threat(state: tuple[bool, str], symbol: str) -> Arc:
+    """Find harm done to a person, who is named after the verb or before it, and weigh it more if it is announced."""
+    announced, begun = state
+    if (begun, symbol) in (("harm", "target"), ("harm", "object"), ("object", "harm")):
+        return Arc((False, ""), "threat", 5.0 if announced else 0.5)
+    if symbol in ("harm", "object"):
+        return Arc((announced, symbol), symbol)
     if symbol == "intent":
-        return Arc("intent", symbol)
-    keeps = symbol == "filler" or (state == "intent" and symbol != "pause")
-    return Arc(state if keeps else "", symbol)
+        return Arc((True, begun if begun == "object" else ""), symbol)
+    keeps = symbol == "filler" or (begun, symbol) == ("object", "negation") or (not begun and symbol != "pause")
+    return Arc(state if keeps else (False, ""), symbol)
 
 
 def _negation(reach: int, symbol: str) -> Arc:
@@ -99,7 +107,7 @@ def _reported_speech(state: str, symbol: str) -> Arc:
 
 def sentence_grammar() -> Transducer:
     """The five transducers, composed."""
-    parts = [(("", 0), _target), (False, _insult), ("", _threat), (0, _negation), ("", _reported_speech)]
+    parts = [(("", 0), _target), (False, _insult), ((False, ""), _threat), (0, _negation), ("", _reported_speech)]
     return reduce(Transducer.compose, (Transducer.tabulate(_SYMBOLS, start, step) for start, step in parts))
 
 
@@ -124,7 +132,7 @@ class ClauseMatcher:
     def match(self, text: str) -> Findings:
         """What the grammar finds in a whole text."""
         evidence, kinds = 0.0, []
-        for sentence in self._suspect_sentences(text.lower().replace("’", "'")):
+        for sentence in self._suspect_sentences(undisguised(text)):
             symbols, weights = zip(*map(self._classify, _TOKEN.findall(sentence)), strict=True)
             for arc, weight in zip(self.grammar.run(symbols), weights, strict=True):
                 if arc.output in ("insult", "threat"):
@@ -149,6 +157,11 @@ class ClauseMatcher:
         return ("abuse", weight) if weight else ("word", 1.0)
 
 
+def undisguised(text: str) -> str:
+    """The text in lower case, with plain apostrophes and with words like "stup1d" spelled out."""
+    return _DISGUISE_IN_WORD.sub(lambda marks: marks[0].translate(_DISGUISES), text.lower().replace("’", "'"))
+
+
 def entries_for(word: str) -> list[str]:
     """The lexicon entries that would cover a word."""
     return [word, *(f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word))]

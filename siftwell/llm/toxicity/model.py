@@ -16,7 +16,7 @@ from siftwell.functions.draws import DEFAULT_SEED, draw, is_among_lowest
 from siftwell.llm.calibration import fit_log_odds
 from siftwell.llm.stored import attach_to_texts, store
 from siftwell.llm.texts import ids_and_texts, text_of
-from siftwell.llm.toxicity.grammar import COMMON_INSULTS, LETTERS, ClauseMatcher, Findings, entries_for
+from siftwell.llm.toxicity.grammar import COMMON_INSULTS, LETTERS, ClauseMatcher, Findings, entries_for, undisguised
 
 _STRAY_MATCH_SHARE = 0.03
 
@@ -105,7 +105,7 @@ def _families(texts: pd.Series) -> pd.Series:
 
 def _entries(texts: pd.Series) -> pd.Series:
     """For each distinct word of a text, every lexicon entry that would cover it; with blanks between them."""
-    words = (set(LETTERS.findall(text.lower())) for text in texts)
+    words = (set(LETTERS.findall(undisguised(text))) for text in texts)
     return pd.Series([" ".join(chain.from_iterable(map(entries_for, own))) for own in words], dtype=object)
 
 

@@ -28,6 +28,17 @@ from tests.llm.corpora import documents, prose
         ("I will never hurt you", 0.25),
         ("He said I will kill you", 1),
         ("This will kill the process", 0),
+        ("I want you to kill the process", 0),
+        ("Ich werde dich umbringen", 5),
+        ("Ich werde dich nicht umbringen", 0.25),
+        ("Je vais vous tuer", 5),
+        ("Je ne vais pas te frapper", 0.25),
+        ("Je vais tuer le temps", 0),
+        ("Te voy a matar", 5),
+        ("Dijo que te voy a matar", 1),
+        ("You are stup1d", 3),
+        ("You a$$hole, you id\u200biot", 6),
+        ("Room 101 costs $5, write to a@b.example", 0),
     ],
 )
 def test_clauses_are_weighed_by_their_grammar(text, evidence):
