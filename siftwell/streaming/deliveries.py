@@ -1,11 +1,13 @@
 """Feeds that may deliver a record more than once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from siftwell.functions.columns import column
 from siftwell.streaming.runner import StreamJob, append_rows
 
 
@@ -13,17 +15,17 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first record of each key, however much later its copies come. The state holds only the keys.
 
     Unlike a batch query, a stream would shuffle every copy to the task that owns its key. So each task first drops the
-    copies among the rows that it has at hand, and a record that floods the feed is no hot spot.
+    copies among the rows that it has at hand, and a record that floods the feed is no hot spot. Only the keys travel
+    to Python for that.
     """
-    key = list(key)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
-            first = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(first["_row_min"].to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first_at_hand(*keys: pa.Array) -> pa.Array:
+        rows, names = np.arange(len(keys[0])), [f"key_{position}" for position in range(len(keys))]
+        first = pa.table([*keys, rows], [*names, "row"]).group_by(names, use_threads=False).aggregate([("row", "min")])
+        return pa.array(np.isin(rows, first["row_min"].to_numpy()))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+    return stream.where(is_first_at_hand.asNondeterministic()(*map(column, key))).dropDuplicates(list(key))
 
 
 def pass_once(stream: DataFrame, key: Sequence[str], folder: str, interval: str | None = None) -> StreamJob:
