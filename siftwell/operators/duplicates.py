@@ -1,6 +1,6 @@
 """Rows that repeat over all columns.
 
-Missing equals missing, 0.0 equals -0.0 and text is compared exactly. Whole rows are compared, never their hashes.
+Missing equals missing, 0.0 equals -0.0 and text is compared exactly.
 Each task counts its own copies before the shuffle, so a row with very many copies is no hot spot.
 """
 
@@ -9,17 +9,25 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.columns import nan_to_null, quoted
+from siftwell.functions.columns import nan_to_null, quoted, replace_columns, text_columns
 from siftwell.reporting import report_after_run
 
 log = logging.getLogger(__name__)
 
+# Texts that stay are shorter than a digest, so none can be mistaken for one.
+_SHORTENED = "IF(octet_length({0}) < 32, binary({0}), unhex(sha2({0}, 256)))"
+
 
 def count_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
     """One row per distinct row, with NaN as null and the number of times it occurs."""
     return nan_to_null(df).groupBy(*map(quoted, df.columns)).agg(F.count(F.lit(1)).alias(name))
 
 
+def shorten_texts(df: DataFrame) -> DataFrame:
+    """Replace long texts by their SHA-256 digests. Copies and nulls stay as they are, and cost less to count."""
+    return replace_columns(df, {name: _SHORTENED.format(quoted(name)) for name in text_columns(df)})
+
+
 def drop_duplicates(df: DataFrame, name: str = "n_copies") -> DataFrame:
     """:func:`count_copies`, which logs how many rows it removed once it has been run."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from siftwell.concurrency import side_by_side
 from siftwell.operators.categories import categorical_profile
-from siftwell.operators.duplicates import count_copies
+from siftwell.operators.duplicates import count_copies, shorten_texts
 from siftwell.operators.statistics import column_summary, numeric_profile
 from siftwell.operators.validation import COPIES, check_counts
 from siftwell.sources import files
@@ -90,7 +90,7 @@ def _completeness(df: DataFrame) -> DataFrame:
         _Metric("missing", "n", shown=of_column),
         _Metric("missing_percentage", percentage, shown=of_column),
     )
-    return _lines(check_counts(count_copies(df, COPIES)), metrics)
+    return _lines(check_counts(count_copies(shorten_texts(df), COPIES)), metrics)
 
 
 def _numeric_section(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.cells import column_name
 from siftwell.functions.columns import named, quoted
-from siftwell.operators.duplicates import count_copies
+from siftwell.operators.duplicates import count_copies, shorten_texts
 
 COPIES = "_copies"
 
@@ -38,8 +38,8 @@ def failed_checks(distinct: DataFrame) -> DataFrame:
 
 
 def validate(df: DataFrame) -> DataFrame:
-    """The issues of a table, from one scan. A valid table has none."""
-    return failed_checks(count_copies(df, COPIES))
+    """The issues of a table, from one scan that shuffles no long text. A valid table has none."""
+    return failed_checks(count_copies(shorten_texts(df), COPIES))
 
 
 def validate_all(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -49,6 +49,13 @@ def test_a_valid_table_has_no_issues(spark):
     assert validation.validate(table(spark, "id int, s string", [(1, ""), (1, "NA")])).collect() == []
 
 
+def test_long_texts_are_told_apart_without_being_shuffled(spark):
+    long = "é" * 20_000
+    notes = table(spark, "`a note` string", [long, long, f"{long} ", "x" * 31, "x" * 32, "", None, None])
+    assert_rows(validation.validate(notes), [("duplicate_rows", "*", 2), ("missing_values", "a note", 2)])
+    assert max(len(note or b"") for (note,) in duplicates.shorten_texts(notes).collect()) == 32
+
+
 def test_cleaning_takes_medians_after_removing_copies_and_replaces_its_output(spark, tmp_path):
     validate_and_clean(spark.range(3), tmp_path / "clean")
     cleaned = validate_and_clean(table(spark, "x double", [1.0, 1.0, 1.0, 1.0, 5.0, 9.0, None]), tmp_path / "clean")
