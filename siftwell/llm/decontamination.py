@@ -45,7 +45,7 @@ def find_contamination(
     items = benchmark.select(column(item_column).alias("item"), bare_words(text_of(item_text_column)).alias("words"))
     windows = store(_windows(items, window_words))
     shingles = store(_window_shingles(windows.table.select("phrase").distinct())).table
-    places = store(_places(ids_and_texts(docs, id_column, text_column), shingles, window_words)).table
+    places = _places(ids_and_texts(docs, id_column, text_column), shingles, window_words)
     hits = _occurrences(places.filter("shingle IS NOT NULL"), shingles, window_words)
 
     covered = F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)
@@ -108,7 +108,8 @@ def _places(texts: DataFrame, shingles: DataFrame, window_words: int) -> DataFra
             F.when(F.col("shingle").isNotNull(), F.concat_ws(" ", around)).alias("around"),
         )
 
-    return reduce(DataFrame.union, map(search, range(slices)))
+    # A single query would hold the broadcasts of all slices at once, so each search ends before the next begins.
+    return reduce(DataFrame.union, (store(search(index)).table for index in range(slices)))
 
 
 def _first_around(window_words: int) -> Column:
