@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import column, require_columns
-from siftwell.llm.stored import attach, store, without_ids
+from siftwell.llm.stored import attach, store, with_document_keys, without_ids
 from siftwell.llm.texts import bare_words, ids_and_texts, text_of
 
 # A benchmark with more distinct shingles is broadcast in slices of this many, with one pass over the corpus for each.
@@ -60,10 +60,16 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The rows of the documents in which :func:`find_contamination`, given the options, finds no window."""
-    found = find_contamination(docs, benchmark, id_column=id_column, **options)
-    return without_ids(docs, id_column, store(found.filter(F.size("hit_words") > 0).select("doc_id")))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
+    """The rows in whose text :func:`find_contamination`, given the options, finds no window.
+
+    A clean row stays even if it shares its id, or the lack of one, with a contaminated row.
+    """
+    keyed, key = with_document_keys(docs, id_column, text_column)
+    found = find_contamination(keyed, benchmark, id_column=key, text_column=text_column, **options)
+    return without_ids(keyed, key, store(found.filter(F.size("hit_words") > 0).select("doc_id"))).drop(key)
 
 
 def _windows(items: DataFrame, window_words: int) -> DataFrame:

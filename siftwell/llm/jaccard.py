@@ -150,7 +150,10 @@ class JaccardJoin:
 def drop_near_duplicates(
     docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep one row of each group of linked documents, one with the smallest id. Rows without an id all stay."""
+    """Keep one row of each group of linked documents, one with the smallest id.
+
+    Rows without an id all stay. Rows that share an id count as versions of one document, and one at most stays.
+    """
     components = JaccardJoin.prepare(docs, words, threshold, id_column, text_column).components()
     by_id = components.dropna().groupBy("doc_id").agg(F.max("component_id").alias("first"), F.count("*").alias("n"))
     surplus = store(by_id.filter("doc_id != first OR n > 1"), repeated=F.count_if(F.col("doc_id") == F.col("first")))

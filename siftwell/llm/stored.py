@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siftwell.functions.columns import column
+from siftwell.functions.columns import column, require_columns
 from siftwell.scratch import checkpoint_with_totals
 
 # A broadcast saves the shuffle of the other side. That is worth a larger one if the other side holds the texts.
@@ -127,7 +127,25 @@ def without_ids(docs: DataFrame, id_column: str, ids: Stored) -> DataFrame:
     return _by_ids(docs, id_column, ids, "left_anti")
 
 
+def with_document_keys(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, str]:
+    """The rows with one more integer column, which differs wherever their ids or texts do, and that column's name.
+
+    The key is the id if no other row has it. Where it is null or repeated, the key is a 64-bit hash of id and text.
+    """
+    require_columns(docs, [id_column, text_column])
+    name, given = _unused_name(docs), column(id_column).cast("bigint")
+    hashed = F.xxhash64(given, column(text_column))
+    repeated = store(docs.groupBy(given.alias("id")).count().filter("count > 1 AND id IS NOT NULL").select("id"))
+    listed = repeated.table.toDF(name).hint(repeated.join_method(for_texts=True))
+    marked = docs.join(listed, F.coalesce(given, hashed) == column(name), "left")
+    return marked.withColumn(name, F.coalesce(F.when(column(name).isNull(), given), hashed)), name
+
+
 def _by_ids(docs: DataFrame, id_column: str, ids: Stored, how: str) -> DataFrame:
-    unused_name = "_" + max(docs.columns, key=len)
-    listed = ids.table.select(F.col(ids.table.columns[0]).alias(unused_name)).hint(ids.join_method(for_texts=True))
-    return docs.join(listed, column(id_column).eqNullSafe(column(unused_name)), how)
+    name = _unused_name(docs)
+    listed = ids.table.select(F.col(ids.table.columns[0]).alias(name)).hint(ids.join_method(for_texts=True))
+    return docs.join(listed, column(id_column).eqNullSafe(column(name)), how)
+
+
+def _unused_name(docs: DataFrame) -> str:
+    return "_" * (1 + max(map(len, docs.columns)))

@@ -16,9 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.llm.stored import Stored, attach, attach_to_texts, store
+from siftwell.functions.columns import column
+from siftwell.llm.stored import Stored, attach, attach_to_texts, store, with_document_keys
 from siftwell.llm.stretches import cut_stretches
-from siftwell.llm.texts import ids_and_texts
+from siftwell.llm.texts import text_of
 
 _CORE_BLOCKS = 8
 
@@ -31,15 +32,16 @@ def remove_repeats(
     Returns for each row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets with exclusive ends,
     the ``kept`` bytes, and ``kept_text``, in which a character that was cut through becomes U+FFFD.
 
-    A null text is empty. Repeated rows are copies of each other. Rows that share an id, null included, should have
-    the same text; otherwise each loses the spans found in any of them.
+    A null text is empty. Repeated rows are copies of each other. Every row is judged by its own text, also if its id
+    is null or belongs to other rows too.
     """
     if min_bytes < _CORE_BLOCKS:
         raise ValueError(f"min_bytes must be at least {_CORE_BLOCKS}")
-    rows = ids_and_texts(docs, id_column, text_column).select(
-        F.col("doc_id").alias("given_id"),
-        F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"),
-        F.col("text").cast("binary"),
+    keyed, key = with_document_keys(docs, id_column, text_column)
+    rows = keyed.select(
+        column(id_column).cast("bigint").alias("given_id"),
+        column(key).alias("doc_id"),
+        text_of(text_column).cast("binary").alias("text"),
     )
     marked = attach_to_texts(rows, _repeated_spans(rows.drop("given_id"), min_bytes), "left")
     n_bytes = F.col("n_bytes")

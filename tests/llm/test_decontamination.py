@@ -60,3 +60,12 @@ def test_contaminated_rows_go_and_others_stay_as_they_are(spark):
 def test_empty_tables(spark):
     assert_rows(find_contamination(documents(spark, ["a b"]), benchmark(spark, [])), [(0, 2, [], [])])
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).count() == 0
+
+
+def test_a_clean_row_stays_although_its_id_is_that_of_a_contaminated_one(spark, either_plan):
+    items = table(spark, "item_id bigint, text string", [(1, "largest planet")])
+    clean = [(1, "the smallest planet"), (1, "the smallest planet"), (None, "a moon"), (None, None), (2, "a star")]
+    docs = documents(spark, [(1, "the largest planet"), (None, "Largest planet?"), *clean])
+    kept = drop_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), clean)

@@ -61,5 +61,12 @@ def test_repeated_rows_and_rows_without_an_id_are_documents_too(spark):
     assert_rows(found, [(1, ""), (1, ""), (2, "<>"), (None, "�"), (3, "�")])
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark, either_plan):
+    copied, first, second = (prose(random.Random(seed), 30) for seed in range(3))
+    rows = [(1, copied), (1, first), (None, copied), (None, second), (None, None)]
+    found = remove_repeats(documents(spark, rows), 100).select("doc_id", "kept_text")
+    assert_rows(found, [(1, ""), (1, first), (None, ""), (None, second), (None, "")])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
