@@ -63,6 +63,7 @@ def write_warc(
     The order is cut into about ``shards`` ranges of equal bytes; by default one per 2 GiB, and 32 at least. A range
     starts a new file once ``file_bytes`` of compressed records are written. Of equal payloads of ``min_revisit_bytes``
     or more, the rows with the largest id are responses and the others revisits. ``date`` is every record's date.
+    URLs are archived whole, but those that agree in their first 256 characters are ordered by id.
 
     A null page is empty, a null URL is ``about:blank``, and a null id is left out of the headers and counts as the
     smallest. Repeated rows each get a record. An interrupted run can be repeated; a finished archive is not replaced.
