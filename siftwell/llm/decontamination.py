@@ -115,7 +115,8 @@ def _places(texts: DataFrame, shingles: DataFrame, window_words: int) -> DataFra
         )
 
     # A single query would hold the broadcasts of all slices at once, so each search ends before the next begins.
-    return reduce(DataFrame.union, (store(search(index)).table for index in range(slices)))
+    # Its few finds are gathered first, or every partition of the corpus would leave a nearly empty file.
+    return reduce(DataFrame.union, (store(search(index).hint("rebalance")).table for index in range(slices)))
 
 
 def _first_around(window_words: int) -> Column:
