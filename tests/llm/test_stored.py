@@ -31,6 +31,15 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, as_if_large):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_size_estimates_do_not_grow_along_a_chain_of_stored_joins(spark, as_if_large):
+    stored, estimates = store(spark.range(10)), []
+    for _ in range(3):
+        stored = store(attach(stored.table, stored, ["id"], spread_by=["id"]))
+        estimates.append(stored.table._jdf.queryExecution().optimizedPlan().stats().toString())
+    assert len(set(estimates)) == 1
+    assert_rows(stored.table, spark.range(10))
+
+
 def test_choosing_rows_by_id_takes_null_for_an_id(spark, either_plan):
     docs = documents(spark, [(1, "a"), (2, "b"), (None, "c")])
     ids = store(table(spark, "id bigint", [1, None]))
