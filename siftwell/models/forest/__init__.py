@@ -9,9 +9,11 @@ integers. A node's split therefore depends on nothing but the training rows, whe
     The histogram of a node, and the best split according to it.
 ``levels``
     Growing the trees level by level: tasks add up histograms, Spark merges them per node, and no row moves.
-``subtrees``
+``subtrees``, ``growth``
     Once a node is small, one shuffle brings its rows to a task that finishes it by the same rule. A fully grown tree
     has about as many nodes as rows, so these subtrees stay a table.
+``parcels``, ``votes``
+    The compact form in which rows, histograms and votes travel; casting and counting the votes.
 ``model``, ``learner``
     Predicting, explaining and storing; the parameters, and cross-validation of many forests at the cost of few.
 """
