@@ -47,3 +47,21 @@ def test_small_nodes_split_together_as_they_would_by_their_histograms(n_classes,
     expected_values, expected_gains = grown()
     np.testing.assert_array_equal(values, expected_values)
     np.testing.assert_allclose(gains, expected_gains)
+
+
+def test_parcels_of_small_numbers_are_small():
+    lines = np.random.default_rng(3).integers(200, size=(50_000, 4))
+    packed = parcels.pack(np.zeros(len(lines), int), lines)
+    assert packed.nbytes < lines.nbytes / 6
+    np.testing.assert_array_equal(parcels.unpack(packed, (np.int64, 4)), lines)
+
+
+def test_subtrees_that_draw_many_rows_vote_alike_in_all_their_copies(examples, monkeypatch):
+    fitted = TrainedModel.fit(RandomForest(trees=4), examples)
+    rows = examples.rows.select("id", "a", "b")
+    in_place = rows_of(fitted.predict(rows))
+    monkeypatch.setattr(model, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(subtrees, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(parcels, "_PARCEL_BYTES", 5000)
+    monkeypatch.setattr(parcels, "_LOT_BYTES", 10_000)
+    assert_rows(fitted.predict(rows), in_place, tolerance=0)
