@@ -49,6 +49,24 @@ def test_small_nodes_split_together_as_they_would_by_their_histograms(n_classes,
     np.testing.assert_allclose(gains, expected_gains)
 
 
+def test_scoring_leaves_no_shuffled_rows_on_disk(spark, examples):
+    folders = [str(folder) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    rows, before = BinnedRows.of(examples, 0, 8), shuffle_files()
+    learner._score_family(rows, [RandomForest(trees=200)])
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 200_000
+
+
+def test_rows_that_end_in_the_upper_levels_are_not_shuffled(examples):
+    rows = BinnedRows.of(examples, 0, 8)
+    splitter = Splitter(rows.bins.grid(), 0, 1, [Limits(1, 2)])
+    (grove,) = subtrees.plant_groves(rows, splitter, 5, 1, 100)
+    assert subtrees.send_to_subtrees(rows.held_out, splitter.grid, grove.upper, None).isEmpty()
+
+
 def test_parcels_of_small_numbers_are_small():
     lines = np.random.default_rng(3).integers(200, size=(50_000, 4))
     packed = parcels.pack(np.zeros(len(lines), int), lines)
@@ -65,3 +83,10 @@ def test_subtrees_that_draw_many_rows_vote_alike_in_all_their_copies(examples, m
     monkeypatch.setattr(parcels, "_PARCEL_BYTES", 5000)
     monkeypatch.setattr(parcels, "_LOT_BYTES", 10_000)
     assert_rows(fitted.predict(rows), in_place, tolerance=0)
+
+
+def test_a_task_opens_a_bounded_lot_of_its_parcels_at_a_time():
+    numbers = np.arange(6_000_000)
+    lots = list(parcels.unpack_in_lots([parcels.pack_groups([(0, numbers)])], np.int64))
+    assert max(lot.nbytes for lot in lots) < 20_000_000
+    np.testing.assert_array_equal(np.concatenate(lots), numbers)
