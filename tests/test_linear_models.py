@@ -9,7 +9,7 @@ from siftwell.models.dataset import prepare_training_data
 from siftwell.models.evaluation import evaluate
 from siftwell.models.least_squares import LeastSquares
 from siftwell.models.spark_ml import HuberRegression, LogisticRegression
-from siftwell.models.svm import SupportVectorMachine
+from siftwell.models.svm import SupportVectorMachine, _all_derivatives, _Kernel, _Machine
 from siftwell.models.trained import TrainedModel
 from siftwell.plans.retraining import retrain_by_period
 from siftwell.queries import modelling
@@ -206,3 +206,22 @@ def test_the_kernel_machine_matches_the_one_that_compares_all_rows(spark):
         objective = penalty + np.maximum(1 - side * (kernel.basis(x[is_train]) @ weights), 0).sum()
         assert lower_bound <= objective < 1.001 * lower_bound
     assert (np.argmax(exact_scores, axis=0) == rows.predicted).mean() > 0.99
+
+
+def test_a_machine_sees_only_its_training_rows_and_few_at_a_time(monkeypatch):
+    x, seen, derivatives = np.random.default_rng(1).normal(size=(5000, 2)), [], _Machine.derivatives
+    labels, folds, kernel = (x[:, 0] > 0) * 1.0, np.arange(5000) // 2500, _Kernel(x[:4], 0.5, 2)
+    machine = _Machine(0, 1, 0.1, np.ones(5), 1.0)
+    loss, pull, curvature = machine.derivatives(kernel.basis(x[2500:]), labels[2500:])
+    monkeypatch.setattr(_Machine, "derivatives", lambda *given: seen.append(len(given[1])) or derivatives(*given))
+    (found,) = _all_derivatives([machine], kernel, x, labels, folds)
+    assert sum(seen) == 2500 and max(seen) <= 1024
+    np.testing.assert_allclose(found, [loss, *pull, *curvature[np.triu_indices(5)]])
+
+
+def test_two_classes_need_one_machine(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("id", "sin(id) AS x", "int(sin(id) > 0) AS y")
+    data, trained, advance = prepare_training_data(rows, "y", ["id"]), set(), _Machine.advance
+    monkeypatch.setattr(_Machine, "advance", lambda *given: trained.add(given[0]) or advance(*given))
+    model = TrainedModel.fit(SupportVectorMachine(), data.train)
+    assert len(trained) == 1 and evaluate(model, data.test).overall["accuracy"] > 0.9
