@@ -1,5 +1,6 @@
 """What keeps forests affordable on large tables: few passes, small shuffles and bounded arrays."""
 
+import io
 from pathlib import Path
 
 import numpy as np
@@ -90,3 +91,41 @@ def test_a_task_opens_a_bounded_lot_of_its_parcels_at_a_time():
     lots = list(parcels.unpack_in_lots([parcels.pack_groups([(0, numbers)])], np.int64))
     assert max(lot.nbytes for lot in lots) < 20_000_000
     np.testing.assert_array_equal(np.concatenate(lots), numbers)
+
+
+def sample_of(grid, sizes, labels):
+    random, records = np.random.default_rng(6), np.zeros(len(labels), subtrees.visit_record(grid))
+    records["cells"] = random.integers(sizes, size=(len(labels), len(sizes))) + np.cumsum([0, *sizes[:-1]])
+    records["label"], records["weight"] = labels, random.integers(1, 4, len(labels))
+    return records
+
+
+def root_of(splitter, records):
+    sums = splitter.row_sums(records["label"], records["weight"]).sum(axis=1)
+    return splitter.nodes(np.uint64([2**50]), sums[None])
+
+
+@pytest.mark.parametrize(("spread", "most_cuts"), [(2**39, 10_000), (3, 100_000)], ids=["wide", "last_digits"])
+def test_only_cuts_close_to_the_best_are_judged_exactly(spread, most_cuts, monkeypatch):
+    grid = Bins([list(range(499))] * 6, [3]).grid()
+    records = sample_of(grid, [500] * 6 + [4], 2**39 + np.random.default_rng(1).integers(spread, size=1500))
+    splitter, judged = Splitter(grid, 0, 1, [Limits(30, 2)]), []
+    exact = splitter.best_cuts
+    monkeypatch.setattr(splitter, "best_cuts", lambda *given: judged.append(len(given[1])) or exact(*given))
+    trees, _ = growth.grow_subtrees(splitter, root_of(splitter, records), [np.arange(1500)], records)
+    assert sum(judged) < most_cuts
+    monkeypatch.setattr(growth, "_WEIGHT_BITS", 0)
+    expected, _ = growth.grow_subtrees(splitter, root_of(splitter, records), [np.arange(1500)], records)
+    start = records["cells"], np.arange(1500), np.zeros(1500, int)
+    ways = ([tree.split[node] for _, node, _ in tree.steps(grid, *start)] for tree in (trees, expected))
+    np.testing.assert_array_equal(*map(np.concatenate, ways))
+
+
+def test_stored_trees_take_half_their_memory_and_plain_ones_still_load(examples):
+    fitted = RandomForest(trees=4).fit(examples)
+    contents = [row.trees for row in fitted.parts.collect()]
+    parts = list(map(Trees.from_bytes, contents))
+    assert fitted.n_bytes == sum(array.nbytes for trees in parts for array in trees)
+    assert sum(map(len, contents)) < fitted.n_bytes / 2
+    np.savez(plain := io.BytesIO(), *parts[0])
+    np.testing.assert_equal(Trees.from_bytes(plain.getvalue()), parts[0])
