@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from siftwell.models.dataset import prepare_training_data
-from siftwell.models.forest import RandomForest, growth, learner, model, parcels, subtrees
+from siftwell.models.examples import NOTHING_HELD_OUT
+from siftwell.models.forest import RandomForest, growth, learner, levels, model, parcels, subtrees
 from siftwell.models.forest.bins import BinnedRows, Bins
 from siftwell.models.forest.splits import Limits, Splitter
-from siftwell.models.forest.trees import Trees
+from siftwell.models.forest.trees import LEAF, Trees
 from siftwell.models.trained import TrainedModel
 from tests.helpers import assert_rows, rows_of
 
@@ -129,3 +130,36 @@ def test_stored_trees_take_half_their_memory_and_plain_ones_still_load(examples)
     assert sum(map(len, contents)) < fitted.n_bytes / 2
     np.savez(plain := io.BytesIO(), *parts[0])
     np.testing.assert_equal(Trees.from_bytes(plain.getvalue()), parts[0])
+
+
+@pytest.fixture(scope="module")
+def many_towns(spark):
+    columns = ["id", "rand(1) AS a", "string(int(900 * pow(rand(5), 3))) AS town", "string(id % 3) AS kind"]
+    table = spark.range(0, 6000, 1, 2).selectExpr(*columns, "(int(town) + int(a > 0.9)) % 3 AS y")
+    return prepare_training_data(table, "y", ["id"], test_share=0).train
+
+
+def test_nodes_that_draw_only_rare_dummies_need_no_pass_over_all_rows(spark, many_towns):
+    passes = spark.sparkContext.accumulator(0)
+
+    class Counting(Splitter):
+        def histogram(self, *given):
+            passes.add(1)
+            return super().histogram(*given)
+
+    rows = BinnedRows.of(many_towns, NOTHING_HELD_OUT, 16)
+    splitter = Counting(rows.bins.grid(), 3, 1, [Limits(4, 2)])
+    (grove,) = subtrees.plant_groves(rows, splitter, 20, 1, 100)
+    assert 0 < passes.value < np.count_nonzero(grove.nodes.value["split"] != LEAF) / 4
+
+
+def test_rows_looked_up_by_their_dummies_and_moved_in_crowds_reach_the_same_leaves(many_towns):
+    looked_up, in_tasks = (RandomForest(12, 6, task_rows=size).fit(many_towns) for size in (100, 10_000))
+    cells = np.stack(many_towns.rows.select(in_tasks.bins.cells(many_towns.encoder).alias("x")).toPandas().x)
+    grid, row = in_tasks.bins.grid(), np.arange(len(cells))
+    trees, expected = (Trees(*fitted._broadcast.value) for fitted in (looked_up, in_tasks))
+    for root, same_root in zip(trees.roots, expected.roots, strict=True):
+        start = trees.descend_in_crowds(grid, cells.T.copy(), root)
+        assert (start != root).all()
+        leaves = expected.leaves(grid, cells, row, np.full(len(row), same_root))
+        np.testing.assert_array_equal(trees.value[trees.leaves(grid, cells, row, start)], expected.value[leaves])
