@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from siftwell.models.dataset import prepare_training_data
 from siftwell.models.examples import NOTHING_HELD_OUT
@@ -178,3 +179,18 @@ def test_shared_leaf_sizes_score_as_they_would_alone_even_where_upper_levels_dif
     families = [[RandomForest(n, depth, leaf, split, task_rows=2900) for n, depth, split in shapes] for leaf in (1, 12)]
     alone = {forest: score for family in families for forest, score in learner._score_family(rows, family).items()}
     assert learner._score_family(rows, list(alone)) == alone and len(set(alone.values())) > 4
+
+
+def test_the_tasks_that_vote_grow_in_number_with_the_rows(spark, examples, monkeypatch, tmp_path):
+    fitted = TrainedModel.fit(RandomForest(trees=4), examples)
+
+    class Recording(model.Ballot):
+        def cast(self, *given):
+            (tmp_path / str(TaskContext.get().partitionId())).touch()
+            return super().cast(*given)
+
+    monkeypatch.setattr(model, "Ballot", Recording)
+    monkeypatch.setattr(model, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(subtrees, "ROWS_PER_TASK", 500)
+    assert len(fitted.predict(examples.rows.select("id", "a", "b").repartition(12)).collect()) == examples.size
+    assert len(list(tmp_path.iterdir())) > 4
