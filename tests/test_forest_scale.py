@@ -194,3 +194,22 @@ def test_the_tasks_that_vote_grow_in_number_with_the_rows(spark, examples, monke
     monkeypatch.setattr(subtrees, "ROWS_PER_TASK", 500)
     assert len(fitted.predict(examples.rows.select("id", "a", "b").repartition(12)).collect()) == examples.size
     assert len(list(tmp_path.iterdir())) > 4
+
+
+@pytest.mark.parametrize("min_leaf_rows", [1, 12])
+def test_one_pass_decides_a_whole_run_of_nodes_that_split_off_rare_categories(many_towns, min_leaf_rows, monkeypatch):
+    rows, passes, one_pass = BinnedRows.of(many_towns, NOTHING_HELD_OUT, 16), [], levels._Level.find_splits
+    monkeypatch.setattr(levels._Level, "find_splits", lambda *given: passes.append(given[0]) or one_pass(*given))
+    grid, bootstrap = rows.bins.grid(), levels.Bootstrap(np.uint64([2**50]), rows.first_draw)
+    splitter = Splitter(grid, 3, min_leaf_rows, [Limits(20, 2)])
+    nodes = levels.grow_upper_levels(rows, splitter, bootstrap, 1000)
+    assert nodes["depth"].max() == 20 and sum(not level.every_feature for level in passes) < 14
+
+    records = parcels.unpack(rows.training.toArrow(), levels.row_record(grid))
+    sample = np.zeros(len(records), subtrees.visit_record(grid))
+    sample["cells"], sample["label"] = records["cells"], records["label"]
+    sample["weight"] = bootstrap.weights(0, records["draw"].copy())
+    start = root_of(splitter, sample), np.array([1]), np.zeros(len(sample), int)
+    ((in_a_task, _),) = growth.grow_for_leaf_sizes([splitter], *start, sample)
+    found, expected = (own[own["sums"][:, 0] > 1000][["seed", "split"]].tolist() for own in (nodes, in_a_task))
+    assert sorted(found) == sorted(expected)
