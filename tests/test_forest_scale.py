@@ -213,3 +213,16 @@ def test_one_pass_decides_a_whole_run_of_nodes_that_split_off_rare_categories(ma
     ((in_a_task, _),) = growth.grow_for_leaf_sizes([splitter], *start, sample)
     found, expected = (own[own["sums"][:, 0] > 1000][["seed", "split"]].tolist() for own in (nodes, in_a_task))
     assert sorted(found) == sorted(expected)
+
+
+def test_small_nodes_read_only_the_columns_that_they_draw():
+    sizes, row = [50] * 12 + [5], np.arange(600)
+    grid = Bins([list(range(49))] * 12, [4]).grid()
+    records, splitter = sample_of(grid, sizes, row % 3), Splitter(grid, 3, 1, [Limits(30, 2)])
+    level = splitter.nodes(np.random.default_rng(1).integers(2**63, size=40, dtype=np.uint64), np.ones((40, 4), int))
+    cells, is_drawn = splitter.cells_to_try(level, row % 40, records["cells"].T.copy(), row)
+    assert cells.shape == (4, len(row))
+    features = grid.feature[splitter.drawn_cells(level)]
+    for place, own in enumerate(records["cells"]):
+        expected = own[np.isin(grid.feature[own], features[place % 40])]
+        assert sorted(cells[is_drawn[:, place], place]) == expected.tolist()
