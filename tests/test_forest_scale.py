@@ -4,9 +4,11 @@ import io
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from siftwell.functions.columns import count_reached
 from siftwell.models.dataset import prepare_training_data
 from siftwell.models.examples import NOTHING_HELD_OUT
 from siftwell.models.forest import RandomForest, growth, learner, levels, model, parcels, subtrees
@@ -14,7 +16,7 @@ from siftwell.models.forest.bins import BinnedRows, Bins
 from siftwell.models.forest.splits import Limits, Splitter
 from siftwell.models.forest.trees import LEAF, Trees
 from siftwell.models.trained import TrainedModel
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, numbers_table, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -226,3 +228,11 @@ def test_small_nodes_read_only_the_columns_that_they_draw():
     for place, own in enumerate(records["cells"]):
         expected = own[np.isin(grid.feature[own], features[place % 40])]
         assert sorted(cells[is_drawn[:, place], place]) == expected.tolist()
+
+
+def test_numbers_binned_in_bulk_get_the_cells_that_spark_would_give_them(spark):
+    thresholds = [-1.5, 0.0, 5e-324, 2.0, np.inf]
+    values = np.array([-np.inf, -2, -0.0, 1, 1e300, np.nan, *thresholds])
+    rows = numbers_table(spark, id=np.arange(len(values)), x=values).orderBy("id")
+    expected = [[cell, 8] for (cell,) in rows.select(count_reached(rows.x, thresholds, "double")).collect()]
+    assert Bins([thresholds], [3]).locator()(pa.array([[value, 2.0] for value in values])).tolist() == expected
