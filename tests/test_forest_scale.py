@@ -2,6 +2,7 @@
 
 import io
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -236,3 +237,23 @@ def test_numbers_binned_in_bulk_get_the_cells_that_spark_would_give_them(spark):
     rows = numbers_table(spark, id=np.arange(len(values)), x=values).orderBy("id")
     expected = [[cell, 8] for (cell,) in rows.select(count_reached(rows.x, thresholds, "double")).collect()]
     assert Bins([thresholds], [3]).locator()(pa.array([[value, 2.0] for value in values])).tolist() == expected
+
+
+def test_waves_of_tasks_fit_predict_and_score_as_all_tasks_at_once(examples, monkeypatch):
+    assert list(map(len, subtrees.waves_of(1000, 8))) == [100] * 10 and subtrees.waves_of(40, 8) == [range(40)]
+    family = [RandomForest(trees, depth, leaf) for trees in (2, 5) for depth in (4, None) for leaf in (1, 4)]
+    binned, rows = BinnedRows.of(examples, 0, 16), examples.rows.select("id", "a", "b")
+    monkeypatch.setattr(subtrees, "ROWS_PER_TASK", 2000)
+    scores = learner._score_family(binned, family)
+    predicted = rows_of(TrainedModel.fit(family[-1], examples).predict(rows))
+    monkeypatch.setattr(subtrees, "waves_of", lambda n_tasks, _: [range(1), range(1, 3), range(3, n_tasks)])
+    monkeypatch.setattr(model, "MAX_BROADCAST_BYTES", 0)
+    assert learner._score_family(binned, family) == scores
+    assert_rows(TrainedModel.fit(family[-1], examples).predict(rows), predicted, tolerance=0)
+
+
+def test_scoring_removes_the_binned_rows_of_its_folds_and_nothing_else(spark, examples):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    learner.score_forests(examples, [RandomForest(2, 2)])
+    assert set(folder.iterdir()) <= before and examples.rows.count() == examples.size
