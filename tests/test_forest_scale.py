@@ -1,6 +1,7 @@
 """What keeps forests affordable on large tables: few passes, small shuffles and bounded arrays."""
 
 import io
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -257,3 +258,20 @@ def test_scoring_removes_the_binned_rows_of_its_folds_and_nothing_else(spark, ex
     before = set(folder.iterdir())
     learner.score_forests(examples, [RandomForest(2, 2)])
     assert set(folder.iterdir()) <= before and examples.rows.count() == examples.size
+
+
+def test_many_rows_walk_to_their_leaves_in_little_memory():
+    grid, sizes = Bins([list(range(99))] * 3, [3]).grid(), [100] * 3 + [4]
+    records, splitter = sample_of(grid, sizes, np.arange(2000) % 2), Splitter(grid, 2, 1, [Limits(30, 2)])
+    trees, _ = growth.grow_subtrees(splitter, root_of(splitter, records), [np.arange(2000)], records)
+    cells, row, expected = records["cells"].copy(), np.arange(1_000_000) % 2000, np.zeros(2000, int)
+    for pair, _, child in trees.steps(grid, cells, row[:2000], expected.copy()):
+        expected[pair] = child
+    tracemalloc.start()
+    try:
+        leaves = trees.leaves(grid, cells, row, np.zeros(len(row), np.int32))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * leaves.nbytes
+    np.testing.assert_array_equal(leaves, expected[row])
