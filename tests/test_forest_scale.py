@@ -275,3 +275,16 @@ def test_many_rows_walk_to_their_leaves_in_little_memory():
         tracemalloc.stop()
     assert peak < 3 * leaves.nbytes
     np.testing.assert_array_equal(leaves, expected[row])
+
+
+def test_explaining_adds_up_the_way_to_each_leaf_only_once(monkeypatch):
+    grid, sizes, row = Bins([list(range(99))] * 3, [3]).grid(), [100] * 3 + [4], np.arange(3000)
+    records, splitter = sample_of(grid, sizes, row % 2), Splitter(grid, 2, 1, [Limits(5, 2)])
+    trees, _ = growth.grow_subtrees(splitter, root_of(splitter, records), [row], records)
+    cells, share, expected = records["cells"].copy(), trees.value[:, 1], np.zeros((len(row), 4))
+    for own, node, child in trees.steps(grid, cells, row, 0 * row):
+        expected[own, grid.column[trees.split[node]]] += share[child].astype(int) - share[node]
+    followed, steps = [], Trees.steps
+    monkeypatch.setattr(Trees, "steps", lambda *given: followed.append(len(given[3])) or steps(*given))
+    np.testing.assert_array_equal(model._credited_changes(trees, grid, cells, share), expected)
+    assert sum(followed) <= 2**5
