@@ -12,6 +12,7 @@ from pyspark import TaskContext
 
 from siftwell.functions.columns import count_reached
 from siftwell.models.dataset import prepare_training_data
+from siftwell.models.evaluation import evaluate
 from siftwell.models.examples import NOTHING_HELD_OUT
 from siftwell.models.forest import RandomForest, growth, learner, levels, model, parcels, subtrees
 from siftwell.models.forest.bins import BinnedRows, Bins
@@ -288,3 +289,10 @@ def test_explaining_adds_up_the_way_to_each_leaf_only_once(monkeypatch):
     monkeypatch.setattr(Trees, "steps", lambda *given: followed.append(len(given[3])) or steps(*given))
     np.testing.assert_array_equal(model._credited_changes(trees, grid, cells, share), expected)
     assert sum(followed) <= 2**5
+
+
+def test_evaluating_takes_each_row_through_the_forest_only_once(spark, examples, monkeypatch):
+    fitted = TrainedModel.fit(RandomForest(2, 2), examples)
+    n_voted, pairs = spark.sparkContext.accumulator(0), model._pairs
+    monkeypatch.setattr(model, "_pairs", lambda n_rows, roots: n_voted.add(n_rows) or pairs(n_rows, roots))
+    assert evaluate(fitted, examples.rows).n_rows == n_voted.value == examples.size
