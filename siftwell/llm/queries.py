@@ -104,13 +104,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every 400-byte string that occurs twice in the corpus, and describe what is left of each document."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+    """Remove every 400-byte string that occurs twice in the corpus, and describe what is left of each document.
+
+    Passages of 50 words or more that another document has too are counted, also where they are too short to be removed.
+    """
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400, shared_words=50).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(shared, 0L, (total, span) -> total + span.end - span.start) AS n_shared_words",
+        "size(shared) > 0 AS shares_passage",
     )
 
 

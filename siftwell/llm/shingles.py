@@ -67,6 +67,11 @@ def shingle_census(texts: DataFrame, words: int) -> DataFrame:
     return answers.groupBy("lot").applyInArrow(_count_per_owner, from_arrow_schema(_CENSUS))
 
 
+def word_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[Texts]:
+    """Lots of texts that hold a hash per word in place of their bytes, and count their offsets in words."""
+    return (Texts(lot.ids, *_word_hashes(lot)) for lot in text_lots(batches))
+
+
 def _word_hashes(lot: Texts) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, read eight bytes at a time, and the number of words before each document."""
     spaced = np.insert(lot.data, lot.offsets, ord(" "))

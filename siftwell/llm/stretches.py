@@ -3,6 +3,8 @@
 A *window* is the string of a given length at one byte position. Its *anchor* is its substring of a quarter of that
 length with the lowest hash (a minimizer). A *stretch* is a run of consecutive windows with the same anchor. Every
 window lies in exactly one stretch, and equal windows have equal anchors at equal offsets.
+
+All this holds as well for a text read as a string of words, with lengths and offsets counted in words.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,24 +15,46 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from siftwell.functions.matrices import scramble, starts_run
-from siftwell.llm.arrays import Texts, text_lots
+from siftwell.llm.arrays import Texts, list_column, text_lots
+from siftwell.llm.shingles import word_lots
 
 _WINDOWS_PER_STEP = 2**16
 _HASH_BASE = 0x9E3779B97F4A7C15
-_SCHEMA = "doc_id bigint, start int, length int, anchor_at int, anchor bigint, digest bigint"
+_SCHEMA = "doc_id {id_type}, start int, length int, anchor_at int, anchor bigint, digest bigint"
 
 
-def cut_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """A row per stretch: its bytes' ``start``, ``length`` and ``digest``, and its anchor's hash and offset in it."""
+def cut_stretches(texts: DataFrame, window: int, by_words: bool = False) -> DataFrame:
+    """A row per stretch: its ``start``, ``length`` and ``digest``, and its anchor's hash and offset in it."""
+    lots = word_lots if by_words else text_lots
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = _Cutter(window)
-        for lot in text_lots(batches):
+        for lot in lots(batches):
             steps = [cutter.cut(lot, first) for first in range(0, len(lot.data) - window + 1, _WINDOWS_PER_STEP)]
             if steps:
                 yield pa.concat_batches(steps)
 
-    return texts.mapInArrow(cut, _SCHEMA)
+    return texts.mapInArrow(cut, _SCHEMA.format(id_type=dict(texts.dtypes)["doc_id"]))
+
+
+def hash_word_windows(texts: DataFrame, window: int) -> DataFrame:
+    """A row per stretch of words in a text's list ``wanted``, with a hash of each of its ``windows``."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = scramble(np.arange(1, window + 1, dtype=np.uint64)) | 1
+        for lot in word_lots(batches):
+            ids, wanted = lot.ids.flatten()
+            document = np.repeat(np.arange(len(ids)), wanted.value_lengths())
+            stretches = wanted.flatten()
+            starts = lot.offsets[document] + stretches.field("start").to_numpy()
+            ends = starts + stretches.field("length").to_numpy()
+            windows = [np.correlate(lot.data[own], weights).view(np.int64) for own in map(slice, starts, ends)]
+            yield pa.record_batch({"doc_id": ids.take(document), "stretch": stretches, "windows": list_column(windows)})
+
+    stretch_type = texts.schema["wanted"].dataType.elementType.simpleString()
+    labelled = texts.selectExpr("struct(doc_id, wanted) AS doc_id", "text")
+    found = labelled.mapInArrow(hashed, f"doc_id bigint, stretch {stretch_type}, windows array<bigint>")
+    return found.select("doc_id", "stretch.*", "windows")
 
 
 class _Cutter:
@@ -56,7 +80,8 @@ class _Cutter:
         inside = ends <= offsets[document + 1]
         starts, ends, document = starts[inside], ends[inside], document[inside]
         content = data.tobytes()
-        digests = [xxhash.xxh3_64_intdigest(content[own]) for own in map(slice, starts.tolist(), ends.tolist())]
+        parts = map(slice, (starts * data.itemsize).tolist(), (ends * data.itemsize).tolist())
+        digests = [xxhash.xxh3_64_intdigest(content[own]) for own in parts]
         return pa.record_batch(
             {
                 "doc_id": lot.ids.take(document),
@@ -69,8 +94,9 @@ class _Cutter:
         )
 
     def _rolling_hashes(self, data: np.ndarray) -> np.ndarray:
+        codes = self.codes.take(data) if data.dtype == np.uint8 else data
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.codes.take(data) * self.powers[: len(data)], out=sums[1:])
+        np.cumsum(codes * self.powers[: len(data)], out=sums[1:])
         return (sums[self.gram :] - sums[: -self.gram]) * self.inverse_powers[: len(sums) - self.gram]
 
     def _lowest_places(self, hashes: np.ndarray) -> np.ndarray:

@@ -9,6 +9,9 @@ byte of a corpus would shuffle it hundreds of times over, so only the suffixes t
    the same places. Spark ranks the suffixes by their first block, then sorts and reranks the pairs of ranks one, two
    and four blocks apart. A suffix leaves as soon as its rank is unique.
 3. Each window is eight such blocks, its core, and a few bytes on either side, which a last step compares.
+
+A passage of many short words can lie under ``min_bytes``. On request, step 1 is also taken over words to report the
+passages that documents share. Words are few enough for every window of a disputed stretch to be compared.
 """
 
 from collections.abc import Sequence
@@ -18,32 +21,49 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.columns import column
 from siftwell.llm.stored import Stored, attach, attach_to_texts, store, with_document_keys
-from siftwell.llm.stretches import cut_stretches
+from siftwell.llm.stretches import cut_stretches, hash_word_windows
 from siftwell.llm.texts import text_of
+from siftwell.scratch import temporary_checkpoints
 
 _CORE_BLOCKS = 8
+_MIN_SHARED_WORDS = 4
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shared_words: int | None = None,
 ) -> DataFrame:
     """Cut out every occurrence of every string of ``min_bytes`` UTF-8 bytes that occurs twice, in one text or in two.
 
     Returns for each row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets with exclusive ends,
     the ``kept`` bytes, and ``kept_text``, in which a character that was cut through becomes U+FFFD.
 
+    With ``shared_words`` there is one more column, ``shared``: the maximal spans, as word offsets in the input, covered
+    by runs of that many words that another row has too. It does not affect what is cut. Words are the runs of
+    characters other than ASCII white space, with A-Z in lower case.
+
     A null text is empty. Repeated rows are copies of each other. Every row is judged by its own text, also if its id
     is null or belongs to other rows too.
     """
     if min_bytes < _CORE_BLOCKS:
         raise ValueError(f"min_bytes must be at least {_CORE_BLOCKS}")
+    if shared_words is not None and shared_words < _MIN_SHARED_WORDS:
+        raise ValueError(f"shared_words must be at least {_MIN_SHARED_WORDS}")
     keyed, key = with_document_keys(docs, id_column, text_column)
     rows = keyed.select(
         column(id_column).cast("bigint").alias("given_id"),
         column(key).alias("doc_id"),
         text_of(text_column).cast("binary").alias("text"),
     )
-    marked = attach_to_texts(rows, _repeated_spans(rows.drop("given_id"), min_bytes), "left")
+    texts = rows.drop("given_id")
+    with temporary_checkpoints(keep_last=True):
+        marked = attach_to_texts(rows, _repeated_spans(texts, min_bytes), "left")
+    if shared_words:
+        with temporary_checkpoints(keep_last=True):
+            marked = attach_to_texts(marked, _shared_spans(texts, shared_words), "left")
     n_bytes = F.col("n_bytes")
     within = F.filter(F.coalesce("spans", F.array()), lambda span: span.start < n_bytes)
     spans = F.transform(within, lambda span: span.withField("end", F.least(span.end, n_bytes)))
@@ -56,6 +76,7 @@ def remove_repeats(
         "spans",
         F.col("kept").cast("binary"),
         F.make_valid_utf8("kept").alias("kept_text"),
+        *([F.coalesce("shared", F.array()).alias("shared")] if shared_words else []),
     )
 
 
@@ -73,17 +94,38 @@ def _repeated_spans(texts: DataFrame, window: int) -> Stored:
     return _merged(copied_stretches.union(copied_cores).union(_repeated_windows(disputed, block, window)))
 
 
-def _settle_copies(strings: DataFrame, family: str) -> tuple[DataFrame, DataFrame]:
+def _shared_spans(texts: DataFrame, window: int) -> Stored:
+    # Repeated rows have one key, so it takes a number per row to tell them from a repeat within a text.
+    numbered = texts.withColumn("doc_id", F.struct("doc_id", F.monotonically_increasing_id().alias("row")))
+    stretches = cut_stretches(numbered, window, by_words=True).select("doc_id.*", "start", "length", "anchor", "digest")
+    copied, disputed = _settle_copies(store(stretches).table, "anchor", across="row")
+    hashed = store(hash_word_windows(_with_wanted(texts, disputed, ["start", "length", "copied"]), window)).table
+    return _merged(copied.union(_shared_windows(hashed, window)), "shared")
+
+
+def _shared_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """For each stretch that is not copied whole, the words covered by those of its windows that another text has."""
+    windows = stretches.select("doc_id", "start", "copied", F.posexplode("windows").alias("shift", "digest"))
+    # A copied stretch stands in for several texts, even where it lies in the same text as its relative.
+    shared = F.bool_or("copied") | (F.min("doc_id") != F.max("doc_id"))
+    counted = windows.groupBy("digest").agg(F.count_if(~F.col("copied")).alias("n"), shared.alias("shared"))
+    tied = store(counted.filter("shared AND n > 0").drop("shared"))
+    found = attach(windows.filter("NOT copied"), tied, ["digest"], spread_by=["doc_id", "start"], count="n")
+    return _covered(found, window)
+
+
+def _settle_copies(strings: DataFrame, family: str, across: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The places of the strings that occur twice, and one occurrence of each string that has a different relative.
 
-    Strings are told apart by their ``digest``; only those of one family can have a window in common.
+    Strings are told apart by their ``digest``; only those of one family can have a window in common. If
+    ``across`` names a column, only strings that differ in it count as copies or relatives.
     """
     varied = F.min("digest") != F.max("digest")
-    families = store(strings.groupBy(family).agg(F.count("*").alias("n"), varied.alias("varied")).filter("n > 1"))
+    families = _recurring(strings, [family], varied.alias("varied"), across)
     related = store(attach(strings, families, [family], spread_by=["doc_id", "start"], count="n").drop("n")).table
     key = [family, "digest"]
     first = F.min(F.struct("doc_id", "start")).alias("first")
-    copies = store(related.groupBy(*key).agg(F.count("*").alias("n"), first).filter("n > 1"))
+    copies = _recurring(related, key, first, across)
     counted = attach(related, copies, key, "left", spread_by=["doc_id", "start"], count="n")
     stands_in = F.coalesce(F.struct("doc_id", "start") == F.col("first"), F.lit(True))
     flags = {"copied": F.col("n").isNotNull(), "disputed": F.col("varied") & stands_in}
@@ -91,12 +133,25 @@ def _settle_copies(strings: DataFrame, family: str) -> tuple[DataFrame, DataFram
     return judged.filter("copied").select("doc_id", "start", "length"), judged.filter("disputed")
 
 
-def _with_content(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The stretches with their bytes and a number of their own."""
-    wanted = F.collect_list(F.struct("start", "length", "anchor_at"))
+def _recurring(strings: DataFrame, key: Sequence[str], summary: Column, across: str | None) -> Stored:
+    """The keys that occur twice, with their number ``n`` of occurrences and a summary of these."""
+    recurs = F.min(across) != F.max(across) if across else F.count("*") > 1
+    groups = strings.groupBy(*key).agg(F.count("*").alias("n"), summary, recurs.alias("recurs"))
+    return store(groups.filter("recurs").drop("recurs"))
+
+
+def _with_wanted(texts: DataFrame, stretches: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The texts that have any of the stretches, each with a list ``wanted`` of these fields of its own."""
+    wanted = F.collect_list(F.struct(*fields))
     per_text = store(stretches.groupBy("doc_id").agg(F.sort_array(wanted).alias("wanted")))
     concerned = attach_to_texts(texts, store(per_text.table.select("doc_id")))
-    listed = attach(concerned, per_text, ["doc_id"]).select("doc_id", "text", F.inline("wanted"))
+    return attach(concerned, per_text, ["doc_id"])
+
+
+def _with_content(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stretches with their bytes and a number of their own."""
+    concerned = _with_wanted(texts, stretches, ["start", "length", "anchor_at"])
+    listed = concerned.select("doc_id", "text", F.inline("wanted"))
     content = _cut("text", F.col("start"), F.col("start") + F.col("length")).alias("content")
     number = F.monotonically_increasing_id().alias("stretch")
     return store(listed.select(number, "doc_id", "start", "anchor_at", content)).table
@@ -155,20 +210,24 @@ def _repeated_windows(cores: DataFrame, block: int, window: int) -> DataFrame:
     windows = shifted.select("doc_id", "start", "shift", "rank", F.xxhash64(before, after).alias("margins"))
     key = ["rank", "margins"]
     tied = store(windows.groupBy(*key).count().filter("count > 1"))
-    repeated = attach(windows, tied, key, spread_by=["doc_id", "start"], count="count")
-    extremes = repeated.groupBy("doc_id", "start").agg(F.min("shift").alias("low"), F.max("shift").alias("high"))
+    return _covered(attach(windows, tied, key, spread_by=["doc_id", "start"], count="count"), window)
+
+
+def _covered(windows: DataFrame, window: int) -> DataFrame:
+    """One place for all windows that are shifted from the same ``start``, since these overlap."""
+    extremes = windows.groupBy("doc_id", "start").agg(F.min("shift").alias("low"), F.max("shift").alias("high"))
     return extremes.selectExpr("doc_id", "start + low AS start", f"high - low + {window:d} AS length")
 
 
-def _merged(places: DataFrame) -> Stored:
-    """Per document, its ``spans`` in order, with those that touch or overlap joined."""
+def _merged(places: DataFrame, name: str = "spans") -> Stored:
+    """Per document, its spans in order, with those that touch or overlap joined."""
     in_order = Window.partitionBy("doc_id").orderBy("start")
     ends = places.groupBy("doc_id", "start").agg(F.max(F.col("start") + F.col("length")).alias("end"))
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = ends.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     numbered = marked.withColumn("span", F.count_if("opens").over(in_order))
     runs = numbered.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return store(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    return store(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name)))
 
 
 def _cut(content: Column | str, start: Column, end: Column) -> Column:

@@ -15,6 +15,7 @@ from siftwell.sources.tables import read_table, write_table
 from tests.helpers import assert_matches_sql, assert_rows, stated_in_sql, stored, table
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.llm.test_suffixes import expected as expected_repeats
+from tests.llm.test_suffixes import expected_shared
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -26,13 +27,23 @@ def test_against_sql(spark, data_dir, query, sql):
 
 def test_repeated_passages(spark, tiny_dir):
     texts = stored(tiny_dir, "documents").sort_values("doc_id").text
+    shared = [sum(span["end"] - span["start"] for span in spans) for _, spans in expected_shared(texts, 50)]
     expected = [
-        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in expected_repeats(texts, 400)
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_shared, n_shared > 0)
+        for (doc_id, n_bytes, spans, kept), n_shared in zip(expected_repeats(texts, 400), shared, strict=True)
     ]
     assert_rows(queries.repeated_passages(spark, tiny_dir), expected)
 
 
+def test_a_shared_passage_of_short_words_is_reported_but_not_cut(spark, tmp_path):
+    shared, own = (" ".join(f"{letter}{number}" for number in range(60)) for letter in "vw")
+    rows = [(1, f"a {shared} b"), (2, f"c {shared} d"), (3, f"{own} and {own}"), (4, None)]
+    write_table(table(spark, "doc_id bigint, text string", rows), tmp_path / "documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path))
+    expected = [(1, 0, 60, True), (2, 0, 60, True), (3, 0, 0, False), (4, 0, 0, False)]
+    assert_rows(found.select("doc_id", "n_removed", "n_shared_words", "shares_passage"), expected)
+
+
 def test_personal_data(spark, data_dir):
     texts = stored(data_dir, "documents").set_index("doc_id").text
     for row in queries.personal_data(spark, data_dir).collect():

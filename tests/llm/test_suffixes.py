@@ -3,10 +3,12 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from siftwell.llm.suffixes import remove_repeats
+from siftwell.scratch import shared_folder
 from tests.helpers import assert_rows
 from tests.llm.corpora import documents, edited, prose
 
@@ -23,6 +25,18 @@ def expected(texts, window):
         yield doc_id, len(data), spans, bytes(byte for byte, mark in zip(data, marks, strict=True) if not mark)
 
 
+def expected_shared(texts, window):
+    split = [(text or "").encode().lower().split() for text in texts]
+    runs = [[b" ".join(words[at : at + window]) for at in range(len(words) - window + 1)] for words in split]
+    n_texts = Counter(run for own in runs for run in set(own))
+    for doc_id, own in enumerate(runs):
+        marks = bytearray(len(split[doc_id]))
+        for at, run in enumerate(own):
+            if n_texts[run] > 1:
+                marks[at : at + window] = b"\1" * window
+        yield doc_id, [{"start": span.start(), "end": span.end()} for span in re.finditer(b"\1+", marks)]
+
+
 def corpus(window):
     chance = random.Random(window)
 
@@ -68,5 +82,51 @@ def test_rows_that_share_an_id_lose_only_their_own_repeats(spark, either_plan):
     assert_rows(found, [(1, ""), (1, first), (None, ""), (None, second), (None, "")])
 
 
+@pytest.mark.parametrize(("window", "large"), [(50, False), (8, True)])
+def test_shared_words_are_those_of_runs_that_another_text_has(spark, request, window, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    chance = random.Random(window)
+    base, own, wrapped, long = (prose(chance, n) for n in (10 * window, 3 * window, window, 70_000))
+    texts = [None, "", " \n", base, base, *(edited(chance, base, 6) for _ in range(4)), f"{own} and {own}"]
+    texts += [wrapped, wrapped.replace(" ", "\t\r\n").replace("k", "K"), "x " * 3 * window, "y " * window, "y " * 200]
+    for length in (window - 1, window, window + 1):
+        for n in range(5):
+            passage = prose(chance, length)
+            texts += [f"{prose(chance, 7 * n)} < {passage} >", f"[ {passage} ] {prose(chance, 7 * n)}"]
+    whole = prose(chance, 4 * window).split()
+    part, halves = whole[window : 2 * window], [prose(chance, window // 2) for _ in range(2)]
+    texts += [" ".join([*whole, "and", *part]), " ".join(whole), *halves, " ".join(halves)]
+    texts += [long, edited(chance, long, 100), *(prose(chance, 5 * window, vocabulary=2) for _ in range(3))]
+    found = remove_repeats(documents(spark, texts), shared_words=window)
+    assert_rows(found.select("doc_id", "shared"), list(expected_shared(texts, window)))
+
+
+def test_rows_share_passages_whatever_their_ids(spark):
+    copied, shared, first, second = (prose(random.Random(seed), 10) for seed in range(4))
+    rows = [(1, copied), (1, copied), (1, first), (None, shared), (None, second), (2, f"see {shared}"), (3, None)]
+    found = remove_repeats(documents(spark, rows), shared_words=10).select("doc_id", "shared.end")
+    assert_rows(found, [(1, [10]), (1, [10]), (1, []), (None, [10]), (None, []), (2, [11]), (3, [])])
+
+
+def test_texts_without_words_share_nothing(spark):
+    found = remove_repeats(documents(spark, [None, "", " ", " "]), shared_words=50)
+    assert_rows(found.select("shared"), [[]] * 4)
+
+
+def test_only_the_repeated_ids_and_both_kinds_of_spans_stay_on_disk(spark):
+    shared_folder(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before, text = set(folder.iterdir()), prose(random.Random(5), 100)
+    found = remove_repeats(documents(spark, [text, f"{text} too"]), shared_words=50)
+    assert len(set(folder.iterdir()) - before) == 3
+    assert_rows(found.select("kept_text", "shared.end"), [("", [100]), (" too", [100])])
+
+
+def test_too_few_shared_words_are_refused(spark):
+    with pytest.raises(ValueError, match="shared_words"):
+        remove_repeats(documents(spark, []), shared_words=3)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
